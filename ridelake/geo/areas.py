@@ -1,0 +1,72 @@
+"""How areas are served and how they border on each other."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridelake.feeds import ROUTE_STOPS
+from ridelake.functions import geometry
+from ridelake.functions.sphere import KM_PER_DEGREE, great_circle_m
+from ridelake.geo.boundaries import current_areas
+from ridelake.geo.stops import current_stops, match_stops
+from ridelake.operators.courses import group_sizes, links
+from ridelake.operators.joins import tiled_join
+from ridelake.runtime import checkpoint
+from ridelake.sources.tables import Tables
+
+# An area smaller than this is a sliver, and a density over it would be meaningless.
+SMALLEST_AREA_KM2 = 0.0001
+
+
+def dong_stop_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current area's size, its stops, the routes that call at them and its stops per square kilometre."""
+    tables = Tables(spark, data_dir)
+    areas = checkpoint(current_areas(tables))
+    members = checkpoint(match_stops(current_stops(tables), areas))
+    shape, area_km2 = F.col("shape"), F.col("area_km2")
+    lats = geometry.ordinates(shape, "y")
+    km2_per_square_degree = KM_PER_DEGREE**2 * F.cos(F.radians((F.array_min(lats) + F.array_max(lats)) / 2))
+    return (
+        areas.select("dong_id", (geometry.planar_area(shape) * km2_per_square_degree).alias("area_km2"))
+        .join(group_sizes(members, "dong_id", tables.current(ROUTE_STOPS, through="stop_id")), "dong_id", "left")
+        .fillna(0, ["stop_count", "route_count"])
+        .withColumn("stops_per_km2", F.when(area_km2 >= SMALLEST_AREA_KM2, F.col("stop_count") / area_km2))
+    )
+
+
+def dong_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of current areas that share edges, with their border's length and the routes that link them directly.
+
+    Neighbours share their border points, so edges are matched by equality and no two shapes are compared.
+    """
+    tables = Tables(spark, data_dir)
+    areas = checkpoint(current_areas(tables))
+    pair, edge = ["dong_id_a", "dong_id_b"], ["x1", "y1", "x2", "y2"]
+
+    def end(number: int) -> Column:
+        return F.struct(F.col(f"x{number}").alias("x"), F.col(f"y{number}").alias("y"))
+
+    outlines = checkpoint(
+        areas.select("dong_id", F.inline(geometry.edges(F.col("shape"))))
+        .select("dong_id", F.least(end(1), end(2)).alias("low"), F.greatest(end(1), end(2)).alias("high"))
+        .select("dong_id", "low.*", "high.*")
+        .toDF("dong_id", *edge)
+        .distinct()
+    )
+    length = great_circle_m(*map(F.col, ("y1", "x1", "y2", "x2")))
+    borders = (
+        tiled_join(*(outlines.withColumnRenamed("dong_id", side) for side in pair), edge)
+        .where(F.col("dong_id_a") < F.col("dong_id_b"))
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared_edges"), F.sum(length).alias("border_m"))
+    )
+    members = checkpoint(match_stops(current_stops(tables), areas))
+    crossings = (
+        links(tables.current(ROUTE_STOPS))
+        .join(members.toDF("from_stop_id", "from_area"), "from_stop_id")
+        .join(members.toDF("to_stop_id", "to_area"), "to_stop_id")
+        .groupBy(F.least("from_area", "to_area").alias(pair[0]), F.greatest("from_area", "to_area").alias(pair[1]))
+        .agg(F.count_distinct("rte_id").alias("linking_routes"))
+    )
+    return borders.join(crossings, pair, "left").fillna(0, "linking_routes")
