@@ -1,15 +1,21 @@
-"""Folder listings and marker files on whatever file system a path names."""
+"""Folder listings, marker files and Parquet footers on whatever file system a path names."""
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,7 +45,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
     return sorted(path.getName() for path in paths)
 
 
@@ -47,3 +53,14 @@ def partition_dates(spark: SparkSession, folder: str, column: str = "dt") -> lis
     """The ascending dates of a folder's ``column=yyyy-MM-dd`` subfolders, without opening a file."""
     matches = (re.fullmatch(rf"{column}=(\d{{4}}-\d\d-\d\d)", name) for name in children(spark, folder))
     return [date.fromisoformat(match[1]) for match in matches if match]
+
+
+def written_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The schema that Spark noted in a folder's first Parquet file, if it did. This starts no job."""
+    name = next((name for name in children(spark, folder) if name.endswith(".parquet")), None)
+    if name is None:
+        return None
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, f"{folder}/{name}")[1])
+    noted = footer.getFileMetaData().getKeyValueMetaData().get("org.apache.spark.sql.parquet.row.metadata")
+    return StructType.fromJson(json.loads(noted)) if noted else None

@@ -19,7 +19,6 @@ from ridelake.lake import Lake
 from ridelake.operators.projection import load_stamp
 from ridelake.operators.repair import make_valid
 from ridelake.operators.shapes import parsed_shape, readable_shapes
-from ridelake.plans.report import LoadReport
 from ridelake.plans.warehouse import ARCHIVE_LOAD_DATE
 from ridelake.quality.gates import require_passed
 from ridelake.run_dates import ALL_DATES, RunDates
@@ -97,7 +96,6 @@ def load_areas(
         checked=F.collect_set("dt"),
         passed=F.collect_set(F.when(F.col("passed"), F.col("dt"))),
     )
-    LoadReport.of(BOUNDARIES.name, found["passed"], set(releases.expected([])) - set(found["checked"])).raise_if_refused()
     log = lake.log("area_releases")
     log.replace_partitions(report)
     for release in sorted(set(found["checked"]) - set(found["passed"])):

@@ -17,6 +17,8 @@ from ridelake.quality.gates import check_rows, failure_reasons
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
 from ridelake.runtime import checkpoint, measured, small_frame
 
+DATES_PER_STEP = 31
+
 _LEDGER_SCHEMA = "dt date, status string, reasons array<string>"
 
 
@@ -31,7 +33,7 @@ def backfill(
     lake: Lake,
     dates: RunDates = ALL_DATES,
     load_date: date | None = None,
-    dates_per_step: int = 31,
+    dates_per_step: int = DATES_PER_STEP,
 ) -> list[date]:
     """Type, gate and publish the run dates of the raw daily feeds that the ledger doesn't list yet.
 

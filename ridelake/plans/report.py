@@ -36,6 +36,9 @@ class LoadReport:
         return cls(loaded, refused)
 
     def raise_if_refused(self) -> None:
+        """Raise :class:`EmptyDelivery` if a run date was refused or there was none to load."""
         if self.refused:
             gaps = (f"{table} on {', '.join(map(str, days))}" for table, days in self.refused.items())
             raise EmptyDelivery(f"no rows for {'; '.join(gaps)}")
+        if not any(self.loaded.values()):
+            raise EmptyDelivery("nothing was delivered for these run dates")

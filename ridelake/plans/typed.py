@@ -161,7 +161,7 @@ def _restore_and_load(
 ) -> DataFrame:
     tables = Tables(spark, data_dir)
     concurrently(spark, lambda feed: land_raw_rows(dates.select(tables.raw(feed)), feed, lake), feeds)
-    load_typed(spark, lake, feeds, dates, max_files).raise_if_refused()
+    load_typed(spark, lake, feeds, dates, max_files)
     return summarize_typed(spark, lake, feeds, dates)
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelake import files
 from ridelake.errors import ChecksFailed
 from ridelake.feeds import DAILY_FEEDS, MONTHLY_FEEDS, Feed
 from ridelake.functions.arithmetic import or_zero
 from ridelake.lake import Lake
-from ridelake.operators.projection import union_all
+from ridelake.operators.projection import DELIVERY_COLUMNS, union_all
 from ridelake.plans.typed import type_archive
 from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.runtime import checkpoint, concurrently, measured, small_frame
@@ -29,9 +30,12 @@ _EXAMPLES_IN_MESSAGE = 10
 
 
 def schema_differences(stored: StructType, declared: StructType) -> int:
-    """The number of positions at which two schemas differ in name or type, or only one has a column."""
-    columns = ([(field.name, field.dataType) for field in schema] for schema in (stored, declared))
-    return sum(found != expected for found, expected in zip_longest(*columns))
+    """The number of positions at which two schemas differ in name or type, not counting the delivery columns."""
+    found, expected = (
+        [(field.name, field.dataType) for field in schema if field.name not in DELIVERY_COLUMNS]
+        for schema in (stored, declared)
+    )
+    return sum(one != other for one, other in zip_longest(found, expected))
 
 
 def check_rows(typed: Mapping[Feed, DataFrame], deliveries: DataFrame) -> DataFrame:
@@ -65,15 +69,14 @@ def check_typed(spark: SparkSession, lake: Lake, feeds: Sequence[Feed], dates: R
 
     Failures are logged; pass the report to :func:`require_passed` to stop on them.
     """
-    slices = [(feed, day) for feed in feeds for day in lake.typed(feed).dates(spark) if day in dates]
-    schemas = dict(zip(slices, concurrently(spark, lambda piece: _stored_schema(spark, lake, *piece), slices)))
-    days = dates.expected(day for _, day in slices)
+    schemas = dict(zip(feeds, concurrently(spark, lambda feed: _stored_schemas(spark, lake, feed, dates), feeds)))
+    days = dates.expected(day for slices in schemas.values() for day in slices)
     schema_checks = [
-        (feed.name, day, "schema", schema_differences(schemas.get((feed, day), declared), declared))
-        for feed, declared in ((feed, feed.typed_schema) for feed in feeds)
+        (feed.name, day, "schema", schema_differences(slices[day], feed.typed_schema) if day in slices else 0)
+        for feed, slices in schemas.items()
         for day in days
     ]
-    required = concurrently(spark, lambda feed: _required_columns(spark, lake, feed, schemas), feeds)
+    required = concurrently(spark, lambda feed: _required_columns(spark, lake, feed, schemas[feed]), feeds)
     row_checks = check_rows(dict(zip(feeds, required)), small_frame(spark, [(day,) for day in days], "dt date"))
     checks = row_checks.union(small_frame(spark, schema_checks, row_checks.schema.toNullable()))
     report, found = measured(
@@ -85,7 +88,9 @@ def check_typed(spark: SparkSession, lake: Lake, feeds: Sequence[Feed], dates: R
 
 
 def require_passed(report: DataFrame) -> None:
-    """Raise :class:`ChecksFailed` if any row of a gate's report has not ``passed``."""
+    """Raise :class:`ChecksFailed` if any row of a gate's report has not ``passed``, or if nothing was checked."""
+    if report.isEmpty():
+        raise ChecksFailed("nothing was delivered for these run dates")
     failed = report.where(~F.col("passed")).drop("passed")
     if examples := failed.take(_EXAMPLES_IN_MESSAGE):
         lines = (", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in examples)
@@ -116,25 +121,39 @@ def _type_and_check(
     return report
 
 
-def _stored_schema(spark: SparkSession, lake: Lake, feed: Feed, day: date) -> StructType:
-    """The columns in the footers of a slice's files; none if the files contradict each other or are unreadable."""
-    try:
-        stored = spark.read.option("mergeSchema", "true").parquet(lake.typed(feed).folder_of(day)).schema
-    except (AnalysisException, Py4JJavaError) as error:
-        logger.warning("cannot read the schema of %s on %s: %s", feed.name, day, error)
-        return StructType()
-    return StructType([field for field in stored if field.name != "portal_id"])
+def _stored_schemas(spark: SparkSession, lake: Lake, feed: Feed, dates: RunDates) -> dict[date, StructType]:
+    """The columns of each slice; none for a slice whose files contradict each other or are unreadable.
 
+    One job merges the footers of all files. If that finds nothing undeclared, a slice whose first file has all
+    declared columns is sound, and only the other slices need a job of their own.
+    """
+    table, declared = lake.typed(feed), feed.typed_schema
+    days = [day for day in table.dates(spark) if day in dates]
 
-def _required_columns(
-    spark: SparkSession, lake: Lake, feed: Feed, schemas: Mapping[tuple[Feed, date], StructType]
-) -> DataFrame:
+    def merged(some_days: list[date]) -> StructType:
+        try:
+            return table.read(spark, dates=some_days).schema
+        except (AnalysisException, Py4JJavaError):
+            return StructType()
+
+    def is_declared(schema: StructType | None) -> bool:
+        return schema is not None and schema_differences(schema, declared) == 0
+
+    nothing_undeclared = is_declared(merged(days))
+
+    def of_slice(day: date) -> StructType:
+        is_sound = nothing_undeclared and is_declared(files.written_schema(spark, table.folder_of(day)))
+        return declared if is_sound else merged([day])
+
+    return dict(zip(days, concurrently(spark, of_slice, days)))
+
+
+def _required_columns(spark: SparkSession, lake: Lake, feed: Feed, schemas: Mapping[date, StructType]) -> DataFrame:
     """Where a feed's required columns are null. Slices are read as stored, so a wrong schema hides no other check."""
     dates_by_types = defaultdict(set)
-    for (owner, day), schema in schemas.items():
-        if owner is feed and schema.names:
-            stored = tuple(field.simpleString() for field in schema if field.name in feed.required)
-            dates_by_types[stored].add(day)
+    for day, schema in schemas.items():
+        if schema.names:
+            dates_by_types[tuple(field.simpleString() for field in schema if field.name in feed.required)].add(day)
 
     def read(stored: tuple[str, ...], days: set[date]) -> DataFrame:
         rows = lake.typed(feed).read(spark, f"struct<{', '.join([*stored, 'dt:date'])}>", days)
