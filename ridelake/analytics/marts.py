@@ -21,8 +21,8 @@ def ridership_star_mart(spark: SparkSession, data_dir: str, lake: Lake | None =
     # Both feeds are settled by the same key, so this join needs no shuffle of its own.
     calls = tables.settled(TRIPS, through="bus_opr").drop("dt")
     facts = tables.settled(PASSENGERS).join(calls.hint("merge"), [*PASSENGERS.key, "service_day"], "left")
-    facts = tables.look_up(facts, ROUTES, "service_day", ["rte_nm", "rte_type"])
-    facts = tables.look_up(facts, STOPS, "service_day", ["stop_nm", "stop_type"])
+    facts = tables.with_master(facts, ROUTES, "service_day", ["rte_nm", "rte_type"])
+    facts = tables.with_master(facts, STOPS, "service_day", ["stop_nm", "stop_type"])
     mart = facts.select(
         "service_day",
         "rte_id",
@@ -37,7 +37,7 @@ def ridership_star_mart(spark: SparkSession, data_dir: str, lake: Lake | None =
         "gtoff_tnope",
         "bus_opr",
     )
-    return (lake or Lake.scratch(spark)).mart("ridership_star_mart").overwrite(mart)
+    return (lake or Lake.scratch(spark)).mart("ridership_star_mart", partition_by=("service_day",)).overwrite(mart)
 
 
 def route_daily_ridership(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from ridelake.analytics.ridership import daily_boardings
 from ridelake.feeds import AREA_BOARDINGS, BOARDING_HOURS, CALL_HOURS, PASSENGERS, ROUTES, TRIPS
-from ridelake.functions.arithmetic import per_positive, positive_part, row_sum
+from ridelake.functions.arithmetic import column_sums, per_positive, positive_part, positive_sums, row_sum
 from ridelake.functions.calendar import is_among, is_weekend
 from ridelake.geo.stops import stop_areas
+from ridelake.operators.joins import look_up
 from ridelake.operators.settle import keyed_rows
 from ridelake.run_dates import distinct_dates
+from ridelake.runtime import checkpoint
 from ridelake.sources.tables import Tables
 
 UNKNOWN_HOUR = -1
@@ -28,11 +30,11 @@ def stop_hourly_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = (
         tables.settled(TRIPS)
         .groupBy("stop_id", weekend, "rte_id")
-        .agg(*(F.sum(positive_part(hour)).alias(hour) for hour in CALL_HOURS))
+        .agg(*positive_sums(CALL_HOURS))
         .groupBy(*stop)
         .agg(_per_hour("struct(sum({0}) AS calls, count_if({0} > 0) AS routes)", CALL_HOURS).alias("hours"))
     )
-    reported = keyed_rows(tables.typed(TRIPS), TRIPS)
+    reported = keyed_rows(tables.typed_on_all_cores(TRIPS), TRIPS)
     days = reported.groupBy("stop_id", weekend).agg(F.count_distinct("service_day").alias("day_count"))
     buses = F.col("hour.calls") / F.col("day_count")
     return (
@@ -85,18 +87,17 @@ def dong_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's boardings per hour against the bus calls at its stops, on the days that both feeds report."""
     tables = Tables(spark, data_dir)
     area_day = ["dong_id", "service_day"]
-    days_with_trips = distinct_dates(keyed_rows(tables.typed(TRIPS), TRIPS), "service_day")
-    supply = (
-        tables.settled(TRIPS)
-        .join(stop_areas(tables), "stop_id")
+    # Calls at stops outside every area stay, under a null area, since they still make their day a reported one.
+    supply = checkpoint(
+        look_up(tables.settled(TRIPS), stop_areas(tables), "stop_id")
         .groupBy(*area_day)
-        .agg(*(F.sum(hour).alias(hour) for hour in CALL_HOURS))
+        .agg(*column_sums(CALL_HOURS))
     )
     sums = "struct(coalesce(sum({0}), 0D) AS boardings, coalesce(sum({1}), 0D) AS bus_calls)"
     boardings, calls = F.col("boardings"), F.col("bus_calls")
     return (
         tables.settled(AREA_BOARDINGS)
-        .where(is_among("service_day", days_with_trips))
+        .where(is_among("service_day", distinct_dates(supply, "service_day")))
         .join(supply, area_day, "left")
         .groupBy("dong_id")
         .agg(_per_hour(sums, BOARDING_HOURS, CALL_HOURS).alias("hours"))

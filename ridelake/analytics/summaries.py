@@ -25,10 +25,11 @@ HEAVY_SHARE = 0.001
 def daily_sketches(passengers: DataFrame) -> DataFrame:
     """Per service day, HyperLogLog sketches of the ``stops`` and route-stop ``pairs`` at which anyone boarded."""
     pair = F.col("rte_id").cast("bigint") * 2**32 + F.pmod("stop_id", F.lit(2**32))
+    stops, pairs = (F.hll_sketch_agg(counted, SKETCH_BITS) for counted in ("stop_id", pair))
     return (
         keyed_rows(passengers.where(F.col("gton_tnope") > 0), PASSENGERS)
         .groupBy("service_day")
-        .agg(F.hll_sketch_agg("stop_id", SKETCH_BITS).alias("stops"), F.hll_sketch_agg(pair, SKETCH_BITS).alias("pairs"))
+        .agg(stops.alias("stops"), pairs.alias("pairs"))
     )
 
 
@@ -49,7 +50,7 @@ def active_network(sketches: DataFrame) -> DataFrame:
 
 def approx_active_network(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store one sketch row per day and estimate from these alone how much of the network had riders."""
-    sketches = daily_sketches(Tables(spark, data_dir).typed(PASSENGERS))
+    sketches = daily_sketches(Tables(spark, data_dir).typed_on_all_cores(PASSENGERS))
     return active_network((lake or Lake.scratch(spark)).mart("daily_activity_sketches").overwrite(sketches))
 
 

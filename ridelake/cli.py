@@ -59,8 +59,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the complete extracts among the stored API responses as raw JSON."""
-    extracts = landing.land_extracts(Tables(spark, args.source).responses(), args.lake, args.feeds, args.dates)
-    require_passed(extracts.withColumnRenamed("complete", "passed"))
+    landed = landing.land_extracts(Tables(spark, args.source).responses(), args.lake, args.feeds, args.dates)
+    require_passed(landed.extracts.withColumnRenamed("complete", "passed"))
 
 
 def _type(spark: SparkSession, args: Namespace) -> None:
@@ -99,7 +99,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Type, gate and publish archived daily run dates, resuming where an earlier run stopped."""
     tables = Tables(spark, args.source)
     raw = {feed: tables.raw(feed) for feed in DAILY_FEEDS}
-    backfill.backfill(spark, raw, args.lake, args.dates, args.load_date, args.dates_per_step)
+    backfill.backfill(spark, raw, args.lake, args.dates, args.load_date, args.dates_per_step, args.retry_held)
     ledger = args.dates.select(backfill.backfill_ledger(spark, args.lake))
     require_passed(ledger.withColumn("passed", F.col("status") == "published"))
 
@@ -211,6 +211,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--property", help="a column and the publisher's name for it", **pairs)
     sub = command(_backfill, lake, source, dates, target)
     sub.add_argument("--dates-per-step", type=_count, default=backfill.DATES_PER_STEP)
+    sub.add_argument("--retry-held", action="store_true", help="take up again the run dates that were held back")
     sub = command(_stream, lake)
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--every", help='interval such as "5 minutes"; by default stop when caught up')

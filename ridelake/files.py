@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from contextlib import closing
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -31,6 +31,16 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def column_sums(columns: Iterable[str]) -> list[Column]:
+    """For each column, its sum over a group under its own name."""
+    return [F.expr(f"sum(`{column}`) AS `{column}`") for column in columns]
+
+
+def positive_sums(columns: Iterable[str]) -> list[Column]:
+    """Like :func:`column_sums`, with null and negative values counting 0."""
+    return [F.expr(f"sum(greatest(double(`{column}`), 0D)) AS `{column}`") for column in columns]
+
+
 def row_sum(columns: Iterable[str]) -> Column:
     """The sum of several columns of one row as a double, nulls counting 0."""
     return F.expr(" + ".join(f"coalesce(double(`{column}`), 0D)" for column in columns))

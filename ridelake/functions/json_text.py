@@ -25,12 +25,13 @@ def parse_strictly(text: Column, data_type: str, extract: Callable[[Column], Col
 
     The text is parsed once, however often ``extract`` uses the value.
     """
-    # Trailing text breaks the enclosing document or keeps the parser from reaching its last member.
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(enclosed, f"items array<{data_type}>, closed boolean, broken string", _STRICT)
+    # Trailing text breaks the enclosing document or keeps the parser from reaching the seal at its end.
+    seal = F.xxhash64(text)
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(enclosed, f"items array<{data_type}>, seal bigint, broken string", _STRICT)
 
     def checked(document: Column) -> Column:
-        whole = document["broken"].isNull() & document["closed"] & (F.size(document["items"]) == 1)
+        whole = document["broken"].isNull() & (document["seal"] == seal) & (F.size(document["items"]) == 1)
         return F.when(whole, extract(F.get(document["items"], 0)))
 
     return F.get(F.transform(F.array(parsed), checked), 0)

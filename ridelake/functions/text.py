@@ -19,9 +19,14 @@ def route_end(long_name: Column) -> Column:
     return F.regexp_extract(long_name, ROUTE_TERMINALS, 2)
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL reads it, even if it holds dots or backticks as a portal's field may."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks as a portal's field may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def nth_word(text: Column, position: int) -> Column:

@@ -28,7 +28,9 @@ def current_stops(tables: Tables) -> DataFrame:
 
 def match_stops(stops: DataFrame, areas: DataFrame) -> DataFrame:
     """The ``dong_id`` of each located stop that is inside an area; where areas overlap, the smallest."""
-    inside = containing_areas(stops.where("located"), "stop_id", areas, "dong_id")
+    # A shape that is listed under many ids would otherwise meet each of its stops once per id.
+    shapes = areas.groupBy("shape").agg(F.min("dong_id").alias("dong_id"))
+    inside = containing_areas(stops.where("located"), "stop_id", shapes, "dong_id")
     return inside.groupBy("stop_id").agg(F.min("dong_id").alias("dong_id"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.feeds import AREA_BOARDINGS, BOARDING_HOURS, HOURS
-from ridelake.functions.arithmetic import array_sum, is_finite, positive_part, row_sum
+from ridelake.functions.arithmetic import array_sum, is_finite, positive_sums, row_sum
 from ridelake.functions.calendar import is_weekend
 from ridelake.lake import Lake
 from ridelake.runtime import checkpoint, small_frame
@@ -32,7 +32,7 @@ def weekday_profiles(tables: Tables) -> DataFrame:
         tables.settled(AREA_BOARDINGS)
         .where(~is_weekend("service_day"))
         .groupBy("dong_id")
-        .agg(*(F.sum(positive_part(hour)).alias(hour) for hour in BOARDING_HOURS))
+        .agg(*positive_sums(BOARDING_HOURS))
         .select("dong_id", F.array(*BOARDING_HOURS).alias("hours"), row_sum(BOARDING_HOURS).alias("total"))
         .where((total > 0) & is_finite(total))
         .select(

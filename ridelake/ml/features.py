@@ -41,4 +41,4 @@ def ridership_feature_table(spark: SparkSession, data_dir: str, lake: Lake | Non
         F.max("bus_calls").over(days_earlier(7, 7)).alias("bus_calls_lag_7"),
     ).dropna(subset="boardings")
     table = (lake or Lake.scratch(spark)).mart("ridership_features")
-    return table.overwrite(tables.look_up(features, STOPS, "service_day", ["stop_type"]))
+    return table.overwrite(tables.with_master(features, STOPS, "service_day", ["stop_type"]))

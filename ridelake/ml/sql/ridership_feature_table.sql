@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT stop_id, service_day + 7 AS service_day, sum(bus_opr::DOUBLE) AS bus_calls_lag_7 FROM settled_trips GROUP BY ALL
+    SELECT stop_id, service_day + 7 AS service_day, sum(bus_opr::DOUBLE) AS bus_calls_lag_7
+    FROM settled_trips GROUP BY ALL
 ), lagged AS (
     SELECT d.stop_id, d.service_day, d.boardings,
            dayofweek(d.service_day)::INT + 1 AS day_of_week, isodow(d.service_day) > 5 AS is_weekend,

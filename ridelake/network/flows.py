@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.feeds import PASSENGERS, ROUTE_STOPS
 from ridelake.functions.arithmetic import or_zero, positive_part
 from ridelake.operators.courses import course_block
-from ridelake.operators.joins import tiled_join
+from ridelake.operators.fitting import fit_journeys
+from ridelake.operators.joins import look_up
 from ridelake.operators.ordered import with_next, with_running_sums
-from ridelake.runtime import checkpoint, ship_with_tasks
+from ridelake.runtime import checkpoint
 from ridelake.sources.tables import Tables
 
 FITTING_ITERATIONS = 20
@@ -46,47 +45,21 @@ def route_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("metres")
     )
     fullest = loads.groupBy("rte_id").agg(F.min(F.struct(-F.col("load_after"), seq))["stop_seq"].alias("fullest_seq"))
-    return loads.join(fullest, "rte_id").select(*loads.columns, (seq == F.col("fullest_seq")).alias("is_fullest"))
+    return look_up(loads, fullest, "rte_id").select(*loads.columns, (seq == F.col("fullest_seq")).alias("is_fullest"))
 
 
 def route_origin_destination(spark: SparkSession, data_dir: str, iterations: int = FITTING_ITERATIONS) -> DataFrame:
-    """The riders between each two stops of a current route, by iterative proportional fitting.
-
-    Each fitting step scales whole origins or whole destinations, so a pair's riders are always its origin's
-    factor times its destination's. Only these factors are fitted: a route with n stops takes memory for n
-    numbers, and its up to n² result rows are produced in tiles across the cluster.
-    """
+    """The riders between each two stops of a current route, estimated from boardings and alightings alone."""
     tables = Tables(spark, data_dir)
     courses = tables.current(ROUTE_STOPS, through="stop_id")
-
-    def fit(route: pa.Table) -> pa.Table:
-        first, last, boardings, alightings = (
-            route[name].to_numpy() for name in ("first_seq", "last_seq", "boardings", "alightings")
-        )
-        origin, destination = _fit_factors(first, last, boardings, alightings, iterations)
-        stops = route.select([*_ROUTE_STOP, "first_seq", "last_seq"])
-        return stops.append_column("origin", pa.array(origin, mask=boardings <= 0)).append_column(
-            "destination", pa.array(destination, mask=alightings <= 0)
-        )
-
-    ship_with_tasks(__name__)
-    factors = checkpoint(
-        _riders_per_stop(tables, courses, positive_part("gton_tnope"), positive_part("gtoff_tnope"))
-        .groupBy("rte_id")
-        .applyInArrow(fit, "rte_id int, stop_id int, first_seq int, last_seq int, origin double, destination double")
-    )
-    origins = factors.select("rte_id", F.col("stop_id").alias("from_stop_id"), "first_seq", "origin")
-    destinations = factors.select("rte_id", F.col("stop_id").alias("to_stop_id"), "last_seq", "destination")
-    return (
-        tiled_join(origins.where("origin IS NOT NULL"), destinations.where("destination IS NOT NULL"), ["rte_id"])
-        .where((F.col("first_seq") < F.col("last_seq")) & (F.col("from_stop_id") != F.col("to_stop_id")))
-        .select("rte_id", "from_stop_id", "to_stop_id", (F.col("origin") * F.col("destination")).alias("riders"))
-    )
+    stops = _riders_per_stop(tables, courses, positive_part("gton_tnope"), positive_part("gtoff_tnope"))
+    return fit_journeys(stops, iterations)
 
 
 def _riders_per_stop(tables: Tables, courses: DataFrame, boarded: Column, alighted: Column) -> DataFrame:
     """Each counted stop of a route with its first and last visit and its riders since the current snapshot."""
-    visits = courses.groupBy(*_ROUTE_STOP).agg(F.min("stop_seq").alias("first_seq"), F.max("stop_seq").alias("last_seq"))
+    seq = F.col("stop_seq")
+    visits = courses.groupBy(*_ROUTE_STOP).agg(F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq"))
     return (
         tables.settled(PASSENGERS)
         .where(F.col("service_day") >= tables.newest(ROUTE_STOPS))
@@ -94,41 +67,3 @@ def _riders_per_stop(tables: Tables, courses: DataFrame, boarded: Column, alight
         .agg(F.sum(boarded).alias("boardings"), F.sum(alighted).alias("alightings"))
         .join(visits, _ROUTE_STOP)
     )
-
-
-def _fit_factors(
-    first: np.ndarray, last: np.ndarray, boardings: np.ndarray, alightings: np.ndarray, iterations: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The origin and destination factor of each stop of one route."""
-    first, last = first.astype(np.int64), last.astype(np.int64)
-    upstream, downstream = _OtherStopsBefore(first, last), _OtherStopsBefore(-last, -first)
-
-    def scaled(target: np.ndarray, reached: np.ndarray) -> np.ndarray:
-        return np.divide(target, reached, out=np.zeros(len(target)), where=reached > 0)
-
-    origin, destination = (boardings > 0).astype(float), (alightings > 0).astype(float)
-    for _ in range(iterations):
-        destination = scaled(alightings, upstream.sum(origin))
-        origin = scaled(boardings, downstream.sum(destination))
-    return origin, destination
-
-
-class _OtherStopsBefore:
-    """For every stop, sums over the other stops that open before it closes.
-
-    The stops before and after its own opening are added up apart. Subtracting its own value from a running sum
-    would lose the others, since factors drift apart by many orders of magnitude.
-    """
-
-    def __init__(self, opens: np.ndarray, closes: np.ndarray) -> None:
-        self._order = np.argsort(opens)
-        self._rank = np.argsort(self._order)
-        ends = np.searchsorted(opens[self._order], closes)
-        self._revisited = np.flatnonzero(ends > self._rank + 1)
-        self._between = np.column_stack([self._rank + 1, ends])[self._revisited].ravel()
-
-    def sum(self, values: np.ndarray) -> np.ndarray:
-        ordered = np.concatenate([[0.0], values[self._order], [0.0]])
-        sums = np.cumsum(ordered)[self._rank]
-        sums[self._revisited] += np.add.reduceat(ordered[1:], self._between)[::2]
-        return sums

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.feeds import ROUTE_STOPS
 from ridelake.operators.courses import course_block, links, routes_per_stop, with_group_sizes
 from ridelake.operators.graph import component_roots, least_costs, pagerank
+from ridelake.operators.joins import look_up
 from ridelake.runtime import checkpoint
 from ridelake.sources.tables import Tables
 
@@ -22,7 +23,7 @@ def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = checkpoint(Tables(spark, data_dir).current(ROUTE_STOPS, through="stop_id"))
     # Tying each stop to one stop of its route connects the same stops as the links do, in a single step.
     anchors = courses.groupBy("rte_id").agg(F.min("stop_id").alias("dst"))
-    roots = component_roots(courses.join(anchors, "rte_id").select(F.col("stop_id").alias("src"), "dst"))
+    roots = component_roots(look_up(courses, anchors, "rte_id").select(F.col("stop_id").alias("src"), "dst"))
     members = (
         courses.select("stop_id", F.col("stop_id").alias("root"))
         .union(roots)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.feeds import ROUTE_STOPS, TRIPS
 from ridelake.operators.courses import SECTION, links
-from ridelake.operators.joins import tiled_join
+from ridelake.operators.joins import look_up, tiled_join
 from ridelake.runtime import checkpoint
 from ridelake.sources.tables import Tables
 
@@ -23,15 +23,15 @@ def route_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = (runs.withColumnRenamed("rte_id", name) for name in ("rte_id_a", "rte_id_b"))
     shared = F.col("shared_sections")
     jaccard = shared / (F.col("sections_a") + F.col("sections_b") - shared)
-    return (
+    pairs = (
         tiled_join(first, second, SECTION)
         .where(F.col("rte_id_a") < F.col("rte_id_b"))
         .groupBy("rte_id_a", "rte_id_b")
         .agg(F.count("*").alias("shared_sections"))
-        .join(lengths.toDF("rte_id_a", "sections_a"), "rte_id_a")
-        .join(lengths.toDF("rte_id_b", "sections_b"), "rte_id_b")
-        .select("rte_id_a", "rte_id_b", "sections_a", "sections_b", shared, jaccard.alias("jaccard"))
     )
+    pairs = look_up(pairs, lengths.toDF("rte_id_a", "sections_a"), "rte_id_a")
+    pairs = look_up(pairs, lengths.toDF("rte_id_b", "sections_b"), "rte_id_b")
+    return pairs.select("rte_id_a", "rte_id_b", "sections_a", "sections_b", shared, jaccard.alias("jaccard"))
 
 
 def corridor_bus_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ WITH steps AS (
 )
 SELECT dt, rte_id, previous_dt,
        CASE WHEN was ISNULL THEN 'opened' WHEN now ISNULL THEN 'closed' ELSE 'rerouted' END AS change_kind,
-       list_sort(list_distinct([s FOR s IN coalesce(now, []) IF NOT list_contains(coalesce(was, []), s)])) AS stops_added,
-       list_sort(list_distinct([s FOR s IN coalesce(was, []) IF NOT list_contains(coalesce(now, []), s)])) AS stops_removed
+       list_sort(list_distinct([s FOR s IN coalesce(now, []) IF NOT list_contains(coalesce(was, []), s)]))
+           AS stops_added,
+       list_sort(list_distinct([s FOR s IN coalesce(was, []) IF NOT list_contains(coalesce(now, []), s)]))
+           AS stops_removed
 FROM compared WHERE was IS DISTINCT FROM now

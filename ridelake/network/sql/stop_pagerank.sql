@@ -1,5 +1,6 @@
 WITH RECURSIVE nodes AS MATERIALIZED (
-    SELECT stop_id, count(DISTINCT rte_id) AS route_count, count(*) OVER () AS n FROM current_route_stops GROUP BY stop_id
+    SELECT stop_id, count(DISTINCT rte_id) AS route_count, count(*) OVER () AS n
+    FROM current_route_stops GROUP BY stop_id
 ), shares AS MATERIALIZED (
     SELECT from_stop_id, to_stop_id, weight / sum(weight) OVER (PARTITION BY from_stop_id) AS share
     FROM (SELECT from_stop_id, to_stop_id, count(DISTINCT rte_id)::DOUBLE AS weight FROM current_links GROUP BY ALL)

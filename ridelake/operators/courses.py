@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.joins import look_up
 from ridelake.operators.ordered import with_previous
 
 SECTION = ["from_stop_id", "to_stop_id"]
@@ -48,4 +49,4 @@ def group_sizes(members: DataFrame, group: str, courses: DataFrame) -> DataFrame
 def with_group_sizes(members: DataFrame, group: str, courses: DataFrame) -> DataFrame:
     """Each stop with its group and that group's :func:`group_sizes`."""
     sizes = group_sizes(members, group, courses)
-    return members.join(sizes.hint("rebalance"), group).select("stop_id", group, "stop_count", "route_count")
+    return look_up(members, sizes, group).select("stop_id", group, "stop_count", "route_count")

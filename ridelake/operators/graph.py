@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.arithmetic import or_zero
-from ridelake.operators.joins import sized
+from ridelake.operators.joins import look_up, sized
 from ridelake.runtime import checkpoint, materialize, measured
 
 
@@ -29,13 +29,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links, progress = measured(materialize, links.where(high != low).distinct(), moved=F.count("*"))
     while progress["moved"]:
         lower = links.groupBy(high.alias("low")).agg(F.min("low").alias("lower"))
-        large_star = links.join(lower, "low", "left").select(
+        large_star = look_up(links, lower, "low").select(
             "high", F.coalesce("lower", "low").alias("low"), F.col("lower").isNotNull().alias("moved")
         )
         lowest = large_star.groupBy("high").agg(F.min("low").alias("lowest"))
         is_lowest = low == F.col("lowest")
         small_star = (
-            large_star.join(lowest, "high")
+            look_up(large_star, lowest, "high")
             .groupBy(F.when(is_lowest, high).otherwise(low).alias("high"), F.col("lowest").alias("low"))
             .agg(F.bool_or(F.col("moved") | ~is_lowest).alias("moved"))
         )

@@ -16,6 +16,16 @@ BROADCAST_ROWS = 1_000_000
 TILE_ROWS = 1_000
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+    """Join rows, any number of which may share a key, with a table that has one row per key.
+
+    Spark broadcasts the lookup while its size allows. Beyond that, adaptive execution splits the partitions of
+    hot keys, but only if both sides come straight from a shuffle. A lookup that was aggregated by the same key
+    would not, so it is rebalanced first.
+    """
+    return rows.join(lookup.hint("rebalance"), key, how)
+
+
 def sized(lookup: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow lookup of known length for a broadcast if it is short enough, else for a shuffle join.
 
@@ -42,6 +52,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
         return side.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(name)).where(F.col(name) > 1)
 
     hot = counted(parts(left, "_lefts").join(parts(right, "_rights"), list(key), "full"))
+    tile = [*key, "_left", "_right"]
+    # A stated number of partitions keeps small tiles with large outputs from being merged again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         def count(name: str) -> Column:
@@ -55,8 +68,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
             .repartition(tasks, *tile)
         )
 
-    # A stated number of partitions keeps small tiles with large outputs from being merged again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = [*key, "_left", "_right"]
     joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
     return joined.drop("_left", "_right")

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.feeds import Feed, Field
 from ridelake.functions.casts import lenient_float, lenient_int, recode
-from ridelake.functions.text import column_named
+from ridelake.functions.text import column_named, quoted
 
 # Columns that say which delivery a row came with. Only rows landed from several portals have the first.
 DELIVERY_COLUMNS = ("portal_id", "dt")
@@ -30,12 +30,18 @@ def typed_value(field: Field) -> Column:
     return recode(value, field.recode) if field.recode else value
 
 
+@cache
+def _typed_columns(feed: Feed) -> tuple[Column, ...]:
+    """Built once per feed, since the expressions of a wide feed take a thousand calls into the JVM."""
+    return tuple(typed_value(field).alias(field.name) for field in feed.fields)
+
+
 def to_typed(raw: DataFrame, feed: Feed) -> DataFrame:
     """One typed row per raw row, in a single projection that works on batches and streams.
 
     Unreadable numbers become null. Columns that the feed doesn't declare are dropped, except in masters.
     """
-    columns = [typed_value(field).alias(field.name) for field in feed.fields]
+    columns = list(_typed_columns(feed))
     if feed.keeps_unknown_fields:
         unknown = [name for name in raw.columns if name not in (*feed.raw_columns, *DELIVERY_COLUMNS)]
         names = unused_names(unknown, taken=feed.typed_schema.names)
@@ -43,6 +49,16 @@ def to_typed(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.select(*columns, *delivery_columns(raw))
 
 
+def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows with some columns, now leading, that later filters can't be pushed below.
+
+    A filter that is pushed under the typing, also one that Spark infers from a join, parses every value twice.
+    Passing the values through a generator of one row stops it there.
+    """
+    others = (quoted(name) for name in rows.columns if name not in columns)
+    return rows.selectExpr(f"inline(array(struct({', '.join(map(quoted, columns))})))", *others)
+
+
 def unused_names(wanted: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     """A lower-case column name for each wanted one, prefixed where it would clash with another."""
     used = {"", *taken}

@@ -1,8 +1,7 @@
 """One row per key out of deliveries that repeat and correct each other.
 
 The winner is the maximum of a struct, which Spark aggregates before the shuffle: a key repeated a billion
-times sends one row per task. Rows with an unusable key take part with a null candidate instead of being
-filtered first, because Spark would push such a filter below the typing and read every key twice.
+times sends one row per task.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.feeds import Feed
-from ridelake.functions.arithmetic import row_nulls
 from ridelake.functions.calendar import parse_day
+from ridelake.operators.projection import computed_once
 
 
 def with_service_day(typed: DataFrame) -> DataFrame:
@@ -24,16 +23,13 @@ def with_service_day(typed: DataFrame) -> DataFrame:
 
 def keyed_rows(typed: DataFrame, feed: Feed) -> DataFrame:
     """The rows of a daily feed that have a valid service day and all their ids."""
-    return with_service_day(typed).dropna(subset=["service_day", *feed.key])
+    key = [*feed.key, "service_day"]
+    return computed_once(with_service_day(typed), key).dropna(subset=key)
 
 
-def greatest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], required: Sequence[str] = ()
-) -> DataFrame:
-    """For each key without nulls, the greatest ``order`` columns among its rows that have the ``required`` ones."""
-    candidate = F.when(row_nulls([*key, *required]) == 0, F.struct(*order))
-    winners = rows.groupBy(*key).agg(F.max(candidate).alias("winner"))
-    return winners.where(F.col("winner").isNotNull()).select(*key, "winner.*")
+def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the greatest ``order`` columns among its rows, compared one by one with null lowest."""
+    return rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("winner")).select(*key, "winner.*")
 
 
 def settle_daily(typed: DataFrame, feed: Feed, through: str | None = None) -> DataFrame:
@@ -41,12 +37,13 @@ def settle_daily(typed: DataFrame, feed: Feed, through: str | None = None) -> Da
 
     ``through`` names the last count needed. Later counts can't change the earlier ones, so they aren't read.
     """
-    return greatest_per_key(with_service_day(typed), [*feed.key, "service_day"], ["dt", *_leading(feed, through)])
+    return greatest_per_key(keyed_rows(typed, feed), [*feed.key, "service_day"], ["dt", *_leading(feed, through)])
 
 
 def settle_snapshots(typed: DataFrame, feed: Feed, through: str | None = None) -> DataFrame:
     """One row per snapshot and key: the one with the greater remaining columns, read up to ``through``."""
-    return greatest_per_key(typed, [*feed.key, "dt"], _leading(feed, through), feed.required)
+    ids = list(dict.fromkeys([*feed.key, *feed.required]))
+    return greatest_per_key(computed_once(typed, ids).dropna(subset=ids), [*feed.key, "dt"], _leading(feed, through))
 
 
 def _leading(feed: Feed, through: str | None) -> Sequence[str]:

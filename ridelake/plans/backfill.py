@@ -9,22 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.feeds import DAILY_FEEDS, Feed
+from ridelake.functions.arithmetic import or_zero
 from ridelake.functions.calendar import is_among
 from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed, union_all
+from ridelake.operators.settle import greatest_per_key
 from ridelake.plans.warehouse import fact_tables, publish
 from ridelake.quality.gates import check_rows, failure_reasons
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
 from ridelake.runtime import checkpoint, measured, small_frame
+from ridelake.sinks.table import Table
 
 DATES_PER_STEP = 31
 
-_LEDGER_SCHEMA = "dt date, status string, reasons array<string>"
+_LEDGER_SCHEMA = "dt date, status string, reasons array<string>, attempt int"
 
 
 def backfill_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every finished run date with its ``status``, published or held, and the ``reasons`` for holding it."""
-    return lake.log("backfill", partition_by=()).read(spark, _LEDGER_SCHEMA)
+    """Every finished run date with its latest ``status``, published or held, and the ``reasons`` for holding it."""
+    return greatest_per_key(_ledger(lake).read(spark, _LEDGER_SCHEMA), ["dt"], ["attempt", "status", "reasons"])
 
 
 def backfill(
@@ -34,18 +37,23 @@ def backfill(
     dates: RunDates = ALL_DATES,
     load_date: date | None = None,
     dates_per_step: int = DATES_PER_STEP,
+    retry_held: bool = False,
 ) -> list[date]:
     """Type, gate and publish the run dates of the raw daily feeds that the ledger doesn't list yet.
 
     A run date is published if all three feeds have rows and no required column is null; otherwise it is held
     and the later ones go on. A step enters the ledger only after all its tables are written. One that was
-    stopped halfway is done again and replaces what it had written. Returns the run dates worked on.
+    stopped halfway is done again and replaces what it had written. ``retry_held`` takes up the held dates
+    again, for after their deliveries have been corrected. Returns the run dates worked on.
     """
     if lake.warehouse.mode != "replace":
         raise ValueError("a backfill can only be resumed safely in a warehouse that replaces run dates")
     typed = {feed: to_typed(dates.select(raw[feed]), feed) for feed in DAILY_FEEDS}
     delivered = distinct_dates(union_all(rows.select("dt") for rows in typed.values()))
-    pending = sorted(set(dates.expected(delivered)) - set(distinct_dates(backfill_ledger(spark, lake))))
+    is_done = F.col("status") == "published" if retry_held else F.lit(True)
+    ledger = backfill_ledger(spark, lake)
+    done, attempts = ledger.agg(F.collect_set(F.when(is_done, F.col("dt"))), or_zero(F.max("attempt"))).first()
+    pending = sorted(set(dates.expected(delivered)) - set(done))
 
     def only(days: list[date]) -> dict[Feed, DataFrame]:
         return {feed: rows.where(is_among("dt", days)) for feed, rows in typed.items()}
@@ -58,5 +66,9 @@ def backfill(
         verdicts = failure_reasons(checks, ["dt"]).select("dt", status, "reasons")
         verdicts, found = measured(checkpoint, verdicts, passed=F.collect_set(F.when(passed, F.col("dt"))))
         publish(spark, lake.warehouse, fact_tables(only(found["passed"]), load_date))
-        lake.log("backfill", partition_by=()).append(verdicts)
+        _ledger(lake).append(verdicts.withColumn("attempt", F.lit(attempts + 1)))
     return pending
+
+
+def _ledger(lake: Lake) -> Table:
+    return lake.log("backfill", partition_by=())

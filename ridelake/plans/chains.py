@@ -20,12 +20,13 @@ from ridelake.operators.joins import counted
 from ridelake.operators.projection import DELIVERY_COLUMNS, union_all
 from ridelake.plans import warehouse
 from ridelake.plans.landing import land_extracts
-from ridelake.plans.typed import load_typed
+from ridelake.plans.typed import store_typed
 from ridelake.plans.warehouse import ARCHIVE_LOAD_DATE, DIMENSION_INPUTS, Typed, fact_name
 from ridelake.quality.gates import check_rows, failure_reasons
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
 from ridelake.runtime import checkpoint, concurrently
 from ridelake.sources.landing import LandedFeed
+from ridelake.sources.responses import of_feeds
 from ridelake.sources.tables import Tables
 
 DELIVERY = list(DELIVERY_COLUMNS)
@@ -64,8 +65,7 @@ def run_monthly(
     the ``monthly_runs`` log.
     """
     spark = responses.sparkSession
-    of_masters = dates.select(responses).where(F.col("api_id").isin([feed.api_id for feed in MONTHLY_FEEDS]))
-    snapshots = distinct_dates(of_masters)
+    snapshots = distinct_dates(of_feeds(dates.select(responses), MONTHLY_FEEDS))
     dates = RunDates(snapshots[0], snapshots[-1]) if snapshots else dates
     extracts, typed = _land_and_type(responses.where(is_among("dt", snapshots)), lake, DIMENSION_INPUTS, dates)
     has_master = F.arrays_overlap("sent", F.lit([feed.name for feed in MONTHLY_FEEDS]))
@@ -127,22 +127,24 @@ def monthly_run_end_to_end(
 
 
 def _land_and_type(responses: DataFrame, lake: Lake, feeds: Sequence[Feed], dates: RunDates) -> tuple[DataFrame, Typed]:
+    """The extracts and the typed rows of what this run lands, never of what an earlier one left behind."""
     spark = responses.sparkSession
-    extracts = land_extracts(responses, lake, feeds, dates)
-    loaded = load_typed(spark, lake, feeds, dates, by_portal=True).loaded
+    landing = land_extracts(responses, lake, feeds, dates)
 
-    def read(feed: Feed) -> DataFrame:
+    def type_landed(feed: Feed) -> DataFrame:
+        days = landing.dates[feed]
+        store_typed(LandedFeed(spark, lake, feed).read(days), feed, lake)
         schema = feed.typed_schema.add("portal_id", LongType()).add("dt", DateType())
-        return lake.typed(feed).read(spark, schema, loaded[feed.name])
+        return lake.typed(feed).read(spark, schema, days)
 
-    return extracts, {feed: read(feed) for feed in feeds}
+    return landing.extracts, dict(zip(feeds, concurrently(spark, type_landed, feeds)))
 
 
 def _deliveries(extracts: DataFrame, needed: Sequence[Feed]) -> DataFrame:
     """Per portal and run date, the feeds that were ``sent`` and the needed ones that are ``unfetched``."""
     complete = F.collect_set(F.when(F.col("complete"), F.col("feed")))
-    unfetched = F.array_except(F.lit([feed.name for feed in needed]), complete)
-    return checkpoint(extracts.groupBy(*DELIVERY).agg(F.collect_set("feed").alias("sent"), unfetched.alias("unfetched")))
+    unfetched = F.array_except(F.lit([feed.name for feed in needed]), complete).alias("unfetched")
+    return checkpoint(extracts.groupBy(*DELIVERY).agg(F.collect_set("feed").alias("sent"), unfetched))
 
 
 def _check_fields(landed: LandedFeed, dates: Sequence[date]) -> DataFrame:

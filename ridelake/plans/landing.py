@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +26,30 @@ from ridelake.sources.tables import Tables
 logger = logging.getLogger(__name__)
 
 
-def land_extracts(responses: DataFrame, lake: Lake, feeds: Sequence[Feed], dates: RunDates = ALL_DATES) -> DataFrame:
+@dataclass(frozen=True)
+class Landing:
+    """The state of each extract of a run, and by feed the run dates for which it landed any record."""
+
+    extracts: DataFrame
+    dates: Mapping[Feed, set[date]]
+
+
+def land_extracts(responses: DataFrame, lake: Lake, feeds: Sequence[Feed], dates: RunDates = ALL_DATES) -> Landing:
     """Land the records of every complete extract, replacing the run dates that get any.
 
-    An incomplete extract lands nothing and doesn't stop the others. Returns the state of each extract, which
-    is also kept in the lake's ``extracts`` log.
+    An incomplete extract lands nothing and doesn't stop the others. The state of each extract is also kept
+    in the lake's ``extracts`` log.
     """
     responses = dates.select(responses)
     requests = checkpoint(api.settle_requests(api.response_headers(responses, feeds)))
     extracts, found = measured(checkpoint, api.summarize_extracts(requests), failed=F.count_if(~F.col("complete")))
     pages = api.counting_pages(responses, feeds, requests.join(extracts.where("complete"), EXTRACT, "left_semi"))
-    land_records(api.record_texts(pages, feeds), lake)
+    landed = land_records(api.record_texts(pages, feeds), lake)
     log = lake.log("extracts", partition_by=("dt", "feed"))
     log.replace_partitions(extracts)
     if found["failed"]:
         logger.warning("%d extracts are incomplete and were not landed; see %s", found["failed"], log.path)
-    return extracts
+    return Landing(extracts, {feed: {day for name, day in landed if name == feed.name} for feed in feeds})
 
 
 def daily_raw_landing(
@@ -47,7 +57,7 @@ def daily_raw_landing(
 ) -> DataFrame:
     """Land the daily feeds and list each extract with the number of its records now in the landing zone."""
     lake = lake or Lake.scratch(spark)
-    extracts = land_extracts(Tables(spark, data_dir).responses(), lake, DAILY_FEEDS, dates)
+    extracts = land_extracts(Tables(spark, data_dir).responses(), lake, DAILY_FEEDS, dates).extracts
     landed = {feed: LandedFeed(spark, lake, feed).read(dates) for feed in DAILY_FEEDS}
     return _with_count(extracts, landed, "landed_rows").select(
         *EXTRACT, target_ymd("dt").alias("target_ymd"), F.col("complete").alias("landed"), "landed_rows"
@@ -59,7 +69,7 @@ def monthly_raw_landing(
 ) -> DataFrame:
     """Land the masters and list each extract with the number of its landed records and field names."""
     lake = lake or Lake.scratch(spark)
-    extracts = land_extracts(Tables(spark, data_dir).responses(), lake, MONTHLY_FEEDS, dates)
+    extracts = land_extracts(Tables(spark, data_dir).responses(), lake, MONTHLY_FEEDS, dates).extracts
     landed = [LandedFeed(spark, lake, feed) for feed in MONTHLY_FEEDS]
     extracts = _with_count(extracts, {files.feed: files.read(dates) for files in landed}, "landed_rows")
     extracts = _with_count(extracts, {files.feed: files.field_names(dates) for files in landed}, "field_count")

@@ -13,7 +13,7 @@ from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, STOPS
 from ridelake.functions.arithmetic import row_nulls
 from ridelake.lake import Lake
 from ridelake.operators.history import extend_history, snapshot_periods
-from ridelake.operators.settle import greatest_per_key, settle_daily, settle_snapshots, with_service_day
+from ridelake.operators.settle import greatest_per_key, keyed_rows, settle_daily, settle_snapshots, with_service_day
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
 from ridelake.runtime import checkpoint, measured
 from ridelake.sinks.staged import rewrite
@@ -58,9 +58,9 @@ def merge_passengers(typed: DataFrame, lake: Lake) -> None:
         latest = F.max(F.struct("last_dt", *PASSENGERS.precedence)).alias("latest")
         return rows.groupBy(*key).agg(latest, F.min("first_dt").alias("first_dt")).select(*key, "latest.*", "first_dt")
 
-    dated = with_service_day(typed)
-    lake.log("rejected_passengers").replace_partitions(dated.where(row_nulls(key) > 0).drop("service_day"))
-    batch = dated.where(row_nulls(key) == 0).withColumns({"first_dt": F.col("dt"), "last_dt": F.col("dt")})
+    rejected = with_service_day(typed).where(row_nulls(key) > 0).drop("service_day")
+    lake.log("rejected_passengers").replace_partitions(rejected)
+    batch = keyed_rows(typed, PASSENGERS).withColumns({"first_dt": F.col("dt"), "last_dt": F.col("dt")})
     _merge_days(keyed_passenger_fact(lake), combine(batch), combine)
 
 

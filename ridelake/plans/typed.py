@@ -57,7 +57,7 @@ def load_typed(
 
     def load(feed: Feed) -> LoadReport:
         landed = LandedFeed(spark, lake, feed)
-        delivered = dates.expected(landed.dates())
+        delivered = dates.expected(landed.dates(dates))
         unknown = landed.unknown_fields(dates) if feed.keeps_unknown_fields and not by_portal else {}
         dates_by_fields = defaultdict(set)
         for day in delivered:

@@ -55,8 +55,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.transform(names, lambda name: F.struct(name.alias("field_name"), F.lit(kind).alias("drift_kind")))
 
     unknown, missing = F.array_except(found, expected), F.array_except(expected, found)
+    drifts = F.concat(labelled(unknown, "unknown"), labelled(missing, "missing"))
     return (
-        layouts.select(*EXTRACT, "count", F.inline(F.concat(labelled(unknown, "unknown"), labelled(missing, "missing"))))
+        layouts.select(*EXTRACT, "count", F.inline(drifts))
         .groupBy(*EXTRACT, "field_name", "drift_kind")
         .agg(F.sum("count").alias("affected_records"))
         .join(layouts.groupBy(*EXTRACT).agg(F.sum("count").alias("records")), EXTRACT)

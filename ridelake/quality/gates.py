@@ -139,7 +139,7 @@ def _stored_schemas(spark: SparkSession, lake: Lake, feed: Feed, dates: RunDates
     def is_declared(schema: StructType | None) -> bool:
         return schema is not None and schema_differences(schema, declared) == 0
 
-    nothing_undeclared = is_declared(merged(days))
+    nothing_undeclared = bool(days) and is_declared(merged(days))
 
     def of_slice(day: date) -> StructType:
         is_sound = nothing_undeclared and is_declared(files.written_schema(spark, table.folder_of(day)))

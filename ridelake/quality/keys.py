@@ -24,13 +24,14 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def keys(feed: Feed) -> DataFrame:
         key = list(dict.fromkeys([*feed.required, *feed.key]))
+        is_keyed = (row_nulls(key) == 0).alias("keyed")
         return (
-            tables.typed(feed)
+            tables.typed_on_all_cores(feed)
             .groupBy(*feed.table_schema.names)
             .count()
             .groupBy("dt", *key)
             .agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
-            .select(F.lit(feed.name).alias("table_name"), "dt", (row_nulls(key) == 0).alias("keyed"), "rows", "variants")
+            .select(F.lit(feed.name).alias("table_name"), "dt", is_keyed, "rows", "variants")
         )
 
     keyed, rows = F.col("keyed"), F.col("rows")

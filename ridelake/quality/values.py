@@ -63,20 +63,17 @@ def hourly_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def totals(feed: Feed) -> DataFrame:
         hours = hourly(feed.measure)
-        sums = F.struct(
-            F.col(feed.measure).cast("double").alias("reported_total"),
-            row_sum(hours).alias("hourly_sum"),
-            row_nulls(hours).alias("null_hours"),
-        )
-        # The generator keeps the filter below from being pushed under the typing, where it would repeat every cast.
-        return tables.typed(feed).select(
+        sums = tables.typed_on_all_cores(feed).select(
             F.lit(feed.name).alias("table_name"),
             "dt",
             "base_ymd",
             (F.col("rte_id") if "rte_id" in feed.key else F.lit(None).cast("int")).alias("rte_id"),
             F.col(feed.entity).alias("place_id"),
-            F.inline(F.array(sums)),
+            F.col(feed.measure).cast("double").alias("reported_total"),
+            row_sum(hours).alias("hourly_sum"),
+            row_nulls(hours).alias("null_hours"),
         )
+        return computed_once(sums, ["reported_total", "hourly_sum", "null_hours"]).select(*sums.columns)
 
     problem = (
         F.when(F.col("reported_total").isNull(), "no_total")

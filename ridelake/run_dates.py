@@ -48,4 +48,4 @@ ALL_DATES = RunDates()
 
 def distinct_dates(rows: DataFrame, column: str = "dt") -> list[date]:
     """The dates in a column, ascending. The calendar bounds their number, however many rows there are."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return sorted(day for (day,) in rows.select(column).distinct().collect() if day)

@@ -72,7 +72,7 @@ def measured(
         return result, rows.agg(*named).first().asDict()
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Share a scan with fewer splits than cores among all cores. Larger inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.feeds import Feed
 from ridelake.lake import Lake
+from ridelake.runtime import measured
 from ridelake.sinks.table import Table
 
 
-def land_records(records: DataFrame, lake: Lake) -> None:
-    """Store each ``record`` text beside its ``portal_id``, replacing the feeds and run dates that occur.
+def land_records(records: DataFrame, lake: Lake) -> set[tuple[str, date]]:
+    """Store each ``record`` text beside its ``portal_id``, and return the feeds and run dates that were replaced.
 
     The portal is named in the line, not in a folder, because most portals send too little to fill a file.
     """
-    line = F.concat(F.lit('{"portal_id":'), F.col("portal_id").cast("string"), F.lit(',"record":'), "record", F.lit("}"))
-    lake.landing.replace_partitions(records.select(line.alias("value"), "feed", "dt"))
+    portal = F.col("portal_id").cast("string")
+    line = F.concat(F.lit('{"portal_id":'), portal, F.lit(',"record":'), "record", F.lit("}"))
+    lines = records.select(line.alias("value"), "feed", "dt")
+    _, written = measured(lake.landing.replace_partitions, lines, folders=F.collect_set(F.struct("feed", "dt")))
+    return set(map(tuple, written["folders"]))
 
 
 def land_raw_rows(raw: DataFrame, feed: Feed, lake: Lake) -> None:

@@ -86,7 +86,8 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.sort_by:
             order = [*self.partition_by, *self.sort_by]
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # The input split breaks ties, so that a flood of rows with one sort key fills many files in a row.
+            return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
         if self.max_files:
             # A hash of the content sends a row to the same file when a lost task is run again.
             file_no = F.pmod(F.xxhash64(*map(column_named, rows.columns)), F.lit(self.max_files))

@@ -2,16 +2,20 @@
 
 A run date of a feed is the folder ``landing/feed=<name>/dt=<date>/`` or, as a single-file upload,
 ``landing/<cadence>/dt=<date>/<name>.json``; where both exist the folder is read. A line holds one record, a
-JSON array of records, or a record with its origin as ``{"portal_id": 7, "record": {...}}``.
+JSON array of records, or a record with its origin as ``{"portal_id": 7, "record": {...}}``. An upload may also
+be one array laid out over many lines. An array is read by a single task, so large deliveries should come as lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import files
@@ -28,6 +32,15 @@ MAX_UNKNOWN_FIELDS = 500
 
 _FAIL_ON_BROKEN_JSON = {"mode": "FAILFAST"}
 
+# A first line that opens an array and leaves it open.
+_ARRAY_OVER_LINES = re.compile(r"\s*\[(?!.*\]\s*\n).*\n")
+_FIRST_LINE_BYTES = 65_536
+
+
+class _Layout(NamedTuple):
+    base: str
+    whole_files: bool = False
+
 
 @dataclass(frozen=True)
 class LandedFeed:
@@ -37,15 +50,14 @@ class LandedFeed:
     lake: Lake
     feed: Feed
 
-    def dates(self) -> list[date]:
+    def dates(self, within: Container[date] = ALL_DATES) -> list[date]:
         """The run dates that were landed, with or without records."""
-        return sorted(day for paths in self._paths().values() for day in paths)
+        return sorted(day for paths in self._paths(within).values() for day in paths)
 
     def read(self, dates: Container[date] = ALL_DATES, unknown_fields: Sequence[str] = ()) -> DataFrame:
         """The feed's raw columns, then any ``unknown_fields``, ``portal_id`` and ``dt``."""
         if not unknown_fields:
-            lines = self._scan(dates, self._schema, lambda reader: reader.format("json").options(**_FAIL_ON_BROKEN_JSON))
-            return self._raw_columns(lines)
+            return self._raw_columns(self._scan(dates, "json", self._schema))
         taken = [*self.feed.raw_columns, *DELIVERY_COLUMNS]
         names = dict(zip(self.feed.json_fields, self.feed.raw_columns)) | unused_names(unknown_fields, taken)
         values = [F.try_element_at("record", F.lit(field)).alias(name) for field, name in names.items()]
@@ -88,8 +100,8 @@ class LandedFeed:
 
     def _records(self, dates: Container[date]) -> DataFrame:
         """Each record as a map, in which field names keep their case and null differs from absent."""
-        lines = self._scan(dates, "value string, dt date", lambda reader: reader.format("text"))
-        line = F.ltrim("value", F.lit("\ufeff \t"))
+        lines = self._scan(dates, "text", "value string, dt date")
+        line = F.ltrim("value", F.lit("\ufeff \t\r\n"))
         listed = F.when(line.startswith("["), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
         items = F.from_json(quote_numbers(listed), "array<map<string, string>>", _FAIL_ON_BROKEN_JSON)
         portal, wrapped = (F.try_element_at("item", F.lit(member)) for member in ("portal_id", "record"))
@@ -98,23 +110,25 @@ class LandedFeed:
             record.alias("record"), portal.try_cast("bigint").alias("portal_id"), "dt"
         )
 
-    def _scan(
-        self, dates: Container[date], schema: str, configure: Callable[[DataFrameReader], DataFrameReader]
-    ) -> DataFrame:
-        scans = []
-        for base, by_date in self._paths().items():
-            if paths := [path for day, path in by_date.items() if day in dates]:
-                scans.append(configure(self.spark.read).schema(schema).option("basePath", base).load(paths))
+    def _scan(self, dates: Container[date], source: str, schema: str) -> DataFrame:
+        def scan(layout: _Layout, paths: list[str]) -> DataFrame:
+            options = {"basePath": layout.base, "multiLine": layout.whole_files, "wholetext": layout.whole_files}
+            return self.spark.read.load(paths, source, schema, **options, **_FAIL_ON_BROKEN_JSON)
+
+        scans = [scan(layout, list(paths.values())) for layout, paths in self._paths(dates).items()]
         return union_all(scans) if scans else small_frame(self.spark, [], schema)
 
-    def _paths(self) -> dict[str, dict[date, str]]:
-        """For the base folder of either layout, the path of each run date."""
-        folder = self.lake.landing_folder(self.feed)
-        landed = {day: f"{folder}/dt={day}" for day in files.partition_dates(self.spark, folder)}
-        uploads = f"{self.lake.landing.path}/{self.feed.cadence}"
-        uploaded = {
-            day: path
-            for day in files.partition_dates(self.spark, uploads)
-            if day not in landed and files.exists(self.spark, path := f"{uploads}/dt={day}/{self.feed.name}.json")
-        }
-        return {folder: landed, uploads: uploaded}
+    def _paths(self, dates: Container[date]) -> dict[_Layout, dict[date, str]]:
+        """The path of each landed run date, grouped by how it has to be read."""
+        folder, uploads = self.lake.landing_folder(self.feed), f"{self.lake.landing.path}/{self.feed.cadence}"
+        landed, uploaded = (
+            {day for day in files.partition_dates(self.spark, base) if day in dates} for base in (folder, uploads)
+        )
+        paths = defaultdict(dict)
+        for day in sorted(landed):
+            paths[_Layout(folder)][day] = f"{folder}/dt={day}"
+        for day in sorted(uploaded - landed):
+            if files.exists(self.spark, path := f"{uploads}/dt={day}/{self.feed.name}.json"):
+                head = files.first_bytes(self.spark, path, _FIRST_LINE_BYTES).decode("utf-8-sig", errors="ignore")
+                paths[_Layout(uploads, whole_files=bool(_ARRAY_OVER_LINES.match(head)))][day] = path
+        return paths

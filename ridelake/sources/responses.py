@@ -41,6 +41,10 @@ def is_complete(total: Column, records: Column) -> Column:
     return F.coalesce((total > 0) & (total == records), F.lit(False))
 
 
+def of_feeds(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    return responses.where(F.col("api_id").isin([feed.api_id for feed in feeds]))
+
+
 def response_headers(responses: DataFrame, feeds: Sequence[Feed] = API_FEEDS) -> DataFrame:
     """Each response of the feeds without its body. ``announced`` and ``record_count`` are null unless it is good."""
 
@@ -102,11 +106,15 @@ def plan_pages(requests: DataFrame) -> DataFrame:
 
 
 def counting_pages(responses: DataFrame, feeds: Sequence[Feed], requests: DataFrame | None = None) -> DataFrame:
-    """The responses, with bodies, that count for the feeds' page requests, or only for the given ``requests``."""
+    """The responses, with bodies, that count for the feeds' page requests, or only for the given ``requests``.
+
+    Nearly all pages count, so it is the others that are listed. While that list fits a broadcast, no body is shuffled.
+    """
+    pages = of_feeds(responses, feeds).where(~is_probe())
     if requests is None:
-        requests = settle_requests(response_headers(responses.where(~is_probe()), feeds))
-    wanted = counted(requests.where(~is_probe()).select("response_id").dropna())
-    return _serving(responses.where(~is_probe()), feeds).join(wanted, "response_id", "left_semi")
+        requests = settle_requests(response_headers(pages, feeds))
+    left_out = counted(pages.select("response_id").join(requests, "response_id", "left_anti"))
+    return _serving(pages, feeds).join(left_out, "response_id", "left_anti")
 
 
 def flatten_records(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -149,8 +157,8 @@ def record_field_names(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def _serving(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    served = responses.where(F.col("api_id").isin([feed.api_id for feed in feeds]))
-    return spread(served, "response_id").withColumn("feed", _by_feed(feeds, lambda feed: F.lit(feed.name)))
+    served = spread(of_feeds(responses, feeds), "response_id")
+    return served.withColumn("feed", _by_feed(feeds, lambda feed: F.lit(feed.name)))
 
 
 def _by_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:

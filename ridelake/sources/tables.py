@@ -6,18 +6,23 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelake import files
 from ridelake.feeds import BOUNDARIES, Feed
 from ridelake.functions.calendar import snapshot_in_force
 from ridelake.lake import Lake
+from ridelake.operators.joins import look_up
 from ridelake.operators.projection import to_typed
 from ridelake.operators.settle import settle_daily, settle_snapshots
 from ridelake.run_dates import distinct_dates
+from ridelake.runtime import spread
 from ridelake.sources.geojson import read_releases
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.responses import RESPONSE_SCHEMA
 
+_ROWS_PER_SHARE = 512
+
 
 class Tables:
     """Reads a raw archive, which holds one ``<feed>.parquet`` per feed, or the root of a lake.
@@ -34,7 +39,7 @@ class Tables:
     def responses(self) -> DataFrame:
         """The stored API responses."""
         archive = self._archive("api_responses")
-        return self._spark.read.schema(RESPONSE_SCHEMA).parquet(self._lake.inbox.path) if archive is None else archive
+        return self._stored(self._lake.inbox.path, RESPONSE_SCHEMA) if archive is None else archive
 
     def raw(self, feed: Feed) -> DataFrame:
         """Every delivered row as text."""
@@ -50,22 +55,32 @@ class Tables:
 
     def typed(self, feed: Feed) -> DataFrame:
         """Every delivered row with its types."""
-        if feed is BOUNDARIES or self._archive(feed.name) is not None:
-            return to_typed(self.raw(feed), feed)
-        return self._spark.read.schema(feed.table_schema).parquet(self._lake.typed(feed).path)
+        return self._typed_table(feed) if self._has_typed_table(feed) else to_typed(self.raw(feed), feed)
+
+    def typed_on_all_cores(self, feed: Feed) -> DataFrame:
+        """The rows of :meth:`typed` for costly work, which a daily feed in a single file would leave to one task."""
+        if feed.cadence != "daily":
+            return self.typed(feed)
+        share = F.expr(f"_metadata.row_index div {_ROWS_PER_SHARE}")
+        if self._has_typed_table(feed):
+            return spread(self._typed_table(feed), share)
+        return to_typed(spread(self.raw(feed), share), feed)
 
     def settled(self, feed: Feed, through: str | None = None) -> DataFrame:
         """One row per key and service day or snapshot, with the feed's precedence columns up to ``through``."""
         settle = settle_daily if feed.cadence == "daily" else settle_snapshots
-        return settle(self.typed(feed), feed, through)
+        return settle(self.typed_on_all_cores(feed), feed, through)
 
     def current(self, feed: Feed, through: str | None = None) -> DataFrame:
         """The settled rows of a master's newest snapshot. Older snapshots are pruned from the scan."""
         return settle_snapshots(self.typed(feed).where(F.col("dt") == self.newest(feed)), feed, through).drop("dt")
 
     def run_dates(self, feed: Feed) -> list[date]:
+        """The ascending dates on which the feed has rows. A lake's are listed without opening a file."""
+        if self._has_typed_table(feed):
+            return self._lake.typed(feed).dates(self._spark)
         if feed not in self._run_dates:
-            self._run_dates[feed] = distinct_dates(self.typed(feed))
+            self._run_dates[feed] = distinct_dates(self.raw(feed))
         return self._run_dates[feed]
 
     def newest(self, feed: Feed) -> Column:
@@ -76,14 +91,23 @@ class Tables:
         """The date of the master's snapshot that applies on a day."""
         return snapshot_in_force(day, self.run_dates(master))
 
-    def look_up(self, rows: DataFrame, master: Feed, day: str, columns: list[str]) -> DataFrame:
+    def with_master(self, rows: DataFrame, master: Feed, day: str, columns: list[str]) -> DataFrame:
         """Add columns of the master as it stood on each row's day; no row is lost or multiplied."""
-        known = self.settled(master, through=max(columns, key=master.precedence.index))
-        return (
-            rows.withColumn("_snapshot", self.in_force(master, F.col(day)))
-            .join(known.select(*master.key, F.col("dt").alias("_snapshot"), *columns), [*master.key, "_snapshot"], "left")
-            .drop("_snapshot")
-        )
+        settled = self.settled(master, through=max(columns, key=master.precedence.index))
+        known = settled.select(*master.key, F.col("dt").alias("_snapshot"), *columns)
+        dated = rows.withColumn("_snapshot", self.in_force(master, F.col(day)))
+        return look_up(dated, known, [*master.key, "_snapshot"]).drop("_snapshot")
+
+    def _has_typed_table(self, feed: Feed) -> bool:
+        return feed is not BOUNDARIES and self._archive(feed.name) is None
+
+    def _typed_table(self, feed: Feed) -> DataFrame:
+        return self._stored(self._lake.typed(feed).path, feed.table_schema)
+
+    def _stored(self, path: str, schema: StructType | str) -> DataFrame:
+        if not files.exists(self._spark, path):
+            raise FileNotFoundError(f"{path} does not exist, and {self._lake.root} holds no archive in its place")
+        return self._spark.read.schema(schema).parquet(path)
 
     def _archive(self, name: str) -> DataFrame | None:
         if name not in self._archives:

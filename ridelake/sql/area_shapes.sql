@@ -17,7 +17,8 @@ readable_shapes AS (
 shape_rings AS (
     SELECT *, coalesce(list_sum([
                (ring[i][1] - ring[1][1]) * (ring[i + 1][2] - ring[1][2])
-               - (ring[i + 1][1] - ring[1][1]) * (ring[i][2] - ring[1][2]) FOR i IN range(1, len(ring))]), 0) / 2 AS area
+               - (ring[i + 1][1] - ring[1][1]) * (ring[i][2] - ring[1][2])
+               FOR i IN range(1, len(ring))]), 0) / 2 AS area
     FROM (
         SELECT *, if(kept[1] = kept[-1], kept, list_append(kept, kept[1])) AS ring
         FROM (
@@ -40,7 +41,8 @@ shape_edges AS (
 )
 
 current_areas AS (
-    SELECT dong_id, sido_nm, sgg_nm, shape_id FROM current_boundaries JOIN readable_shapes USING (geom_type, coordinates)
+    SELECT dong_id, sido_nm, sgg_nm, shape_id
+    FROM current_boundaries JOIN readable_shapes USING (geom_type, coordinates)
 )
 
 stop_areas AS (

@@ -75,7 +75,8 @@ def start_completion_watch(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_C
         headers = header_log.read(session, arrived.schema, touched["dates"])
         extracts = api.summarize_extracts(api.settle_requests(headers)).drop("responses", "bad_responses")
         progress = checkpoint(extracts.join(first_completions(headers), EXTRACT, "left"))
-        sent = completion_notices(lake).read(session, NOTICE_SCHEMA, touched["dates"]).where(F.col("batch_id") < batch_id)
+        written = completion_notices(lake).read(session, NOTICE_SCHEMA, touched["dates"])
+        sent = written.where(F.col("batch_id") < batch_id)
         notices = progress.dropna(subset="completed_at").join(sent, EXTRACT, "left_anti")
         extract_progress(lake).replace_partitions(progress)
         completion_notices(lake).replace_partitions(notices.select(*EXTRACT, "completed_at", this_batch))

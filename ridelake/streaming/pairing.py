@@ -1,25 +1,28 @@
-"""Passenger and trip reports joined as they arrive."""
+"""Passenger and trip reports joined as they arrive.
 
-from __future__ import annotations
+A week of reports is carried from batch to batch as a Parquet table. A stream-stream join would keep them in the
+state store instead, which costs several lookups per row and sends all copies of a report to one task.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.feeds import PASSENGERS, TRIPS, Feed
 from ridelake.functions.arithmetic import per_positive
 from ridelake.lake import Lake
-from ridelake.operators.projection import to_typed
+from ridelake.operators.joins import tiled_join
+from ridelake.operators.projection import to_typed, union_all
 from ridelake.operators.settle import keyed_rows
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
-from ridelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, replay
+from ridelake.streaming.runner import UNTIL_CAUGHT_UP, CarriedTable, Pace, replay
 
 PAIRING_DAYS = 7
+PAIRED_FEEDS = (PASSENGERS, TRIPS)
 
 PAIR_SCHEMA = (
     "service_day date, rte_id int, stop_id int, passenger_dt date, trip_dt date, "
@@ -27,55 +30,71 @@ PAIR_SCHEMA = (
 )
 
 _KEY = ["service_day", "rte_id", "stop_id"]
-_SECONDS_PER_DAY = 86_400
+_REPORT = [*_KEY, "feed", "dt", "amount"]
+_REPORT_SCHEMA = "service_day date, rte_id int, stop_id int, feed string, dt date, amount float, first_batch bigint"
 
 
 def report_pairs(lake: Lake) -> Table:
-    return lake.mart("boardings_per_call")
+    return lake.mart("boardings_per_call", partition_by=("batch_id",))
 
 
 def start_pairing(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Pair each distinct passenger report with the trip reports of its stop and day from at most a week apart.
 
-    Run dates are the event time and must arrive in order within each feed. The watermark then drops every
-    report from the state once it can find no more partners.
+    Run dates must arrive in order within each feed; one feed may run ahead of the other. A pair is written by the
+    batch that brings its second report, to that batch's own partition, so a batch that is run again doubles nothing.
     """
-    passengers, trips = _reports(spark, lake, PASSENGERS, "passenger", pace), _reports(spark, lake, TRIPS, "trip", pace)
-    same_stop_day = [F.col(f"passenger.{column}") == F.col(f"trip.{column}") for column in _KEY]
-    week = F.expr(f"INTERVAL {PAIRING_DAYS * _SECONDS_PER_DAY} SECONDS")
-    close_in_time = F.col("trip_time").between(F.col("passenger_time") - week, F.col("passenger_time") + week)
-    pairs = passengers.join(trips, [*same_stop_day, close_in_time]).select(
-        *(f"passenger.{column}" for column in _KEY),
-        F.col("passenger.dt").alias("passenger_dt"),
-        F.col("trip.dt").alias("trip_dt"),
-        "gton_tnope",
-        "bus_opr",
-        per_positive(F.col("gton_tnope"), F.col("bus_opr")).alias("boardings_per_call"),
-    )
-    writer = pairs.writeStream.format("parquet").option("path", report_pairs(lake).path)
-    return [pace.start(writer, lake.stream_folder("pairing"))]
+    folder = lake.stream_folder("pairing")
+    waiting = CarriedTable(folder, _REPORT_SCHEMA)
+
+    def arriving(feed: Feed) -> DataFrame:
+        rows = keyed_rows(to_typed(LandedFeed(spark, lake, feed).stream(pace.max_files), feed), feed)
+        return rows.select(*_KEY, F.lit(feed.name), "dt", feed.measure).toDF(*_REPORT)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        carried = waiting.before(batch.sparkSession, batch_id)
+        distinct_reports = (
+            carried.unionByName(batch.withColumn("first_batch", F.lit(batch_id)))
+            .where(_can_find_partner(carried))
+            .groupBy(*_REPORT)
+            .agg(F.min("first_batch").alias("first_batch"))
+        )
+        pairs = _pairs(waiting.after(batch_id, distinct_reports))
+        report_pairs(lake).replace_partitions(pairs.where(F.col("batch_id") == batch_id))
+
+    return [pace.start(union_all(map(arriving, PAIRED_FEEDS)).writeStream.foreachBatch(update), folder)]
 
 
 def stream_passenger_trip_join(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Replay both stop feeds through the pairing stream and return the pairs with their boardings per bus call."""
     lake = lake or Lake.scratch(spark)
-    replay(spark, Tables(spark, data_dir), [PASSENGERS, TRIPS], lake, lambda: start_pairing(spark, lake))
+    replay(spark, Tables(spark, data_dir), PAIRED_FEEDS, lake, lambda: start_pairing(spark, lake))
     return report_pairs(lake).read(spark, PAIR_SCHEMA)
 
 
-def _reports(spark: SparkSession, lake: Lake, feed: Feed, side: str, pace: Pace) -> DataFrame:
-    def thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def _can_find_partner(seen: DataFrame) -> Column:
+    """False for a report that both feeds have left more than a week behind."""
+    reached = seen.agg(*(F.max(F.when(F.col("feed") == feed.name, F.col("dt"))) for feed in PAIRED_FEEDS)).first()
+    return F.lit(True) if None in list(reached) else F.col("dt") >= F.date_sub(F.lit(min(reached)), PAIRING_DAYS)
+
+
+def _pairs(reports: DataFrame) -> DataFrame:
+    """The pairs among some reports, each with the ``batch_id`` that completed it."""
+
+    def side(feed: Feed, name: str) -> DataFrame:
+        own = reports.where(F.col("feed") == feed.name).drop("feed")
+        return own.toDF(*_KEY, f"{name}_dt", feed.measure, f"{name}_batch")
 
-    typed = to_typed(LandedFeed(spark, lake, feed).stream(pace.max_files), feed)
-    rows = keyed_rows(typed, feed).select(*_KEY, "dt", feed.measure)
-    # A stream's deduplication has no step before its shuffle, so a flood of copies would all reach one task.
-    # The day of delay lets a run date be split over several batches.
     return (
-        rows.mapInArrow(thin_out_copies, rows.schema)
-        .withColumn(f"{side}_time", F.timestamp_seconds(F.unix_date("dt").cast("bigint") * _SECONDS_PER_DAY))
-        .withWatermark(f"{side}_time", "1 day")
-        .dropDuplicates()
-        .alias(side)
+        tiled_join(side(PASSENGERS, "passenger"), side(TRIPS, "trip"), _KEY)
+        .where(F.abs(F.datediff("passenger_dt", "trip_dt")) <= PAIRING_DAYS)
+        .select(
+            *_KEY,
+            "passenger_dt",
+            "trip_dt",
+            "gton_tnope",
+            "bus_opr",
+            per_positive(F.col("gton_tnope"), F.col("bus_opr")).alias("boardings_per_call"),
+            F.greatest("passenger_batch", "trip_batch").alias("batch_id"),
+        )
     )

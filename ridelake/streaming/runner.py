@@ -94,7 +94,7 @@ def replay(
     size = max(1, ceil(len(days) / parts))
 
     def land(feed: Feed, dates: RunDates) -> None:
-        landed = is_among("dt", (day for day in LandedFeed(spark, lake, feed).dates() if day in dates))
+        landed = is_among("dt", LandedFeed(spark, lake, feed).dates(dates))
         land_raw_rows(dates.select(tables.raw(feed)).where(~landed), feed, lake)
 
     for at in range(0, len(days), size):

@@ -68,7 +68,8 @@ def start_weekly_totals(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUG
             .agg(F.count("*").alias("stop_days"), F.sum("gton_tnope").alias("boardings"))
         )
         weekly_totals(lake).replace_partitions(totals)
-        late_passengers(lake).replace_partitions(rows.where(~counts).drop(counts).withColumn("batch_id", F.lit(batch_id)))
+        too_late = rows.where(~counts).drop(counts)
+        late_passengers(lake).replace_partitions(too_late.withColumn("batch_id", F.lit(batch_id)))
 
     stop_days = keyed_rows(_passenger_stream(spark, lake, pace), PASSENGERS).select(*key, *order)
     return [pace.start(stop_days.writeStream.foreachBatch(update), folder)]
@@ -88,7 +89,8 @@ def start_stop_type_totals(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         masters = Tables(batch.sparkSession, masters_dir or lake.root)
-        types = masters.settled(STOPS, through="stop_type").select("stop_id", F.col("dt").alias("snapshot"), "stop_type")
+        stops = masters.settled(STOPS, through="stop_type")
+        types = stops.select("stop_id", F.col("dt").alias("snapshot"), "stop_type")
         arrived = (
             batch.groupBy("dt", "stop_id")
             .agg(F.count("*"), F.sum("gton_tnope"), F.sum("gtoff_tnope"))

@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from ridelake.crosscheck import with_shared_rows
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -19,11 +21,29 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of a statement that may use the library's shared subqueries."""
+    with duck(data_dir) as connection:
+        return sorted(connection.sql(with_shared_rows(statement)).fetchall())
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def values_of(frame: DataFrame, *columns: str) -> list:
+    """The sorted tuples of some columns, or the plain values of a single one."""
+    rows = rows_of(frame.select(*columns))
+    return [value for (value,) in rows] if len(columns) == 1 else rows
+
+
+def data_files(folder: str) -> dict[Path, int]:
+    """The data files under a folder, with the time at which each was written."""
+    found = (path for path in Path(folder).rglob("part-*") if path.is_file())
+    return {path: path.stat().st_mtime_ns for path in sorted(found)}
+
+
 def in_order(rows) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]

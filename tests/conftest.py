@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,19 @@ from ridelake import Lake
 from ridelake.session import build_session
 from tests.samples import write_archive
 
+ON_LINUX = sys.platform == "linux"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        # Many tiny jobs on local files: quick compilation, few page faults and cheap helper processes.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-XX:+UseTransparentHugePages" + (" -Djdk.lang.Process.launchMechanism=vfork" if ON_LINUX else "")
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
@@ -32,7 +32,8 @@ def write_messy_archive(folder: Path, seed: int = 1) -> str:
         return maybe(maybe(random.randint(0, most), [0, 900], 0.1), _BAD_NUMBERS)
 
     def day(dt: date) -> str | None:
-        return maybe(maybe(ymd(dt), [ymd(run((dt - run(0)).days - late)) for late in (1, 7, 14, 15)], 0.2), _BAD_DAYS, 0.01)
+        earlier = [ymd(dt - timedelta(days=late)) for late in (1, 7, 14, 15)]
+        return maybe(maybe(ymd(dt), earlier, 0.2), _BAD_DAYS, 0.01)
 
     def with_hours(row: dict, total: str) -> dict:
         return row | {name: maybe(value, _BAD_NUMBERS, 0.01) for name, value in row.items() if name.startswith(total)}
@@ -86,7 +87,8 @@ def write_messy_archive(folder: Path, seed: int = 1) -> str:
             bodies = [None, "<html></html>", good["body"][:-2], good["body"], samples.envelope(feed, 1, [{}])]
             responses += maybe([good], [[]], 0.03)
             if random.random() < 0.2:
-                responses.append(samples.response(feed, random.choice(bodies), **request, second=random.randint(-90, 90)))
+                body, second = random.choice(bodies), random.randint(-90, 90)
+                responses.append(samples.response(feed, body, **request, second=second))
     return samples.write_archive(folder, **tables, api_responses=responses, dong_boundary=_boundaries())
 
 
@@ -110,4 +112,5 @@ def _boundaries() -> list[dict]:
         samples.boundary(None, geom_type=None, dong_nm_detail=None),
         samples.boundary("2.0", [cells[2]], dong_id10="x"),
     ]
-    return [row | {"dt": SNAPSHOTS[0]} for row in sound + sound[:1]] + [row | {"dt": SNAPSHOTS[2]} for row in sound + faulty]
+    releases = {SNAPSHOTS[0]: sound + sound[:1], SNAPSHOTS[2]: sound + faulty}
+    return [row | {"dt": dt} for dt, rows in releases.items() for row in rows]

@@ -6,12 +6,15 @@ import json
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.feeds import API_FEEDS, BOARDING_HOURS, BOUNDARIES, CALL_HOURS, FEED_LAG_DAYS, Feed
+from ridelake.lake import Lake
+from ridelake.operators.projection import to_typed
 from ridelake.sources.responses import RESPONSE_SCHEMA
 
 RUN = date(2026, 6, 1)
@@ -131,3 +134,23 @@ def write_archive(folder: Path, **tables: list[dict]) -> str:
         pq.write_table(raw_table(feed, tables.get(feed.name, [])), folder / f"{feed.name}.parquet")
     pq.write_table(pa.Table.from_pylist(tables.get("api_responses", []), _RESPONSES), folder / "api_responses.parquet")
     return str(folder)
+
+
+def typed_frame(spark: SparkSession, feed: Feed, rows: list[dict]) -> DataFrame:
+    return to_typed(raw_frame(spark, feed, rows), feed)
+
+
+def json_lines(rows: list[dict]) -> str:
+    return "".join(json.dumps(record(row), ensure_ascii=False) + "\n" for row in rows)
+
+
+def write_text(path: str, text: str) -> None:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text(text, encoding="utf-8")
+
+
+def land(lake: Lake, feed: Feed, *rows: dict) -> None:
+    """Add one file per run date to a feed's landing folder."""
+    for dt in sorted({row["dt"] for row in rows}):
+        lines = json_lines([row for row in rows if row["dt"] == dt])
+        write_text(f"{lake.landing_folder(feed)}/dt={dt}/part-{uuid4().hex}.json", lines)
