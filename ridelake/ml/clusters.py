@@ -67,7 +67,9 @@ def dong_profile_clusters(
 def _cluster(profiles: DataFrame, kinds: int) -> tuple[np.ndarray, list[tuple]]:
     """The centres that assign the areas, and the number, id, size and mean of each resulting cluster."""
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    fine = KMeans(k=max(kinds, _FINE_CLUSTERS), initSteps=max(2, kinds - 1), maxIter=3, seed=_SEED).fit(vectors)
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    condenser = KMeans(k=max(kinds, _FINE_CLUSTERS), initSteps=max(2, kinds - 1), maxIter=3, solver="row", seed=_SEED)
+    fine = condenser.fit(vectors)
     points = np.array(fine.clusterCenters())
     centres = _best_start(points, np.array(fine.summary.clusterSizes[: len(points)], dtype=float), kinds)
     clusters, _ = _assign(profiles, centres, centres)

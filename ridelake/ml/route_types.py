@@ -32,6 +32,9 @@ FEATURES = ["dist", "visits", "revisits", "link_m", "daily_calls", "weekend_rati
 # No real feature is negative, so a tree can tell a missing value from all others.
 _MISSING = -1.0
 
+# Spark can't train a forest on one class, and a forest of two holds on to the session, which tasks can't be sent.
+_FEWEST_CLASSES = 3
+
 
 def route_features(tables: Tables) -> DataFrame:
     """Each current route with its ``rte_type`` and the ``FEATURES``, none of which uses its id or name."""
@@ -68,14 +71,15 @@ def train(routes: DataFrame) -> PipelineModel | None:
     labelled = routes.dropna(subset="rte_type")
     if labelled.isEmpty():
         return None
-    # The indexer's spare class lets the forest be trained on a single type.
-    indexer = StringIndexer(inputCol="rte_type", outputCol="label", handleInvalid="keep").fit(labelled)
+    indexer = StringIndexer(inputCol="rte_type", outputCol="label").fit(labelled)
+    types = list(indexer.labelsArray[0])
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(types), _FEWEST_CLASSES)}}
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         RandomForestClassifier(numTrees=30, maxDepth=7, seed=7),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(indexer.labelsArray[0])),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(labelled))
+    return Pipeline(stages=stages).fit(indexer.transform(labelled).withMetadata("label", classes))
 
 
 def classify(model: PipelineModel | None, routes: DataFrame) -> DataFrame:

@@ -23,9 +23,12 @@ WITH texts AS (
                    '(\d*)\.\d*', '0\1') AS INT) ISNULL,
                TRY_CAST(text AS FLOAT) ISNULL) AS lost
     FROM texts GROUP BY table_name, column_name, text
+), numeric_columns AS (
+    SELECT feed AS table_name, lower(field) AS column_name FROM declared_fields, unnest(fields) listed(field)
+    WHERE regexp_matches(field, '_(ID|SEQ|LEN|TNOPE)$|^(STOPS_ARS_NO|CRTR_NO|LAT|LOT|DIST)$|^BUS_(OPR|PSNG)')
 )
-SELECT table_name, column_name, sum(n)::BIGINT AS row_count, sum(if(text ISNULL, n, 0))::BIGINT AS raw_nulls,
-       sum(if(lost, n, 0))::BIGINT AS lost_values,
+SELECT table_name, column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       coalesce(sum(n) FILTER (text ISNULL), 0)::BIGINT AS raw_nulls, sum(if(lost, n, 0))::BIGINT AS lost_values,
        sum(if(is_int AND NOT lost AND regexp_matches(text, '\.\d*[1-9]'), n, 0))::BIGINT AS cut_values,
        first(text ORDER BY n DESC, text) FILTER (lost) AS commonest_lost
-FROM judged GROUP BY ALL
+FROM numeric_columns LEFT JOIN judged USING (table_name, column_name) GROUP BY ALL

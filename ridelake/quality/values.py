@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.feeds import API_FEEDS, AREA_BOARDINGS, TRIPS, Feed, hourly
 from ridelake.functions.arithmetic import row_nulls, row_sum
 from ridelake.functions.casts import has_fraction, lenient_float, lenient_int
-from ridelake.operators.projection import union_all
+from ridelake.operators.projection import computed_once, union_all
 from ridelake.runtime import concurrently, small_frame
 from ridelake.sources.tables import Tables
 

@@ -113,7 +113,7 @@ def counting_pages(responses: DataFrame, feeds: Sequence[Feed], requests: DataFr
     pages = of_feeds(responses, feeds).where(~is_probe())
     if requests is None:
         requests = settle_requests(response_headers(pages, feeds))
-    left_out = counted(pages.select("response_id").join(requests, "response_id", "left_anti"))
+    left_out = counted(pages.select("response_id").join(requests.select("response_id"), "response_id", "left_anti"))
     return _serving(pages, feeds).join(left_out, "response_id", "left_anti")
 
 
