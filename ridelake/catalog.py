@@ -7,7 +7,7 @@ from ridelake.geo import boundaries, districts, stops
 from ridelake.ml import clusters, features, forecast, route_types
 from ridelake.network import changes, flows, reach, sections
 from ridelake.plans import areas, chains, landing, merges, typed, warehouse
-from ridelake.quality import coverage, extracts, gates, keys, quarantine, values
+from ridelake.quality import coverage, deliveries, extracts, gates, keys, places, quarantine, values
 from ridelake.streaming import completion, ingest, pairing, totals
 
 TOPICS = {
@@ -43,6 +43,7 @@ TOPICS = {
         warehouse.dim_stop_latest_snapshot,
         areas.dim_dong_load,
         merges.dim_stop_history,
+        merges.dim_route_history,
         merges.stop_passenger_upsert,
     ),
     "Gates and audits": (
@@ -59,6 +60,10 @@ TOPICS = {
         keys.fact_orphan_keys,
         coverage.feed_calendar_gaps,
         coverage.dong_feed_reconciliation,
+        deliveries.delivery_volume_check,
+        deliveries.restatement_profile,
+        places.link_length_audit,
+        places.area_code_succession,
     ),
     "Areas and stop positions": (
         boundaries.boundary_validity_report,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.feeds import ROUTE_STOPS
@@ -12,6 +12,7 @@ from ridelake.geo.boundaries import current_areas
 from ridelake.geo.stops import current_stops, match_stops
 from ridelake.operators.courses import group_sizes, links
 from ridelake.operators.joins import tiled_join
+from ridelake.operators.shapes import EDGE, outline_edges
 from ridelake.runtime import checkpoint
 from ridelake.sources.tables import Tables
 
@@ -42,21 +43,11 @@ def dong_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     areas = checkpoint(current_areas(tables))
-    pair, edge = ["dong_id_a", "dong_id_b"], ["x1", "y1", "x2", "y2"]
-
-    def end(number: int) -> Column:
-        return F.struct(F.col(f"x{number}").alias("x"), F.col(f"y{number}").alias("y"))
-
-    outlines = checkpoint(
-        areas.select("dong_id", F.inline(geometry.edges(F.col("shape"))))
-        .select("dong_id", F.least(end(1), end(2)).alias("low"), F.greatest(end(1), end(2)).alias("high"))
-        .select("dong_id", "low.*", "high.*")
-        .toDF("dong_id", *edge)
-        .distinct()
-    )
+    pair = ["dong_id_a", "dong_id_b"]
+    outlines = checkpoint(outline_edges(areas, "dong_id"))
     length = great_circle_m(*map(F.col, ("y1", "x1", "y2", "x2")))
     borders = (
-        tiled_join(*(outlines.withColumnRenamed("dong_id", side) for side in pair), edge)
+        tiled_join(*(outlines.withColumnRenamed("dong_id", side) for side in pair), EDGE)
         .where(F.col("dong_id_a") < F.col("dong_id_b"))
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_edges"), F.sum(length).alias("border_m"))

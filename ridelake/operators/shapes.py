@@ -11,7 +11,9 @@ from ridelake.functions.arithmetic import array_sum
 # A point within this many degrees of a line lies on it. Decimal coordinates are off by about 1e-14 as doubles.
 ON_LINE = 1e-12
 
-_EDGE_COLUMNS = ("edge_no", "ring", "x1", "y1", "x2", "y2", "dx", "dy", "length")
+EDGE = ["x1", "y1", "x2", "y2"]
+
+_EDGE_COLUMNS = ("edge_no", "ring", *EDGE, "dx", "dy", "length")
 _Edge = dict[str, Column]
 
 
@@ -27,6 +29,18 @@ def readable_shapes(features: DataFrame, *columns: str | Column) -> DataFrame:
     return parsed.withColumn("shape", geometry.cleaned(F.col("shape")))
 
 
+def outline_edges(shapes: DataFrame, *key: str) -> DataFrame:
+    """The distinct edges of each cleaned shape, lower end first, so that shared borders can be matched by equality."""
+    ends = [F.struct(F.col(f"x{end}").alias("x"), F.col(f"y{end}").alias("y")) for end in (1, 2)]
+    return (
+        shapes.select(*key, F.inline(geometry.edges(F.col("shape"))))
+        .select(*key, F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .select(*key, "low.*", "high.*")
+        .toDF(*key, *EDGE)
+        .distinct()
+    )
+
+
 def edge_cuts(shapes: DataFrame, key: str) -> DataFrame:
     """Every point inside an edge at which another edge of the same shape crosses it or has a corner.
 

@@ -1,15 +1,15 @@
-"""Tables that are kept current by merging deliveries into them: keyed facts and the stop history."""
+"""Tables that are kept current by merging deliveries into them: keyed facts and the masters' histories."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, STOPS
+from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, ROUTES, STOPS, Feed
 from ridelake.functions.arithmetic import row_nulls
 from ridelake.lake import Lake
 from ridelake.operators.history import extend_history, snapshot_periods
@@ -20,18 +20,33 @@ from ridelake.sinks.staged import rewrite
 from ridelake.sinks.table import Table
 from ridelake.sources.tables import Tables
 
-STOP_ATTRIBUTES = ["stop_nm", "stop_type", "stop_no", "arr_info", "lat", "lot"]
-
 PASSENGER_FACT_SCHEMA = (
     "service_day date, rte_id int, stop_id int, gton_tnope float, gtoff_tnope float, first_dt date, last_dt date"
 )
 AREA_FACT_SCHEMA = "service_day date, dong_id int, dt date, " + ", ".join(
     f"{count} float" for count in AREA_BOARDINGS.precedence
 )
-STOP_HISTORY_SCHEMA = (
-    "stop_id int, valid_from date, valid_to date, is_current boolean, "
-    "stop_nm string, stop_type string, stop_no int, arr_info string, lat float, lot float"
-)
+
+
+@dataclass(frozen=True)
+class History:
+    """A table with one row for each period in which an entry of a master kept its ``attributes``."""
+
+    name: str
+    master: Feed
+    attributes: tuple[str, ...]
+
+    def table(self, lake: Lake) -> Table:
+        return lake.mart(self.name)
+
+    def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
+        key, *values = (self.master.typed_schema[name].simpleString() for name in (*self.master.key, *self.attributes))
+        columns = [key, "valid_from:date", "valid_to:date", "is_current:boolean", *values]
+        return self.table(lake).read(spark, f"struct<{','.join(columns)}>")
+
+
+STOP_HISTORY = History("dim_stop_history", STOPS, ("stop_nm", "stop_type", "stop_no", "arr_info", "lat", "lot"))
+ROUTE_HISTORY = History("dim_route_history", ROUTES, ("rte_nm", "rte_type", "dist"))
 
 
 def keyed_passenger_fact(lake: Lake) -> Table:
@@ -42,10 +57,6 @@ def keyed_area_fact(lake: Lake) -> Table:
     return lake.mart("keyed_dong_passenger", partition_by=("service_day",))
 
 
-def stop_history(lake: Lake) -> Table:
-    return lake.mart("dim_stop_history")
-
-
 def merge_passengers(typed: DataFrame, lake: Lake) -> None:
     """Merge whole deliveries into the keyed passenger fact: late rows are added, corrections replace values.
 
@@ -73,19 +84,20 @@ def merge_area_boardings(typed: DataFrame, lake: Lake) -> None:
     _merge_days(keyed_area_fact(lake), settle_daily(typed, AREA_BOARDINGS), combine)
 
 
-def merge_stop_snapshots(typed: DataFrame, lake: Lake) -> None:
-    """Continue the stored stop history with the newest snapshots; it is rebuilt from the first of them on."""
+def merge_snapshots(typed: DataFrame, history: History, lake: Lake) -> None:
+    """Continue a stored history with its master's newest snapshots; it is rebuilt from the first of them on."""
     snapshots = distinct_dates(typed)
     if not snapshots:
         return
-    periods = snapshot_periods(settle_snapshots(typed, STOPS), snapshots, "stop_id", STOP_ATTRIBUTES)
+    key = history.master.entity
+    periods = snapshot_periods(settle_snapshots(typed, history.master), snapshots, key, history.attributes)
 
-    def extend(history: DataFrame) -> DataFrame:
-        if not history.where(F.greatest("valid_from", "valid_to") > snapshots[-1]).isEmpty():
+    def extend(stored: DataFrame) -> DataFrame:
+        if not stored.where(F.greatest("valid_from", "valid_to") > snapshots[-1]).isEmpty():
             raise ValueError(f"the history reaches beyond {snapshots[-1]}; merge the later snapshots as well")
-        return extend_history(history, periods, snapshots[0], "stop_id", STOP_ATTRIBUTES)
+        return extend_history(stored, periods, snapshots[0], key, history.attributes)
 
-    rewrite(typed.sparkSession, stop_history(lake), periods.schema, extend)
+    rewrite(typed.sparkSession, history.table(lake), periods.schema, extend)
 
 
 def stop_passenger_upsert(
@@ -101,17 +113,23 @@ def stop_passenger_upsert(
 
 
 def dim_stop_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Bring the stored stop history up to the newest snapshot and return its versions.
+    """Bring the stored history of stop names, types and positions up to date and return its versions."""
+    return _update_history(spark, data_dir, lake or Lake.scratch(spark), STOP_HISTORY)
 
-    Snapshots that the history doesn't reflect yet are merged in one step, then the newest as a monthly run would.
-    """
-    lake, tables = lake or Lake.scratch(spark), Tables(spark, data_dir)
-    stops, newest = tables.typed(STOPS), tables.newest(STOPS)
-    stored = stop_history(lake).read(spark, STOP_HISTORY_SCHEMA)
-    reflected = stored.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
-    merge_stop_snapshots(RunDates(first=reflected).select(stops).where(F.col("dt") < newest), lake)
-    merge_stop_snapshots(stops.where(F.col("dt") == newest), lake)
-    return stop_history(lake).read(spark, STOP_HISTORY_SCHEMA)
+
+def dim_route_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Bring the stored history of route names, types and lengths up to date and return its versions."""
+    return _update_history(spark, data_dir, lake or Lake.scratch(spark), ROUTE_HISTORY)
+
+
+def _update_history(spark: SparkSession, data_dir: str, lake: Lake, history: History) -> DataFrame:
+    """Merge the snapshots that a history doesn't reflect yet in one step, then the newest as a monthly run would."""
+    tables = Tables(spark, data_dir)
+    rows, newest = tables.typed(history.master), tables.newest(history.master)
+    reflected = history.read(spark, lake).agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    merge_snapshots(RunDates(first=reflected).select(rows).where(F.col("dt") < newest), history, lake)
+    merge_snapshots(rows.where(F.col("dt") == newest), history, lake)
+    return history.read(spark, lake)
 
 
 def _merge_days(table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:

@@ -91,15 +91,19 @@ current_routes AS (
     FROM settled_routes WHERE dt = (SELECT max(dt) FROM bus_route)
 )
 
-current_boundaries AS (
-    FROM typed_boundaries WHERE dong_id NOTNULL AND dt = (SELECT max(dt) FROM dong_boundary)
+settled_boundaries AS (
+    FROM typed_boundaries WHERE dong_id NOTNULL
     QUALIFY row_number() OVER (
-        PARTITION BY dong_id
+        PARTITION BY dt, dong_id
         ORDER BY dong_nm_detail DESC NULLS LAST, dong_id10 DESC NULLS LAST, sgg DESC NULLS LAST, sido DESC NULLS LAST,
                  sido_nm DESC NULLS LAST, sgg_nm DESC NULLS LAST, geom_type DESC NULLS LAST,
                  coordinates DESC NULLS LAST) = 1
 )
 
+current_boundaries AS (
+    FROM settled_boundaries WHERE dt = (SELECT max(dt) FROM dong_boundary)
+)
+
 current_links AS (
     SELECT rte_id, lag(stop_id) OVER (PARTITION BY rte_id ORDER BY stop_seq) AS from_stop_id,
            stop_id AS to_stop_id, lnkg_len

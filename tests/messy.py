@@ -112,5 +112,6 @@ def _boundaries() -> list[dict]:
         samples.boundary(None, geom_type=None, dong_nm_detail=None),
         samples.boundary("2.0", [cells[2]], dong_id10="x"),
     ]
-    releases = {SNAPSHOTS[0]: sound + sound[:1], SNAPSHOTS[2]: sound + faulty}
+    retired = [sound[-1] | {"dong_id": 11060810}, sound[-2] | {"dong_id": 60}, samples.boundary(61)]
+    releases = {SNAPSHOTS[0]: sound[:-2] + sound[:1] + retired, SNAPSHOTS[2]: sound + faulty}
     return [row | {"dt": dt} for dt, rows in releases.items() for row in rows]

@@ -76,13 +76,15 @@ def test_a_load_can_repair_crossing_shapes(spark, archive, lake):
 def test_only_properly_nested_pairs_of_numbers_are_readable(spark, archive):
     texts = ["[]", "[[]]", "[[[]]]", "[[1,1]]", "[[[1]]]", "[[[1,1,1]]]", '[[["1",1]]]', "[[[1,null]]]", "[[[[1,1]]]]"]
     features = [boundary(at, coordinates=text) for at, text in enumerate([" [[[1, 1e0]]] ", *texts])]
-    assert values_of(boundary_validity_report(spark, archive(dong_boundary=features)).where("readable"), "dong_id") == [0]
+    report = boundary_validity_report(spark, archive(dong_boundary=features))
+    assert values_of(report.where("readable"), "dong_id") == [0]
 
 
 def test_repair_keeps_both_lobes_drops_slivers_and_leaves_valid_shapes_alone(spark, archive):
     ring, hole = square(0, 0, 4), square(1, 1, 1)
     shapes = [[BOW_TIE], [[[0, 0], [1, 1], [2, 2]]], [ring, ring], [ring[::-1]], [ring, hole]]
-    repaired = rows_of(boundary_make_valid(spark, archive(dong_boundary=[boundary(*pair) for pair in enumerate(shapes)])))
+    folder = archive(dong_boundary=[boundary(*pair) for pair in enumerate(shapes)])
+    repaired = rows_of(boundary_make_valid(spark, folder))
     assert [area for _, _, area in repaired] == [2, 0, 0, 16, 15]
     assert repaired[1][1] == repaired[2][1] == "MULTIPOLYGON EMPTY"
     assert planar.parse_wkt(repaired[3][1]) == [[ring]]

@@ -109,5 +109,5 @@ def test_numbers_keep_their_spelling_and_strings_stay_as_they_are(spark):
 
 
 def test_great_circle_crosses_the_date_line(spark):
-    found = evaluate(spark, lambda lon: sphere.great_circle_m(F.lit(0), F.lit(179.5), F.lit(0), lon), [-179.5], "double")
+    found = evaluate(spark, lambda lon: sphere.great_circle_m(F.lit(0), -lon, F.lit(0), lon), [-179.5], "double")
     assert found[-179.5] == pytest.approx(math.radians(1) * sphere.EARTH_RADIUS_M)

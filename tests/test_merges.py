@@ -55,8 +55,8 @@ def test_a_merge_that_died_while_swapping_a_partition_loses_nothing(spark, lake)
 def test_the_stop_history_grows_snapshot_by_snapshot(spark, lake):
     def merge_snapshot(dt, names: dict) -> list[tuple]:
         stops = [stop(stop_id, dt=dt, crtr_nm=name) for stop_id, name in names.items()]
-        merges.merge_stop_snapshots(typed_frame(spark, STOPS, stops), lake)
-        history = merges.stop_history(lake).read(spark, merges.STOP_HISTORY_SCHEMA)
+        merges.merge_snapshots(typed_frame(spark, STOPS, stops), merges.STOP_HISTORY, lake)
+        history = merges.STOP_HISTORY.read(spark, lake)
         return rows_of(history.select("stop_id", "valid_from", "valid_to", "is_current", "stop_nm"))
 
     merge_snapshot(RUN, {1: None, 2: "old", 3: "returns"})

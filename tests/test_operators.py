@@ -134,7 +134,8 @@ def test_long_routes_get_the_same_journeys_from_joins(spark):
 
 def test_journeys_use_positive_settled_counts_since_the_snapshot(spark, archive):
     counts = {1: (90, 7), 2: (5, 40), 3: (-4, 30), 4: (12, None), 8: (50, 50)}
-    riders = [passenger(run(5), 1, stop, *amounts) for stop, amounts in counts.items()] * 2 + [passenger(run(4), on=999)]
+    riders = [passenger(run(5), 1, stop, *amounts) for stop, amounts in counts.items()] * 2
+    riders.append(passenger(run(4), on=999))
     folder = archive(bus_route_stop=course(1, [1, 2, 3, 5, 4, 1]), bus_stop_passenger=riders)
     stops = [(1, 1, 1, 6, 90, 7), (1, 2, 2, 2, 5, 40), (1, 3, 3, 3, 0, 30), (1, 4, 5, 5, 12, 0)]
     assert_same_rows(rows_of(route_origin_destination(spark, folder)), fitted_pair_by_pair(stops, 20))

@@ -42,4 +42,5 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
     for (route, weekend, count, *quantiles, highest), (*key, values) in zip(found, expected, strict=True):
         assert [route, weekend, count, highest] == [*key, len(values), values[-1]]
         for estimate, share in zip(quantiles, summaries.QUANTILES.values()):
-            assert estimate in values[max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)]
+            first_rank, last_rank = math.floor((share - 0.01) * count), math.ceil((share + 0.01) * count)
+            assert estimate in values[max(first_rank - 1, 0) : last_rank]
