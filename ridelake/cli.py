@@ -8,7 +8,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.catalog import REPORTS, TOPICS
@@ -20,6 +20,7 @@ from ridelake.quality.gates import check_typed, require_passed
 from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.session import build_session
 from ridelake.sources.tables import Tables
+from ridelake.sources.views import register_views
 from ridelake.streaming import completion, ingest, pairing, totals
 from ridelake.streaming.runner import Pace, await_all
 
@@ -111,7 +112,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report or rebuild on an archive or a lake; the list command names them."""
-    result = REPORTS[args.name](spark, args.source, **args.settings)
+    _deliver(REPORTS[args.name](spark, args.source, **args.settings), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query over the lake's typed and warehouse tables."""
+    register_views(spark, args.lake, args.dates)
+    _deliver(spark.sql(args.query), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -148,8 +158,7 @@ def _resolve(args: Namespace) -> None:
         args.settings = {name: value for name, value in given.items() if value not in (None, ALL_DATES)}
         if unsupported := sorted(args.settings.keys() - accepted.keys()):
             raise ValueError(f"{args.name} takes no {' or '.join(unsupported)}")
-        if "lake" in accepted:
-            args.settings["lake"] = args.lake
+        args.settings |= {name: getattr(args, name) for name in ("lake", "load_date") if name in accepted}
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -174,7 +183,7 @@ def _count(text: str) -> int:
 
 def _parser() -> ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
-    cadence, lake, source, dates, target = (ArgumentParser(add_help=False) for _ in range(5))
+    cadence, lake, source, dates, target, result = (ArgumentParser(add_help=False) for _ in range(6))
     cadence.add_argument("cadence", choices=CADENCES)
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     source.add_argument("--source", help="raw archive to read; by default the lake")
@@ -186,6 +195,8 @@ def _parser() -> ArgumentParser:
     target.add_argument("--format", default="parquet", help="Spark data source of the warehouse")
     target.add_argument("--mode", choices=("replace", "append"), default="replace")
     target.add_argument("--option", help="write option of the warehouse", **pairs)
+    result.add_argument("--output", help="new Parquet folder for the result; by default it is shown")
+    result.add_argument("--rows", type=_count, default=20, help="rows to show")
 
     parser = ArgumentParser(prog="ridelake", description="Bus open data from API responses to a star schema.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -200,7 +211,7 @@ def _parser() -> ArgumentParser:
     command(_run, cadence, lake, source, dates, target)
     command(_land, cadence, lake, source, dates)
     sub = command(_type, cadence, lake, dates)
-    sub.add_argument("--max-files", type=_count, help="most files per run date; by default sized by Spark")
+    sub.add_argument("--max-files", type=_count, help="most files per run date; by default one per input split")
     sub.add_argument("--by-portal", action="store_true", help="keep each row's portal_id")
     command(_check, cadence, lake, dates)
     sub = command(_dimensions, lake, dates, target)
@@ -216,11 +227,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--every", help='interval such as "5 minutes"; by default stop when caught up')
     sub.add_argument("--max-files", type=_count, help="most files per batch")
-    sub = command(_report, source, dates)
+    sub = command(_report, source, dates, result)
     sub.add_argument("name", choices=REPORTS, metavar="name")
     sub.add_argument("--lake", help="lake to write tables to; by default a new one under spark.checkpoint.dir")
-    sub.add_argument("--load-date", type=_day, help="value of updated_at")
+    sub.add_argument("--load-date", type=_day, help="value of updated_at; by default today")
     sub.add_argument("--cutoff", type=_day, help="first day of a forecast")
-    sub.add_argument("--output", help="new Parquet folder for the result; by default it is shown")
-    sub.add_argument("--rows", type=_count, default=20, help="rows to show")
+    command(_sql, lake, dates, result).add_argument("query")
     return parser

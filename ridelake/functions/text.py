@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 # The terminals in a long route name such as "100(Harbour~Airport)".
 ROUTE_TERMINALS = r".*\((\S+)~(\S+)\)"
 
+# A match can always start where its line does. Saying so spares a long name one search per character.
+_TERMINALS_BY_LINE = f"(?m)^{ROUTE_TERMINALS}"
+
 
 def route_start(long_name: Column) -> Column:
     """The first terminal of a route; '' if its long name states none, null without a name."""
-    return F.regexp_extract(long_name, ROUTE_TERMINALS, 1)
+    return F.regexp_extract(long_name, _TERMINALS_BY_LINE, 1)
 
 
 def route_end(long_name: Column) -> Column:
     """The last terminal of a route; '' if its long name states none, null without a name."""
-    return F.regexp_extract(long_name, ROUTE_TERMINALS, 2)
+    return F.regexp_extract(long_name, _TERMINALS_BY_LINE, 2)
 
 
 def quoted(name: str) -> str:

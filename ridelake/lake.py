@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +37,14 @@ class Warehouse:
         if self.mode == "replace" and self.format not in _FILE_FORMATS:
             raise ValueError(f"{self.format} would replace whole tables instead of run dates; use mode 'append'")
 
-    def table(self, name: str, sort_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str) -> Table:
         if self.format in _FILE_FORMATS:
-            return Table(f"{self.target}/{name}", ("dt",), sort_by, format=self.format, options=self.options)
-        return Table(f"{self.target}.{name}", (), sort_by, format=self.format, options=self.options)
+            return Table(f"{self.target}/{name}", ("dt",), format=self.format, options=self.options)
+        return Table(f"{self.target}.{name}", (), format=self.format, options=self.options)
 
-    def load(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Write the rows of some run dates to a table in this warehouse's mode."""
-        table = self.table(name, sort_by)
+    def load(self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), regroup: bool = True) -> None:
+        """Write the rows of some run dates to a table in this warehouse's mode, laid out as :class:`Table` says."""
+        table = replace(self.table(name), sort_by=sort_by, regroup=regroup)
         if self.mode == "append":
             table.append(rows)
         else:
@@ -65,8 +65,8 @@ class Lake:
 
     @property
     def inbox(self) -> Table:
-        """API responses as the fetcher stores them."""
-        return Table(f"{self.root}/inbox", partition_by=())
+        """API responses as the fetcher stores them, by run date."""
+        return Table(f"{self.root}/inbox")
 
     @property
     def landing(self) -> Table:
@@ -76,9 +76,9 @@ class Lake:
     def landing_folder(self, feed: Feed) -> str:
         return f"{self.landing.path}/feed={feed.name}"
 
-    def typed(self, feed: Feed, max_files: int | None = None) -> Table:
+    def typed(self, feed: Feed, max_files: int | None = None, regroup: bool = True) -> Table:
         """A feed's typed Parquet table."""
-        return Table(f"{self.root}/typed/{feed.cadence}/{feed.name}", max_files=max_files)
+        return Table(f"{self.root}/typed/{feed.cadence}/{feed.name}", max_files=max_files, regroup=regroup)
 
     def mart(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """A table derived for analysts."""

@@ -23,7 +23,7 @@ from ridelake.functions.arithmetic import is_finite, or_zero, positive_part
 from ridelake.functions.calendar import is_weekend
 from ridelake.lake import Lake
 from ridelake.ml.store import latest_model, save_model
-from ridelake.runtime import checkpoint, small_frame
+from ridelake.runtime import checkpoint, small_frame, spread
 from ridelake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ def train(history: DataFrame, series: Sequence[str]) -> PipelineModel:
     neutral = [(*(float(other == pull) for other in _PULLS), 0.0, 1.0) for pull in _PULLS]
     regression = GeneralizedLinearRegression(family="gaussian", fitIntercept=False, weightCol="weight")
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=_PULLS, outputCol="features"), regression])
-    return pipeline.fit(cases.union(small_frame(history.sparkSession, neutral, cases.schema)))
+    return pipeline.fit(checkpoint(cases).union(small_frame(history.sparkSession, neutral, cases.schema)))
 
 
 def predict(model: PipelineModel, history: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -97,7 +97,7 @@ def forecast_week(
     error goes to the ``<name>_error`` log, next to that of repeating the weekday's last value or the ``fallback``.
     """
     spark = values.sparkSession
-    history = checkpoint(weekly_history(values, series, cutoff))
+    history = spread(checkpoint(weekly_history(values, series, cutoff)), *series)
     if retrain:
         model = train(history, series)
         save_model(spark, lake, name, model)
@@ -129,7 +129,8 @@ def dong_hourly_forecast(
 ) -> DataFrame:
     """Each area's predicted and actual boardings in every hour of the seven days from the cutoff."""
     hours = F.posexplode(F.array(*BOARDING_HOURS).cast("array<double>")).alias("hour_of_day", "value")
-    values = checkpoint(Tables(spark, data_dir).settled(AREA_BOARDINGS)).select("dong_id", "service_day", hours)
+    days = spread(checkpoint(Tables(spark, data_dir).settled(AREA_BOARDINGS)), "dong_id")
+    values = days.select("dong_id", "service_day", hours)
     lake = lake or Lake.scratch(spark)
     forecast = forecast_week(values, ["dong_id", "hour_of_day"], cutoff, lake, "dong_hourly", F.lit(0.0), retrain)
     return forecast.select("dong_id", "service_day", "hour_of_day", "predicted", "actual")

@@ -65,7 +65,7 @@ def backfill(
         status = F.when(passed, "published").otherwise("held").alias("status")
         verdicts = failure_reasons(checks, ["dt"]).select("dt", status, "reasons")
         verdicts, found = measured(checkpoint, verdicts, passed=F.collect_set(F.when(passed, F.col("dt"))))
-        publish(spark, lake.warehouse, fact_tables(only(found["passed"]), load_date))
+        publish(spark, lake.warehouse, fact_tables(only(found["passed"]), load_date), from_archive=True)
         _ledger(lake).append(verdicts.withColumn("attempt", F.lit(attempts + 1)))
     return pending
 

@@ -133,7 +133,7 @@ def _land_and_type(responses: DataFrame, lake: Lake, feeds: Sequence[Feed], date
 
     def type_landed(feed: Feed) -> DataFrame:
         days = landing.dates[feed]
-        store_typed(LandedFeed(spark, lake, feed).read(days), feed, lake)
+        store_typed(LandedFeed(spark, lake, feed).read(days), feed, lake, regroup=False)
         schema = feed.typed_schema.add("portal_id", LongType()).add("dt", DateType())
         return lake.typed(feed).read(spark, schema, days)
 

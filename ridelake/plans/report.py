@@ -29,10 +29,11 @@ class LoadReport:
 
     @classmethod
     def combined(cls, reports: Iterable[LoadReport]) -> LoadReport:
+        """One report out of those of several tables or run dates."""
         loaded, refused = {}, {}
         for report in reports:
-            loaded.update(report.loaded)
-            refused.update(report.refused)
+            for merged, part in ((loaded, report.loaded), (refused, report.refused)):
+                merged.update({table: sorted([*merged.get(table, []), *days]) for table, days in part.items()})
         return cls(loaded, refused)
 
     def raise_if_refused(self) -> None:

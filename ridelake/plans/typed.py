@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -29,16 +30,26 @@ from ridelake.sinks.landing import land_raw_rows
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 
 def store_typed(
-    raw: DataFrame, feed: Feed, lake: Lake, delivered: Iterable[date] = (), max_files: int | None = None
+    raw: DataFrame,
+    feed: Feed,
+    lake: Lake,
+    delivered: Iterable[date] = (),
+    max_files: int | None = None,
+    regroup: bool = True,
 ) -> LoadReport:
     """Type raw rows and let them replace their run dates in the feed's typed table.
 
     A ``delivered`` date without rows is refused: its partition stays as it was and the report names it.
+    Rows that come from the landing zone need no ``regroup``, and are then loaded without a shuffle.
     """
-    loaded = _replace_run_dates(raw, feed, lake, max_files)
-    return LoadReport.of(feed.name, loaded, set(delivered) - loaded)
+    write = lake.typed(feed, max_files, regroup).replace_partitions
+    _, written = measured(write, to_typed(raw, feed), dates=F.collect_set("dt"), rows=F.count("*"))
+    logger.info("%s: typed %d rows of %d run dates", feed.name, written["rows"], len(written["dates"]))
+    return LoadReport.of(feed.name, written["dates"], set(delivered) - set(written["dates"]))
 
 
 def load_typed(
@@ -62,11 +73,11 @@ def load_typed(
         dates_by_fields = defaultdict(set)
         for day in delivered:
             dates_by_fields[unknown.get(day, ())].add(day)
-        loaded = set()
+        reports = []
         for fields, days in dates_by_fields.items():
-            raw = landed.read(days, fields)
-            loaded |= _replace_run_dates(raw if by_portal else raw.drop("portal_id"), feed, lake, max_files)
-        return LoadReport.of(feed.name, loaded, set(delivered) - loaded)
+            raw = landed.read(days, fields) if by_portal else landed.read(days, fields).drop("portal_id")
+            reports.append(store_typed(raw, feed, lake, days, max_files, regroup=False))
+        return LoadReport.combined(reports)
 
     return LoadReport.combined(concurrently(spark, load, feeds))
 
@@ -150,12 +161,6 @@ def typed_bus_route(spark: SparkSession, data_dir: str, lake: Lake | None = None
     return _typed_table(spark, data_dir, lake, ROUTES)
 
 
-def _replace_run_dates(raw: DataFrame, feed: Feed, lake: Lake, max_files: int | None) -> set[date]:
-    write = lake.typed(feed, max_files).replace_partitions
-    _, written = measured(write, to_typed(raw, feed), dates=F.collect_set("dt"))
-    return set(written["dates"])
-
-
 def _restore_and_load(
     spark: SparkSession, data_dir: str, lake: Lake, feeds: Sequence[Feed], dates: RunDates, max_files: int | None
 ) -> DataFrame:

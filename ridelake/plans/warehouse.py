@@ -58,21 +58,20 @@ def fact_tables(typed: Typed, load_date: date | None = None) -> StarTables:
     return {**facts, DIM_DATE: star.date_dimension(typed[AREA_BOARDINGS], load_date)}
 
 
-def publish(spark: SparkSession, warehouse: Warehouse, tables: StarTables) -> None:
-    """Load several warehouse tables side by side."""
+def publish(spark: SparkSession, warehouse: Warehouse, tables: StarTables, from_archive: bool = False) -> None:
+    """Load several warehouse tables side by side.
+
+    The facts and the stop dimension follow their typed slices row for row and are written without a shuffle.
+    Rows ``from_archive`` may come in any order, so they are grouped by run date first.
+    """
 
     def load(name: str) -> None:
-        warehouse.load(name, tables[name], sort_by=star.BRIDGE_ORDER if name == BRIDGE else ())
+        sort_by = star.BRIDGE_ORDER if name == BRIDGE else ()
+        warehouse.load(name, tables[name], sort_by, regroup=from_archive or name in (DIM_ROUTE, DIM_DATE))
 
     concurrently(spark, load, tables)
 
 
-def read_back(spark: SparkSession, warehouse: Warehouse, tables: StarTables, dates: RunDates = ALL_DATES) -> StarTables:
-    """What the warehouse now holds for some run dates of tables that were published."""
-    stored = concurrently(spark, lambda name: warehouse.table(name).read(spark, tables[name].schema, dates), tables)
-    return dict(zip(tables, stored))
-
-
 def load_dimensions(
     spark: SparkSession,
     lake: Lake,
@@ -239,10 +238,9 @@ def _read_slices(spark: SparkSession, lake: Lake, dates: Mapping[Feed, set[date]
 def _rebuild(
     spark: SparkSession, data_dir: str, lake: Lake | None, name: str, rows: Callable[[Tables], DataFrame]
 ) -> DataFrame:
-    warehouse = (lake or Lake.scratch(spark)).warehouse
-    table = {name: rows(Tables(spark, data_dir))}
-    publish(spark, warehouse, table)
-    return read_back(spark, warehouse, table)[name]
+    warehouse, rebuilt = (lake or Lake.scratch(spark)).warehouse, rows(Tables(spark, data_dir))
+    publish(spark, warehouse, {name: rebuilt}, from_archive=True)
+    return warehouse.table(name).read(spark, rebuilt.schema)
 
 
 def _rebuild_fact(

@@ -11,6 +11,7 @@ from ridelake.functions.calendar import parse_day
 from ridelake.functions.casts import lenient_int
 from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed, union_all
+from ridelake.operators.settle import keyed_rows
 from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.runtime import concurrently, measured
 from ridelake.sinks.table import Table
@@ -41,7 +42,7 @@ def quarantine(raw: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
         return table.read(spark, rows.schema, set(written["dates"]))
 
     parts = [
-        (lake.typed(feed), to_typed(raw.where(reasons == ""), feed)),
+        (lake.typed(feed), keyed_rows(to_typed(raw, feed), feed).select(*feed.table_schema.names)),
         (lake.log(f"quarantine/{feed.name}"), raw.where(reasons != "").withColumn("reasons", reasons)),
     ]
     accepted, quarantined = concurrently(spark, lambda part: store(*part), parts)

@@ -19,18 +19,19 @@ from ridelake.runtime import small_frame
 class Table:
     """Where a table lies and how its files are laid out.
 
-    By default Spark sizes the files: it splits large partitions over many tasks and merges small ones.
-
     Attributes:
         partition_by: folder columns; selecting dates needs the first of them to be a date.
         sort_by: order of the rows within each partition, kept across its files.
         max_files: the most files one write may add to a partition.
+        regroup: bring the rows of each partition together first, splitting large partitions over many tasks and
+            merging small ones. Rows that were read from folders of the same dates don't need this shuffle.
     """
 
     path: str
     partition_by: Sequence[str] = ("dt",)
     sort_by: Sequence[str] = ()
     max_files: int | None = None
+    regroup: bool = True
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -92,4 +93,4 @@ class Table:
             # A hash of the content sends a row to the same file when a lost task is run again.
             file_no = F.pmod(F.xxhash64(*map(column_named, rows.columns)), F.lit(self.max_files))
             return rows.repartition(*self.partition_by, file_no)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by and self.regroup else rows

@@ -26,8 +26,8 @@ PAGE_SIZE = 1000
 EXTRACT = ["portal_id", "feed", "dt"]
 REQUEST = [*EXTRACT, "start_index", "end_index"]
 RESPONSE_SCHEMA = (
-    "response_id bigint, portal_id bigint, api_id string, dt date, "
-    "start_index bigint, end_index bigint, fetched_at timestamp_ntz, body string"
+    "response_id bigint, portal_id bigint, api_id string, "
+    "start_index bigint, end_index bigint, fetched_at timestamp_ntz, body string, dt date"
 )
 
 _PAGES_PER_BLOCK = 10_000

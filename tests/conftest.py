@@ -41,6 +41,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_root) -> str:
+    """An archive of three months of a small network."""
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake(str(tmp_path / "lake"))

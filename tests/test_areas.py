@@ -8,13 +8,14 @@ from random import Random
 import pytest
 
 from ridelake import RunDates
+from ridelake.crosscheck import equivalent_sql
 from ridelake.errors import ChecksFailed
 from ridelake.feeds import BOUNDARIES
 from ridelake.geo.boundaries import boundary_make_valid, boundary_validity_report
 from ridelake.geo.stops import stop_dong_match
 from ridelake.plans import areas
 from tests import planar
-from tests.compare import rows_of, values_of
+from tests.compare import rows_of, sql_rows, values_of
 from tests.samples import RUN, boundary, run, square, stop, write_text
 
 BOW_TIE = [[0, 0], [2, 2], [2, 0], [0, 2], [0, 0]]
@@ -29,6 +30,20 @@ def scribbles(random: Random, count: int) -> dict[int, list]:
     return {area: [ring() for _ in range(random.randint(1, 3))] for area in range(count)}
 
 
+def assert_repaired(result, shapes: dict[int, list]) -> None:
+    """Each shape is now valid, states its own area, and covers random points exactly if its rings did."""
+    random, repaired = Random(3), rows_of(result)
+    assert [area_id for area_id, _, _ in repaired] == sorted(shapes)
+    for area_id, wkt, area in repaired:
+        polygons = planar.parse_wkt(wkt)
+        planar.assert_valid(polygons)
+        assert area == pytest.approx(sum(planar.signed_area(ring) for rings in polygons for ring in rings))
+        xs, ys = zip(*(point for ring in shapes[area_id] for point in ring))
+        for _ in range(100):
+            x, y = random.uniform(min(xs), max(xs)), random.uniform(min(ys), max(ys))
+            assert sum(planar.is_inside(x, y, rings) for rings in polygons) == planar.is_inside(x, y, shapes[area_id])
+
+
 def test_a_release_is_read_under_the_publishers_names_and_loaded_once(spark, lake):
     properties = {"full": "도 구 동", "dong_id10": 1111051500, "dong_id": "07", "sido_nm": "도", "sgg_nm": None}
     geometry = {"coordinates": [square(127, 37, 0.5)[::-1]], "type": "Polygon"}
@@ -91,16 +106,28 @@ def test_repair_keeps_both_lobes_drops_slivers_and_leaves_valid_shapes_alone(spa
 
 
 def test_repaired_scribbles_are_valid_and_cover_the_same_points(spark, archive):
-    random = Random(3)
-    shapes = scribbles(random, 150)
-    repaired = rows_of(boundary_make_valid(spark, archive(dong_boundary=[boundary(*item) for item in shapes.items()])))
-    assert len(repaired) == len(shapes)
-    for area_id, wkt, area in repaired:
-        polygons = planar.parse_wkt(wkt)
-        planar.assert_valid(polygons)
-        assert area == pytest.approx(sum(planar.signed_area(ring) for rings in polygons for ring in rings))
-        for x, y in ((random.uniform(1, 6), random.uniform(1, 6)) for _ in range(100)):
-            assert sum(planar.is_inside(x, y, rings) for rings in polygons) == planar.is_inside(x, y, shapes[area_id])
+    shapes = scribbles(Random(3), 150)
+    folder = archive(dong_boundary=[boundary(*item) for item in shapes.items()])
+    assert_repaired(boundary_make_valid(spark, folder), shapes)
+
+
+def test_the_sample_releases_load_with_their_cleaned_and_oriented_rings(spark, sample):
+    statement = f"""
+        SELECT dt, dong_id, polygon_no, ring_no, if(area * if(ring_no = 0, 1, -1) < -1e-10, list_reverse(ring), ring)
+        FROM typed_boundaries JOIN readable_shapes USING (geom_type, coordinates) JOIN shape_rings USING (shape_id)
+        WHERE dt IN (SELECT dt FROM ({equivalent_sql(areas.boundary_release_gate)}) WHERE passed)"""
+    rings = [
+        (dt, area, polygon_no, ring_no, ring)
+        for dt, area, wkt in values_of(areas.dim_dong_load(spark, sample), "dt", "dong_id", "geometry")
+        for polygon_no, polygon in enumerate(planar.parse_wkt(wkt))
+        for ring_no, ring in enumerate(polygon)
+    ]
+    assert sorted(rings) == sql_rows(statement, sample)
+
+
+def test_the_repaired_sample_areas_are_valid_and_cover_the_same_points(spark, sample):
+    statement = "SELECT dong_id, list(ring) FROM current_areas JOIN shape_rings USING (shape_id) GROUP BY ALL"
+    assert_repaired(boundary_make_valid(spark, sample), dict(sql_rows(statement, sample)))
 
 
 def test_stops_get_the_smallest_area_that_a_ray_finds(spark, archive):

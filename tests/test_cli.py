@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 
 from ridelake.catalog import REPORTS
 from ridelake.cli import main
 from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, ROUTE_STOPS, ROUTES, STOPS, TRIPS
-from tests.compare import values_of
+from tests.compare import rows_of, values_of
 from tests.samples import RUN, area_day, course, extract, passenger, route, run, stop, trip
 
 
@@ -28,6 +30,17 @@ def test_the_stages_fill_a_lake_that_reports_can_read(spark, archive, lake, tmp_
     assert main(["report", "top_stops_per_day", "--lake", lake.root, "--output", f"{tmp_path}/top"], spark) == 0
     assert values_of(spark.read.parquet(f"{tmp_path}/top"), "stop_nm", "riders") == [("정류장", 4.0)]
 
+    query = "SELECT STOP_NM, GTON_TNOPE FROM fact_bus_stop_passenger JOIN bus_stop USING (STOP_ID)"
+    assert main(["sql", query, "--lake", lake.root, "--date", str(RUN), "--output", f"{tmp_path}/sql"], spark) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/sql")) == [("정류장", 3.0)]
+
+
+def test_a_rebuild_from_the_command_line_is_stamped_today(spark, archive, lake):
+    before = datetime.now(UTC).date()
+    assert main(["report", "dim_bus_stop", "--source", archive(bus_stop=[stop()]), "--lake", lake.root], spark) == 0
+    (stamp,) = values_of(lake.warehouse.table("dim_bus_stop").read(spark), "updated_at")
+    assert before <= stamp <= datetime.now(UTC).date()
+
 
 @pytest.mark.parametrize(
     "command", ["run daily", "land daily", "type daily", "check monthly", "dimensions", "facts", "areas", "backfill"]

@@ -85,7 +85,8 @@ def test_snapshot_in_force_is_the_latest_not_after_the_day(spark, count):
 
 def test_route_terminals_come_from_the_last_bracket(spark):
     found = {"N(a~b)": ["a", "b"], "N(a~b~c)": ["a~b", "c"], "p(q)(r~s)t": ["r", "s"], "(a~b)(c~d)": ["c", "d"]}
-    unstated = {name: ["", ""] for name in ("x(a b~c)", "plain", "(~b)", "")}
+    unstated = {name: ["", ""] for name in ("x(a b~c)", "plain", "(~b)", "", "long " * 100_000)}
+    found["first line\r\nN(a~b)\n(c~d)"] = ["a", "b"]
     expected = found | unstated | {None: [None, None]}
     check(spark, lambda name: F.array(text.route_start(name), text.route_end(name)), expected)
 

@@ -22,12 +22,11 @@ def mean_error(pairs) -> float:
     return float(np.mean([abs(guess - actual) for guess, actual in pairs if actual is not None]))
 
 
-def test_the_stop_forecast_beats_repeating_last_week(spark, data_root, lake):
-    folder = str(data_root / "sf0.01")
+def test_the_stop_forecast_beats_repeating_last_week(spark, sample, lake):
     past = f"FROM stop_day_boardings WHERE {BEFORE_CUTOFF} GROUP BY ALL"
-    means = dict(sql_rows(f"SELECT stop_id, avg(boardings) {past}", folder))
-    last = dict(sql_rows(f"SELECT (stop_id, isodow(service_day)), max_by(boardings, service_day) {past}", folder))
-    forecast = rows_of(stop_boardings_forecast(spark, folder, lake))
+    means = dict(sql_rows(f"SELECT stop_id, avg(boardings) {past}", sample))
+    last = dict(sql_rows(f"SELECT (stop_id, isodow(service_day)), max_by(boardings, service_day) {past}", sample))
+    forecast = rows_of(stop_boardings_forecast(spark, sample, lake))
 
     assert len({row[:2] for row in forecast}) == len(forecast) == 7 * len(means)
     error = mean_error(row[2:] for row in forecast)
@@ -37,12 +36,11 @@ def test_the_stop_forecast_beats_repeating_last_week(spark, data_root, lake):
     assert reported == pytest.approx((error, baseline))
 
 
-def test_the_hourly_forecast_clearly_beats_repeating_last_week(spark, data_root):
-    folder = str(data_root / "sf0.01")
+def test_the_hourly_forecast_clearly_beats_repeating_last_week(spark, sample):
     statement = f"""SELECT (dong_id, isodow(service_day), hour_of_day), max_by(boarded, service_day)
                     FROM hourly_area_boardings WHERE {BEFORE_CUTOFF} AND boarded NOTNULL GROUP BY ALL"""
-    last = dict(sql_rows(statement, folder))
-    forecast = rows_of(dong_hourly_forecast(spark, folder))
+    last = dict(sql_rows(statement, sample))
+    forecast = rows_of(dong_hourly_forecast(spark, sample))
 
     assert len({row[:3] for row in forecast}) == len(forecast) == 7 * 24 * len({area for area, _, _ in last})
     baseline = mean_error((last.get((area, day.isoweekday(), hour), 0), real) for area, day, hour, _, real in forecast)
@@ -82,6 +80,30 @@ def test_clusters_recover_four_kinds_of_area(spark, archive, lake):
     assert published == [(kind, 30) for kind in range(4)]
 
 
+def test_the_sample_clusters_are_settled_and_close_to_the_best_of_many_restarts(spark, sample):
+    statement = """
+        SELECT dong_id, list(amount ORDER BY hour_of_day)
+        FROM (SELECT dong_id, hour_of_day, sum(greatest(boarded, 0)) AS amount
+              FROM hourly_area_boardings WHERE isodow(service_day) <= 5 GROUP BY ALL)
+        GROUP BY dong_id HAVING sum(amount) > 0"""
+    profiles = np.array([np.divide(hours, sum(hours)) for _, hours in sql_rows(statement, sample)])
+
+    def squared_distances(groups: np.ndarray) -> np.ndarray:
+        means = np.array([profiles[groups == group].mean(axis=0) for group in np.unique(groups)])
+        return ((profiles[:, None] - means) ** 2).sum(axis=2)
+
+    def cost_of_restart(seed: int) -> float:
+        groups = np.random.default_rng(seed).integers(4, size=len(profiles))
+        for _ in range(20):
+            groups = squared_distances(groups).argmin(axis=1)
+        return squared_distances(groups).min(axis=1).sum()
+
+    _, _, cluster_ids, distances = map(np.array, zip(*rows_of(dong_profile_clusters(spark, sample))))
+    kinds = np.unique(cluster_ids)
+    assert len(kinds) == 4 and np.mean(kinds[squared_distances(cluster_ids).argmin(axis=1)] == cluster_ids) >= 0.99
+    assert (distances**2).sum() <= 1.2 * min(map(cost_of_restart, range(50)))
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, archive):
     rows = [area_day(area=1), area_day(area=2, hours=[2] * 24), area_day(area=3, hours=[0] * 23 + [5])]
     found = dong_profile_clusters(spark, archive(bus_dong_passenger=rows))

@@ -19,7 +19,7 @@ from ridelake.operators.joins import tiled_join
 from ridelake.operators.ordered import with_next, with_previous, with_running_sums
 from ridelake.operators.proximity import chain_clusters, pairs_within
 from ridelake.runtime import small_frame
-from tests.compare import assert_same_rows, rows_of, values_of
+from tests.compare import assert_same_rows, rows_of, sql_rows, values_of
 from tests.samples import course, passenger, run
 
 
@@ -139,3 +139,13 @@ def test_journeys_use_positive_settled_counts_since_the_snapshot(spark, archive)
     folder = archive(bus_route_stop=course(1, [1, 2, 3, 5, 4, 1]), bus_stop_passenger=riders)
     stops = [(1, 1, 1, 6, 90, 7), (1, 2, 2, 2, 5, 40), (1, 3, 3, 3, 0, 30), (1, 4, 5, 5, 12, 0)]
     assert_same_rows(rows_of(route_origin_destination(spark, folder)), fitted_pair_by_pair(stops, 20))
+
+
+def test_journeys_of_the_sample_network(spark, sample):
+    statement = """
+        SELECT rte_id, stop_id, first_seq, last_seq, sum(greatest(gton_tnope, 0)), sum(greatest(gtoff_tnope, 0))
+        FROM (SELECT dt AS since, rte_id, stop_id, min(stop_seq) AS first_seq, max(stop_seq) AS last_seq
+              FROM current_route_stops GROUP BY ALL)
+        JOIN settled_passengers USING (rte_id, stop_id) WHERE service_day >= since GROUP BY ALL"""
+    expected = fitted_pair_by_pair(sql_rows(statement, sample), 20)
+    assert_same_rows(rows_of(route_origin_destination(spark, sample)), expected)

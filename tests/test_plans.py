@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from ridelake.analytics import ridership, service
 from ridelake.feeds import PASSENGERS, ROUTES, STOPS, TRIPS
 from ridelake.geo.boundaries import boundary_ring_orientation
 from ridelake.operators import joins, star
-from ridelake.plans.typed import store_typed
+from ridelake.plans.typed import load_typed, store_typed
+from ridelake.plans.warehouse import fact_name, load_facts
+from ridelake.sinks.table import Table
 from ridelake.sources import responses as api
 from ridelake.sources.tables import Tables
-from tests.samples import raw_frame, run, stop
+from tests.samples import land, passenger, raw_frame, run, stop
 
 
 @pytest.fixture
@@ -26,11 +29,6 @@ def plan_of(capsys):
     return plan
 
 
-@pytest.fixture
-def folder(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
 @pytest.fixture
 def cluster(spark):
     """A session to which the sample looks large: many splits, nothing to broadcast, and small hot partitions."""
@@ -57,44 +55,58 @@ def count_of(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
-def test_a_fact_is_one_projection_of_only_its_columns(spark, folder, plan_of):
-    plan = plan_of(star.fact_rows(Tables(spark, folder).typed(PASSENGERS), PASSENGERS))
+def test_a_fact_is_one_projection_of_only_its_columns(spark, sample, plan_of):
+    plan = plan_of(star.fact_rows(Tables(spark, sample).typed(PASSENGERS), PASSENGERS))
     assert columns_read(plan) == {"dt", "use_ymd", "rte_id", "stops_id", "gton_tnope", "gtoff_tnope"}
     assert (count_of("Project", plan), count_of("Exchange", plan)) == (1, 0)
 
 
-def test_a_report_on_daily_totals_reads_no_hourly_column(spark, folder, plan_of):
-    assert not [name for name in columns_read(plan_of(service.route_service_outages(spark, folder))) if "opr_" in name]
+def test_landed_rows_reach_the_facts_without_a_shuffle(spark, lake, plan_of, monkeypatch):
+    written, laid_out = {}, Table._laid_out
+
+    def noting(table: Table, rows):
+        written[Path(table.path).name] = laid_out(table, rows)
+        return laid_out(table, rows)
+
+    monkeypatch.setattr(Table, "_laid_out", noting)
+    land(lake, PASSENGERS, passenger(), passenger(run(1)))
+    load_typed(spark, lake, [PASSENGERS])
+    load_facts(spark, lake)
+    assert [count_of("Exchange", plan_of(written[name])) for name in (PASSENGERS.name, fact_name(PASSENGERS))] == [0, 0]
+
+
+def test_a_report_on_daily_totals_reads_no_hourly_column(spark, sample, plan_of):
+    assert not [name for name in columns_read(plan_of(service.route_service_outages(spark, sample))) if "opr_" in name]
 
 
-def test_settling_aggregates_before_its_only_shuffle(cluster, folder, plan_of):
-    plan = plan_of(Tables(cluster, folder).settled(PASSENGERS))
+def test_settling_aggregates_before_its_only_shuffle(cluster, sample, plan_of):
+    plan = plan_of(Tables(cluster, sample).settled(PASSENGERS))
     assert count_of("Exchange", plan) == 1 and "partial_max" in plan
 
 
-def test_settled_feeds_join_without_another_shuffle_and_parse_each_day_once(cluster, folder, plan_of):
-    tables = Tables(cluster, folder)
+def test_settled_feeds_join_without_another_shuffle_and_parse_each_day_once(cluster, sample, plan_of):
+    tables = Tables(cluster, sample)
     plan = plan_of(tables.settled(PASSENGERS).join(tables.settled(TRIPS), [*TRIPS.key, "service_day"]))
     assert count_of("Exchange", plan) == 2
     assert plan.count("concat_ws") == 2
 
 
-def test_the_current_snapshot_prunes_the_older_ones(spark, folder, lake, plan_of):
-    assert "EqualTo(dt,2026-05-01)" in plan_of(Tables(spark, folder).current(STOPS))
+def test_the_current_snapshot_prunes_the_older_ones(spark, sample, lake, plan_of):
+    assert "EqualTo(dt,2026-05-01)" in plan_of(Tables(spark, sample).current(STOPS))
     store_typed(raw_frame(spark, STOPS, [stop(), stop(dt=run(30))]), STOPS, lake)
     assert re.search(rf"PartitionFilters: .*= {run(30)}", plan_of(Tables(spark, lake.root).current(STOPS)))
 
 
-def test_top_stops_are_cut_down_before_a_day_is_gathered(spark, folder, plan_of):
-    assert re.search(r"row_number\(\), 20, Partial", plan_of(ridership.top_stops_per_day(spark, folder)))
+def test_top_stops_are_cut_down_before_a_day_is_gathered(spark, sample, plan_of):
+    assert re.search(r"row_number\(\), 20, Partial", plan_of(ridership.top_stops_per_day(spark, sample)))
 
 
-def test_geometry_stays_in_the_jvm(spark, folder, plan_of):
-    assert "Python" not in plan_of(boundary_ring_orientation(spark, folder))
+def test_geometry_stays_in_the_jvm(spark, sample, plan_of):
+    assert "Python" not in plan_of(boundary_ring_orientation(spark, sample))
 
 
-def test_page_bodies_are_not_shuffled(cluster, folder, plan_of):
-    pages = api.counting_pages(Tables(cluster, folder).responses(), [PASSENGERS])
+def test_page_bodies_are_not_shuffled(cluster, sample, plan_of):
+    pages = api.counting_pages(Tables(cluster, sample).responses(), [PASSENGERS])
     assert count_of("Exchange", plan_of(api.flatten_records(pages, PASSENGERS))) == 0
 
 
@@ -106,9 +118,9 @@ def test_a_lookup_is_broadcast_only_below_its_limit(spark, plan_of):
     assert "SortMergeJoin" in plan(joins.BROADCAST_ROWS + 1)
 
 
-def test_a_route_with_a_third_of_all_rows_is_split_when_the_master_is_too_large_to_broadcast(cluster, folder, plan_of):
+def test_a_route_with_a_third_of_all_rows_is_split_when_the_master_is_too_large_to_broadcast(cluster, sample, plan_of):
     number = F.col("id").cast("int")
     facts = cluster.range(30_000).select("id", F.when(number % 3 == 0, 1).otherwise(number).alias("rte_id"))
-    named = Tables(cluster, folder).with_master(facts.withColumn("day", F.lit(run(0))), ROUTES, "day", ["rte_nm"])
+    named = Tables(cluster, sample).with_master(facts.withColumn("day", F.lit(run(0))), ROUTES, "day", ["rte_nm"])
     assert len(named.collect()) == 30_000
     assert "skew=true" in plan_of(named)

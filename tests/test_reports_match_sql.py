@@ -16,9 +16,9 @@ STATED_IN_SQL = [name for name, report in REPORTS.items() if equivalent_sql(repo
 
 
 @pytest.fixture(scope="module")
-def archives(data_root, tmp_path_factory):
+def archives(sample, tmp_path_factory):
     return {
-        "sample": str(data_root / "sf0.01"),
+        "sample": sample,
         "messy": write_messy_archive(tmp_path_factory.mktemp("messy")),
         "empty": write_archive(tmp_path_factory.mktemp("empty")),
     }

@@ -80,6 +80,13 @@ def test_records_land_exactly_as_sent(spark, lake):
     assert json.loads(lines[0])["record"] == json.loads(sent)
 
 
+def test_an_indented_and_escaped_body_lands_as_readable_lines(spark, lake):
+    body = json.dumps(json.loads(envelope(ROUTES, 1, [{"RTE_NM": "간선\n1"}])), indent=2)
+    land_extracts(response_frame(spark, [response(ROUTES, body, 1, 1), response(ROUTES, body)]), lake, [ROUTES])
+    (path,) = data_files(lake.landing.path)
+    assert path.read_text("utf-8") == '{"portal_id":1,"record":{"RTE_NM":"간선\\n1"}}\n'
+
+
 def test_only_the_target_day_of_a_mixed_page_lands(spark, lake):
     days = [ymd(run(1)), ymd(RUN), ymd(run(-1)), int(ymd(RUN)), None, f" {ymd(RUN)}"]
     listing = [trip(stop=at, crtr_dd=day) for at, day in enumerate(days)]
