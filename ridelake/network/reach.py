@@ -89,18 +89,15 @@ def shortest_distance_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     def cost(metres: Column, link_count: Column) -> Column:
         return F.struct(metres.cast("bigint").alias("distance_m"), link_count.alias("link_count"))
 
+    # Boardings are compared as if they had happened at the head of the block.
+    metres, link_count = F.col("metres_along"), F.col("links_along")
+    at_head = cost(F.col("cost.distance_m") - metres + F.col("lnkg_len"), F.col("cost.link_count") - link_count + 1)
+    best = F.min(F.when(F.col("cost").isNotNull(), at_head)).over(Window.partitionBy(*stretch).orderBy("stop_seq"))
+    arrival = cost(F.col("best.distance_m") + metres, F.col("best.link_count") + link_count)
+
     def ride_on(reached: DataFrame) -> DataFrame:
-        # Boardings are compared as if they had happened at the head of the block.
-        metres, link_count = F.col("metres_along"), F.col("links_along")
-        at_head = cost(F.col("cost.distance_m") - metres + F.col("lnkg_len"), F.col("cost.link_count") - link_count + 1)
-        best = F.min(F.when(F.col("cost").isNotNull(), at_head)).over(Window.partitionBy(*stretch).orderBy("stop_seq"))
-        arrival = cost(F.col("best.distance_m") + metres, F.col("best.link_count") + link_count)
-        return (
-            marked.join(reached, "node", "left")
-            .withColumn("best", best)
-            .where(F.col("best").isNotNull())
-            .select(F.col("to_stop_id").alias("node"), arrival.alias("cost"))
-        )
+        boarded = marked.join(reached, "node", "left").withColumn("best", best).where("best IS NOT NULL")
+        return boarded.select("to_stop_id", arrival).toDF("node", "cost")
 
     return _search_from_hub(courses, cost(F.lit(0), F.lit(0)), ride_on).select("stop_id", "hub_stop_id", "cost.*")
 

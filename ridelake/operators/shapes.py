@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import geometry
-from ridelake.functions.arithmetic import array_sum
+from ridelake.operators.joins import tiled_join
+from ridelake.operators.projection import computed_once
+from ridelake.runtime import checkpoint
 
 # A point within this many degrees of a line lies on it. Decimal coordinates are off by about 1e-14 as doubles.
 ON_LINE = 1e-12
 
 EDGE = ["x1", "y1", "x2", "y2"]
 
+_SMALLEST_CELL = 1000 * ON_LINE
 _EDGE_COLUMNS = ("edge_no", "ring", *EDGE, "dx", "dy", "length")
 _Edge = dict[str, Column]
 
@@ -24,9 +27,8 @@ def parsed_shape() -> Column:
 
 def readable_shapes(features: DataFrame, *columns: str | Column) -> DataFrame:
     """Some columns and the cleaned ``shape`` of each feature that has a readable one."""
-    # A generator drops the unreadable ones; a filter would be pushed below the parser and run it twice.
-    parsed = features.select(*columns, F.explode(F.array_compact(F.array(parsed_shape()))).alias("shape"))
-    return parsed.withColumn("shape", geometry.cleaned(F.col("shape")))
+    parsed = computed_once(features.select(*columns, parsed_shape().alias("shape")), ["shape"])
+    return parsed.where("shape IS NOT NULL").withColumn("shape", geometry.cleaned(F.col("shape")))
 
 
 def outline_edges(shapes: DataFrame, *key: str) -> DataFrame:
@@ -45,11 +47,9 @@ def edge_cuts(shapes: DataFrame, key: str) -> DataFrame:
     """Every point inside an edge at which another edge of the same shape crosses it or has a corner.
 
     Returns the shape's unique ``key``, the cut edge's ``edge_no`` and ``ring``, the point ``x`` and ``y``, and
-    ``crosses_own_ring``. Edges are compared only within the cells of a grid about two edges wide, so a
-    coastline of a million points costs about a million comparisons, spread over the cluster.
+    ``crosses_own_ring``. Only edges that lie close together are compared, so a coastline of a million points
+    costs a few million comparisons, spread over the cluster.
     """
-    cells = _edges_by_cell(shapes, key)
-    pairs = cells.alias("edge").join(cells.alias("other").hint("merge"), [key, "cell_x", "cell_y"])
     edge, other = ({name: F.col(f"{side}.{name}") for name in _EDGE_COLUMNS} for side in ("edge", "other"))
     crossing = _separates(edge, other) & _separates(other, edge)
 
@@ -64,38 +64,50 @@ def edge_cuts(shapes: DataFrame, key: str) -> DataFrame:
 
     crosses_own_ring = (F.col("crossing") & (edge["ring"] == other["ring"])).alias("crosses_own_ring")
     return (
-        pairs.where(crossing | _starts_inside(other, edge))
+        close_edges(shapes, key)
+        .selectExpr(key, "stack(2, edge, other, other, edge) AS (edge, other)")
+        .where(crossing | _starts_inside(other, edge))
         .withColumn("crossing", crossing)
         .select(key, edge["edge_no"], edge["ring"], cut_at("x"), cut_at("y"), crosses_own_ring)
         .distinct()
     )
 
 
-def _edges_by_cell(shapes: DataFrame, key: str) -> DataFrame:
-    """Each edge with every grid cell it passes. Long edges are walked in steps of one cell."""
+def close_edges(shapes: DataFrame, key: str) -> DataFrame:
+    """Pairs ``edge`` and ``other`` of one shape that share a grid cell, which all edges that touch do.
 
-    def extent(edge: Column) -> Column:
-        return F.greatest(F.abs(edge["x2"] - edge["x1"]), F.abs(edge["y2"] - edge["y1"]))
+    Each edge lives in the grid whose cells are just large enough for it, and visits the coarser grids that its
+    shape uses. Short edges thus meet the long ones near them without all meeting each other in a large cell.
+    """
+    size, edge = F.col("size"), F.col("edge")
 
-    width, step, steps = F.col("width"), F.col("step"), F.col("steps")
+    def own_size(of: Column) -> Column:
+        extent = F.greatest(F.abs(of["x2"] - of["x1"]), F.abs(of["y2"] - of["y1"]), F.lit(_SMALLEST_CELL))
+        return F.pow(F.lit(4), F.ceil(F.log(4.0, extent)))
 
     def cells_along(axis: str) -> Column:
-        start, end = (F.col(f"{axis}1") + F.col(f"d{axis}") * at / steps for at in (step - 1, step))
-        low, high = F.least(start, end) - ON_LINE, F.greatest(start, end) + ON_LINE
-        return F.explode(F.sequence(F.floor(low / width), F.floor(high / width)))
-
-    mean_extent = F.try_divide(array_sum(F.transform("edges", extent)), F.size("edges"))
-    return (
-        shapes.select(key, F.explode(F.array(geometry.edges(F.col("shape")))).alias("edges"))
-        .withColumn("width", F.greatest(2 * mean_extent, F.lit(1000 * ON_LINE)))
-        .select(key, "width", F.posexplode("edges").alias("edge_no", "edge"))
-        .selectExpr(key, "width", "edge_no", "edge.*", "edge.x2 - edge.x1 AS dx", "edge.y2 - edge.y1 AS dy")
-        .selectExpr("*", "hypot(dx, dy) AS length", "floor(greatest(abs(dx), abs(dy)) / width) + 1 AS steps")
-        .withColumn("step", F.explode(F.sequence(F.lit(1), steps)))
-        .withColumn("cell_x", cells_along("x"))
-        .withColumn("cell_y", cells_along("y"))
-        .select(key, "cell_x", "cell_y", *_EDGE_COLUMNS)
+        ends = edge[f"{axis}1"], edge[f"{axis}2"]
+        low, high = F.least(*ends) - ON_LINE, F.greatest(*ends) + ON_LINE
+        return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
+
+    edges = checkpoint(
+        computed_once(shapes.select(key, geometry.edges(F.col("shape")).alias("edges")), ["edges"])
+        .withColumn("sizes", F.array_distinct(F.transform("edges", own_size)))
+        .select(key, "sizes", F.posexplode("edges").alias("edge_no", "edge"))
+        .selectExpr(key, "sizes", "edge_no", "edge.*", "edge.x2 - edge.x1 AS dx", "edge.y2 - edge.y1 AS dy")
+        .withColumn("length", F.hypot("dx", "dy"))
+        .select(key, "sizes", F.struct(*_EDGE_COLUMNS).alias("edge"))
+        .withColumn("own_size", own_size(edge))
     )
+    cell = [key, "size", "cell_x", "cell_y"]
+
+    def placed(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.withColumn("cell_x", cells_along("x")).withColumn("cell_y", cells_along("y"))
+        return rows.select(*cell, edge.alias(name))
+
+    residents = placed(edges.withColumnRenamed("own_size", "size"), "edge")
+    visitors = placed(edges.withColumn("size", F.explode("sizes")).where(size >= F.col("own_size")), "other")
+    return tiled_join(residents, visitors, cell).select(key, "edge", "other")
 
 
 def _offset(line: _Edge, x: Column, y: Column) -> Column:

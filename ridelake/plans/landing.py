@@ -102,7 +102,7 @@ def passenger_pages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_pages_day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the target day, wherever they stand in the trip feed's listing of several days."""
-    pages = api.counting_pages(Tables(spark, data_dir).responses(), [TRIPS])
+    pages = api.reaching_target_day(api.counting_pages(Tables(spark, data_dir).responses(), [TRIPS]))
     records = api.flatten_records(pages, TRIPS).where(F.col(TRIPS.source_of("base_ymd")) == target_ymd("dt"))
     return to_typed(records, TRIPS).select("portal_id", "dt", *TRIPS.typed_schema.names)
 

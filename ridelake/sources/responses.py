@@ -117,6 +117,14 @@ def counting_pages(responses: DataFrame, feeds: Sequence[Feed], requests: DataFr
     return _serving(pages, feeds).join(left_out, "response_id", "left_anti")
 
 
+def reaching_target_day(pages: DataFrame) -> DataFrame:
+    """Leave out, unparsed, the pages of a listing of several days whose text cannot name the run's target day."""
+    body = F.col("body")
+    is_listing = F.col("api_id").isin([feed.api_id for feed in API_FEEDS if feed.lists_several_days])
+    has_escaped_digit = body.contains("\\u003")
+    return pages.where(~is_listing | body.contains(target_ymd("dt")) | has_escaped_digit)
+
+
 def flatten_records(pages: DataFrame, feed: Feed) -> DataFrame:
     """One raw row per record of a feed's pages, numbered as the portal numbers it. Numbers keep their text."""
     record = "struct<" + ", ".join(f"{name}: string" for name in feed.json_fields) + ">"
@@ -141,7 +149,8 @@ def record_texts(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         return unshielded(day) == F.col("target_ymd")
 
     return (
-        pages.withColumn("target_ymd", target_ymd("dt"))
+        reaching_target_day(pages)
+        .withColumn("target_ymd", target_ymd("dt"))
         .select(*EXTRACT, "api_id", "target_ymd", F.explode(records).alias("record"))
         .where(_by_feed(feeds, wanted))
         .select(*EXTRACT, restore_numbers(F.col("record")).alias("record"))

@@ -13,10 +13,11 @@ from ridelake.errors import ChecksFailed
 from ridelake.feeds import BOUNDARIES
 from ridelake.geo.boundaries import boundary_make_valid, boundary_validity_report
 from ridelake.geo.stops import stop_dong_match
+from ridelake.operators.shapes import close_edges, readable_shapes
 from ridelake.plans import areas
 from tests import planar
 from tests.compare import rows_of, sql_rows, values_of
-from tests.samples import RUN, boundary, run, square, stop, write_text
+from tests.samples import RUN, boundary, raw_frame, run, square, stop, write_text
 
 BOW_TIE = [[0, 0], [2, 2], [2, 0], [0, 2], [0, 0]]
 
@@ -130,6 +131,12 @@ def test_the_repaired_sample_areas_are_valid_and_cover_the_same_points(spark, sa
     assert_repaired(boundary_make_valid(spark, sample), dict(sql_rows(statement, sample)))
 
 
+def test_short_edges_beside_long_ones_are_not_all_compared_with_each_other(spark):
+    coast = [[at / 1e7, at % 2 / 1e7] for at in range(2000)]
+    shapes = readable_shapes(raw_frame(spark, BOUNDARIES, [boundary(1, [[*coast, [9, 0], [9, 9]]])]), "dong_id")
+    assert close_edges(shapes, "dong_id").count() < 50 * len(coast)
+
+
 def test_stops_get_the_smallest_area_that_a_ray_finds(spark, archive):
     random = Random(4)
     shapes = scribbles(random, 4) | {8: [square(3, 3, 0.01)], 9: [square(-80, -80, 85)], 10: [square(-80, -80, 85)]}

@@ -94,6 +94,13 @@ def test_only_the_target_day_of_a_mixed_page_lands(spark, lake):
     assert values_of(LandedFeed(spark, lake, TRIPS).read(), "stops_id") == ["1", "3"]
 
 
+def test_only_pages_that_cannot_hold_the_target_day_are_skipped(spark):
+    target, older = (envelope(TRIPS, 1, [record(trip(day))]) for day in (RUN, run(-1)))
+    bodies = [target, older, target.replace('"2026', '"\\u0032026')]
+    pages = [response(TRIPS, body, portal=at) for at, body in enumerate(bodies)] + [response(ROUTES, "{}", portal=3)]
+    assert values_of(api.reaching_target_day(response_frame(spark, pages)), "portal_id") == [0, 2, 3]
+
+
 def test_a_failed_extract_is_logged_and_does_not_stop_the_others(spark, lake, caplog):
     responses = extract(PASSENGERS, [passenger()], portal=1) + extract(PASSENGERS, [passenger()], portal=2, total=5)
     land_extracts(response_frame(spark, responses), lake, DAILY_FEEDS)
