@@ -1,4 +1,7 @@
-"""Joined and aggregated tables that are published for analysts. All of them count settled rows only."""
+"""Joined and aggregated tables that are published for analysts. All of them count settled rows only.
+
+Given run ``dates``, a mart by service day is refreshed for just the days that these runs delivered or corrected.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +11,24 @@ from pyspark.sql import functions as F
 from ridelake.feeds import AREA_BOARDINGS, BOUNDARIES, PASSENGERS, ROUTES, STOPS, TRIPS
 from ridelake.functions.calendar import is_weekend
 from ridelake.lake import Lake
+from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.runtime import checkpoint, concurrently
+from ridelake.sinks.staged import refresh_days
 from ridelake.sources.tables import Tables
 
 UNKNOWN = "(unknown)"
 
 
-def ridership_star_mart(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def ridership_star_mart(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, dates: RunDates = ALL_DATES
+) -> DataFrame:
     """Publish and return each passenger fact with its calendar, bus calls, and the route and stop of its day."""
     tables = Tables(spark, data_dir)
     concurrently(spark, tables.run_dates, (ROUTES, STOPS))
+    days = tables.days_changed(dates, PASSENGERS, TRIPS)
     # Both feeds are settled by the same key, so this join needs no shuffle of its own.
-    calls = tables.settled(TRIPS, through="bus_opr").drop("dt")
-    facts = tables.settled(PASSENGERS).join(calls.hint("merge"), [*PASSENGERS.key, "service_day"], "left")
+    calls = tables.settled(TRIPS, through="bus_opr", days=days).drop("dt")
+    facts = tables.settled(PASSENGERS, days=days).join(calls.hint("merge"), [*PASSENGERS.key, "service_day"], "left")
     facts = tables.with_master(facts, ROUTES, "service_day", ["rte_nm", "rte_type"])
     facts = tables.with_master(facts, STOPS, "service_day", ["stop_nm", "stop_type"])
     mart = facts.select(
@@ -37,15 +45,18 @@ def ridership_star_mart(spark: SparkSession, data_dir: str, lake: Lake | None =
         "gtoff_tnope",
         "bus_opr",
     )
-    return (lake or Lake.scratch(spark)).mart("ridership_star_mart", partition_by=("service_day",)).overwrite(mart)
+    table = (lake or Lake.scratch(spark)).mart("ridership_star_mart", partition_by=("service_day",))
+    return refresh_days(table, mart, days)
 
 
-def route_daily_ridership(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def route_daily_ridership(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, dates: RunDates = ALL_DATES
+) -> DataFrame:
     """Publish and return each route's riders per day, its busiest stop and its share of the day's boardings."""
-    boarded = F.col("gton_tnope")
+    tables, boarded = Tables(spark, data_dir), F.col("gton_tnope")
+    days = tables.days_changed(dates, PASSENGERS)
     routes = checkpoint(
-        Tables(spark, data_dir)
-        .settled(PASSENGERS)
+        tables.settled(PASSENGERS, days=days)
         .groupBy("service_day", "rte_id")
         .agg(
             F.count("*").alias("stop_count"),
@@ -57,7 +68,7 @@ def route_daily_ridership(spark: SparkSession, data_dir: str, lake: Lake | None
     # One row per calendar day, whatever the size of the network.
     network = F.broadcast(routes.groupBy("service_day").agg(F.sum("boardings").alias("network")))
     shares = routes.join(network, "service_day").withColumn("network_share", F.try_divide("boardings", "network"))
-    return (lake or Lake.scratch(spark)).mart("route_daily_ridership").overwrite(shares.drop("network"))
+    return refresh_days((lake or Lake.scratch(spark)).mart("route_daily_ridership"), shares.drop("network"), days)
 
 
 def district_ridership_rollup(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ from ridelake.feeds import PASSENGERS
 from ridelake.functions.calendar import is_weekend
 from ridelake.lake import Lake
 from ridelake.operators.settle import keyed_rows
+from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.runtime import checkpoint
+from ridelake.sinks.staged import rewrite
 from ridelake.sources.tables import Tables
 
 # 2^14 registers: a sketch of at most 16 kB with a standard error of 0.8 percent.
@@ -21,6 +23,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 HEAVY_SHARE = 0.001
 
+_SKETCHES = ("stops", "pairs")
+
 
 def daily_sketches(passengers: DataFrame) -> DataFrame:
     """Per service day, HyperLogLog sketches of the ``stops`` and route-stop ``pairs`` at which anyone boarded."""
@@ -44,14 +48,26 @@ def active_network(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("stops", "pairs", F.explode(by_kind).alias("period_kind", "period"))
         .groupBy("period_kind", "period")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"active_{name}") for name in ("stops", "pairs")))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"active_{name}") for name in _SKETCHES))
     )
 
 
-def approx_active_network(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store one sketch row per day and estimate from these alone how much of the network had riders."""
-    sketches = daily_sketches(Tables(spark, data_dir).typed_on_all_cores(PASSENGERS))
-    return active_network((lake or Lake.scratch(spark)).mart("daily_activity_sketches").overwrite(sketches))
+def approx_active_network(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, dates: RunDates = ALL_DATES
+) -> DataFrame:
+    """Merge some runs into one stored sketch row per day, and estimate from these how much of the network had riders.
+
+    Sketches count nothing twice, so earlier runs needn't be read again and merging a run twice changes nothing.
+    """
+    table = (lake or Lake.scratch(spark)).mart("daily_activity_sketches")
+    arrived = daily_sketches(dates.select(Tables(spark, data_dir).typed_on_all_cores(PASSENGERS)))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        unions = (F.hll_union_agg(name).alias(name) for name in _SKETCHES)
+        return stored.unionByName(arrived).groupBy("service_day").agg(*unions)
+
+    rewrite(spark, table, arrived.schema, merged)
+    return active_network(table.read(spark, arrived.schema))
 
 
 def approx_boarding_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,9 @@ def containing_areas(points: DataFrame, point_id: str, areas: DataFrame, area_id
         .where(y1 != y2)
         .select(area_id, x1, y1, x2, y2, indexes(F.least(y1, y2), F.greatest(y1, y2), band_height).alias("band"))
     )
+    # Spark estimates the edges by the size of the shapes that they come from, and would broadcast far too many.
     return (
-        candidates.join(banded_edges, [area_id, "band"])
+        candidates.join(banded_edges.hint("merge"), [area_id, "band"])
         .where(((y1 > lat) != (y2 > lat)) & (lon < x1 + F.try_divide((lat - y1) * (x2 - x1), y2 - y1)))
         .groupBy(point_id, area_id)
         .agg((F.count("*") % 2 == 1).alias("inside"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import sized, tiled_join
-from ridelake.runtime import checkpoint, materialize, measured, ship_with_tasks
+from ridelake.runtime import checkpoint, fan_out, materialize, measured, ship_with_tasks
 
 # The longest route that is fitted within one task, where it takes a few megabytes.
 STOPS_PER_TASK = 100_000
@@ -80,7 +80,7 @@ def _fit_in_tasks(stops: DataFrame, iterations: int) -> DataFrame:
 
     ship_with_tasks(__name__)
     schema = "rte_id int, stop_id int, first_seq int, last_seq int, origin double, destination double"
-    return stops.groupBy("rte_id").applyInArrow(fit, schema)
+    return fan_out(stops, "rte_id").groupBy("rte_id").applyInArrow(fit, schema)
 
 
 def _fit_factors(

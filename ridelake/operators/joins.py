@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.runtime import checkpoint, measured
+from ridelake.runtime import checkpoint, fan_out, measured
 
 # Rows of a few fixed-width columns that fit a broadcast of about 100 MB.
 BROADCAST_ROWS = 1_000_000
@@ -53,20 +53,18 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
 
     hot = counted(parts(left, "_lefts").join(parts(right, "_rights"), list(key), "full"))
     tile = [*key, "_left", "_right"]
-    # A stated number of partitions keeps small tiles with large outputs from being merged again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         def count(name: str) -> Column:
             return F.coalesce(f"{name}s", F.lit(1))
 
-        return (
+        dealt = (
             side.join(hot, list(key), "left")
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), count(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), count(other) - 1)))
             .drop("_lefts", "_rights")
-            .repartition(tasks, *tile)
         )
+        return fan_out(dealt, *tile)
 
     joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
     return joined.drop("_left", "_right")

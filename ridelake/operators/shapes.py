@@ -74,7 +74,7 @@ def edge_cuts(shapes: DataFrame, key: str) -> DataFrame:
 
 
 def close_edges(shapes: DataFrame, key: str) -> DataFrame:
-    """Pairs ``edge`` and ``other`` of one shape that share a grid cell, which all edges that touch do.
+    """Pairs ``edge`` and ``other`` of one shape whose boxes touch, each in either order and at least once.
 
     Each edge lives in the grid whose cells are just large enough for it, and visits the coarser grids that its
     shape uses. Short edges thus meet the long ones near them without all meeting each other in a large cell.
@@ -86,9 +86,11 @@ def close_edges(shapes: DataFrame, key: str) -> DataFrame:
         return F.pow(F.lit(4), F.ceil(F.log(4.0, extent)))
 
     def cells_along(axis: str) -> Column:
-        ends = edge[f"{axis}1"], edge[f"{axis}2"]
-        low, high = F.least(*ends) - ON_LINE, F.greatest(*ends) + ON_LINE
-        return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
+        return F.explode(F.sequence(*(F.floor(end / size) for end in _span("edge", axis))))
+
+    def overlap(axis: str) -> Column:
+        (low, high), (other_low, other_high) = _span("edge", axis), _span("other", axis)
+        return (low <= other_high) & (other_low <= high)
 
     edges = checkpoint(
         computed_once(shapes.select(key, geometry.edges(F.col("shape")).alias("edges")), ["edges"])
@@ -107,7 +109,13 @@ def close_edges(shapes: DataFrame, key: str) -> DataFrame:
 
     residents = placed(edges.withColumnRenamed("own_size", "size"), "edge")
     visitors = placed(edges.withColumn("size", F.explode("sizes")).where(size >= F.col("own_size")), "other")
-    return tiled_join(residents, visitors, cell).select(key, "edge", "other")
+    boxes_touch = (edge["edge_no"] != F.col("other.edge_no")) & overlap("x") & overlap("y")
+    return tiled_join(residents, visitors, cell).where(boxes_touch).select(key, "edge", "other")
+
+
+def _span(edge: str, axis: str) -> tuple[Column, Column]:
+    ends = f"{edge}.{axis}1", f"{edge}.{axis}2"
+    return F.least(*ends) - ON_LINE, F.greatest(*ends) + ON_LINE
 
 
 def _offset(line: _Edge, x: Column, y: Column) -> Column:

@@ -49,7 +49,7 @@ def run_daily(
     """
     extracts, typed = _land_and_type(responses, lake, DAILY_FEEDS, dates)
     deliveries = _deliveries(extracts, DAILY_FEEDS)
-    verdicts = _judge(deliveries, check_rows(typed, deliveries.select(*DELIVERY)))
+    verdicts = _decide(deliveries, check_rows(typed, deliveries.select(*DELIVERY)))
     facts = warehouse.fact_tables(_only_published(typed, verdicts), load_date)
     warehouse.publish(responses.sparkSession, lake.warehouse, facts)
     lake.log("daily_runs").replace_partitions(verdicts)
@@ -72,7 +72,7 @@ def run_monthly(
     deliveries = _deliveries(extracts, DIMENSION_INPUTS).where(has_master)
     row_checks = check_rows({feed: typed[feed] for feed in MONTHLY_FEEDS}, deliveries.select(*DELIVERY))
     field_checks = [_check_fields(LandedFeed(spark, lake, feed), snapshots) for feed in MONTHLY_FEEDS]
-    verdicts = _judge(deliveries, union_all([row_checks, *field_checks]))
+    verdicts = _decide(deliveries, union_all([row_checks, *field_checks]))
     warehouse.publish(spark, lake.warehouse, warehouse.dimension_tables(_only_published(typed, verdicts), load_date))
     lake.log("monthly_runs").replace_partitions(verdicts)
     return verdicts
@@ -155,7 +155,7 @@ def _check_fields(landed: LandedFeed, dates: Sequence[date]) -> DataFrame:
     return landed.field_names(dates).groupBy(*DELIVERY).agg(violations.alias("violations")).withColumns(labels)
 
 
-def _judge(deliveries: DataFrame, checks: DataFrame) -> DataFrame:
+def _decide(deliveries: DataFrame, checks: DataFrame) -> DataFrame:
     fetch_failed = F.size("unfetched") > 0
     fetch_reasons = F.transform(
         "unfetched",

@@ -78,6 +78,11 @@ def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fan_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle rows that are small but make much work, which adaptive execution would merge into a few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few control rows, such as run dates, as a local relation that starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container
+from collections.abc import Callable, Collection, Container
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridelake import files
+from ridelake.functions.calendar import is_among
 from ridelake.sinks.table import Table
 
 
@@ -32,6 +33,18 @@ def rewrite(
     _publish_staged(spark, staging, table, schema)
 
 
+def refresh_days(table: Table, rows: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """Let rows take the place of some service days of a table, or of all if ``days`` is None, and return the table."""
+    if days is None:
+        return table.overwrite(rows)
+    spark, other_days = rows.sparkSession, ~is_among("service_day", days)
+    if "service_day" in table.partition_by:
+        table.replace_partitions(rows)
+    else:
+        rewrite(spark, table, rows.schema, lambda stored: stored.where(other_days).unionByName(rows))
+    return table.read(spark, rows.schema)
+
+
 def _publish_staged(spark: SparkSession, staging: str, table: Table, schema: StructType) -> None:
     if files.exists(spark, f"{staging}/_STAGED"):
         table.replace_partitions(spark.read.schema(schema).parquet(staging))

@@ -20,7 +20,7 @@ from ridelake.functions.arithmetic import or_zero
 from ridelake.functions.calendar import target_ymd
 from ridelake.functions.json_text import parse_strictly, quote_numbers, restore_numbers, shield_numbers, unshielded
 from ridelake.operators.joins import counted
-from ridelake.runtime import spread
+from ridelake.runtime import fan_out, spread
 
 PAGE_SIZE = 1000
 EXTRACT = ["portal_id", "feed", "dt"]
@@ -97,9 +97,8 @@ def plan_pages(requests: DataFrame) -> DataFrame:
     # Pages are listed block by block, so that a huge extract is never one array or one task.
     blocks = probes.select(*EXTRACT, "announced", F.explode(F.sequence(F.lit(1), "announced", F.lit(span))).alias("at"))
     starts = F.sequence("at", F.least("announced", F.col("at") + span - 1), F.lit(PAGE_SIZE))
-    tasks = requests.sparkSession.sparkContext.defaultParallelism
     return (
-        blocks.repartition(tasks, *EXTRACT, "at")
+        fan_out(blocks, *EXTRACT, "at")
         .select(*EXTRACT, F.explode(starts).alias("start_index"))
         .withColumn("end_index", F.col("start_index") + PAGE_SIZE - 1)
     )

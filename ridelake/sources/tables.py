@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,9 @@ from ridelake.feeds import BOUNDARIES, Feed
 from ridelake.functions.calendar import snapshot_in_force
 from ridelake.lake import Lake
 from ridelake.operators.joins import look_up
-from ridelake.operators.projection import to_typed
-from ridelake.operators.settle import settle_daily, settle_snapshots
-from ridelake.run_dates import distinct_dates
+from ridelake.operators.projection import to_typed, union_all
+from ridelake.operators.settle import settle_daily, settle_snapshots, with_service_day
+from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
 from ridelake.runtime import spread
 from ridelake.sources.geojson import read_releases
 from ridelake.sources.landing import LandedFeed
@@ -46,11 +47,11 @@ class Tables:
         archive = self._archive(feed.name)
         if archive is not None:
             return archive
-        if feed is BOUNDARIES:
-            return read_releases(self._spark, self._lake.landing_folder(feed))
         landed = LandedFeed(self._spark, self._lake, feed)
         if not landed.dates():
             raise FileNotFoundError(f"{self._lake.root} holds neither an archive nor landed files of {feed.name}")
+        if feed is BOUNDARIES:
+            return read_releases(self._spark, self._lake.landing_folder(feed))
         return landed.read().drop("portal_id")
 
     def typed(self, feed: Feed) -> DataFrame:
@@ -66,10 +67,23 @@ class Tables:
             return spread(self._typed_table(feed), share)
         return to_typed(spread(self.raw(feed), share), feed)
 
-    def settled(self, feed: Feed, through: str | None = None) -> DataFrame:
-        """One row per key and service day or snapshot, with the feed's precedence columns up to ``through``."""
+    def settled(self, feed: Feed, through: str | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """One row per key and service day or snapshot, with the feed's precedence columns up to ``through``.
+
+        A daily feed can be narrowed to some service ``days``. They are matched as text, which the scan can do.
+        """
+        rows = self.typed_on_all_cores(feed)
+        if days is not None:
+            rows = rows.where(F.col("base_ymd").isin([day.isoformat().replace("-", "") for day in days]))
         settle = settle_daily if feed.cadence == "daily" else settle_snapshots
-        return settle(self.typed_on_all_cores(feed), feed, through)
+        return settle(rows, feed, through)
+
+    def days_changed(self, dates: RunDates, *feeds: Feed) -> list[date] | None:
+        """The service days for which some run dates brought rows of daily feeds. None stands for all days."""
+        if dates == ALL_DATES:
+            return None
+        texts = union_all(dates.select(self.typed(feed)).select("base_ymd") for feed in feeds)
+        return distinct_dates(with_service_day(texts.distinct()), "service_day")
 
     def current(self, feed: Feed, through: str | None = None) -> DataFrame:
         """The settled rows of a master's newest snapshot. Older snapshots are pruned from the scan."""

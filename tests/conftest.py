@@ -10,7 +10,8 @@ from ridelake import Lake
 from ridelake.session import build_session
 from tests.samples import write_archive
 
-ON_LINUX = sys.platform == "linux"
+LINUX_OPTIONS = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+PLATFORM_OPTIONS = LINUX_OPTIONS if sys.platform == "linux" else ""
 
 
 @pytest.fixture(scope="session")
@@ -18,11 +19,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Many tiny jobs on local files: quick compilation, few page faults and cheap helper processes.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-            "-XX:+UseTransparentHugePages" + (" -Djdk.lang.Process.launchMechanism=vfork" if ON_LINUX else "")
-        ),
+        # Many tiny jobs on local files: room for generated code, few page faults and cheap helper processes.
+        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC {PLATFORM_OPTIONS}",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",

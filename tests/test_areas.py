@@ -10,11 +10,12 @@ import pytest
 from ridelake import RunDates
 from ridelake.crosscheck import equivalent_sql
 from ridelake.errors import ChecksFailed
-from ridelake.feeds import BOUNDARIES
+from ridelake.feeds import BOUNDARIES, STOPS
 from ridelake.geo.boundaries import boundary_make_valid, boundary_validity_report
 from ridelake.geo.stops import stop_dong_match
 from ridelake.operators.shapes import close_edges, readable_shapes
 from ridelake.plans import areas
+from ridelake.plans.typed import store_typed
 from tests import planar
 from tests.compare import rows_of, sql_rows, values_of
 from tests.samples import RUN, boundary, raw_frame, run, square, stop, write_text
@@ -137,6 +138,12 @@ def test_short_edges_beside_long_ones_are_not_all_compared_with_each_other(spark
     assert close_edges(shapes, "dong_id").count() < 50 * len(coast)
 
 
+def test_stops_are_not_matched_in_a_lake_without_boundaries(spark, lake):
+    store_typed(raw_frame(spark, STOPS, [stop()]), STOPS, lake)
+    with pytest.raises(FileNotFoundError, match="dong_boundary"):
+        stop_dong_match(spark, lake.root)
+
+
 def test_stops_get_the_smallest_area_that_a_ray_finds(spark, archive):
     random = Random(4)
     shapes = scribbles(random, 4) | {8: [square(3, 3, 0.01)], 9: [square(-80, -80, 85)], 10: [square(-80, -80, 85)]}

@@ -97,6 +97,11 @@ def test_the_current_snapshot_prunes_the_older_ones(spark, sample, lake, plan_of
     assert re.search(rf"PartitionFilters: .*= {run(30)}", plan_of(Tables(spark, lake.root).current(STOPS)))
 
 
+def test_chosen_service_days_reach_the_scan(spark, sample, plan_of):
+    plan = plan_of(Tables(spark, sample).settled(PASSENGERS, days=[run(-30), run(-9)]))
+    assert "In(use_ymd, [20260502,20260523])" in plan
+
+
 def test_top_stops_are_cut_down_before_a_day_is_gathered(spark, sample, plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(ridership.top_stops_per_day(spark, sample)))
 
