@@ -61,8 +61,7 @@ def _riders_per_stop(tables: Tables, courses: DataFrame, boarded: Column, alight
     seq = F.col("stop_seq")
     visits = courses.groupBy(*_ROUTE_STOP).agg(F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq"))
     return (
-        tables.settled(PASSENGERS)
-        .where(F.col("service_day") >= tables.newest(ROUTE_STOPS))
+        tables.settled_since(PASSENGERS, ROUTE_STOPS)
         .groupBy(*_ROUTE_STOP)
         .agg(F.sum(boarded).alias("boardings"), F.sum(alighted).alias("alightings"))
         .join(visits, _ROUTE_STOP)

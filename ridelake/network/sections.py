@@ -38,8 +38,7 @@ def corridor_bus_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current section with its routes, its length and the buses that have used it per day since the snapshot."""
     tables = Tables(spark, data_dir)
     buses = (
-        tables.settled(TRIPS, through="bus_opr")
-        .where(F.col("service_day") >= tables.newest(ROUTE_STOPS))
+        tables.settled_since(TRIPS, ROUTE_STOPS, through="bus_opr")
         .groupBy("rte_id", F.col("stop_id").alias("from_stop_id"))
         .agg(F.avg("bus_opr").alias("buses"))
     )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake import files
 from ridelake.errors import ChecksFailed
 from ridelake.feeds import DAILY_FEEDS, MONTHLY_FEEDS, Feed
 from ridelake.functions.arithmetic import or_zero
@@ -122,29 +121,17 @@ def _type_and_check(
 
 
 def _stored_schemas(spark: SparkSession, lake: Lake, feed: Feed, dates: RunDates) -> dict[date, StructType]:
-    """The columns of each slice; none for a slice whose files contradict each other or are unreadable.
-
-    One job merges the footers of all files. If that finds nothing undeclared, a slice whose first file has all
-    declared columns is sound, and only the other slices need a job of their own.
-    """
-    table, declared = lake.typed(feed), feed.typed_schema
+    """The columns of each slice; none for a slice whose files contradict each other or are unreadable."""
+    table = lake.typed(feed)
     days = [day for day in table.dates(spark) if day in dates]
 
-    def merged(some_days: list[date]) -> StructType:
+    def of_slice(day: date) -> StructType:
         try:
-            return table.read(spark, dates=some_days).schema
+            return spark.read.parquet(table.folder_of(day), mergeSchema=True).schema
         except (AnalysisException, Py4JJavaError):
+            logger.warning("%s has no readable schema", table.folder_of(day), exc_info=True)
             return StructType()
 
-    def is_declared(schema: StructType | None) -> bool:
-        return schema is not None and schema_differences(schema, declared) == 0
-
-    nothing_undeclared = bool(days) and is_declared(merged(days))
-
-    def of_slice(day: date) -> StructType:
-        is_sound = nothing_undeclared and is_declared(files.written_schema(spark, table.folder_of(day)))
-        return declared if is_sound else merged([day])
-
     return dict(zip(days, concurrently(spark, of_slice, days)))
 
 

@@ -10,7 +10,8 @@ WITH listed AS (
     UNION ALL SELECT 'bus_stop', dt, stop_id::VARCHAR, to_json(t) FROM typed_stops t
     UNION ALL SELECT 'bus_route', dt, rte_id::VARCHAR, to_json(t) FROM typed_routes t
 ), keys AS (
-    SELECT table_name, dt, key, count(*) AS n, count(DISTINCT content) AS variants FROM listed GROUP BY ALL
+    SELECT table_name, dt, key, count(*) AS n, count(DISTINCT replace(content, '":-0.0,', '":0.0,')) AS variants
+    FROM listed GROUP BY ALL
 )
 SELECT table_name, dt, sum(if(key ISNULL, n, 0))::BIGINT AS null_key_rows, count(key) AS key_count,
        count(key) FILTER (n > 1) AS repeated_keys, count(key) FILTER (variants > 1) AS conflicting_keys,

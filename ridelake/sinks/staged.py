@@ -26,18 +26,19 @@ def rewrite(
     earlier rewrite was stopped during its swap, its staged rows are published before anything is read.
     A table must have one writer at a time.
     """
-    staging = f"{table.path}.staged"
-    _publish_staged(spark, staging, table, schema)
-    change(table.read(spark, schema, dates)).write.mode("overwrite").parquet(staging)
-    files.touch(spark, f"{staging}/_STAGED")
-    _publish_staged(spark, staging, table, schema)
+    _publish_staged(spark, table, schema)
+    change(table.read(spark, schema, dates)).write.mode("overwrite").parquet(_staging(table))
+    files.touch(spark, f"{_staging(table)}/_STAGED")
+    _publish_staged(spark, table, schema)
 
 
 def refresh_days(table: Table, rows: DataFrame, days: Collection[date] | None) -> DataFrame:
     """Let rows take the place of some service days of a table, or of all if ``days`` is None, and return the table."""
+    spark = rows.sparkSession
     if days is None:
+        _publish_staged(spark, table, rows.schema)
         return table.overwrite(rows)
-    spark, other_days = rows.sparkSession, ~is_among("service_day", days)
+    other_days = ~is_among("service_day", days)
     if "service_day" in table.partition_by:
         table.replace_partitions(rows)
     else:
@@ -45,7 +46,12 @@ def refresh_days(table: Table, rows: DataFrame, days: Collection[date] | None) -
     return table.read(spark, rows.schema)
 
 
-def _publish_staged(spark: SparkSession, staging: str, table: Table, schema: StructType) -> None:
+def _staging(table: Table) -> str:
+    return f"{table.path}.staged"
+
+
+def _publish_staged(spark: SparkSession, table: Table, schema: StructType) -> None:
+    staging = _staging(table)
     if files.exists(spark, f"{staging}/_STAGED"):
         table.replace_partitions(spark.read.schema(schema).parquet(staging))
         files.rename(spark, f"{staging}/_STAGED", f"{staging}/_PUBLISHED")

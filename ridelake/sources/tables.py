@@ -78,6 +78,11 @@ class Tables:
         settle = settle_daily if feed.cadence == "daily" else settle_snapshots
         return settle(rows, feed, through)
 
+    def settled_since(self, feed: Feed, master: Feed, through: str | None = None) -> DataFrame:
+        """The settled rows of a daily feed from the day of a master's newest snapshot on. The scan skips the rest."""
+        is_recent = F.col("base_ymd") >= F.date_format(self.newest(master), "yyyyMMdd")
+        return settle_daily(self.typed_on_all_cores(feed).where(is_recent), feed, through)
+
     def days_changed(self, dates: RunDates, *feeds: Feed) -> list[date] | None:
         """The service days for which some run dates brought rows of daily feeds. None stands for all days."""
         if dates == ALL_DATES:

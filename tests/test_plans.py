@@ -100,6 +100,7 @@ def test_the_current_snapshot_prunes_the_older_ones(spark, sample, lake, plan_of
 def test_chosen_service_days_reach_the_scan(spark, sample, plan_of):
     plan = plan_of(Tables(spark, sample).settled(PASSENGERS, days=[run(-30), run(-9)]))
     assert "In(use_ymd, [20260502,20260523])" in plan
+    assert "GreaterThanOrEqual(crtr_dd,20260501)" in plan_of(Tables(spark, sample).settled_since(TRIPS, ROUTES))
 
 
 def test_top_stops_are_cut_down_before_a_day_is_gathered(spark, sample, plan_of):
