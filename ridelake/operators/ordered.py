@@ -12,6 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.runtime import checkpoint
+
+
+def with_even_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` for an order that offers none, by cutting the rows into ranges of about equal size.
+
+    The checkpoint pins the numbers, which depend on a sample of the rows.
+    """
+    return checkpoint(rows.repartitionByRange(*group, *order).withColumn("block", F.spark_partition_id()))
+
 
 def with_running_sums(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], block: Column, **amounts: Column

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake import files
 from ridelake.functions.arithmetic import or_zero
 from ridelake.lake import Lake
-from ridelake.operators.ordered import with_previous, with_running_sums
+from ridelake.operators.ordered import with_even_blocks, with_previous, with_running_sums
 from ridelake.runtime import checkpoint, measured
 from ridelake.sinks.table import Table
 from ridelake.sources import responses as api
@@ -39,17 +39,17 @@ def first_completions(headers: DataFrame) -> DataFrame:
     A good response changes the total or the record count by its difference from the one that it replaces.
     Running sums of these changes give the state after every response without a loop over them.
     """
-    arrival, minute = ["fetched_at", "response_id"], F.col("fetched_at").cast("string").substr(1, 16)
+    arrival, block = ["fetched_at", "response_id"], F.col("block")
     stated = F.when(api.is_probe(), F.col("announced")).otherwise(F.col("record_count")).cast("decimal(20)")
-    good = headers.dropna(subset="record_count").withColumn("stated", stated)
-    changes = checkpoint(with_previous(good, REQUEST, arrival, minute, ["stated"]))
+    good = with_even_blocks(headers.dropna(subset="record_count").withColumn("stated", stated), EXTRACT, arrival)
+    changes = checkpoint(with_previous(good, REQUEST, arrival, block, ["stated"]))
     change = F.col("stated") - or_zero("previous.stated")
     return (
         with_running_sums(
             changes,
             EXTRACT,
             arrival,
-            minute,
+            block,
             total=F.when(api.is_probe(), change).otherwise(0),
             records=F.when(api.is_probe(), 0).otherwise(change),
         )

@@ -16,7 +16,7 @@ from ridelake.network.reach import fewest_rides_from_hub, shortest_distance_from
 from ridelake.operators.fitting import fit_journeys
 from ridelake.operators.graph import component_roots
 from ridelake.operators.joins import tiled_join
-from ridelake.operators.ordered import with_next, with_previous, with_running_sums
+from ridelake.operators.ordered import with_even_blocks, with_next, with_previous, with_running_sums
 from ridelake.operators.proximity import chain_clusters, pairs_within
 from ridelake.runtime import small_frame
 from tests.compare import assert_same_rows, rows_of, sql_rows, values_of
@@ -68,11 +68,16 @@ def test_tiles_give_the_rows_of_a_plain_join_and_share_out_a_hot_key(spark):
     assert len({task for key, _, _, task in joined if key == 1}) > 4
 
 
-def test_running_sums_and_neighbours_reach_across_blocks(spark):
-    random = Random(1)
+@pytest.mark.parametrize("blocks", ["by value", "even"])
+def test_running_sums_and_neighbours_reach_across_blocks(spark, blocks):
+    random, session = Random(1), spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     groups = {group: sorted(random.sample(range(-50, 200), size)) for group, size in enumerate([1, 2, 60])}
-    rows = small_frame(spark, [(group, at) for group, places in groups.items() for at in places], "group int, at int")
-    along = (["group"], ["at"], F.floor(F.col("at") / 7))
+    rows = small_frame(session, [(group, at) for group, places in groups.items() for at in places], "group int, at int")
+    by_value = rows.withColumn("block", F.floor(F.col("at") / 7))
+    rows = by_value if blocks == "by value" else with_even_blocks(rows, ["group"], ["at"])
+    assert len(set(values_of(rows, "block"))) > 4
+    along = (["group"], ["at"], F.col("block"))
     rows = with_running_sums(with_next(with_previous(rows, *along, []), *along, []), *along, total=F.col("at"))
     assert values_of(rows, "group", "at", "previous.at", "next.at", "total") == [
         (group, *row)
