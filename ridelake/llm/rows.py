@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.joins import sized
+from ridelake.runtime import materialize, measured
+
 
 def row_key() -> Column:
     """Tells rows apart by id and text. As a struct it also matches in joins when the id is null."""
@@ -16,6 +19,12 @@ def wrapped(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), *columns)
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Store rows of a few numbers for a join. They are broadcast if their count allows, and else shuffled."""
+    stored, size = measured(materialize, rows, rows=F.count("*"))
+    return sized(stored, size["rows"])
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``. Other values are ignored, and of two labels the greater counts."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
