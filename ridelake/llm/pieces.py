@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,41 +21,83 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 1 << 19
 
-
-class _Encoder:
-    """Encodes each distinct word once per task where the tokenizer drops white space, else each text."""
+# How a word-level tokenizer prepares text: it drops white space, lowers the case, and parts letters from the rest.
+_WORD_LEVEL = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
+
+class _TextEncoder:
+    """Encodes text by text, with any tokenizer."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        spaced, *apart = self._encode([" one\t1 \n two.\v(\f)\r", "one", "1", "two.", "(", ")"])
-        self.by_word = spaced == b"".join(apart)
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, strings: list[str]) -> list[bytes]:
-        encode = self.tokenizer.encode
-        return [np.array(encode(string, add_special_tokens=False).ids, ID_TYPE).tobytes() for string in strings]
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        return [self.ids(text).tobytes() for text in texts.to_pylist()]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words a few hundred to a call, which costs half as much as one by one."""
-        for first in range(0, len(words), 256):
-            some = words[first : first + 256]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize).tolist()
-            self.known.update((word, ids[start:end]) for word, start, end in zip(some, cuts, cuts[1:]))
+
+class _WordEncoder(_TextEncoder):
+    """Gives the same ids for a word-level tokenizer, but encodes each distinct word only once per task.
+
+    Most words are letters and then perhaps punctuation. Those two parts are looked up apart, the first in lower case.
+    """
+
+    def __init__(self, spec: str):
+        super().__init__(spec)
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _learn_letter_runs(self, runs: list[str]) -> None:
+        """Each run ends in the one token that closes a word, so many can be encoded in one call."""
+        for first in range(0, len(runs), 256):
+            some = runs[first : first + 256]
+            ids = self.ids(" ".join(some))
+            ends, encoded = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_TYPE.itemsize).tolist(), ids.tobytes()
+            self.known.update(zip(some, (encoded[start:end] for start, end in pairwise([0, *ends])), strict=True))
+
+    def _encoded(self, parts: pa.Array, are_letter_runs: bool) -> pa.Array:
+        parts = parts.dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unknown = [part for part in distinct if part and part not in self.known]
+        if are_letter_runs:
+            self._learn_letter_runs(unknown)
+        else:
+            self.known.update((part, self.ids(part).tobytes()) for part in unknown)
+        return pa.array(list(map(self.known.get, distinct)), pa.binary()).fill_null(b"").take(parts.indices)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        if not self.by_word:
-            return self._encode(texts.to_pylist())
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in vocabulary if word not in self.known])
-        encoded = pa.array(list(map(self.known.__getitem__, vocabulary)), pa.binary()).take(words.ids)
-        return pc.binary_join(lists(encoded, words.owners, len(texts)), b"").to_pylist()
+        bare = pc.ascii_rtrim(words.vocabulary, string.punctuation)
+        is_plain = pc.equal(pc.utf8_ltrim(bare, _LATIN_LETTERS), "")
+        letters = pc.if_else(is_plain, pc.utf8_lower(bare), "")
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, _LATIN_LETTERS), words.vocabulary)
+        encoded = pc.binary_join_element_wise(self._encoded(letters, True), self._encoded(rest, False), b"")
+        return pc.binary_join(lists(encoded.take(words.ids), words.owners, len(texts)), b"").to_pylist()
+
+
+def _is_word_level(spec: dict) -> bool:
+    steps = (spec["normalizer"] or {}).get("normalizers", []) + (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return steps == _WORD_LEVEL and bool(spec["model"].get("end_of_word_suffix")) and not spec["model"].get("dropout")
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: int) -> DataFrame:
@@ -62,6 +107,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_i
     (little-endian unsigned 32-bit numbers). A null or empty text is one piece of just the closing id.
     """
     spec = Path(tokenizer).read_text(encoding="utf-8")
+    encoder = _WordEncoder if _is_word_level(json.loads(spec)) else _TextEncoder
     closing, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(ids: bytes) -> list[tuple]:
@@ -69,7 +115,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_i
         return [(number, number * capacity, len(part) // width, part) for number, part in enumerate(parts)]
 
     def make_kernel():
-        encode = _Encoder(spec)
+        encode = encoder(spec)
         return lambda texts: [cut(ids + closing) for ids in encode(texts)]
 
     pieces = per_text(make_kernel, "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>")
