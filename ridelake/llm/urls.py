@@ -91,15 +91,18 @@ def _sums(*names: str) -> list[Column]:
 
 
 def _merge_siblings(branches: DataFrame, tree: Tree) -> DataFrame:
-    """Name each branch's ``group``: the largest sibling on its side of one half, if the two are alike, or else itself."""
+    """Name each branch's ``group``: the leader of its tier if the two are alike, or else itself.
+
+    Siblings are clean, mixed or bad, and the one with most labels leads each tier. So no pairs are listed.
+    """
     labelled, bad, leader = F.col("labelled"), F.col("bad"), F.col("leader")
-    sided = branches.withColumn("mostly_bad", 2 * bad > labelled)
-    leaders = sided.groupBy("template", "mostly_bad").agg(F.max(F.struct(labelled, bad, "branch")).alias("leader"))
+    tiered = branches.withColumn("tier", F.round(2 * bad / F.greatest(labelled, F.lit(1))))
+    leaders = tiered.groupBy("template", "tier").agg(F.max(F.struct(labelled, bad, "branch")).alias("leader"))
     pooled = (bad + leader.bad) / (labelled + leader.labelled)
     error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / leader.labelled))
     alike = F.abs(bad / labelled - leader.bad / leader.labelled) <= tree.z * error
     group = F.when(labelled < max(tree.min_pages, 1), F.col("branch")).when(alike, leader.branch)
-    return look_up(sided, leaders, ["template", "mostly_bad"]).withColumn("group", F.coalesce(group, "branch"))
+    return look_up(tiered, leaders, ["template", "tier"]).withColumn("group", F.coalesce(group, "branch"))
 
 
 def _descend(paths: DataFrame, level: int, tree: Tree) -> DataFrame:
