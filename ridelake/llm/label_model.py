@@ -16,6 +16,9 @@ import numpy as np
 _BELIEF = np.array([[0.99, 0.01], [0.7, 0.3]])
 _BELIEF_TEXTS = 2.0
 
+# Voters that agree less than this, beyond what the class explains, are no echo of each other.
+_LEAST_CORRELATION = 0.2
+
 _MAX_ITERATIONS = 200
 
 
@@ -40,20 +43,27 @@ class LabelModel(NamedTuple):
         return firing[1] / firing.sum(axis=0)
 
     @property
-    def correlations(self) -> dict[tuple[int, int], float]:
-        """For each pair of dependent voters, the correlation that the class doesn't explain."""
+    def residual_correlation(self) -> np.ndarray:
+        """For any two voters, the correlation that the class doesn't explain."""
         rates = self.marginals[:, :, 1]
         covariance = np.tensordot(self.prior, self.joint[:, :, 1, :, 1] - rates[:, :, None] * rates[:, None, :], 1)
         spread = np.sqrt(self.prior @ (rates * (1 - rates)))
+        return covariance / np.outer(spread, spread)
+
+    @property
+    def correlations(self) -> dict[tuple[int, int], float]:
+        """The residual correlation of each pair of voters that the model treats as dependent."""
         pairs = (sorted(pair) for pair in enumerate(self.parents.tolist()) if pair[1] >= 0)
-        return {(i, j): float(covariance[i, j] / spread[i] / spread[j]) for i, j in pairs}
+        return {(i, j): float(self.residual_correlation[i, j]) for i, j in pairs}
 
     def evidence(self) -> np.ndarray:
         """``[i, a, b]``: the log odds for class 1 that voter i adds by saying a while its parent says b."""
         voters, alone = np.arange(len(self.parents)), self.marginals[..., None]
         given = np.moveaxis(self.joint[:, voters, :, self.parents, :], 0, 1) / self.marginals[:, self.parents, None, :]
-        chances = np.where(self.parents[:, None, None] >= 0, given, alone)
-        return np.log(chances[1] / chances[0])
+        fires_in_0, fires_in_1 = np.where(self.parents[:, None, None] >= 0, given, alone)[:, :, 1]
+        # Whatever its parent says, a voter's firing never speaks against class 1.
+        fires_in_0 = np.minimum(fires_in_0, fires_in_1)
+        return np.log(np.stack([(1 - fires_in_1) / (1 - fires_in_0), fires_in_1 / fires_in_0], axis=1))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of class 1 for each row of 0/1 votes."""
@@ -81,7 +91,8 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     independent = model.marginals[:, :, :, None, None] * model.marginals[:, None, None, :, :]
     likelihood_gain = np.einsum("c,ciajb->ij", texts, model.joint * np.log(model.joint / independent))
     # A dependency has two parameters, for which the Bayesian information criterion charges log n.
-    return model._replace(parents=_strongest_forest(likelihood_gain - np.log(texts.sum())))
+    gain = np.where(model.residual_correlation > _LEAST_CORRELATION, likelihood_gain - np.log(texts.sum()), 0)
+    return model._replace(parents=_strongest_forest(gain))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray) -> LabelModel:

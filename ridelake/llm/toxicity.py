@@ -2,7 +2,7 @@
 
 Word lists and patterns vote on every text. Some lists are written by hand; others are induced from labelled texts, so
 they cover any language. A label model learns from the votes on the whole corpus how accurate and how correlated the
-voters are. Its posteriors label the training texts of a sparse logistic regression on words, stems and patterns,
+voters are. Its posteriors label the training texts of a logistic regression on words and patterns,
 which also picks up the terms that no voter knows. The score depends on nothing but the text.
 """
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,18 +49,22 @@ PATTERNS = {
 }
 
 _INDUCED_VOTERS = 6
-_STEM_CHARS = 5
-_Z = 2.0
 
-# The L1 penalty, in texts: a term gets no weight unless it mends at least this much error.
-_PENALTY = 0.25
+# A term is telling if most of its texts are toxic, with so many standard errors to spare.
+_LEAST_PRECISION, _Z = 0.5, 2.0
+
+# The precision of the Gaussian prior on each weight.
+_PENALTY = 0.1
+
+# Terms that weigh less are dropped and the rest fitted again. In a long text, many small weights would add up.
+_LEAST_WEIGHT = 1.0
 
 
 class Training(NamedTuple):
     """Bounds on fitting. The label model counts the votes on all texts regardless.
 
     Lists are induced from at most ``labelled_rows`` labelled rows. The classifier sees those and about
-    ``unlabelled_rows`` others, all chosen by hash, and chooses among the ``terms`` most telling words and stems.
+    ``unlabelled_rows`` others, all chosen by hash, and chooses among the ``terms`` most telling words.
     """
 
     labelled_rows: int = 100_000
@@ -77,25 +82,17 @@ class ToxicityModel(NamedTuple):
 
 
 def features(text: Column | str = "text", only: Collection[str] | None = None) -> Column:
-    """The distinct lower-case words, stems (as ``stupi*``) and pattern names of a text, or those among ``only``."""
+    """The distinct lower-case words of a text and the names of its patterns, or those among ``only``."""
     wanted = None if only is None else list(only)
 
     def kernel(texts: pa.Array) -> pa.Array:
         words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " "))
-        stems = pc.utf8_replace_slice(words.vocabulary, _STEM_CHARS, 1 << 31, "*")
-        terms = pa.concat_arrays([words.vocabulary, stems, pa.array(PATTERNS, stems.type)]).dictionary_encode()
-        word_terms, stem_terms, pattern_terms = np.split(terms.indices.to_numpy(), [len(stems), 2 * len(stems)])
-        names = terms.dictionary
-        counts = np.ones(len(names), bool) if wanted is None else np.array(pc.is_in(names, pa.array(wanted, names.type)))
-        has_stem = pc.utf8_length(words.vocabulary).to_numpy() >= _STEM_CHARS
-
-        def in_words(term_of: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-            places = np.flatnonzero(chosen[words.ids])
-            return words.owners[places] * len(names) + term_of[words.ids[places]]
-
-        found = [in_words(word_terms, counts[word_terms]), in_words(stem_terms, counts[stem_terms] & has_stem)]
-        for term, pattern in zip(pattern_terms, PATTERNS.values()):
-            if counts[term]:
+        names = pa.concat_arrays([words.vocabulary, pa.array(PATTERNS, words.vocabulary.type)])
+        is_wanted = np.full(len(names), wanted is None or pc.is_in(names, pa.array(wanted, names.type)))
+        places = np.flatnonzero(is_wanted[words.ids])
+        found = [words.owners[places] * len(names) + words.ids[places]]
+        for term, pattern in enumerate(PATTERNS.values(), len(words.vocabulary)):
+            if is_wanted[term]:
                 found.append(np.flatnonzero(pc.match_substring_regex(texts, pattern)) * len(names) + term)
         keys = np.sort(np.concatenate(found))
         owners, present = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(names))
@@ -118,7 +115,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> DataFrame:
         examples.select(F.explode("features").alias("term"), "label")
         .groupBy("term")
         .agg(F.round(wilson_lower(F.sum("label"), F.count("*"), _Z), 9).alias("precision"))
-        .where("precision > 0.25")
+        .where(F.col("precision") >= _LEAST_PRECISION)
         .orderBy(F.desc("precision"), "term")
         .limit(limit)
     )
@@ -130,7 +127,7 @@ def induce_lexicons(labelled: DataFrame, limit: int) -> dict[str, tuple[str, ...
     Each toxic text nominates its two most telling terms. The rare words that merely happen to stand in a much-copied
     toxic text are thus left out.
     """
-    telling = _telling_terms(labelled.select(features(), "label"), limit).where("precision > 0.4")
+    telling = _telling_terms(labelled.select(features(), "label"), limit)
     ranked = [row.term for row in telling.collect() if row.term not in PATTERNS]
     toxic = labelled.where("label = 1").select(features(only=ranked))
     nominated = toxic.select(F.explode(F.slice(F.array_intersect(_strings(ranked), "features"), 1, 2))).distinct()
@@ -172,20 +169,30 @@ def _fit_classifier(examples: DataFrame, vocabulary: list[str]) -> tuple[dict[st
     grouped = examples.groupBy(F.sort_array("features").alias("terms")).agg(shares.alias("shares"))
     weighted = grouped.select("terms", F.posexplode("shares").alias("label", "weight")).where("weight > 0")
     weighted, size = measured(materialize, weighted, texts=F.sum("weight"))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    regression = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY / size["texts"], elasticNetParam=0.95, standardization=False, tol=1e-4
-    )
-    fitted = regression.fit(vectors.transform(weighted.coalesce(examples.sparkSession.sparkContext.defaultParallelism)))
-    weights = zip(vocabulary, fitted.coefficients.toArray().tolist())
-    return {term: weight for term, weight in weights if weight}, fitted.intercept
+    weighted = weighted.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+
+    def fit(terms: list[str]) -> tuple[dict[str, float], float]:
+        vectors = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
+        # No term may make a text less toxic, or abuse could be hidden by padding it.
+        fitted = LogisticRegression(
+            weightCol="weight",
+            regParam=_PENALTY / size["texts"],
+            standardization=False,
+            tol=1e-5,
+            lowerBoundsOnCoefficients=Matrices.dense(1, len(terms), np.zeros(len(terms))),
+        ).fit(vectors.transform(weighted))
+        return dict(zip(terms, fitted.coefficients.toArray().tolist())), fitted.intercept
+
+    weights, _ = fit(vocabulary)
+    least = min(_LEAST_WEIGHT, max(weights.values()))
+    return fit([term for term, weight in weights.items() if weight >= least])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from documents and the ``toxic`` labels of any number of them.
 
     Null labels are ignored, and an id labelled both ways is toxic. Without labels, or without documents, the lists
-    written by hand still make a model, since each voter's terms also count as tiny texts.
+    written by hand still make a model, since the words of each list also count as tiny texts.
     """
     spark = docs.sparkSession
     known = binary_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(training.labelled_rows)
@@ -205,6 +212,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         example
         for terms, accuracy in zip(voters.values(), label_model.accuracies.tolist())
         for term in terms
+        if term not in PATTERNS
         for example in (([term], accuracy), ([], 0.0))
     ]
     examples = weakly_labelled(sample.select(features(only=vocabulary), "label"))
