@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import corpus, decontamination, near_duplicates, packing, personal_data, quality
+from ridelake.llm import cli, corpus, decontamination, near_duplicates, packing, personal_data, quality
 from ridelake.runtime import materialize, spread
 
 
@@ -50,3 +50,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs=[run])
