@@ -30,7 +30,7 @@ from ridelake.runtime import materialize, measured
 VOCABULARY_SIZE = 1 << 16
 _END, _UNKNOWN = 0, 1
 
-# How many occurrences of a word its bigrams must have been seen in to weigh as much as the unigram model.
+# After so many occurrences of a word, what was seen to follow it weighs as much as the unigram model.
 SMOOTHING = 500.0
 
 SHARD_TOKENS = 3_000_000
@@ -56,13 +56,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each block's words. The end token is counted as the null word."""
     for block, words, hashed in _blocks(batches):
         in_target = np.array(block["in_target"])
+        target_ids = words.ids[in_target[words.owners]]
         yield pa.record_batch(
             {
                 "word": pa.concat_arrays([pa.array(hashed), pa.nulls(1, pa.int64())]),
-                "target": np.append(np.bincount(words.ids[in_target[words.owners]], None, len(hashed)), in_target.sum()),
-                "overall": np.append(np.bincount(words.ids, None, len(hashed)), len(block)),
+                "target": np.append(np.bincount(target_ids, minlength=len(hashed)), in_target.sum()),
+                "overall": np.append(np.bincount(words.ids, minlength=len(hashed)), len(block)),
             }
         )
 
@@ -120,7 +122,7 @@ def _bigram_totals(blocks: DataFrame, shards: int) -> DataFrame:
             for block, in_target, stored in zip(batch["block"], batch["in_target"], batch["tokens"]):
                 tokens = np.frombuffer(stored.as_buffer(), "<u2")
                 bigrams, which, overall = np.unique(_bigrams(tokens), return_inverse=True, return_counts=True)
-                target = np.bincount(which[np.array(in_target.values)[_owners(tokens)]], None, len(bigrams))
+                target = np.bincount(which[np.array(in_target.values)[_owners(tokens)]], minlength=len(bigrams))
                 shard = bigrams.astype(np.int64) * shards >> 32
                 cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)).astype(np.int32)
                 dealt = {"bigrams": bigrams, "target": target, "overall": overall}
@@ -137,7 +139,9 @@ def _bigram_totals(blocks: DataFrame, shards: int) -> DataFrame:
             sums = np.bincount(which, pc.list_flatten(asked[name]).to_numpy()).astype(np.int64)
             return pa.ListArray.from_arrays(bigrams.offsets, sums[which])
 
-        return pa.table({"block": asked["block"], "shard": asked["shard"]} | {n: totals(n) for n in ("target", "overall")})
+        return pa.table(
+            {"block": asked["block"], "shard": asked["shard"], "target": totals("target"), "overall": totals("overall")}
+        )
 
     keys = "block bigint, shard bigint"
     asked = blocks.drop("doc_id").mapInArrow(ask, f"{keys}, bigrams array<int>, target array<int>, overall array<int>")
@@ -164,8 +168,8 @@ def _score(block: pa.Table, totals: pa.Table, vocabulary: _Vocabulary, smoothing
             scale * (words.sum() - own * lengths[owners]) + len(words)
         )
         seen = pc.list_flatten(totals[model]).to_numpy()[which] - own * own_bigram
-        chances = (scale * seen + smoothing * unigram) / (scale * (words[before] - own * np.roll(own_word, 1)) + smoothing)
-        return -np.log2(chances)
+        occasions = words[before] - own * np.roll(own_word, 1)
+        return -np.log2((scale * seen + smoothing * unigram) / (scale * occasions + smoothing))
 
     target = losses("target", np.array(block["in_target"][0].values))
     background = losses("overall", np.ones(len(lengths), bool))
@@ -185,8 +189,8 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``target_bits`` and ``background_bits`` per token, and their difference.
 
-    The lower that ``score``, the more a text is like the rows for which ``in_target`` is true. Every text ends in an end
-    token, which is all there is of a null or empty one. Repeated rows count as often as they occur and get equal
+    The lower that ``score``, the more a text is like the rows for which ``in_target`` is true. Every text ends in an
+    end token, which is all there is of a null or empty one. Repeated rows count as often as they occur and get equal
     scores. Words of equal frequency enter the vocabulary together or not at all. Without a target all scores are 0.
     """
     if not 2 <= vocabulary_size <= VOCABULARY_SIZE:

@@ -59,9 +59,10 @@ def _search_block(docs: DataFrame, block: DataFrame, search: Search) -> DataFram
         return PassageIndex(passages, search.edit_percent).search
 
     finds = per_text(make_kernel, "array<struct<passage: int, start: int, end: int, edits: int>>")
-    found = (docs if passages else docs.limit(0)).select(row_key(), finds.alias("finds")).select("key", F.inline("finds"))
+    searched = (docs if passages else docs.limit(0)).select(row_key(), finds.alias("finds"))
+    found = searched.select("key", F.inline("finds")).withColumnRenamed("passage", "number")
     numbered = small_frame(docs.sparkSession, list(enumerate(passages)), "number int, passage string")
-    return materialize(found.withColumnRenamed("passage", "number").join(F.broadcast(numbered), "number").drop("number"))
+    return materialize(found.join(F.broadcast(numbered), "number").drop("number"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
@@ -73,7 +74,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """One row per find: ``doc_id``, ``item_id``, ``passage``, ``start``, ``end`` (code points) and ``edits``."""
-    return _leaks(docs, benchmark, search).select("key.doc_id", "item_id", "passage", "start", "end", "edits").distinct()
+    leaks = _leaks(docs, benchmark, search)
+    return leaks.select("key.doc_id", "item_id", "passage", "start", "end", "edits").distinct()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:

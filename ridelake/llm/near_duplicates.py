@@ -129,7 +129,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``kept`` (that is its own).
+    """Each row's ``doc_id``, ``n_shingles``, the smallest id it reaches, and whether it is ``kept`` for that.
 
     A text without words, a null one too, is linked with nothing. Every row is judged by its own text: repeated rows get
     the same result, and a row without an id joins a group like any other but is kept only if none there has an id.

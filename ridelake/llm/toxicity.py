@@ -3,7 +3,7 @@
 Word lists and patterns vote on every text. Some lists are written by hand; others are induced from labelled texts, so
 they cover any language. A label model learns from the votes on the whole corpus how accurate and how correlated the
 voters are. Its posteriors label the training texts of a logistic regression on words and patterns,
-which also picks up the terms that no voter knows. The score depends on nothing but the text.
+which weighs each of them on its own. The score depends on nothing but the text.
 """
 
 from __future__ import annotations

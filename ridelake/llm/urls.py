@@ -133,12 +133,13 @@ def _smoothed(bad: Column, labelled: Column, parent: Column, tree: Tree) -> Colu
 
 
 def path_templates(urls: DataFrame, tree: Tree = Tree()) -> DataFrame:
-    """The ``template`` and its ``purity`` for each distinct ``host`` and ``path`` of rows that say if they are ``bad``."""
+    """The ``template`` and ``purity`` of each distinct ``host`` and ``path`` of rows that say if they are ``bad``."""
     counts = F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     segments = F.split(F.btrim("path", F.lit("/")), "/+", tree.levels)
     paths = urls.groupBy("host", "path").agg(*counts).withColumn("segments", segments)
     paths, longest = measured(materialize, paths, levels=F.max(F.size("segments")))
-    roots = paths.groupBy("host").agg(_smoothed(F.sum("bad"), F.sum("labelled"), F.lit(tree.prior), tree).alias("purity"))
+    host_purity = _smoothed(F.sum("bad"), F.sum("labelled"), F.lit(tree.prior), tree)
+    roots = paths.groupBy("host").agg(host_purity.alias("purity"))
     paths, ended = materialize(look_up(paths, roots, "host").withColumn("template", F.col("host"))), []
     for level in range(longest["levels"] or 1):
         paths = materialize(_descend(paths.where(F.size("segments") > level), level, tree))
@@ -155,7 +156,8 @@ def judge_urls(pages: DataFrame, bad: Column, rules: Sequence[Rule] = (), tree:
     """
     url, rule = F.col("url").cast("string"), F.col("rule")
     urls = materialize(
-        pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), bad.cast("boolean").alias("bad"))
+        pages.select("page_id", host_of(url), path_of(url), bad.cast("boolean"))
+        .toDF("page_id", "host", "path", "bad")
         .withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
         .withColumn("bad", F.coalesce(rule.verdict == "block", "bad"))
     )
