@@ -12,31 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import sized, tiled_join
-from ridelake.runtime import checkpoint, fan_out, materialize, measured, ship_with_tasks
+from ridelake.operators.joins import tiled_join
+from ridelake.runtime import checkpoint, fan_out, ship_with_tasks
 
-# The longest route that is fitted within one task, where it takes a few megabytes.
-STOPS_PER_TASK = 100_000
+_VISITS = ["rte_id", "stop_id", "first_seq", "last_seq"]
 
-_STOP = ["rte_id", "stop_id"]
-_VISITS = [*_STOP, "first_seq", "last_seq"]
 
-
-def fit_journeys(stops: DataFrame, iterations: int, stops_per_task: int = STOPS_PER_TASK) -> DataFrame:
+def fit_journeys(stops: DataFrame, iterations: int) -> DataFrame:
     """The ``riders`` from each stop with ``boardings`` to each later stop of its route with ``alightings``.
 
     ``stops`` has one row per route and stop, with the ``first_seq`` and ``last_seq`` of its visits. Every iteration
     scales the journeys of each destination to its alightings and then those of each origin to its boardings.
-    Routes with more than ``stops_per_task`` stops get the same result from joins.
+    A route's factors are fitted in one task, on as many rows as the square root of its journeys.
     """
-    stops = checkpoint(stops)
-    lengths = stops.groupBy("rte_id").count()
-    long_routes, found = measured(checkpoint, lengths.where(F.col("count") > stops_per_task), routes=F.count("*"))
-    long_routes = sized(long_routes, found["routes"])
-    factors = _fit_in_tasks(stops.join(long_routes, "rte_id", "left_anti"), iterations)
-    if found["routes"]:
-        factors = factors.unionByName(_fit_by_joins(stops.join(long_routes, "rte_id", "left_semi"), iterations))
-    return _journeys(checkpoint(factors))
+    return _journeys(checkpoint(_fit_routes(stops, iterations)))
 
 
 def _journeys(factors: DataFrame) -> DataFrame:
@@ -49,24 +38,7 @@ def _journeys(factors: DataFrame) -> DataFrame:
     )
 
 
-def _fit_by_joins(stops: DataFrame, iterations: int) -> DataFrame:
-    targets = {"origin": F.col("boardings"), "destination": F.col("alightings")}
-    ends = {"origin": "from_stop_id", "destination": "to_stop_id"}
-    factors = materialize(stops.withColumns({side: F.when(target > 0, 1.0) for side, target in targets.items()}))
-    journeys = materialize(_journeys(factors).drop("riders"))
-    for side, opposite in [("destination", "origin"), ("origin", "destination")] * iterations:
-        far_ends = factors.select("rte_id", F.col("stop_id").alias(ends[opposite]), opposite)
-        reached = (
-            journeys.join(far_ends, ["rte_id", ends[opposite]])
-            .groupBy("rte_id", F.col(ends[side]).alias("stop_id"))
-            .agg(F.sum(opposite).alias("reached"))
-        )
-        scaled = factors.join(reached, _STOP, "left").withColumn(side, F.try_divide(targets[side], "reached"))
-        factors = materialize(scaled.drop("reached"))
-    return factors.select(*_VISITS, *targets)
-
-
-def _fit_in_tasks(stops: DataFrame, iterations: int) -> DataFrame:
+def _fit_routes(stops: DataFrame, iterations: int) -> DataFrame:
     def fit(route: pa.Table) -> pa.Table:
         first, last, boardings, alightings = (
             route[name].to_numpy() for name in ("first_seq", "last_seq", "boardings", "alightings")

@@ -123,7 +123,7 @@ def test_ways_from_the_hub_follow_direction_and_skip_unusable_links(spark, archi
     assert ways == [(1, 0, 0), (2, 10, 1), (3, 10, 1), (6, 8, 1), (7, 2**31 + 9, 2)]
 
 
-def test_long_routes_get_the_same_journeys_from_joins(spark):
+def test_two_factors_per_stop_give_the_journeys_of_fitting_every_pair(spark):
     random = Random(6)
     stops = []
     for route, visits in enumerate([1, 3, 30, 40]):
@@ -132,9 +132,7 @@ def test_long_routes_get_the_same_journeys_from_joins(spark):
             first, last = calls.index(stop), visits - 1 - calls[::-1].index(stop)
             stops.append((route, stop, first, last, float(random.randrange(4)), float(random.randrange(4))))
     schema = "rte_id int, stop_id int, first_seq int, last_seq int, boardings double, alightings double"
-    for stops_per_task in (100, 3):
-        journeys = fit_journeys(small_frame(spark, stops, schema), 3, stops_per_task)
-        assert_same_rows(rows_of(journeys), fitted_pair_by_pair(stops, 3))
+    assert_same_rows(rows_of(fit_journeys(small_frame(spark, stops, schema), 3)), fitted_pair_by_pair(stops, 3))
 
 
 def test_journeys_use_positive_settled_counts_since_the_snapshot(spark, archive):
