@@ -2,7 +2,7 @@
 
 A series' starting point is the median of its last four values on the same day of the week, which spikes and
 outages hardly move. A linear model learns how far to pull it towards longer, shorter and neighbouring-day
-levels, by replaying the forecast for each of the last weeks before the cutoff.
+levels, by replaying the forecast for every week before the cutoff.
 """
 
 from __future__ import annotations
@@ -23,69 +23,65 @@ from ridelake.functions.arithmetic import is_finite, or_zero, positive_part
 from ridelake.functions.calendar import is_weekend
 from ridelake.lake import Lake
 from ridelake.ml.store import latest_model, save_model
-from ridelake.runtime import checkpoint, small_frame, spread
+from ridelake.runtime import checkpoint, fan_out, materialize, small_frame, spread
 from ridelake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_CUTOFF = date(2026, 5, 20)
 
-REPLAYED_WEEKS = 3
-LONGEST_LEVEL_WEEKS = 12
+# The weeks over which each level is the median.
+_LEVELS = {"latest": 2, "recent": 4, "long": 12}
 
 _PULLS = ["to_last", "to_long", "to_rescaled", "to_day_type"]
 
 
 def weekly_history(values: DataFrame, series: Sequence[str], cutoff: date) -> DataFrame:
-    """For each series seen before the cutoff and each day of the forecast week, what that weekday was like.
+    """What each series and each day of the forecast week looked like in that ``week``, 0, and in every one before it.
 
-    ``past`` holds the values one, two and more weeks earlier, ``last_value`` the latest of any age, and
-    ``series_mean`` the mean over all weekdays. Rows from the cutoff on are never looked at.
+    A row has that weekday's ``value``, and from earlier weeks its ``start``, its pulls and the ``last_value`` of any
+    age. ``series_mean`` is the mean over all days. Rows from the cutoff on are never looked at. The windows hold at
+    most seven rows per calendar week.
     """
-    day, value = F.col("service_day"), F.col("value")
-    weeks_back = F.ceil(F.datediff(F.lit(cutoff), day) / 7)
-    forecast_day = F.date_add(F.lit(cutoff), F.pmod(F.datediff(day, F.lit(cutoff)), F.lit(7)))
-    weeks = range(1, LONGEST_LEVEL_WEEKS + REPLAYED_WEEKS + 1)
-    weekdays = checkpoint(
-        values.where(day < cutoff)
-        .withColumns({"value": F.when(is_finite(value), value), "weeks_back": weeks_back})
-        .groupBy(*series, forecast_day.alias("service_day"))
-        .agg(
-            F.array(*(F.expr(f"max(if(weeks_back = {week}, value, NULL))") for week in weeks)).alias("past"),
-            F.min_by(value, F.when(value.isNotNull(), F.col("weeks_back"))).alias("last_value"),
-            F.sum(value).alias("total"),
-            F.count(value).alias("days"),
-        )
+    value, days_ahead = F.col("value"), F.datediff("service_day", F.lit(cutoff))
+    by_weekday = (F.max(F.when((F.pmod(days_ahead, F.lit(7)) == day) & is_finite(value), value)) for day in range(7))
+    own = Window.partitionBy(*series)
+    is_newest = F.col("week") == F.max("week").over(own)
+    weeks = (
+        fan_out(values.where(days_ahead < 0), *series)
+        .groupBy(*series, F.floor(days_ahead / 7).alias("week"))
+        .agg(F.array(*by_weekday).alias("values"))
+        .withColumn("weeks", F.when(is_newest, F.array("week", F.lit(0))).otherwise(F.array("week")))
+        .withColumn("week", F.explode("weeks"))
     )
-    week = F.explode(F.sequence(F.lit(cutoff), F.date_add(F.lit(cutoff), 6)))
-    return (
-        weekdays.groupBy(*series)
-        .agg(F.try_divide(F.sum("total"), F.sum("days")).alias("series_mean"))
-        .withColumn("service_day", week)
-        .join(weekdays.drop("total", "days"), [*series, "service_day"], "left")
+    days = weeks.select(*series, "week", F.posexplode("values").alias("weekday", "value")).select(
+        *series,
+        "week",
+        F.date_add(F.lit(cutoff), "weekday").alias("service_day"),
+        F.when(F.col("week") < 0, value).alias("value"),
     )
+    return _with_pulls(days.withColumn("series_mean", F.avg(value).over(own)), series)
 
 
-def train(history: DataFrame, series: Sequence[str]) -> PipelineModel:
-    """Fit the pulls on the last weeks of a :func:`weekly_history`.
+def train(history: DataFrame) -> PipelineModel:
+    """Fit the pulls on all weeks of a :func:`weekly_history`.
 
     Each case is weighted down by the size of its deviations, so the fit follows absolute error and no spike
     dominates it. One neutral case per pull keeps the fit defined, and near zero, when there is little history.
     """
-    cases = _features(history, series, range(1, REPLAYED_WEEKS + 1))
-    label = F.get("past", F.col("origin") - 1) - F.col("start")
+    label = F.col("value") - F.col("start")
     weight = 1 / (1 + F.abs(label) + F.greatest(*map(F.abs, _PULLS)))
-    cases = cases.where(F.col("has_past")).select(*_PULLS, label.alias("label"), weight.alias("weight")).dropna()
+    cases = history.where("has_past").select(*_PULLS, label.alias("label"), weight.alias("weight")).dropna()
     neutral = [(*(float(other == pull) for other in _PULLS), 0.0, 1.0) for pull in _PULLS]
     regression = GeneralizedLinearRegression(family="gaussian", fitIntercept=False, weightCol="weight")
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=_PULLS, outputCol="features"), regression])
-    return pipeline.fit(checkpoint(cases).union(small_frame(history.sparkSession, neutral, cases.schema)))
+    return pipeline.fit(cases.union(small_frame(history.sparkSession, neutral, cases.schema)))
 
 
-def predict(model: PipelineModel, history: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add the non-negative ``predicted`` value to each row of a :func:`weekly_history`."""
+def predict(model: PipelineModel, history: DataFrame) -> DataFrame:
+    """The forecast week of a :func:`weekly_history` with the non-negative ``predicted`` value of each row."""
     predicted = F.round(positive_part(F.col("start") + F.col("prediction")), 3)
-    return model.transform(_features(history, series, [0])).select(*history.columns, predicted.alias("predicted"))
+    return model.transform(history.where("week = 0")).select(*history.columns, predicted.alias("predicted"))
 
 
 def forecast_week(
@@ -97,14 +93,14 @@ def forecast_week(
     error goes to the ``<name>_error`` log, next to that of repeating the weekday's last value or the ``fallback``.
     """
     spark = values.sparkSession
-    history = spread(checkpoint(weekly_history(values, series, cutoff)), *series)
+    history = materialize(weekly_history(values, series, cutoff))
     if retrain:
-        model = train(history, series)
+        model = train(history)
         save_model(spark, lake, name, model)
     else:
         model = latest_model(spark, lake, name)
     actuals = values.where(F.datediff("service_day", F.lit(cutoff)).between(0, 6)).withColumnRenamed("value", "actual")
-    forecast = checkpoint(predict(model, history, series).drop("past").join(actuals, [*series, "service_day"], "left"))
+    forecast = checkpoint(predict(model, history).join(actuals, [*series, "service_day"], "left"))
     errors = forecast.agg(
         F.lit(cutoff).alias("cutoff"),
         F.count("actual").alias("actuals"),
@@ -136,31 +132,31 @@ def dong_hourly_forecast(
     return forecast.select("dong_id", "service_day", "hour_of_day", "predicted", "actual")
 
 
-def _features(history: DataFrame, series: Sequence[str], origins: Sequence[int]) -> DataFrame:
-    """The ``start`` and the pulls of each history row, as they looked ``origin`` weeks before the cutoff."""
-    spans = {"latest": 2, "recent": 4, "long": LONGEST_LEVEL_WEEKS}
-
-    def known(weeks: int) -> Column:
-        return F.sort_array(F.array_compact(F.slice("past", F.col("origin") + 1, weeks)))
-
+def _with_pulls(days: DataFrame, series: Sequence[str]) -> DataFrame:
     def median(values: str) -> Column:
         return F.expr(f"(get({values}, int((size({values}) - 1) / 2)) + get({values}, int(size({values}) / 2))) / 2")
 
-    # At most seven rows: the weekdays or the weekend days of one series.
-    like_days = Window.partitionBy(*series, "origin", "is_weekend")
+    weekday = Window.partitionBy(*series, "service_day").orderBy("week")
+    earlier = {
+        name: F.sort_array(F.collect_list("value").over(weekday.rangeBetween(-weeks, -1)))
+        for name, weeks in _LEVELS.items()
+    }
+    earlier["week_before"] = F.max("value").over(weekday.rangeBetween(-1, -1))
+    earlier["last_value"] = F.last("value", ignorenulls=True).over(weekday.rowsBetween(Window.unboundedPreceding, -1))
+
+    like_days = Window.partitionBy(*series, "week", is_weekend("service_day"))
     level_now = F.sum(positive_part("latest")).over(like_days)
     level_long = F.sum(F.when(F.col("latest").isNotNull(), positive_part("long"))).over(like_days)
     targets = {
-        "to_last": F.get("past", "origin"),
+        "to_last": F.col("week_before"),
         "to_long": F.col("long"),
         "to_rescaled": F.col("long") * (level_now + 1) / (level_long + 1),
         "to_day_type": F.avg("recent").over(like_days),
     }
     return (
-        history.withColumn("origin", F.explode(F.lit(list(origins))))
-        .withColumns({"is_weekend": is_weekend("service_day"), **{name: known(weeks) for name, weeks in spans.items()}})
-        .withColumns({name: median(name) for name in spans})
-        .withColumn("has_past", F.col("long").isNotNull())
+        days.withColumns(earlier)
+        .withColumns({name: median(name) for name in _LEVELS})
         .withColumn("start", F.coalesce("recent", "long", "series_mean", F.lit(0.0)))
         .withColumns({pull: or_zero(target - F.col("start")) for pull, target in targets.items()})
+        .select(*days.columns, "last_value", F.col("long").isNotNull().alias("has_past"), "start", *_PULLS)
     )
