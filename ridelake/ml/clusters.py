@@ -22,6 +22,7 @@ AREA_KINDS = 4
 _FINE_CLUSTERS = 64
 _RESTARTS = 200
 _UNSETTLED_SHARE = 0.001
+_SAME_PROFILE = 1e-20
 _SEED = 7
 
 
@@ -78,9 +79,21 @@ def _cluster(profiles: DataFrame, kinds: int) -> tuple[np.ndarray, list[tuple]]:
         for number, _, _, mean in clusters:
             means[number] = mean
         regrouped, moved_share = _assign(profiles, means, centres)
-        if moved_share <= _UNSETTLED_SHARE or len(regrouped) < len(clusters):
+        if moved_share <= _UNSETTLED_SHARE:
             return centres, clusters
-        centres, clusters = means, regrouped
+        centres, clusters = _reseeded(profiles, means, regrouped)
+
+
+def _reseeded(profiles: DataFrame, centres: np.ndarray, clusters: list[tuple]) -> tuple[np.ndarray, list[tuple]]:
+    """Move each centre that has no areas to the area that lies farthest from all centres."""
+    while unused := sorted(set(range(len(centres))) - {cluster[0] for cluster in clusters}):
+        distance, profile = profiles.agg(F.max(F.struct(_closest(centres)["squared"], "profile"))).first()[0]
+        if distance < _SAME_PROFILE:
+            break
+        centres = centres.copy()
+        centres[unused[0]] = profile
+        clusters, _ = _assign(profiles, centres, centres)
+    return centres, clusters
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray, before: np.ndarray) -> tuple[list[tuple], float]:
@@ -128,6 +141,11 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _nearest(centres: np.ndarray) -> Column:
+    return _closest(centres)["no"]
+
+
+def _closest(centres: np.ndarray) -> Column:
     listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-    ranked = F.transform(listed, lambda centre, no: F.struct(_squared_distance(centre), no.alias("no")))
-    return F.array_min(ranked)["no"]
+    return F.array_min(
+        F.transform(listed, lambda centre, no: F.struct(_squared_distance(centre).alias("squared"), no.alias("no")))
+    )
