@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.arithmetic import or_zero
 from ridelake.operators.joins import look_up, sized
-from ridelake.runtime import checkpoint, materialize, measured
+from ridelake.runtime import alternating, checkpoint, measured
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -24,9 +24,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014): the edges never grow in number, and a chain is
     halved in each iteration.
     """
-    high, low = F.col("high"), F.col("low")
+    high, low, store = F.col("high"), F.col("low"), alternating(edges.sparkSession)
     links = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    links, progress = measured(materialize, links.where(high != low).distinct(), moved=F.count("*"))
+    links, progress = measured(store, links.where(high != low).distinct(), moved=F.count("*"))
     while progress["moved"]:
         lower = links.groupBy(high.alias("low")).agg(F.min("low").alias("lower"))
         large_star = look_up(links, lower, "low").select(
@@ -39,7 +39,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
             .groupBy(F.when(is_lowest, high).otherwise(low).alias("high"), F.col("lowest").alias("low"))
             .agg(F.bool_or(F.col("moved") | ~is_lowest).alias("moved"))
         )
-        links, progress = measured(materialize, small_star, moved=F.count_if("moved"))
+        links, progress = measured(store, small_star, moved=F.count_if("moved"))
     return links.select(high.alias("node"), low.alias("root"))
 
 

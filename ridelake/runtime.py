@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -53,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def alternating(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for loops in which each step reads only the one before. It uses two folders in turn."""
+    paths = cycle([scratch_path(spark, "step"), scratch_path(spark, "step")])
+
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(path := next(paths))
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return store
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage in the shared folder."""
     shared_folder(rows.sparkSession)
