@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"\A\d++\z"
 _DECIMAL = r"\A\s*+(?<sign>[+-]?)(?=[\d.])(?<whole>\d*+)(?:\.\d*+)?\s*+\z"
 _SIGNED_DIGITS = r"\A *+[+-]?\d++ *+\z"
 
@@ -17,8 +16,11 @@ def lenient_int(text: Column) -> Column:
 
     ``try_cast`` alone would lose the ``12.0`` and ``517.7`` that portals send for ids and lengths.
     """
+    first, last = ((part >= "0") & (part < ":") for part in (text, F.substring(text, -1, 1)))
+    # With a digit at both ends and no point, the cast alone reads what the pattern would. ":" sorts after "9".
+    is_plain = first & last & ~text.contains(".")
     whole_part = F.regexp_replace(text, _DECIMAL, "${sign}0${whole}")
-    return F.when(text.rlike(_DIGITS), text).when(text.rlike(_DECIMAL), whole_part).try_cast("int")
+    return F.when(is_plain, text).when(text.rlike(_DECIMAL), whole_part).try_cast("int")
 
 
 def lenient_float(text: Column) -> Column:
