@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.feeds import ROUTE_STOPS
 from ridelake.operators.courses import course_block, links, routes_per_stop, with_group_sizes
 from ridelake.operators.graph import component_roots, least_costs, pagerank
-from ridelake.operators.joins import look_up
+from ridelake.operators.joins import counted, look_up
 from ridelake.runtime import checkpoint
 from ridelake.sources.tables import Tables
 
@@ -66,7 +66,7 @@ def shortest_distance_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest metres by bus from the stop with the most routes to every other, and the fewest links for them.
 
     Each step rides to the end of every unbroken stretch of a route that an improved stop lies on, so the number
-    of steps follows the changes of bus on a way and not its links.
+    of steps follows the changes of bus on a way and not its links. No other stretch is shuffled or sorted.
     """
     courses = checkpoint(Tables(spark, data_dir).current(ROUTE_STOPS))
     stretch = ["rte_id", "block", "gaps_before"]
@@ -96,7 +96,9 @@ def shortest_distance_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival = cost(F.col("best.distance_m") + metres, F.col("best.link_count") + link_count)
 
     def ride_on(reached: DataFrame) -> DataFrame:
-        boarded = marked.join(reached, "node", "left").withColumn("best", best).where("best IS NOT NULL")
+        touched = counted(marked.join(reached, "node", "left_semi").select(*stretch).distinct())
+        ridden = marked.join(touched, stretch, "left_semi")
+        boarded = ridden.join(reached, "node", "left").withColumn("best", best).where("best IS NOT NULL")
         return boarded.select("to_stop_id", arrival).toDF("node", "cost")
 
     return _search_from_hub(courses, cost(F.lit(0), F.lit(0)), ride_on).select("stop_id", "hub_stop_id", "cost.*")

@@ -33,7 +33,7 @@ def chain_clusters(points: DataFrame, point_id: str, metres: float) -> DataFrame
 
     Pairs of points are never listed, so a million stops on one square stay a million rows. The cubes are so
     small that all points of one are neighbours. Two cubes are linked if their first points are neighbours;
-    only where that fails and their boxes are within reach are their other points searched for one match.
+    only where that fails and their boxes are within reach are their other points compared, in tiles.
     """
     reach = chord_of(metres)
     at = F.col("at")
@@ -67,10 +67,9 @@ def chain_clusters(points: DataFrame, point_id: str, metres: float) -> DataFrame
         near = sides.join(placed.select(*_CUBE, "at").distinct(), _CUBE)
         return near.where(_gap(at, at, other["low"], other["high"]) <= reach).select("src", "dst", at.alias(name))
 
-    here, there = facing(a, b, "here"), facing(b, a, "there").toDF("to_src", "to_dst", "there")
-    same_cubes = (F.col("src") == F.col("to_src")) & (F.col("dst") == F.col("to_dst"))
-    matched = here.join(there, same_cubes & (_distance(F.col("here"), F.col("there")) <= reach), "left_semi")
-    roots = component_roots(in_reach.where("linked").select("src", "dst").unionByName(matched.drop("here")))
+    facing_points = tiled_join(checkpoint(facing(a, b, "here")), checkpoint(facing(b, a, "there")), ["src", "dst"])
+    matched = facing_points.where(_distance(F.col("here"), F.col("there")) <= reach)
+    roots = component_roots(in_reach.where("linked").select("src", "dst").union(matched.select("src", "dst")))
     clusters = cubes.join(roots, "node", "left").select(*_CUBE, F.coalesce("root", "node").alias("cluster_id"))
     return placed.join(clusters, _CUBE).select(point_id, "cluster_id")
 
