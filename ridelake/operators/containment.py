@@ -13,10 +13,11 @@ _SMALLEST_CELL = 2.0**-10
 _SMALLEST_BAND = 1e-9
 
 
-def containing_areas(points: DataFrame, point_id: str, areas: DataFrame, area_id: str) -> DataFrame:
+def containing_areas(points: DataFrame, point_id: str, areas: DataFrame, area_id: str, *scope: str) -> DataFrame:
     """The ids of each point (``lon``, ``lat``) and each area whose cleaned ``shape`` holds it.
 
-    A point is inside if a ray to the east crosses the area's rings an odd number of times.
+    A point is inside if a ray to the east crosses the area's rings an odd number of times. Points and areas meet only
+    if they agree in the ``scope`` columns.
 
     Areas are found through a grid with several cell sizes: each is filed under the size at which its box
     covers a few cells, so a province costs no more than a block. The point then meets only those edges of an
@@ -35,6 +36,7 @@ def containing_areas(points: DataFrame, point_id: str, areas: DataFrame, area_id
     half_box = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south")) / 2
     climb = array_sum(F.transform("edges", lambda edge: F.abs(edge["y2"] - edge["y1"])))
     boxed = areas.select(
+        *scope,
         area_id,
         geometry.edges(shape).alias("edges"),
         on_globe(F.array_min(xs), 180).alias("west"),
@@ -54,24 +56,25 @@ def containing_areas(points: DataFrame, point_id: str, areas: DataFrame, area_id
         .withColumn("cell_x", indexes(F.col("west"), F.col("east"), cell))
         .withColumn("cell_y", indexes(F.col("south"), F.col("north"), cell))
     )
+    x, y, cells = on_globe(lon, 180), on_globe(lat, 90), F.lit(list(used["cells"])).cast("array<double>")
     candidates = (
-        points.select(point_id, "lon", "lat", F.explode(F.lit(list(used["cells"])).cast("array<double>")).alias("cell"))
-        .withColumns({"cell_x": F.floor(lon / cell), "cell_y": F.floor(lat / cell)})
-        .join(boxes, ["cell", "cell_x", "cell_y"])
-        .where(lon.between(F.col("west"), F.col("east")) & lat.between(F.col("south"), F.col("north")))
-        .select(point_id, "lon", "lat", area_id, F.floor(lat / band_height).alias("band"))
+        points.select(*scope, point_id, "lon", "lat", F.explode(cells).alias("cell"))
+        .withColumns({"cell_x": F.floor(x / cell), "cell_y": F.floor(y / cell)})
+        .join(boxes, [*scope, "cell", "cell_x", "cell_y"])
+        .where(x.between(F.col("west"), F.col("east")) & y.between(F.col("south"), F.col("north")))
+        .select(*scope, point_id, "lon", "lat", area_id, F.floor(lat / band_height).alias("band"))
     )
     x1, y1, x2, y2 = map(F.col, ("x1", "y1", "x2", "y2"))
     banded_edges = (
-        boxed.select(area_id, "band_height", F.inline("edges"))
+        boxed.select(*scope, area_id, "band_height", F.inline("edges"))
         .where(y1 != y2)
-        .select(area_id, x1, y1, x2, y2, indexes(F.least(y1, y2), F.greatest(y1, y2), band_height).alias("band"))
+        .withColumn("band", indexes(F.least(y1, y2), F.greatest(y1, y2), band_height))
     )
     # Spark estimates the edges by the size of the shapes that they come from, and would broadcast far too many.
     return (
-        candidates.join(banded_edges.hint("merge"), [area_id, "band"])
+        candidates.join(banded_edges.hint("merge"), [*scope, area_id, "band"])
         .where(((y1 > lat) != (y2 > lat)) & (lon < x1 + F.try_divide((lat - y1) * (x2 - x1), y2 - y1)))
-        .groupBy(point_id, area_id)
+        .groupBy(*scope, point_id, area_id)
         .agg((F.count("*") % 2 == 1).alias("inside"))
         .where("inside")
         .drop("inside")

@@ -1,139 +1,91 @@
 """Valid polygons out of rings that cross, touch, retrace or enclose each other.
 
-The region of a shape is what a ray leaves after an odd number of crossings. Spark finds the points at which
-edges meet and passes plain rings straight through. Only a shape with several rings or with such a point has
-its edges linked up again, by the helpers below.
+The region of a shape is what a ray leaves after an odd number of crossings. Spark finds the rings that meet themselves
+or another, and only those are untangled in Python. How the resulting loops and the lone rings nest is a join, so the
+work is near linear in the edges however many rings a shape has.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import pairwise, product
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import geometry
-from ridelake.operators.shapes import ON_LINE, edge_cuts
-from ridelake.runtime import checkpoint, ship_with_tasks
-
-Point = tuple[float, float]
-Segment = tuple[Point, Point]
+from ridelake.operators.containment import containing_areas
+from ridelake.operators.shapes import edge_cuts
+from ridelake.operators.untangle import untangled
+from ridelake.runtime import checkpoint
 
 
 def make_valid(shapes: DataFrame, key: str) -> DataFrame:
     """Replace each cleaned ``shape`` by oriented, valid polygons of the same region; ``key`` must be unique."""
     shapes = checkpoint(shapes)
-    cuts = edge_cuts(shapes, key).groupBy(key).agg(F.collect_list(F.struct("edge_no", "x", "y")).alias("cuts"))
-    shape, ring = F.col("shape"), F.col("shape")[0][0]
-    is_plain = (
-        F.col("cuts").isNull()
-        & (F.size(F.flatten(shape)) == 1)
-        & (F.size(geometry.without_repeats(F.col("sorted_points"))) == F.size(ring) - 1)
-        & ~geometry.is_flat(ring)
-    )
-    examined = checkpoint(
-        shapes.join(cuts, key, "left")
-        .withColumn("sorted_points", F.explode(F.array(F.sort_array(ring))))
-        .select(*shapes.columns, "cuts", F.when(~is_plain, geometry.edges(shape)).alias("loose_edges"))
+    polygons = _polygons(checkpoint(_loops(shapes, key)), key)
+    repaired = polygons.groupBy(key).agg(F.sort_array(F.collect_list("rings")).alias("shape"))
+    whole = shapes.drop("shape").join(repaired, key, "left").withColumn("shape", F.coalesce("shape", F.array()))
+    return whole.select(*shapes.columns)
+
+
+def tangled_edges(shapes: DataFrame, key: str) -> DataFrame:
+    """For the shapes that have any: the ``rings`` that meet themselves or another, their ``edges`` and ``cuts``."""
+    cuts = checkpoint(edge_cuts(shapes, key))
+    edges = shapes.select(key, F.posexplode(geometry.edges(F.col("shape"))).alias("edge_no", "edge"))
+    edges = edges.select(key, "edge_no", "edge.*")
+    corners = edges.groupBy(key, "x1", "y1").count().where("count > 1")
+    tangled = edges.join(corners, [key, "x1", "y1"], "semi").select(key, "ring")
+    tangled = tangled.union(cuts.select(key, F.explode(F.array("ring", "other_ring"))))
+    return (
+        edges.join(tangled.distinct(), [key, "ring"], "semi")
+        .groupBy(key)
+        .agg(F.collect_set("ring").alias("rings"), F.collect_list(F.struct(*edges.columns[1:])).alias("edges"))
+        .join(cuts.groupBy(key).agg(F.collect_list(F.struct("edge_no", "x", "y")).alias("cuts")), key, "left")
     )
-    ship_with_tasks(__name__)
-    relink = F.pandas_udf(_relink_batch, geometry.SHAPE_TYPE)
-    plain = examined.where("loose_edges IS NULL").withColumn("shape", geometry.oriented(shape))
-    relinked = examined.where("loose_edges IS NOT NULL").withColumn("shape", relink("loose_edges", "cuts"))
-    return plain.unionByName(relinked).select(*shapes.columns)
-
-
-def _relink_batch(edges: pd.Series, cuts: pd.Series) -> pd.Series:
-    shapes = (_polygons(_border(own_edges, own_cuts)) for own_edges, own_cuts in zip(edges, cuts))
-    nested = [[[[{"x": x, "y": y} for x, y in ring] for ring in rings] for rings in shape] for shape in shapes]
-    return pd.Series(nested, dtype=object)
-
-
-def _border(edges: Iterable[dict], cuts: Iterable[dict] | None) -> list[Segment]:
-    """Split edges at their cuts and keep the pieces drawn an odd number of times."""
-    known: dict[tuple[int, int], Point] = {}
-
-    def snapped(point: Point) -> Point:
-        column, row = round(point[0] / ON_LINE), round(point[1] / ON_LINE)
-        near = (known.get(cell) for cell in product(range(column - 1, column + 2), range(row - 1, row + 2)))
-        return known.setdefault((column, row), next(filter(None, near), point))
-
-    inner = defaultdict(list)
-    for cut in () if cuts is None else cuts:
-        inner[cut["edge_no"]].append((cut["x"], cut["y"]))
-    border: set[Segment] = set()
-    for number, edge in enumerate(edges):
-        start, end = (edge["x1"], edge["y1"]), (edge["x2"], edge["y2"])
-        stops = [start, *sorted(inner[number], key=lambda point: math.dist(start, point)), end]
-        for a, b in pairwise(map(snapped, stops)):
-            if a != b:
-                border ^= {(min(a, b), max(a, b))}
-    return sorted(border)
-
-
-def _polygons(border: list[Segment]) -> list[list[list[Point]]]:
-    """Group the loops around the region into exteriors with their holes."""
-    segments = np.array(border)
-    loops = [loop for walk in _face_walks(border) if _region_on_left(walk, segments) for loop in _simple_loops(walk)]
-    exteriors = sorted((loop for loop in loops if _area(loop) > 0), key=_area)
-    outlines = [np.array(list(pairwise(exterior))) for exterior in exteriors]
-    polygons = [[exterior] for exterior in exteriors]
-    for hole in (loop for loop in loops if _area(loop) < 0):
-        probe = np.mean(hole[:2], axis=0)
-        around = (rings for rings, outline in zip(polygons, outlines) if _crossed_by_ray(probe, outline).sum() % 2)
-        next(around, []).append(hole)
-    return polygons
 
 
-def _face_walks(border: list[Segment]) -> Iterator[list[Point]]:
-    """Walk every segment in both directions, always taking the sharpest left turn."""
-    neighbours = defaultdict(list)
-    for a, b in border:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    onward = {}
-    for corner, around in neighbours.items():
-        around.sort(key=lambda point: math.atan2(point[1] - corner[1], point[0] - corner[0]))
-        onward.update({(origin, corner): around[at - 1] for at, origin in enumerate(around)})
-    for step in list(onward):
-        walk = [step[0]]
-        while step in onward:
-            walk.append(step[1])
-            step = (step[1], onward.pop(step))
-        if len(walk) > 1:
-            yield walk
-
-
-def _region_on_left(walk: list[Point], segments: np.ndarray) -> bool:
-    a, b = max(pairwise(walk), key=lambda step: abs(step[1][1] - step[0][1]))
-    others = (segments != (min(a, b), max(a, b))).any(axis=(1, 2))
-    region_to_the_east = (_crossed_by_ray(np.mean((a, b), axis=0), segments) & others).sum() % 2 == 1
-    return region_to_the_east == (b[1] < a[1])
-
-
-def _simple_loops(walk: list[Point]) -> Iterator[list[Point]]:
-    """Cut a closed walk into loops that visit no point twice."""
-    path: dict[Point, None] = {}
-    for point in walk:
-        if point in path:
-            loop = [point]
-            while point in path:
-                loop.append(path.popitem()[0])
-            yield loop[::-1]
-        path[point] = None
-
-
-def _crossed_by_ray(point: np.ndarray, segments: np.ndarray) -> np.ndarray:
-    """Which segments a ray from the point to the east crosses."""
-    (x1, y1), (x2, y2) = (segments - point).transpose(1, 2, 0)
-    return ((y1 > 0) != (y2 > 0)) & ((x1 * y2 - x2 * y1 > 0) == (y2 > y1))
-
+def _loops(shapes: DataFrame, key: str) -> DataFrame:
+    """The ``points`` of each simple loop in both directions, and which ``loop`` it is. A lone ring is its own piece."""
+    points = F.col("points")
+    tangles = checkpoint(tangled_edges(shapes, key))
+    lone = (
+        shapes.select(key, F.posexplode(F.flatten("shape")).alias("piece", "points"))
+        .join(tangles.select(key, F.explode("rings").alias("piece")), [key, "piece"], "anti")
+        .withColumn("points", F.explode(F.array(points, F.reverse(points))))
+        .select(key, "piece", (geometry.signed_area(points) > 0).alias("filled"), "points")
+    )
+    relinked = tangles.withColumn("loops", untangled(F.col("edges"), F.col("cuts"))).select(key, F.inline("loops"))
+    loop = F.struct(geometry.signed_area(points).alias("area"), "piece", "filled", F.slice(points, 1, 2).alias("edge"))
+    return lone.union(relinked).select(key, loop.alias("loop"), points).where("loop.area != 0")
+
+
+def _polygons(loops: DataFrame, key: str) -> DataFrame:
+    """The ``rings`` of each polygon: a loop that has the region on its left and inside, then the holes in it."""
+    loop, around, runs_inward = F.col("loop"), F.col("around"), F.col("loop.area") > 0
+    middle = [((loop.edge[0][axis] + loop.edge[1][axis]) / 2).alias(name) for axis, name in zip("xy", ("lon", "lat"))]
+    outlines = loops.where(runs_inward).select(key, loop.alias("around"), F.array(F.array("points")).alias("shape"))
+    probes = loops.where(~runs_inward).select(key, loop, *middle)
+    nesting = checkpoint(containing_areas(probes, "loop", outlines, "around", key))
+
+    # A piece that lies in filled faces of an odd number of others has the region in its unfilled faces.
+    inverted = checkpoint(
+        nesting.where(loop.piece != around.piece)
+        .groupBy(key, loop, around.piece)
+        .agg(F.min(around).filled.alias("filled"))
+        .groupBy(key, loop)
+        .agg((F.count_if("filled") % 2 == 1).alias("inverted"))
+        .where("inverted")
+        .select(key, "loop.piece", "inverted")
+        .distinct()
+    )
 
-def _area(loop: list[Point]) -> float:
-    x, y = (np.array(loop) - loop[0]).T
-    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
+    def bounding(rows: DataFrame, name: str) -> DataFrame:
+        placed = rows.withColumn("piece", F.col(name).piece).join(inverted, [key, "piece"], "left")
+        return placed.where(F.col(name).filled == F.col("inverted").isNull())
+
+    exteriors = bounding(nesting, "around").groupBy(key, loop).agg(F.min(around).alias("around"))
+    stray = F.raise_error(F.format_string("a hole of shape %s lies in no exterior", F.col(key).cast("string")))
+    return (
+        bounding(loops, "loop")
+        .join(exteriors, [key, "loop"], "left")
+        .groupBy(key, F.when(runs_inward, loop).otherwise(F.coalesce(around, stray)))
+        .agg(F.sort_array(F.collect_list(F.struct(~runs_inward, "points"))).points.alias("rings"))
+    )

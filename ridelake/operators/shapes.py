@@ -46,9 +46,9 @@ def outline_edges(shapes: DataFrame, *key: str) -> DataFrame:
 def edge_cuts(shapes: DataFrame, key: str) -> DataFrame:
     """Every point inside an edge at which another edge of the same shape crosses it or has a corner.
 
-    Returns the shape's unique ``key``, the cut edge's ``edge_no`` and ``ring``, the point ``x`` and ``y``, and
-    ``crosses_own_ring``. Only edges that lie close together are compared, so a coastline of a million points
-    costs a few million comparisons, spread over the cluster.
+    Returns the shape's unique ``key``, the cut edge's ``edge_no`` and ``ring``, the point ``x`` and ``y``, the
+    ``other_ring`` and ``crosses_own_ring``. Only edges that lie close together are compared, so a coastline of a
+    million points costs a few million comparisons, spread over the cluster.
     """
     edge, other = ({name: F.col(f"{side}.{name}") for name in _EDGE_COLUMNS} for side in ("edge", "other"))
     crossing = _separates(edge, other) & _separates(other, edge)
@@ -67,8 +67,8 @@ def edge_cuts(shapes: DataFrame, key: str) -> DataFrame:
         close_edges(shapes, key)
         .selectExpr(key, "stack(2, edge, other, other, edge) AS (edge, other)")
         .where(crossing | _starts_inside(other, edge))
-        .withColumn("crossing", crossing)
-        .select(key, edge["edge_no"], edge["ring"], cut_at("x"), cut_at("y"), crosses_own_ring)
+        .withColumns({"crossing": crossing, "other_ring": other["ring"]})
+        .select(key, edge["edge_no"], edge["ring"], cut_at("x"), cut_at("y"), "other_ring", crosses_own_ring)
         .distinct()
     )
 
