@@ -34,7 +34,7 @@ def stop_hourly_headways(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*stop)
         .agg(_per_hour("struct(sum({0}) AS calls, count_if({0} > 0) AS routes)", CALL_HOURS).alias("hours"))
     )
-    reported = keyed_rows(tables.typed_on_all_cores(TRIPS), TRIPS)
+    reported = keyed_rows(tables.published_on_all_cores(TRIPS), TRIPS)
     days = reported.groupBy("stop_id", weekend).agg(F.count_distinct("service_day").alias("day_count"))
     buses = F.col("hour.calls") / F.col("day_count")
     return (
@@ -135,7 +135,7 @@ def route_boardings_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     route_day = ["rte_id", "service_day"]
     boardings = (
         daily_boardings(tables, "rte_id")
-        .join(master_route_ids(tables.typed(PASSENGERS), routes), "rte_id", "left")
+        .join(master_route_ids(tables.published_with_names(PASSENGERS), routes), "rte_id", "left")
         .groupBy(F.coalesce("master_id", "rte_id").alias("rte_id"), "service_day")
         .agg(F.sum("boardings").alias("boardings"))
     )

@@ -60,7 +60,7 @@ def approx_active_network(
     Sketches count nothing twice, so earlier runs needn't be read again and merging a run twice changes nothing.
     """
     table = (lake or Lake.scratch(spark)).mart("daily_activity_sketches")
-    arrived = daily_sketches(dates.select(Tables(spark, data_dir).typed_on_all_cores(PASSENGERS)))
+    arrived = daily_sketches(dates.select(Tables(spark, data_dir).published_on_all_cores(PASSENGERS)))
 
     def merged(stored: DataFrame) -> DataFrame:
         unions = (F.hll_union_agg(name).alias(name) for name in _SKETCHES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -15,7 +15,7 @@ from ridelake.catalog import REPORTS, TOPICS
 from ridelake.errors import DataRefused
 from ridelake.feeds import DAILY_FEEDS, MONTHLY_FEEDS
 from ridelake.lake import Lake, Warehouse
-from ridelake.plans import areas, backfill, chains, landing, typed, warehouse
+from ridelake.plans import areas, backfill, chains, landing, settling, typed, warehouse
 from ridelake.quality.gates import check_typed, require_passed
 from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.session import build_session
@@ -84,6 +84,12 @@ def _facts(spark: SparkSession, args: Namespace) -> None:
     warehouse.load_facts(spark, args.lake, args.dates, args.load_date).raise_if_refused()
 
 
+def _settle(spark: SparkSession, args: Namespace) -> None:
+    """Store one row per service day and key of each published fact, for reports to read."""
+    for feed in DAILY_FEEDS:
+        logger.info("%s: settled %d days", feed.name, len(settling.store_settled(spark, args.lake, feed)))
+
+
 def _areas(spark: SparkSession, args: Namespace) -> None:
     """Load landed GeoJSON boundary releases into the area dimension."""
     require_passed(areas.load_areas(spark, args.lake, args.dates, args.load_date, args.repair, dict(args.property)))
@@ -116,7 +122,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL query over the lake's typed and warehouse tables."""
+    """Run a Spark SQL query over the lake's typed tables, warehouse tables and marts."""
     register_views(spark, args.lake, args.dates)
     _deliver(spark.sql(args.query), args)
 
@@ -143,15 +149,14 @@ def _resolve(args: Namespace) -> None:
         if args.date and (args.first or args.last):
             raise ValueError("give either --date or a range with --from and --to")
         args.dates = RunDates.on(args.date) if args.date else RunDates(args.first, args.last)
+    if args.lake:
+        args.lake = Lake(args.lake, _warehouse(args) if "warehouse" in args else None)
+    elif args.warehouse:
+        raise ValueError("--warehouse needs --lake")
     if "source" in args:
         args.source = args.source or args.lake
         if not args.source:
             raise ValueError("give --source or --lake")
-    if "warehouse" in args:
-        target = args.warehouse or Lake(args.lake).warehouse.target
-        args.lake = Lake(args.lake, Warehouse(target, args.format, args.mode, dict(args.option)))
-    elif args.lake:
-        args.lake = Lake(args.lake)
     if args.command == "report":
         accepted = inspect.signature(REPORTS[args.name]).parameters
         given = {"dates": args.dates, "load_date": args.load_date, "cutoff": args.cutoff}
@@ -161,6 +166,17 @@ def _resolve(args: Namespace) -> None:
         args.settings |= {name: getattr(args, name) for name in ("lake", "load_date") if name in accepted}
 
 
+def _warehouse(args: Namespace) -> Warehouse:
+    table_options: dict[str, dict[str, str]] = {}
+    for name, value in args.table_option:
+        table, separator, key = name.partition(".")
+        if not separator:
+            raise ValueError(f"{name!r} is not TABLE.KEY")
+        table_options.setdefault(table, {})[key] = value
+    target = args.warehouse or Lake(args.lake).warehouse.target
+    return Warehouse(target, args.format, args.mode, dict(args.option), table_options)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -195,6 +211,7 @@ def _parser() -> ArgumentParser:
     target.add_argument("--format", default="parquet", help="Spark data source of the warehouse")
     target.add_argument("--mode", choices=("replace", "append"), default="replace")
     target.add_argument("--option", help="write option of the warehouse", **pairs)
+    target.add_argument("--table-option", help="write option of one table, with a KEY of the form TABLE.KEY", **pairs)
     result.add_argument("--output", help="new Parquet folder for the result; by default it is shown")
     result.add_argument("--rows", type=_count, default=20, help="rows to show")
 
@@ -217,20 +234,20 @@ def _parser() -> ArgumentParser:
     sub = command(_dimensions, lake, dates, target)
     sub.add_argument("--passenger-date", type=_day, help="take route names from this day's passenger rows")
     command(_facts, lake, dates, target)
+    command(_settle, lake, target)
     sub = command(_areas, lake, dates, target)
-    sub.add_argument("--repair", action="store_true", help="resolve crossing and degenerate rings")
+    sub.add_argument("--repair", action=BooleanOptionalAction, default=True, help="resolve crossing and flat rings")
     sub.add_argument("--property", help="a column and the publisher's name for it", **pairs)
     sub = command(_backfill, lake, source, dates, target)
     sub.add_argument("--dates-per-step", type=_count, default=backfill.DATES_PER_STEP)
     sub.add_argument("--retry-held", action="store_true", help="take up again the run dates that were held back")
-    sub = command(_stream, lake)
+    sub = command(_stream, lake, target)
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--every", help='interval such as "5 minutes"; by default stop when caught up')
     sub.add_argument("--max-files", type=_count, help="most files per batch")
-    sub = command(_report, source, dates, result)
+    sub = command(_report, source, dates, target, result)
     sub.add_argument("name", choices=REPORTS, metavar="name")
     sub.add_argument("--lake", help="lake to write tables to; by default a new one under spark.checkpoint.dir")
-    sub.add_argument("--load-date", type=_day, help="value of updated_at; by default today")
     sub.add_argument("--cutoff", type=_day, help="first day of a forecast")
-    command(_sql, lake, dates, result).add_argument("query")
+    command(_sql, lake, dates, target, result).add_argument("query")
     return parser

@@ -9,8 +9,12 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 
+# The load date with which the statements stamp their rows.
+STATED_LOAD_DATE = date(2026, 6, 5)
+
 _SHARED = Path(__file__).parent / "sql"
 _SHARED_FILES = ("typed_rows.sql", "settled_rows.sql", "extract_records.sql", "area_shapes.sql")
 

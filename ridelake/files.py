@@ -8,6 +8,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+EMPTIED = "_EMPTIED"
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -28,21 +30,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small note, empty if there is none."""
     file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"could not rename {path} to {new_path}")
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readNBytes(count))
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -55,6 +61,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def partition_dates(spark: SparkSession, folder: str, column: str = "dt") -> list[date]:
-    """The ascending dates of a folder's ``column=yyyy-MM-dd`` subfolders, without opening a file."""
-    matches = (re.fullmatch(rf"{column}=(\d{{4}}-\d\d-\d\d)", name) for name in children(spark, folder))
+    """The ascending dates of a folder's ``column=yyyy-MM-dd`` subfolders, but for those that were emptied."""
+    file_system, markers = _locate(spark, f"{folder}/{column}=*/{EMPTIED}")
+    marked = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+    emptied = {name for name in marked if all(child[0] in "_." for child in children(spark, f"{folder}/{name}"))}
+    names = (name for name in children(spark, folder) if name not in emptied)
+    matches = (re.fullmatch(rf"{column}=(\d{{4}}-\d\d-\d\d)", name) for name in names)
     return [date.fromisoformat(match[1]) for match in matches if match]

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.feeds import Feed
 from ridelake.runtime import scratch_path
-from ridelake.sinks.table import Table
+from ridelake.sinks.table import ConnectorTable, Table
 
 _FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro", "delta")
 
+DIM_ROUTE, DIM_STOP, BRIDGE = "dim_bus_route", "dim_bus_stop", "bridge_bus_route_seq"
+DIM_AREA, AREA_MAP = "dim_dong", "area_ridership_map"
+
+# The first lists a service day once for every delivery that had rows for it; the second is the one to join with.
+DIM_DATE, UNIQUE_DATES = "dim_date", "dim_date_unique"
+
+COLUMN_TYPES = {DIM_AREA: {"geometry": "GEOGRAPHY"}, AREA_MAP: {"geometry": "GEOGRAPHY"}}
+
+
+def fact_name(feed: Feed) -> str:
+    return f"fact_{feed.name}"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -24,31 +37,60 @@ class Warehouse:
         format: a Spark data source name.
         mode: ``replace`` lets a load take the place of its run dates, so a retry is harmless.
             ``append`` only adds, so a retry doubles its rows; it is the one mode a connector can be given.
+        options: options of the data source for all tables; ``table_options`` adds some by table name.
+        column_types: by table and column, warehouse types that Spark lacks. They go along as the column's
+            ``sqlType`` metadata.
     """
 
     target: str
     format: str = "parquet"
     mode: Literal["replace", "append"] = "replace"
     options: Mapping[str, str] = field(default_factory=dict)
+    table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    column_types: Mapping[str, Mapping[str, str]] = field(default_factory=COLUMN_TYPES.copy)
 
     def __post_init__(self) -> None:
         if self.mode not in ("replace", "append"):
             raise ValueError(f"unknown load mode {self.mode!r}")
-        if self.mode == "replace" and self.format not in _FILE_FORMATS:
+        if self.mode == "replace" and not self.has_folders:
             raise ValueError(f"{self.format} would replace whole tables instead of run dates; use mode 'append'")
 
-    def table(self, name: str) -> Table:
-        if self.format in _FILE_FORMATS:
-            return Table(f"{self.target}/{name}", ("dt",), format=self.format, options=self.options)
-        return Table(f"{self.target}.{name}", (), format=self.format, options=self.options)
-
-    def load(self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), regroup: bool = True) -> None:
-        """Write the rows of some run dates to a table in this warehouse's mode, laid out as :class:`Table` says."""
+    @property
+    def has_folders(self) -> bool:
+        return self.format in _FILE_FORMATS
+
+    def table(self, name: str, partition_by: Sequence[str] = ("dt",)) -> Table:
+        options = {**self.options, **self.table_options.get(name, {})}
+        if self.has_folders:
+            return Table(f"{self.target}/{name}", partition_by, format=self.format, options=options)
+        return ConnectorTable(f"{self.target}.{name}", (), format=self.format, options=options)
+
+    def load(
+        self,
+        name: str,
+        rows: DataFrame,
+        sort_by: Sequence[str] = (),
+        regroup: bool = True,
+        dates: Collection[date] = (),
+    ) -> None:
+        """Write the rows of some run dates to a table in this warehouse's mode, laid out as :class:`Table` says.
+
+        A load that replaces also takes the earlier rows from those of its ``dates`` for which it has none.
+        """
         table = replace(self.table(name), sort_by=sort_by, regroup=regroup)
         if self.mode == "append":
-            table.append(rows)
+            table.append(self._declared(name, rows))
         else:
-            table.replace_partitions(rows)
+            table.replace_dates(self._declared(name, rows), dates)
+
+    def rebuild(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make rows the whole content of a table that has no run dates, in either mode, and return them as stored."""
+        return self.table(name, partition_by).overwrite(self._declared(name, rows))
+
+    def _declared(self, name: str, rows: DataFrame) -> DataFrame:
+        for column, sql_type in self.column_types.get(name, {}).items():
+            rows = rows.withMetadata(column, {"sqlType": sql_type})
+        return rows
 
 
 class Lake:
@@ -80,9 +122,17 @@ class Lake:
         """A feed's typed Parquet table."""
         return Table(f"{self.root}/typed/{feed.cadence}/{feed.name}", max_files=max_files, regroup=regroup)
 
+    def settled(self, feed: Feed) -> Table:
+        """The published rows of a daily feed with one row per service day and key."""
+        return Table(f"{self.root}/settled/{feed.name}", partition_by=("service_day",))
+
+    @property
+    def marts_folder(self) -> str:
+        return f"{self.root}/warehouse/marts"
+
     def mart(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """A table derived for analysts."""
-        return Table(f"{self.root}/warehouse/marts/{name}", partition_by)
+        return Table(f"{self.marts_folder}/{name}", partition_by)
 
     def log(self, name: str, partition_by: Sequence[str] = ("dt",)) -> Table:
         """A table in which jobs record what they accepted, held back or set aside."""

@@ -14,7 +14,7 @@ from ridelake.lake import Lake
 def save_model(spark: SparkSession, lake: Lake, name: str, model: PipelineModel) -> None:
     folder = f"{lake.model_folder(name)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     model.save(folder)
-    files.touch(spark, f"{folder}/_SAVED")
+    files.write_text(spark, f"{folder}/_SAVED")
 
 
 def latest_model(spark: SparkSession, lake: Lake, name: str) -> PipelineModel:

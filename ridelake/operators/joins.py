@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,14 @@ def counted(lookup: DataFrame) -> DataFrame:
     return sized(stored, size["rows"])
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Inner join for keys with many rows on both sides; the sides must share no other column name.
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """A join for keys with many rows on both sides; the sides must share no other column name.
 
     Such a key is small in bytes, so adaptive execution leaves it in one task however many matches it has.
     Here each side of a key is dealt into as many parts as its size needs, and every part meets every part of
@@ -62,9 +69,13 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
             side.join(hot, list(key), "left")
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), count(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), count(other) - 1)))
-            .drop("_lefts", "_rights")
+            .withColumn(f"{other}s", count(other))
+            .drop(f"{own}s")
         )
         return fan_out(dealt, *tile)
 
-    joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
-    return joined.drop("_left", "_right")
+    joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile, how)
+    if how == "left":
+        # A row that went to several tiles has matches, even if one of those tiles has none.
+        joined = joined.where(F.col("_lefts").isNotNull() | (F.col("_rights") == 1))
+    return joined.drop("_left", "_right", "_lefts", "_rights")

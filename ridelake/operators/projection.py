@@ -36,17 +36,18 @@ def _typed_columns(feed: Feed) -> tuple[Column, ...]:
     return tuple(typed_value(field).alias(field.name) for field in feed.fields)
 
 
-def to_typed(raw: DataFrame, feed: Feed) -> DataFrame:
+def to_typed(raw: DataFrame, feed: Feed, *kept: str) -> DataFrame:
     """One typed row per raw row, in a single projection that works on batches and streams.
 
-    Unreadable numbers become null. Columns that the feed doesn't declare are dropped, except in masters.
+    Unreadable numbers become null. Columns that the feed doesn't declare are dropped, except the ``kept`` ones and
+    in masters.
     """
     columns = list(_typed_columns(feed))
     if feed.keeps_unknown_fields:
-        unknown = [name for name in raw.columns if name not in (*feed.raw_columns, *DELIVERY_COLUMNS)]
+        unknown = [name for name in raw.columns if name not in (*feed.raw_columns, *DELIVERY_COLUMNS, *kept)]
         names = unused_names(unknown, taken=feed.typed_schema.names)
         columns += [column_named(name).alias(names[name]) for name in unknown]
-    return raw.select(*columns, *delivery_columns(raw))
+    return raw.select(*columns, *delivery_columns(raw), *kept)
 
 
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, TRIPS, Feed
 from ridelake.functions.calendar import is_weekend, parse_day
 from ridelake.functions.text import route_end, route_start
-from ridelake.operators.projection import delivery_columns, load_stamp
+from ridelake.operators.joins import tiled_join
+from ridelake.operators.projection import DELIVERY_COLUMNS, delivery_columns, load_stamp
+from ridelake.runtime import checkpoint, concurrently
 
 BRIDGE_ORDER = ("rte_id", "stop_id", "stop_seq")
 
+# Every match in a tile of route names becomes a wide row, so these tiles are small.
+_NAME_TILE_ROWS = 250
+
 # Typed columns that describe a route or stop, and so belong to the dimensions and not to the facts.
-_DESCRIPTIVE_COLUMNS = {
+DESCRIPTIVE_COLUMNS = {
     PASSENGERS: ("rte_nm", "rte_nm_detail", "stop_no", "stops_nm_detail"),
     TRIPS: ("stop_seq",),
     AREA_BOARDINGS: (),
@@ -31,7 +36,7 @@ def stamped(typed: DataFrame, load_date: date | None = None) -> DataFrame:
 
 def fact_rows(typed: DataFrame, feed: Feed, load_date: date | None = None) -> DataFrame:
     """One fact per typed row of a daily feed: its day, ids and counts."""
-    return stamped(typed.drop(*_DESCRIPTIVE_COLUMNS[feed]), load_date)
+    return stamped(typed.drop(*DESCRIPTIVE_COLUMNS[feed]), load_date)
 
 
 def route_dimension(routes: DataFrame, passengers: DataFrame, load_date: date | None = None) -> DataFrame:
@@ -39,7 +44,7 @@ def route_dimension(routes: DataFrame, passengers: DataFrame, load_date: date |
 
     The two feeds number routes differently, so they are matched by short name. A route without a match keeps
     one row, with nulls for the passenger side. The passenger rows shrink to their distinct names before the
-    shuffle, and the terminals are extracted from those.
+    shuffle, and the terminals are extracted from those. A name that is common on both sides is joined in tiles.
     """
     delivery = delivery_columns(routes)
     long_name = F.col("rte_nm_detail")
@@ -49,7 +54,10 @@ def route_dimension(routes: DataFrame, passengers: DataFrame, load_date: date |
         .withColumns({"rte_start": route_start(long_name), "rte_end": route_end(long_name)})
     )
     master = routes.select(*delivery, "rte_nm", F.col("rte_id").alias("rte_id_1"), "rte_type", "dist")
-    return master.join(variants, [*delivery, "rte_nm"], "left").select(
+    # The number lets the copies of a master row go to different tiles.
+    sides = [master.withColumn("listing", F.monotonically_increasing_id()), variants]
+    master, variants = concurrently(routes.sparkSession, checkpoint, sides)
+    return tiled_join(master, variants, [*delivery, "rte_nm"], _NAME_TILE_ROWS, "left").select(
         "rte_nm", "rte_id_1", "rte_id_2", "rte_type", "dist", load_stamp(load_date), "rte_start", "rte_end", *delivery
     )
 
@@ -73,3 +81,9 @@ def date_dimension(typed: DataFrame, load_date: date | None = None) -> DataFrame
             *delivery,
         )
     )
+
+
+def unique_dates(dates: DataFrame) -> DataFrame:
+    """One row per ``base_ymd`` out of date dimension rows of any number of deliveries, with the latest stamp."""
+    calendar = dates.drop("updated_at", *DELIVERY_COLUMNS).columns
+    return dates.groupBy(*calendar).agg(F.max("updated_at").alias("updated_at"))

@@ -15,11 +15,11 @@ from ridelake.functions.arithmetic import row_sum
 from ridelake.functions.calendar import is_among
 from ridelake.functions.casts import exact_long
 from ridelake.functions.text import nth_word
-from ridelake.lake import Lake
-from ridelake.operators.projection import load_stamp
+from ridelake.lake import DIM_AREA, Lake
+from ridelake.operators.projection import load_stamp, to_typed
 from ridelake.operators.repair import make_valid
+from ridelake.operators.settle import settle_snapshots
 from ridelake.operators.shapes import parsed_shape, readable_shapes
-from ridelake.plans.warehouse import ARCHIVE_LOAD_DATE
 from ridelake.quality.gates import require_passed
 from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.runtime import checkpoint, measured
@@ -29,7 +29,6 @@ from ridelake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-DIM_AREA = "dim_dong"
 DIM_AREA_SCHEMA = (
     "dong_id10 bigint, sido_nm string, sgg_nm string, dong_id bigint, "
     "geometry string, dong_nm string, updated_at date, dt date"
@@ -82,14 +81,22 @@ def load_areas(
     lake: Lake,
     releases: RunDates = ALL_DATES,
     load_date: date | None = None,
-    repair: bool = False,
+    repair: bool = True,
     property_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Check the landed GeoJSON releases and load those without a defect.
+    """Read the landed GeoJSON releases and :func:`publish_releases`."""
+    features = read_releases(spark, lake.landing_folder(BOUNDARIES), releases, property_names)
+    return publish_releases(features, lake, load_date, repair)
+
+
+def publish_releases(
+    features: DataFrame, lake: Lake, load_date: date | None = None, repair: bool = True, one_per_area: bool = False
+) -> DataFrame:
+    """Check the releases among raw features and load those without a defect, with repaired shapes unless told not to.
 
-    Returns the checks of every release, which are also kept in the lake's ``area_releases`` log.
+    With ``one_per_area``, only the settled feature of an area that a release repeats is loaded. Returns the checks of
+    every release, which are also kept in the lake's ``area_releases`` log.
     """
-    features = read_releases(spark, lake.landing_folder(BOUNDARIES), releases, property_names)
     report, found = measured(
         checkpoint,
         check_releases(features),
@@ -100,7 +107,10 @@ def load_areas(
     log.replace_partitions(report)
     for release in sorted(set(found["checked"]) - set(found["passed"])):
         logger.warning("boundary release %s is refused; its defects are counted in %s", release, log.folder_of(release))
-    lake.warehouse.load(DIM_AREA, area_dimension(features.where(is_among("dt", found["passed"])), load_date, repair))
+    sound = features.where(is_among("dt", found["passed"]))
+    if one_per_area:
+        sound = settle_snapshots(to_typed(sound, BOUNDARIES), BOUNDARIES).to(features.schema)
+    lake.warehouse.load(DIM_AREA, area_dimension(sound, load_date, repair), dates=set(found["checked"]))
     return report
 
 
@@ -109,12 +119,13 @@ def dim_dong_load(
     data_dir: str,
     lake: Lake | None = None,
     dates: RunDates = ALL_DATES,
-    load_date: date | None = ARCHIVE_LOAD_DATE,
+    load_date: date | None = None,
+    repair: bool = False,
 ) -> DataFrame:
     """Restore the archived boundary releases as GeoJSON, load the sound ones and return the area dimension."""
     lake = lake or Lake.scratch(spark)
     write_releases(dates.select(Tables(spark, data_dir).raw(BOUNDARIES)), lake.landing_folder(BOUNDARIES))
-    load_areas(spark, lake, dates, load_date)
+    load_areas(spark, lake, dates, load_date, repair)
     return lake.warehouse.table(DIM_AREA).read(spark, DIM_AREA_SCHEMA, dates)
 
 

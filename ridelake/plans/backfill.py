@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ridelake.operators.settle import greatest_per_key
 from ridelake.plans.warehouse import fact_tables, publish
 from ridelake.quality.gates import check_rows, failure_reasons
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
-from ridelake.runtime import checkpoint, measured, small_frame
+from ridelake.runtime import checkpoint, concurrently, measured, small_frame
 from ridelake.sinks.table import Table
 
 DATES_PER_STEP = 31
@@ -48,24 +49,27 @@ def backfill(
     """
     if lake.warehouse.mode != "replace":
         raise ValueError("a backfill can only be resumed safely in a warehouse that replaces run dates")
-    typed = {feed: to_typed(dates.select(raw[feed]), feed) for feed in DAILY_FEEDS}
-    delivered = distinct_dates(union_all(rows.select("dt") for rows in typed.values()))
+    delivered = distinct_dates(union_all(dates.select(raw[feed]).select("dt") for feed in DAILY_FEEDS))
     is_done = F.col("status") == "published" if retry_held else F.lit(True)
     ledger = backfill_ledger(spark, lake)
     done, attempts = ledger.agg(F.collect_set(F.when(is_done, F.col("dt"))), or_zero(F.max("attempt"))).first()
     pending = sorted(set(dates.expected(delivered)) - set(done))
 
+    def store(feed: Feed, days: list[date]) -> None:
+        lake.typed(feed).replace_dates(to_typed(raw[feed].where(is_among("dt", days)), feed), days)
+
     def only(days: list[date]) -> dict[Feed, DataFrame]:
-        return {feed: rows.where(is_among("dt", days)) for feed, rows in typed.items()}
+        return {feed: lake.typed(feed).read(spark, feed.table_schema, days) for feed in DAILY_FEEDS}
 
     for start in range(0, len(pending), dates_per_step):
         step = pending[start : start + dates_per_step]
+        concurrently(spark, partial(store, days=step), DAILY_FEEDS)
         checks = check_rows(only(step), small_frame(spark, [(day,) for day in step], "dt date"))
         passed = F.size("reasons") == 0
         status = F.when(passed, "published").otherwise("held").alias("status")
         verdicts = failure_reasons(checks, ["dt"]).select("dt", status, "reasons")
         verdicts, found = measured(checkpoint, verdicts, passed=F.collect_set(F.when(passed, F.col("dt"))))
-        publish(spark, lake.warehouse, fact_tables(only(found["passed"]), load_date), from_archive=True)
+        publish(spark, lake.warehouse, fact_tables(only(list(found["passed"])), load_date), dates=step)
         _ledger(lake).append(verdicts.withColumn("attempt", F.lit(attempts + 1)))
     return pending
 

@@ -1,12 +1,13 @@
 """All stages in one run: land, type, gate, publish.
 
 A portal's delivery is published whole or not at all, and one portal's trouble never holds back another. Each
-stage replaces its own run dates, so after a stop at any point the chain is simply started again.
+stage replaces its own run dates, so after a stop at any point the chain is simply started again. A rerun that holds
+a delivery back also withdraws what an earlier run published of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,16 @@ from pyspark.sql.types import DateType, LongType
 
 from ridelake.feeds import AREA_BOARDINGS, DAILY_FEEDS, MONTHLY_FEEDS, PASSENGERS, TRIPS, Feed
 from ridelake.functions.calendar import is_among
-from ridelake.lake import Lake, Warehouse
-from ridelake.operators.joins import counted
+from ridelake.lake import BRIDGE, DIM_ROUTE, DIM_STOP, Lake, Warehouse, fact_name
+from ridelake.operators.joins import sized
 from ridelake.operators.projection import DELIVERY_COLUMNS, union_all
 from ridelake.plans import warehouse
 from ridelake.plans.landing import land_extracts
 from ridelake.plans.typed import store_typed
-from ridelake.plans.warehouse import ARCHIVE_LOAD_DATE, DIMENSION_INPUTS, Typed, fact_name
+from ridelake.plans.warehouse import DIMENSION_INPUTS, StarTables, Typed
 from ridelake.quality.gates import check_rows, failure_reasons
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
-from ridelake.runtime import checkpoint, concurrently
+from ridelake.runtime import checkpoint, concurrently, measured
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.responses import of_feeds
 from ridelake.sources.tables import Tables
@@ -36,7 +37,7 @@ FACT_COUNTS = {
     "trip_rows": fact_name(TRIPS),
     "dong_rows": fact_name(AREA_BOARDINGS),
 }
-DIMENSION_COUNTS = {"route_rows": warehouse.DIM_ROUTE, "stop_rows": warehouse.DIM_STOP, "bridge_rows": warehouse.BRIDGE}
+DIMENSION_COUNTS = {"route_rows": DIM_ROUTE, "stop_rows": DIM_STOP, "bridge_rows": BRIDGE}
 
 
 def run_daily(
@@ -50,10 +51,7 @@ def run_daily(
     extracts, typed = _land_and_type(responses, lake, DAILY_FEEDS, dates)
     deliveries = _deliveries(extracts, DAILY_FEEDS)
     verdicts = _decide(deliveries, check_rows(typed, deliveries.select(*DELIVERY)))
-    facts = warehouse.fact_tables(_only_published(typed, verdicts), load_date)
-    warehouse.publish(responses.sparkSession, lake.warehouse, facts)
-    lake.log("daily_runs").replace_partitions(verdicts)
-    return verdicts
+    return _publish(verdicts, typed, lambda passed: warehouse.fact_tables(passed, load_date), lake, "daily_runs")
 
 
 def run_monthly(
@@ -73,9 +71,7 @@ def run_monthly(
     row_checks = check_rows({feed: typed[feed] for feed in MONTHLY_FEEDS}, deliveries.select(*DELIVERY))
     field_checks = [_check_fields(LandedFeed(spark, lake, feed), snapshots) for feed in MONTHLY_FEEDS]
     verdicts = _decide(deliveries, union_all([row_checks, *field_checks]))
-    warehouse.publish(spark, lake.warehouse, warehouse.dimension_tables(_only_published(typed, verdicts), load_date))
-    lake.log("monthly_runs").replace_partitions(verdicts)
-    return verdicts
+    return _publish(verdicts, typed, lambda passed: warehouse.dimension_tables(passed, load_date), lake, "monthly_runs")
 
 
 def with_stored_totals(
@@ -105,7 +101,7 @@ def daily_run_end_to_end(
     data_dir: str,
     lake: Lake | None = None,
     dates: RunDates = ALL_DATES,
-    load_date: date | None = ARCHIVE_LOAD_DATE,
+    load_date: date | None = None,
 ) -> DataFrame:
     """Run the daily chain on stored responses and list what the warehouse holds for each portal and day."""
     lake = lake or Lake.scratch(spark)
@@ -118,7 +114,7 @@ def monthly_run_end_to_end(
     data_dir: str,
     lake: Lake | None = None,
     dates: RunDates = ALL_DATES,
-    load_date: date | None = ARCHIVE_LOAD_DATE,
+    load_date: date | None = None,
 ) -> DataFrame:
     """Run the monthly chain on stored responses and list what the warehouse holds for each portal and snapshot."""
     lake = lake or Lake.scratch(spark)
@@ -133,7 +129,8 @@ def _land_and_type(responses: DataFrame, lake: Lake, feeds: Sequence[Feed], date
 
     def type_landed(feed: Feed) -> DataFrame:
         days = landing.dates[feed]
-        store_typed(LandedFeed(spark, lake, feed).read(days), feed, lake, regroup=False)
+        report = store_typed(LandedFeed(spark, lake, feed).read(days), feed, lake, regroup=False)
+        lake.typed(feed).empty(spark, days.difference(report.loaded[feed.name]))
         schema = feed.typed_schema.add("portal_id", LongType()).add("dt", DateType())
         return lake.typed(feed).read(spark, schema, days)
 
@@ -162,15 +159,21 @@ def _decide(deliveries: DataFrame, checks: DataFrame) -> DataFrame:
         lambda feed: F.concat(feed, F.when(F.array_contains("sent", feed), ":incomplete").otherwise(":missing")),
     )
     status = F.when(fetch_failed, "fetch_failed").when(F.size("reasons") > 0, "gate_failed").otherwise("published")
-    return checkpoint(
-        deliveries.join(failure_reasons(checks, DELIVERY), DELIVERY).select(
-            *DELIVERY,
-            status.alias("status"),
-            F.when(fetch_failed, fetch_reasons).otherwise(F.col("reasons")).alias("reasons"),
-        )
+    return deliveries.join(failure_reasons(checks, DELIVERY), DELIVERY).select(
+        *DELIVERY,
+        status.alias("status"),
+        F.when(fetch_failed, fetch_reasons).otherwise(F.col("reasons")).alias("reasons"),
     )
 
 
-def _only_published(typed: Typed, verdicts: DataFrame) -> Typed:
-    published = counted(verdicts.where(F.col("status") == "published").select(*DELIVERY))
-    return {feed: rows.join(published, DELIVERY, "left_semi") for feed, rows in typed.items()}
+def _publish(
+    verdicts: DataFrame, typed: Typed, star_tables: Callable[[Typed], StarTables], lake: Lake, log: str
+) -> DataFrame:
+    """Let the deliveries that passed be all that the warehouse holds for the judged run dates."""
+    passed = F.col("status") == "published"
+    verdicts, judged = measured(checkpoint, verdicts, dates=F.collect_set("dt"), passed=F.count_if(passed))
+    published = sized(verdicts.where(passed).select(*DELIVERY), judged["passed"])
+    tables = star_tables({feed: rows.join(published, DELIVERY, "left_semi") for feed, rows in typed.items()})
+    warehouse.publish(verdicts.sparkSession, lake.warehouse, tables, dates=set(judged["dates"]))
+    lake.log(log).replace_partitions(verdicts)
+    return verdicts

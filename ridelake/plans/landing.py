@@ -28,28 +28,34 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Landing:
-    """The state of each extract of a run, and by feed the run dates for which it landed any record."""
+    """The state of each extract of a run, and by feed the run dates of these extracts."""
 
     extracts: DataFrame
     dates: Mapping[Feed, set[date]]
 
 
 def land_extracts(responses: DataFrame, lake: Lake, feeds: Sequence[Feed], dates: RunDates = ALL_DATES) -> Landing:
-    """Land the records of every complete extract, replacing the run dates that get any.
+    """Land the records of every complete extract, in place of all that the fetched feeds and run dates held.
 
     An incomplete extract lands nothing and doesn't stop the others. The state of each extract is also kept
     in the lake's ``extracts`` log.
     """
     responses = dates.select(responses)
     requests = checkpoint(api.settle_requests(api.response_headers(responses, feeds)))
-    extracts, found = measured(checkpoint, api.summarize_extracts(requests), failed=F.count_if(~F.col("complete")))
+    extracts, found = measured(
+        checkpoint,
+        api.summarize_extracts(requests),
+        failed=F.count_if(~F.col("complete")),
+        fetched=F.collect_set(F.struct("feed", "dt")),
+    )
+    fetched = {feed: {day for name, day in found["fetched"] if name == feed.name} for feed in feeds}
     pages = api.counting_pages(responses, feeds, requests.join(extracts.where("complete"), EXTRACT, "left_semi"))
-    landed = land_records(api.record_texts(pages, feeds), lake)
+    land_records(api.record_texts(pages, feeds), lake, fetched)
     log = lake.log("extracts", partition_by=("dt", "feed"))
     log.replace_partitions(extracts)
     if found["failed"]:
         logger.warning("%d extracts are incomplete and were not landed; see %s", found["failed"], log.path)
-    return Landing(extracts, {feed: {day for name, day in landed if name == feed.name} for feed in feeds})
+    return Landing(extracts, fetched)
 
 
 def daily_raw_landing(

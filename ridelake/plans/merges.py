@@ -70,7 +70,7 @@ def merge_passengers(typed: DataFrame, lake: Lake) -> None:
         return rows.groupBy(*key).agg(latest, F.min("first_dt").alias("first_dt")).select(*key, "latest.*", "first_dt")
 
     rejected = with_service_day(typed).where(row_nulls(key) > 0).drop("service_day")
-    lake.log("rejected_passengers").replace_partitions(rejected)
+    lake.log("rejected_passengers").replace_dates(rejected, distinct_dates(typed))
     batch = keyed_rows(typed, PASSENGERS).withColumns({"first_dt": F.col("dt"), "last_dt": F.col("dt")})
     _merge_days(keyed_passenger_fact(lake), combine(batch), combine)
 
@@ -105,7 +105,7 @@ def stop_passenger_upsert(
 ) -> DataFrame:
     """Merge the passenger feed, one month of run dates at a time, and return the keyed fact."""
     lake, tables = lake or Lake.scratch(spark), Tables(spark, data_dir)
-    typed = tables.typed(PASSENGERS)
+    typed = tables.published(PASSENGERS)
     for _, month in groupby(dates.expected(tables.run_dates(PASSENGERS)), key=lambda day: (day.year, day.month)):
         days = list(month)
         merge_passengers(RunDates(days[0], days[-1]).select(typed), lake)
@@ -125,7 +125,7 @@ def dim_route_history(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def _update_history(spark: SparkSession, data_dir: str, lake: Lake, history: History) -> DataFrame:
     """Merge the snapshots that a history doesn't reflect yet in one step, then the newest as a monthly run would."""
     tables = Tables(spark, data_dir)
-    rows, newest = tables.typed(history.master), tables.newest(history.master)
+    rows, newest = tables.published(history.master), tables.newest(history.master)
     reflected = history.read(spark, lake).agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
     merge_snapshots(RunDates(first=reflected).select(rows).where(F.col("dt") < newest), history, lake)
     merge_snapshots(rows.where(F.col("dt") == newest), history, lake)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from ridelake.feeds import (
     Feed,
 )
 from ridelake.functions.calendar import is_among
-from ridelake.lake import Lake, Warehouse
+from ridelake.lake import BRIDGE, DIM_DATE, DIM_ROUTE, DIM_STOP, UNIQUE_DATES, Lake, Warehouse, fact_name
 from ridelake.operators import star
 from ridelake.operators.projection import union_all
 from ridelake.plans.report import LoadReport
@@ -29,20 +29,12 @@ from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.runtime import concurrently
 from ridelake.sources.tables import Tables
 
-# Rebuilds from an archive are stamped with a fixed day so that they can be repeated. Loads default to today.
-ARCHIVE_LOAD_DATE = date(2026, 6, 5)
-
-DIM_ROUTE, DIM_STOP, BRIDGE, DIM_DATE = "dim_bus_route", "dim_bus_stop", "bridge_bus_route_seq", "dim_date"
 DIMENSION_INPUTS = (*MONTHLY_FEEDS, PASSENGERS)
 
 Typed = Mapping[Feed, DataFrame]
 StarTables = dict[str, DataFrame]
 
 
-def fact_name(feed: Feed) -> str:
-    return f"fact_{feed.name}"
-
-
 def dimension_tables(typed: Typed, load_date: date | None = None) -> StarTables:
     """The monthly warehouse tables, by name, from the masters and the passenger rows of the same deliveries."""
     return {
@@ -58,8 +50,14 @@ def fact_tables(typed: Typed, load_date: date | None = None) -> StarTables:
     return {**facts, DIM_DATE: star.date_dimension(typed[AREA_BOARDINGS], load_date)}
 
 
-def publish(spark: SparkSession, warehouse: Warehouse, tables: StarTables, from_archive: bool = False) -> None:
-    """Load several warehouse tables side by side.
+def publish(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    tables: StarTables,
+    from_archive: bool = False,
+    dates: Collection[date] = (),
+) -> None:
+    """Load several warehouse tables side by side. The load answers for its ``dates`` even where it has no rows.
 
     The facts and the stop dimension follow their typed slices row for row and are written without a shuffle.
     Rows ``from_archive`` may come in any order, so they are grouped by run date first.
@@ -67,7 +65,9 @@ def publish(spark: SparkSession, warehouse: Warehouse, tables: StarTables, from_
 
     def load(name: str) -> None:
         sort_by = star.BRIDGE_ORDER if name == BRIDGE else ()
-        warehouse.load(name, tables[name], sort_by, regroup=from_archive or name in (DIM_ROUTE, DIM_DATE))
+        warehouse.load(name, tables[name], sort_by, from_archive or name in (DIM_ROUTE, DIM_DATE), dates)
+        if name == DIM_DATE and warehouse.has_folders:
+            warehouse.rebuild(UNIQUE_DATES, star.unique_dates(warehouse.table(name).read(spark, tables[name].schema)))
 
     concurrently(spark, load, tables)
 
@@ -113,11 +113,11 @@ def dimension_load(
     data_dir: str,
     lake: Lake | None = None,
     dates: RunDates = ALL_DATES,
-    load_date: date | None = ARCHIVE_LOAD_DATE,
+    load_date: date | None = None,
 ) -> DataFrame:
     """Rebuild the monthly warehouse tables from an archive and summarize each snapshot as stored."""
     lake, tables = lake or Lake.scratch(spark), Tables(spark, data_dir)
-    on_snapshot_dates = is_among("dt", dates.expected(tables.run_dates(ROUTES)))
+    on_snapshot_dates = is_among("dt", dates.expected(tables.delivered(ROUTES)))
 
     def type_input(feed: Feed) -> None:
         raw = dates.select(tables.raw(feed))
@@ -134,7 +134,7 @@ def fact_load(
     data_dir: str,
     lake: Lake | None = None,
     dates: RunDates = ALL_DATES,
-    load_date: date | None = ARCHIVE_LOAD_DATE,
+    load_date: date | None = None,
 ) -> DataFrame:
     """Rebuild the daily warehouse tables from an archive and summarize each run date as stored."""
     lake = lake or Lake.scratch(spark)
@@ -147,12 +147,12 @@ def fact_load(
 
 
 def dim_bus_route(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = ARCHIVE_LOAD_DATE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Publish and return the route dimension, with terminals, for each snapshot that has passenger rows."""
 
     def rows(tables: Tables) -> DataFrame:
-        snapshots, days = concurrently(spark, tables.run_dates, (ROUTES, PASSENGERS))
+        snapshots, days = concurrently(spark, tables.delivered, (ROUTES, PASSENGERS))
         shared = is_among("dt", set(snapshots) & set(days))
         routes, passengers = (tables.typed(feed).where(shared) for feed in (ROUTES, PASSENGERS))
         return star.route_dimension(routes, passengers, load_date)
@@ -161,49 +161,49 @@ def dim_bus_route(
 
 
 def dim_bus_stop(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = ARCHIVE_LOAD_DATE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Publish and return every snapshot of the stop dimension."""
     return _rebuild(spark, data_dir, lake, DIM_STOP, lambda tables: star.stamped(tables.typed(STOPS), load_date))
 
 
 def bridge_bus_route_seq(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = ARCHIVE_LOAD_DATE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Publish and return the bridge between routes and stops, each snapshot stored in route and stop order."""
     return _rebuild(spark, data_dir, lake, BRIDGE, lambda tables: star.stamped(tables.typed(ROUTE_STOPS), load_date))
 
 
 def fact_bus_stop_passenger(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = ARCHIVE_LOAD_DATE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Publish and return the fact of boardings and alightings per day, route and stop."""
     return _rebuild_fact(spark, data_dir, lake, PASSENGERS, load_date)
 
 
 def fact_bus_stop_trip_count(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = ARCHIVE_LOAD_DATE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Publish and return the fact of hourly bus calls per day, route and stop."""
     return _rebuild_fact(spark, data_dir, lake, TRIPS, load_date)
 
 
 def fact_bus_dong_passenger(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = ARCHIVE_LOAD_DATE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Publish and return the fact of hourly boardings per day and area."""
     return _rebuild_fact(spark, data_dir, lake, AREA_BOARDINGS, load_date)
 
 
 def dim_date(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = ARCHIVE_LOAD_DATE
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Publish and return the date dimension over all run dates, with one row per service day text.
 
-    Daily loads list a day again whenever late rows arrive for it; this table is the one to join facts with.
+    It is stored as ``dim_date_unique``, beside the table in which daily loads list a day again for each delivery.
     """
-    days = star.date_dimension(Tables(spark, data_dir).typed(AREA_BOARDINGS).select("base_ymd"), load_date)
-    return (lake or Lake.scratch(spark)).mart(DIM_DATE).overwrite(days)
+    days = star.date_dimension(Tables(spark, data_dir).published(AREA_BOARDINGS).select("base_ymd"), load_date)
+    return (lake or Lake.scratch(spark)).warehouse.rebuild(UNIQUE_DATES, days)
 
 
 def latest_stops(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

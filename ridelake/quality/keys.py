@@ -54,7 +54,7 @@ def route_name_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     The sides are counted, not joined, so the audit stays cheap for exactly the names that would blow a join up.
     """
     tables = Tables(spark, data_dir)
-    snapshots, days = concurrently(spark, tables.run_dates, (ROUTES, PASSENGERS))
+    snapshots, days = concurrently(spark, tables.delivered, (ROUTES, PASSENGERS))
     named = is_among("dt", set(snapshots) & set(days)) & F.col("rte_nm").isNotNull()
     route = ["dt", "rte_nm", "rte_id"]
     master = tables.typed(ROUTES).where(named).select(*route, F.lit(True).alias("in_master"))

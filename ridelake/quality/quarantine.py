@@ -13,7 +13,7 @@ from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed, union_all
 from ridelake.operators.settle import keyed_rows
 from ridelake.run_dates import ALL_DATES, RunDates
-from ridelake.runtime import concurrently, measured
+from ridelake.runtime import concurrently
 from ridelake.sinks.table import Table
 from ridelake.sources.tables import Tables
 
@@ -32,21 +32,23 @@ def rejection_reasons(feed: Feed) -> Column:
 def quarantine(raw: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
     """Write the usable rows to the typed table and the others, raw and with ``reasons``, to the quarantine log.
 
-    Raises :class:`RowsUnaccounted` unless the two stored parts add up to the input. Returns the quarantined part.
+    Both are replaced for every run date of the input. Raises :class:`RowsUnaccounted` unless what they then hold
+    for these dates adds up to the input. Returns the quarantined part.
     """
     spark = raw.sparkSession
     reasons = rejection_reasons(feed)
+    delivered, days = raw.agg(F.count("*"), F.collect_set("dt")).first()
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
-        _, written = measured(table.replace_partitions, rows, dates=F.collect_set("dt"))
-        return table.read(spark, rows.schema, set(written["dates"]))
+        table.replace_dates(rows, days)
+        return table.read(spark, rows.schema, days)
 
     parts = [
         (lake.typed(feed), keyed_rows(to_typed(raw, feed), feed).select(*feed.table_schema.names)),
         (lake.log(f"quarantine/{feed.name}"), raw.where(reasons != "").withColumn("reasons", reasons)),
     ]
     accepted, quarantined = concurrently(spark, lambda part: store(*part), parts)
-    delivered, kept, set_aside = concurrently(spark, lambda rows: rows.count(), (raw, accepted, quarantined))
+    kept, set_aside = concurrently(spark, lambda rows: rows.count(), (accepted, quarantined))
     if kept + set_aside != delivered:
         raise RowsUnaccounted(f"{feed.name}: {delivered} rows delivered, {kept} accepted, {set_aside} quarantined")
     return quarantined

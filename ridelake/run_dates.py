@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ class RunDates:
             rows = rows.where(F.col("dt") <= self.last)
         return rows
 
+    def named(self) -> list[date]:
+        """Every date of a range with both ends; none of an open one."""
+        length = (self.last - self.first).days + 1 if self.first and self.last else 0
+        return [self.first + timedelta(days=offset) for offset in range(length)]
+
     def expected(self, found: Iterable[date]) -> list[date]:
         """The dates a job answers for: a date named on its own even if nothing was found, else those found."""
         if self.first and self.first == self.last:

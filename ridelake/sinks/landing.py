@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,16 +15,21 @@ from ridelake.runtime import measured
 from ridelake.sinks.table import Table
 
 
-def land_records(records: DataFrame, lake: Lake) -> set[tuple[str, date]]:
-    """Store each ``record`` text beside its ``portal_id``, and return the feeds and run dates that were replaced.
+def land_records(records: DataFrame, lake: Lake, fetched: Mapping[Feed, Collection[date]]) -> None:
+    """Let the ``record`` texts, each beside its ``portal_id``, be all that some feeds hold for their fetched run dates.
 
-    The portal is named in the line, not in a folder, because most portals send too little to fill a file.
+    The portal is named in the line, not in a folder, because most portals send too little to fill a file. The
+    records of a single run date are written where they were parsed, without a shuffle.
     """
     portal = F.col("portal_id").cast("string")
     line = F.concat(F.lit('{"portal_id":'), portal, F.lit(',"record":'), "record", F.lit("}"))
     lines = records.select(line.alias("value"), "feed", "dt")
-    _, written = measured(lake.landing.replace_partitions, lines, folders=F.collect_set(F.struct("feed", "dt")))
-    return set(map(tuple, written["folders"]))
+    zone = replace(lake.landing, regroup=len(set().union(*fetched.values())) > 1)
+    _, written = measured(zone.replace_partitions, lines, folders=F.collect_set(F.struct("feed", "dt")))
+    landed = set(map(tuple, written["folders"]))
+    for feed, days in fetched.items():
+        failed = [day for day in days if (feed.name, day) not in landed]
+        Table(lake.landing_folder(feed)).empty(records.sparkSession, failed)
 
 
 def land_raw_rows(raw: DataFrame, feed: Feed, lake: Lake) -> None:

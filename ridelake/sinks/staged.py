@@ -28,7 +28,7 @@ def rewrite(
     """
     _publish_staged(spark, table, schema)
     change(table.read(spark, schema, dates)).write.mode("overwrite").parquet(_staging(table))
-    files.touch(spark, f"{_staging(table)}/_STAGED")
+    files.write_text(spark, f"{_staging(table)}/_STAGED")
     _publish_staged(spark, table, schema)
 
 
@@ -40,7 +40,7 @@ def refresh_days(table: Table, rows: DataFrame, days: Collection[date] | None) -
         return table.overwrite(rows)
     other_days = ~is_among("service_day", days)
     if "service_day" in table.partition_by:
-        table.replace_partitions(rows)
+        table.replace_dates(rows, days)
     else:
         rewrite(spark, table, rows.schema, lambda stored: stored.where(other_days).unionByName(rows))
     return table.read(spark, rows.schema)

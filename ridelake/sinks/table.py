@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Collection, Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake import files
+from ridelake.functions.calendar import is_among
 from ridelake.functions.text import column_named
-from ridelake.runtime import small_frame
+from ridelake.run_dates import distinct_dates
+from ridelake.runtime import concurrently, measured, small_frame
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,28 @@ class Table:
         """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
+    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Make ``rows`` the whole content of some dates, so that a date without rows loses those it had."""
+        stored = dates and set(dates).intersection(self.dates(rows.sparkSession))
+        if stored:
+            _, written = measured(self.replace_partitions, rows, dates=F.collect_set(self.partition_by[0]))
+            self.empty(rows.sparkSession, stored.difference(written["dates"]))
+        else:
+            self.replace_partitions(rows)
+
+    def empty(self, spark: SparkSession, dates: Collection[date]) -> None:
+        """Overwrite the partitions that some dates have with no rows. They are no longer among :meth:`dates`."""
+        # A partitioned write of no rows makes no file, whatever the table's format and columns.
+        nothing = small_frame(spark, [], "folder int, value int")
+
+        def overwrite(day: date) -> None:
+            writer = nothing.write.partitionBy("folder").option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(self.folder_of(day))
+            files.write_text(spark, f"{self.folder_of(day)}/{files.EMPTIED}")
+
+        if dates:
+            concurrently(spark, overwrite, [day for day in self.dates(spark) if day in dates])
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Running the same append twice stores them twice."""
         self._writer(rows).mode("append").save(self.path)
@@ -94,3 +118,19 @@ class Table:
             file_no = F.pmod(F.xxhash64(*map(column_named, rows.columns)), F.lit(self.max_files))
             return rows.repartition(*self.partition_by, file_no)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by and self.regroup else rows
+
+
+class ConnectorTable(Table):
+    """A table behind a connector. It has no folders to list and declares its own columns."""
+
+    def dates(self, spark: SparkSession) -> list[date]:
+        return distinct_dates(self.read(spark))
+
+    def read(
+        self, spark: SparkSession, schema: StructType | str | None = None, dates: Container[date] | None = None
+    ) -> DataFrame:
+        rows = spark.read.format(self.format).options(**self.options).load(self.path)
+        if dates is not None:
+            rows = rows.where(is_among("dt", (day for day in distinct_dates(rows) if day in dates)))
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return rows if schema is None else rows.to(schema.toNullable())

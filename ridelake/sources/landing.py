@@ -8,33 +8,25 @@ be one array laid out over many lines. An array is read by a single task, so lar
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Container, Sequence
+from collections.abc import Collection, Container, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import files
-from ridelake.errors import DataRefused
 from ridelake.feeds import Feed
 from ridelake.functions.json_text import quote_numbers
 from ridelake.lake import Lake
 from ridelake.operators.projection import DELIVERY_COLUMNS, union_all, unused_names
-from ridelake.run_dates import ALL_DATES
+from ridelake.run_dates import ALL_DATES, distinct_dates
 from ridelake.runtime import small_frame
 
-# Every unknown field of a master becomes a column; a delivery with more than this many is not a table.
-MAX_UNKNOWN_FIELDS = 500
-
 _FAIL_ON_BROKEN_JSON = {"mode": "FAILFAST"}
-
-# A first line that opens an array and leaves it open.
-_ARRAY_OVER_LINES = re.compile(r"\s*\[(?!.*\]\s*\n).*\n")
-_FIRST_LINE_BYTES = 65_536
+_BLANKS = "\ufeff \t\r\n"
+_FILE = "struct(unix_millis(_metadata.file_modification_time) AS time, xxhash64(_metadata.file_path) AS id) AS file"
 
 
 class _Layout(NamedTuple):
@@ -52,7 +44,7 @@ class LandedFeed:
 
     def dates(self, within: Container[date] = ALL_DATES) -> list[date]:
         """The run dates that were landed, with or without records."""
-        return sorted(day for paths in self._paths(within).values() for day in paths)
+        return sorted(day for paths in self._paths(within) for day in paths)
 
     def read(self, dates: Container[date] = ALL_DATES, unknown_fields: Sequence[str] = ()) -> DataFrame:
         """The feed's raw columns, then any ``unknown_fields``, ``portal_id`` and ``dt``."""
@@ -64,13 +56,24 @@ class LandedFeed:
         return self._records(dates).select(*values, *DELIVERY_COLUMNS)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` as a stream of the files that appear in the feed's folder."""
+        """The rows of :meth:`read` as a stream of the files that appear in the feed's folder.
+
+        Each row names its ``file``. Files are taken in the order in which they were written, not by run date.
+        """
         folder = self.lake.landing_folder(self.feed)
         files.make_folder(self.spark, folder)
         reader = self.spark.readStream.schema(self._schema).options(**_FAIL_ON_BROKEN_JSON)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return self._raw_columns(reader.json(folder))
+        return self._raw_columns(reader.json(folder), _FILE)
+
+    def oldest_date_after(self, batch_files: Collection[Row]) -> date | None:
+        """The oldest run date that may have files still to come for a stream, once it has read a batch of these."""
+        last = max(file.time for file in batch_files)
+        tied = [file.id for file in batch_files if file.time == last]
+        unread = (F.col("file.time") >= last) & ~F.col("file.id").isin(tied)
+        listing = self.spark.read.format("binaryFile").load(self.lake.landing_folder(self.feed)).selectExpr("dt", _FILE)
+        return listing.agg(F.coalesce(F.min(F.when(unread, F.col("dt"))), F.max("dt"))).first()[0]
 
     def field_names(self, dates: Container[date] = ALL_DATES) -> DataFrame:
         """Each ``field_name`` that some record of a delivery has, even if only with null."""
@@ -80,28 +83,22 @@ class LandedFeed:
     def unknown_fields(self, dates: Container[date] = ALL_DATES) -> dict[date, tuple[str, ...]]:
         """The fields beyond the declared ones, for the run dates that have any."""
         unknown = self.field_names(dates).where(~F.col("field_name").isin(self.feed.json_fields))
-        found = unknown.groupBy("field_name").agg(F.collect_set("dt")).take(MAX_UNKNOWN_FIELDS + 1)
-        if len(found) > MAX_UNKNOWN_FIELDS:
-            raise DataRefused(f"{self.feed.name} has more than {MAX_UNKNOWN_FIELDS} unknown fields")
-        by_date: dict[date, tuple[str, ...]] = {}
-        for name, days in sorted(found):
-            for day in days:
-                by_date[day] = (*by_date.get(day, ()), name)
-        return by_date
+        names = unknown.groupBy("dt").agg(F.sort_array(F.collect_set("field_name")))
+        return {day: tuple(fields) for day, fields in names.collect()}
 
     @property
     def _schema(self) -> str:
         fields = ", ".join(f"{name} string" for name in self.feed.json_fields)
         return f"{fields}, record struct<{fields}>, portal_id bigint, dt date"
 
-    def _raw_columns(self, lines: DataFrame) -> DataFrame:
+    def _raw_columns(self, lines: DataFrame, *more: str) -> DataFrame:
         values = [f"coalesce(record.{name}, {name}) AS {name.lower()}" for name in self.feed.json_fields]
-        return lines.selectExpr(*values, *DELIVERY_COLUMNS)
+        return lines.selectExpr(*values, *DELIVERY_COLUMNS, *more)
 
     def _records(self, dates: Container[date]) -> DataFrame:
         """Each record as a map, in which field names keep their case and null differs from absent."""
         lines = self._scan(dates, "text", "value string, dt date")
-        line = F.ltrim("value", F.lit("\ufeff \t\r\n"))
+        line = F.ltrim("value", F.lit(_BLANKS))
         listed = F.when(line.startswith("["), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
         items = F.from_json(quote_numbers(listed), "array<map<string, string>>", _FAIL_ON_BROKEN_JSON)
         portal, wrapped = (F.try_element_at("item", F.lit(member)) for member in ("portal_id", "record"))
@@ -115,20 +112,39 @@ class LandedFeed:
             options = {"basePath": layout.base, "multiLine": layout.whole_files, "wholetext": layout.whole_files}
             return self.spark.read.load(paths, source, schema, **options, **_FAIL_ON_BROKEN_JSON)
 
-        scans = [scan(layout, list(paths.values())) for layout, paths in self._paths(dates).items()]
+        scans = [scan(layout, paths) for layout, paths in self._layouts(dates).items() if paths]
         return union_all(scans) if scans else small_frame(self.spark, [], schema)
 
-    def _paths(self, dates: Container[date]) -> dict[_Layout, dict[date, str]]:
-        """The path of each landed run date, grouped by how it has to be read."""
-        folder, uploads = self.lake.landing_folder(self.feed), f"{self.lake.landing.path}/{self.feed.cadence}"
+    @property
+    def _uploads(self) -> str:
+        return f"{self.lake.landing.path}/{self.feed.cadence}"
+
+    def _paths(self, dates: Container[date]) -> tuple[dict[date, str], dict[date, str]]:
+        """The folder of each landed run date, and the file of each one that was only uploaded."""
+        folder = self.lake.landing_folder(self.feed)
         landed, uploaded = (
-            {day for day in files.partition_dates(self.spark, base) if day in dates} for base in (folder, uploads)
+            [day for day in files.partition_dates(self.spark, base) if day in dates] for base in (folder, self._uploads)
         )
-        paths = defaultdict(dict)
-        for day in sorted(landed):
-            paths[_Layout(folder)][day] = f"{folder}/dt={day}"
-        for day in sorted(uploaded - landed):
-            if files.exists(self.spark, path := f"{uploads}/dt={day}/{self.feed.name}.json"):
-                head = files.first_bytes(self.spark, path, _FIRST_LINE_BYTES).decode("utf-8-sig", errors="ignore")
-                paths[_Layout(uploads, whole_files=bool(_ARRAY_OVER_LINES.match(head)))][day] = path
-        return paths
+        uploads = {day: f"{self._uploads}/dt={day}/{self.feed.name}.json" for day in uploaded if day not in landed}
+        return (
+            {day: f"{folder}/dt={day}" for day in landed},
+            {day: path for day, path in uploads.items() if files.exists(self.spark, path)},
+        )
+
+    def _layouts(self, dates: Container[date]) -> dict[_Layout, list[str]]:
+        """The paths of some run dates, grouped by how they have to be read."""
+        folders, uploads = self._paths(dates)
+        whole = self._arrays_over_lines(list(uploads.values())) if uploads else []
+        return {
+            _Layout(self.lake.landing_folder(self.feed)): list(folders.values()),
+            _Layout(self._uploads): [path for day, path in uploads.items() if day not in whole],
+            _Layout(self._uploads, whole_files=True): [uploads[day] for day in whole],
+        }
+
+    def _arrays_over_lines(self, uploads: list[str]) -> list[date]:
+        """The run dates of the uploads in which one line opens an array and another closes it."""
+        line = F.btrim("value", F.lit(_BLANKS))
+        opens, closes = line.startswith("["), line.endswith("]")
+        lines = self.spark.read.load(uploads, "text", "value string, dt date", basePath=self._uploads)
+        spread_out = (F.bool_or(opens & ~closes) & F.bool_or(closes & ~opens)).alias("spread_out")
+        return distinct_dates(lines.groupBy("dt").agg(spread_out).where("spread_out"))

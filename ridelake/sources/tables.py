@@ -3,37 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ridelake import files
-from ridelake.feeds import BOUNDARIES, Feed
-from ridelake.functions.calendar import snapshot_in_force
-from ridelake.lake import Lake
-from ridelake.operators.joins import look_up
-from ridelake.operators.projection import to_typed, union_all
+from ridelake.feeds import BOUNDARIES, FEED_LAG_DAYS, ROUTE_STOPS, ROUTES, STOPS, Feed
+from ridelake.functions.calendar import is_among, snapshot_in_force
+from ridelake.lake import BRIDGE, DIM_AREA, DIM_ROUTE, DIM_STOP, Lake, fact_name
+from ridelake.operators.joins import counted, look_up
+from ridelake.operators.projection import DELIVERY_COLUMNS, to_typed, union_all
 from ridelake.operators.settle import settle_daily, settle_snapshots, with_service_day
+from ridelake.operators.star import DESCRIPTIVE_COLUMNS
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
 from ridelake.runtime import spread
+from ridelake.sinks.table import Table
+from ridelake.sources.freshness import file_versions, noted_versions
 from ridelake.sources.geojson import read_releases
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.responses import RESPONSE_SCHEMA
 
 _ROWS_PER_SHARE = 512
 
+_DIMENSIONS = {ROUTES: DIM_ROUTE, STOPS: DIM_STOP, ROUTE_STOPS: BRIDGE, BOUNDARIES: DIM_AREA}
+
 
 class Tables:
     """Reads a raw archive, which holds one ``<feed>.parquet`` per feed, or the root of a lake.
 
-    A feed that has an archive is typed as it is read; any other comes from the lake's own layers.
+    A feed that has an archive is typed as it is read, and all of it counts as published. In a lake, typed rows are
+    all deliveries, for audits; published rows, and so the settled and current ones, are those in its warehouse.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str | Lake) -> None:
         self._spark = spark
-        self._lake = Lake(str(folder))
+        self._lake = folder if isinstance(folder, Lake) else Lake(str(folder))
         self._archives: dict[str, DataFrame | None] = {}
         self._run_dates: dict[Feed, list[date]] = {}
 
@@ -50,7 +56,7 @@ class Tables:
         landed = LandedFeed(self._spark, self._lake, feed)
         if not landed.dates():
             raise FileNotFoundError(f"{self._lake.root} holds neither an archive nor landed files of {feed.name}")
-        if feed is BOUNDARIES:
+        if feed.cadence == "release":
             return read_releases(self._spark, self._lake.landing_folder(feed))
         return landed.read().drop("portal_id")
 
@@ -67,12 +73,38 @@ class Tables:
             return spread(self._typed_table(feed), share)
         return to_typed(spread(self.raw(feed), share), feed)
 
+    def published(self, feed: Feed) -> DataFrame:
+        """The typed rows that passed their gate. In a lake, a daily feed has only the columns of its fact."""
+        if not self._is_in_warehouse(feed):
+            return self.typed(feed)
+        if feed is BOUNDARIES:
+            return self.typed(feed).where(is_among("dt", self.run_dates(feed)))
+        columns = [field for field in feed.table_schema if field.name not in DESCRIPTIVE_COLUMNS.get(feed, ())]
+        renamed = {"rte_id": "rte_id_1"} if feed is ROUTES else {}
+        stored = StructType([StructField(renamed.get(field.name, field.name), field.dataType) for field in columns])
+        return self._warehouse_table(feed).read(self._spark, stored).toDF(*(field.name for field in columns))
+
+    def published_on_all_cores(self, feed: Feed) -> DataFrame:
+        return self.published(feed) if self._is_in_warehouse(feed) else self.typed_on_all_cores(feed)
+
+    def published_with_names(self, feed: Feed) -> DataFrame:
+        """All typed columns of a daily feed's published deliveries."""
+        if not self._is_in_warehouse(feed):
+            return self.typed(feed)
+        delivery = F.struct(*DELIVERY_COLUMNS).alias("delivery")
+        passed = self._warehouse_table(feed).read(self._spark, "portal_id bigint, dt date").select(delivery).distinct()
+        typed = self._stored(self._lake.typed(feed).path, feed.table_schema.add("portal_id", LongType()))
+        return typed.select("*", delivery).join(counted(passed), "delivery", "semi").drop("delivery")
+
     def settled(self, feed: Feed, through: str | None = None, days: Collection[date] | None = None) -> DataFrame:
         """One row per key and service day or snapshot, with the feed's precedence columns up to ``through``.
 
         A daily feed can be narrowed to some service ``days``. They are matched as text, which the scan can do.
+        Where a lake's stored settled rows are up to date, they are read instead, without a shuffle.
         """
-        rows = self.typed_on_all_cores(feed)
+        if (stored := self._stored_settled(feed, through)) is not None:
+            return stored if days is None else stored.where(is_among("service_day", days))
+        rows = self.published_on_all_cores(feed)
         if days is not None:
             rows = rows.where(F.col("base_ymd").isin([day.isoformat().replace("-", "") for day in days]))
         settle = settle_daily if feed.cadence == "daily" else settle_snapshots
@@ -80,22 +112,32 @@ class Tables:
 
     def settled_since(self, feed: Feed, master: Feed, through: str | None = None) -> DataFrame:
         """The settled rows of a daily feed from the day of a master's newest snapshot on. The scan skips the rest."""
+        if (stored := self._stored_settled(feed, through)) is not None:
+            return stored.where(F.col("service_day") >= self.newest(master))
         is_recent = F.col("base_ymd") >= F.date_format(self.newest(master), "yyyyMMdd")
-        return settle_daily(self.typed_on_all_cores(feed).where(is_recent), feed, through)
+        return settle_daily(self.published_on_all_cores(feed).where(is_recent), feed, through)
 
     def days_changed(self, dates: RunDates, *feeds: Feed) -> list[date] | None:
         """The service days for which some run dates brought rows of daily feeds. None stands for all days."""
         if dates == ALL_DATES:
             return None
-        texts = union_all(dates.select(self.typed(feed)).select("base_ymd") for feed in feeds)
-        return distinct_dates(with_service_day(texts.distinct()), "service_day")
+        texts = union_all(dates.select(self.published(feed)).select("base_ymd") for feed in feeds)
+        delivered = distinct_dates(with_service_day(texts.distinct()), "service_day")
+        # A run that was withdrawn has no rows left to name its day.
+        regular = (day - timedelta(days=FEED_LAG_DAYS) for day in dates.named())
+        return sorted({*delivered, *regular})
 
     def current(self, feed: Feed, through: str | None = None) -> DataFrame:
         """The settled rows of a master's newest snapshot. Older snapshots are pruned from the scan."""
-        return settle_snapshots(self.typed(feed).where(F.col("dt") == self.newest(feed)), feed, through).drop("dt")
+        newest = self.published(feed).where(F.col("dt") == self.newest(feed))
+        return settle_snapshots(newest, feed, through).drop("dt")
 
     def run_dates(self, feed: Feed) -> list[date]:
-        """The ascending dates on which the feed has rows. A lake's are listed without opening a file."""
+        """The ascending dates on which the feed has published rows."""
+        return self._warehouse_table(feed).dates(self._spark) if self._is_in_warehouse(feed) else self.delivered(feed)
+
+    def delivered(self, feed: Feed) -> list[date]:
+        """The ascending dates on which the feed has typed rows. A lake's are listed without opening a file."""
         if self._has_typed_table(feed):
             return self._lake.typed(feed).dates(self._spark)
         if feed not in self._run_dates:
@@ -117,8 +159,24 @@ class Tables:
         dated = rows.withColumn("_snapshot", self.in_force(master, F.col(day)))
         return look_up(dated, known, [*master.key, "_snapshot"]).drop("_snapshot")
 
+    def _is_in_warehouse(self, feed: Feed) -> bool:
+        return (feed.cadence == "daily" or feed in _DIMENSIONS) and self._archive(feed.name) is None
+
+    def _warehouse_table(self, feed: Feed) -> Table:
+        table = self._lake.warehouse.table(_DIMENSIONS.get(feed) or fact_name(feed))
+        if self._lake.warehouse.has_folders and not files.exists(self._spark, table.path):
+            raise FileNotFoundError(f"{feed.name} is not published at {table.path}, nor archived in {self._lake.root}")
+        return table
+
+    def _stored_settled(self, feed: Feed, through: str | None) -> DataFrame | None:
+        table = self._lake.settled(feed)
+        noted = self._is_in_warehouse(feed) and noted_versions(self._spark, table)
+        if not noted or noted != file_versions(facts := self.published(feed)):
+            return None
+        return table.read(self._spark, settle_daily(facts, feed, through).schema)
+
     def _has_typed_table(self, feed: Feed) -> bool:
-        return feed is not BOUNDARIES and self._archive(feed.name) is None
+        return feed.cadence != "release" and self._archive(feed.name) is None
 
     def _typed_table(self, feed: Feed) -> DataFrame:
         return self._stored(self._lake.typed(feed).path, feed.table_schema)

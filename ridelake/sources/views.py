@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import files
 from ridelake.feeds import API_FEEDS
-from ridelake.lake import Lake
+from ridelake.lake import DIM_DATE, UNIQUE_DATES, Lake
+from ridelake.operators.star import unique_dates
 from ridelake.run_dates import ALL_DATES, RunDates
 from ridelake.runtime import concurrently
+from ridelake.sinks.table import Table
 
 
 def register_views(spark: SparkSession, lake: Lake, dates: RunDates = ALL_DATES) -> list[str]:
-    """Create a temporary view of some run dates for each typed and warehouse table that has any; return the names."""
-    tables = {feed.name: lake.typed(feed) for feed in API_FEEDS}
+    """Create a temporary view for each typed table, warehouse table and mart that has rows, and return the names.
+
+    Tables that are kept by run date show only ``dates``. ``dim_date`` has one row per ``base_ymd``, so joining it
+    multiplies no fact; its rows by delivery are in ``dim_date_by_run``.
+    """
+    tables = {name: lake.mart(name) for name in files.children(spark, lake.marts_folder)}
+    tables |= {feed.name: lake.typed(feed) for feed in API_FEEDS}
     tables |= {name: lake.warehouse.table(name) for name in files.children(spark, lake.warehouse.target)}
-    names = [name for name, table in tables.items() if any(day in dates for day in table.dates(spark))]
-    concurrently(spark, lambda name: tables[name].read(spark, dates=dates).createOrReplaceTempView(name), names)
-    return names
+    tables = {name: table for name, table in tables.items() if name.isidentifier() and table.path != lake.marts_folder}
+
+    def read(table: Table) -> DataFrame | None:
+        if stored := files.partition_dates(spark, table.path):
+            return table.read(spark, dates=dates) if any(day in dates for day in stored) else None
+        return table.read(spark) if table.read(spark, "anything string").inputFiles() else None
+
+    views = {name: rows for name, rows in zip(tables, concurrently(spark, read, tables.values())) if rows is not None}
+    if DIM_DATE in views:
+        views |= {f"{DIM_DATE}_by_run": views[DIM_DATE], DIM_DATE: unique_dates(views[DIM_DATE])}
+    if UNIQUE_DATES in views:
+        views[DIM_DATE] = views[UNIQUE_DATES]
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return list(views)

@@ -31,7 +31,7 @@ def start_typed_ingest(
 
     Both outputs are Spark file sinks, whose commit log makes every record appear exactly once.
     """
-    raw = LandedFeed(spark, lake, feed).stream(pace.max_files).drop("portal_id")
+    raw = LandedFeed(spark, lake, feed).stream(pace.max_files).drop("portal_id", "landed_at")
     missing = [typed_value(field).isNull() for field in feed.fields if field.name in feed.required]
     is_rejected = F.array_contains(F.array(*missing), True)
     outputs = {"accepted": to_typed(raw.where(~is_rejected), feed), "rejected": raw.where(is_rejected)}

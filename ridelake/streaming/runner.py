@@ -90,7 +90,7 @@ def replay(
 
     Run dates that the lake has landed already are not landed again, since a stream would count them twice.
     """
-    days = sorted(set().union(*concurrently(spark, tables.run_dates, feeds)))
+    days = sorted(set().union(*concurrently(spark, tables.delivered, feeds)))
     size = max(1, ceil(len(days) / parts))
 
     def land(feed: Feed, dates: RunDates) -> None:

@@ -6,6 +6,7 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake import RunDates
 from ridelake.crosscheck import equivalent_sql
@@ -13,12 +14,13 @@ from ridelake.errors import ChecksFailed
 from ridelake.feeds import BOUNDARIES, STOPS
 from ridelake.geo.boundaries import boundary_make_valid, boundary_validity_report
 from ridelake.geo.stops import stop_dong_match
+from ridelake.lake import DIM_STOP
+from ridelake.operators.repair import tangled_edges
 from ridelake.operators.shapes import close_edges, readable_shapes
 from ridelake.plans import areas
-from ridelake.plans.typed import store_typed
 from tests import planar
 from tests.compare import rows_of, sql_rows, values_of
-from tests.samples import RUN, boundary, raw_frame, run, square, stop, write_text
+from tests.samples import RUN, boundary, raw_frame, run, square, stop, typed_frame, write_text
 
 BOW_TIE = [[0, 0], [2, 2], [2, 0], [0, 2], [0, 0]]
 
@@ -83,8 +85,7 @@ def test_loaded_shapes_keep_their_points_through_geojson_and_wkt(spark, archive)
 
 
 def test_a_load_can_repair_crossing_shapes(spark, archive, lake):
-    areas.dim_dong_load(spark, archive(dong_boundary=[boundary(1, [BOW_TIE]), boundary(2)]), lake)
-    areas.load_areas(spark, lake, repair=True)
+    areas.dim_dong_load(spark, archive(dong_boundary=[boundary(1, [BOW_TIE]), boundary(2)]), lake, repair=True)
     repaired, plain = values_of(lake.warehouse.table(areas.DIM_AREA).read(spark), "geometry")
     assert repaired.startswith("MULTIPOLYGON") and plain.startswith("POLYGON")
     planar.assert_valid(planar.parse_wkt(repaired))
@@ -113,6 +114,18 @@ def test_repaired_scribbles_are_valid_and_cover_the_same_points(spark, archive):
     assert_repaired(boundary_make_valid(spark, folder), shapes)
 
 
+def test_only_rings_that_meet_are_untangled_however_many_holes_a_shape_has(spark, archive):
+    holes = [square(x / 2, y / 2, 0.25) for x in range(1, 101) for y in range(1, 101)]
+    crossing_holes = [square(0, 0, 20), square(1, 1, 4), square(3, 3, 4), square(1.5, 1.5, 1), square(10, 10, 1)]
+    features = [boundary(1, [square(0, 0, 51), *holes]), boundary(2, crossing_holes)]
+    tangles = tangled_edges(readable_shapes(raw_frame(spark, BOUNDARIES, features), "dong_id"), "dong_id")
+    assert rows_of(tangles.select("dong_id", F.sort_array("rings"))) == [("2", [1, 2])]
+
+    repaired = rows_of(boundary_make_valid(spark, archive(dong_boundary=features)))
+    assert [area for _, _, area in repaired] == [51 * 51 - 625, 400 - 24 + 1 - 1]
+    assert [sorted(map(len, planar.parse_wkt(wkt))) for _, wkt, _ in repaired] == [[10_001], [1, 1, 3]]
+
+
 def test_the_sample_releases_load_with_their_cleaned_and_oriented_rings(spark, sample):
     statement = f"""
         SELECT dt, dong_id, polygon_no, ring_no, if(area * if(ring_no = 0, 1, -1) < -1e-10, list_reverse(ring), ring)
@@ -139,7 +152,7 @@ def test_short_edges_beside_long_ones_are_not_all_compared_with_each_other(spark
 
 
 def test_stops_are_not_matched_in_a_lake_without_boundaries(spark, lake):
-    store_typed(raw_frame(spark, STOPS, [stop()]), STOPS, lake)
+    lake.warehouse.load(DIM_STOP, typed_frame(spark, STOPS, [stop()]))
     with pytest.raises(FileNotFoundError, match="dong_boundary"):
         stop_dong_match(spark, lake.root)
 

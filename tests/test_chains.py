@@ -6,9 +6,9 @@ import pytest
 
 from ridelake import Lake, Warehouse
 from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, ROUTE_STOPS, ROUTES, STOPS, TRIPS
+from ridelake.lake import DIM_DATE, DIM_ROUTE, fact_name
 from ridelake.plans import chains
 from ridelake.plans.backfill import backfill, backfill_ledger
-from ridelake.plans.warehouse import DIM_DATE, DIM_ROUTE, fact_name
 from tests.compare import data_files, rows_of, values_of
 from tests.faults import stopped_at
 from tests.samples import RUN, area_day, course, extract, passenger, raw_frame, response_frame, route, run, stop, trip
@@ -50,6 +50,7 @@ def test_a_rerun_is_not_judged_by_what_an_earlier_run_landed(spark, lake):
     chains.run_daily(deliveries(spark, DAILY), lake)
     verdicts = chains.run_daily(deliveries(spark, DAILY | {TRIPS: [trip(crtr_dd="20200101")]}), lake)
     assert values_of(verdicts, "status", "reasons") == [("gate_failed", ["bus_stop_trip_count:non_empty"])]
+    assert not lake.typed(TRIPS).dates(spark) and not lake.warehouse.table(fact_name(PASSENGERS)).dates(spark)
 
 
 def test_a_monthly_run_holds_back_masters_with_other_fields(spark, lake):

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from ridelake.analytics import ridership, service
 from ridelake.feeds import PASSENGERS, ROUTES, STOPS, TRIPS
 from ridelake.geo.boundaries import boundary_ring_orientation
+from ridelake.lake import DIM_STOP, fact_name
+from ridelake.network import reach
 from ridelake.operators import joins, star
-from ridelake.plans.typed import load_typed, store_typed
-from ridelake.plans.warehouse import fact_name, load_facts
+from ridelake.plans.typed import load_typed
+from ridelake.plans.warehouse import load_facts
 from ridelake.sinks.table import Table
 from ridelake.sources import responses as api
 from ridelake.sources.tables import Tables
-from tests.samples import land, passenger, raw_frame, run, stop
+from tests.compare import values_of
+from tests.samples import land, passenger, route, run, stop, typed_frame
 
 
 @pytest.fixture
@@ -93,7 +96,7 @@ def test_settled_feeds_join_without_another_shuffle_and_parse_each_day_once(clus
 
 def test_the_current_snapshot_prunes_the_older_ones(spark, sample, lake, plan_of):
     assert "EqualTo(dt,2026-05-01)" in plan_of(Tables(spark, sample).current(STOPS))
-    store_typed(raw_frame(spark, STOPS, [stop(), stop(dt=run(30))]), STOPS, lake)
+    lake.warehouse.load(DIM_STOP, typed_frame(spark, STOPS, [stop(), stop(dt=run(30))]))
     assert re.search(rf"PartitionFilters: .*= {run(30)}", plan_of(Tables(spark, lake.root).current(STOPS)))
 
 
@@ -130,3 +133,25 @@ def test_a_route_with_a_third_of_all_rows_is_split_when_the_master_is_too_large_
     named = Tables(cluster, sample).with_master(facts.withColumn("day", F.lit(run(0))), ROUTES, "day", ["rte_nm"])
     assert len(named.collect()) == 30_000
     assert "skew=true" in plan_of(named)
+
+
+def test_a_route_name_that_is_common_on_both_sides_is_joined_by_many_tasks(cluster):
+    routes = typed_frame(cluster, ROUTES, [route(1)] * 2500 + [route(2, "unmatched"), route(3, None)] * 1500)
+    passengers = typed_frame(cluster, PASSENGERS, [passenger(route=number) for number in range(2500)])
+    rows = star.route_dimension(routes, passengers).groupBy("rte_id_1", F.spark_partition_id()).count()
+    counts = values_of(rows, "rte_id_1", "count")
+    assert [sum(count for one, count in counts if one == number) for number in (1, 2, 3)] == [2500**2, 1500, 1500]
+    assert max(count for _, count in counts) < 0.4 * 2500**2
+
+
+def test_the_distance_search_shuffles_only_the_links_at_its_frontier(cluster, sample, plan_of, monkeypatch):
+    plans = []
+
+    def one_step(sources, offers_from):
+        plans.append(plan_of(offers_from(F.broadcast(sources))))
+        return sources
+
+    monkeypatch.setattr(reach, "least_costs", one_step)
+    reach.shortest_distance_from_hub(cluster, sample)
+    assert count_of("Exchange", plans[0]) == 1
+    assert re.search(r"Window \(.*- Exchange \(.*BroadcastHashJoin LeftSemi", plans[0], re.DOTALL)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ridelake.catalog import REPORTS
-from ridelake.crosscheck import equivalent_sql
+from ridelake.crosscheck import STATED_LOAD_DATE, equivalent_sql
 from tests.compare import assert_matches_sql
 from tests.messy import write_messy_archive
 from tests.samples import write_archive
@@ -30,7 +31,8 @@ def comparisons(request, spark, archives):
 
     def compare(name: str, kind: str) -> None:
         report, folder = REPORTS[name], archives[kind]
-        assert_matches_sql(report(spark, folder), equivalent_sql(report), folder)
+        stamp = {"load_date": STATED_LOAD_DATE} if "load_date" in inspect.signature(report).parameters else {}
+        assert_matches_sql(report(spark, folder, **stamp), equivalent_sql(report), folder)
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(5)

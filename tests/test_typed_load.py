@@ -10,6 +10,7 @@ from ridelake import RunDates
 from ridelake.errors import EmptyDelivery
 from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, ROUTE_STOPS, ROUTES, STOPS, TRIPS
 from ridelake.plans.typed import load_typed, store_typed
+from ridelake.quality.gates import check_typed
 from tests.compare import data_files, rows_of, values_of
 from tests.samples import RUN, json_lines, land, passenger, raw_frame, record, route, run, stop, typed_frame, write_text
 
@@ -113,6 +114,22 @@ def test_a_named_date_that_was_never_landed_is_refused(spark, lake):
     assert load_typed(spark, lake, [ROUTES], RunDates.on(RUN)).refused == {ROUTES.name: [RUN]}
 
 
+@pytest.mark.parametrize("records", [10, 6000])
+def test_an_array_closed_on_a_line_of_its_own_loads_at_any_size(spark, lake, records):
+    upload(lake, PASSENGERS, LAYOUTS["array"]([passenger()] * records)[:-1] + "\n]")
+    upload(lake, PASSENGERS, LAYOUTS["array per line"]([passenger()] * 2), run(1))
+    load_typed(spark, lake, [PASSENGERS])
+    assert lake.typed(PASSENGERS).read(spark).count() == records + 2
+
+
+def test_any_number_of_unknown_fields_reach_their_own_snapshot_and_fail_its_schema_check(spark, lake):
+    upload(lake, ROUTES, json_lines([route(**{f"new_{number}": number for number in range(600)})]))
+    upload(lake, ROUTES, json_lines([route()]), run(30))
+    load_typed(spark, lake, [ROUTES]).raise_if_refused()
+    checks = check_typed(spark, lake, [ROUTES]).where("check_name = 'schema'")
+    assert values_of(checks, "dt", "violations") == [(RUN, 600), (run(30), 0)]
+
+
 def test_a_cut_off_file_stops_the_load(spark, lake):
     upload(lake, PASSENGERS, LAYOUTS["array"]([passenger(), passenger()])[:-20])
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

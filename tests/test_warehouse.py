@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridelake import Lake, RunDates, Warehouse
+from ridelake.analytics.marts import route_daily_ridership
 from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, ROUTE_STOPS, ROUTES, STOPS, TRIPS
 from ridelake.operators import star
 from ridelake.plans import warehouse
 from ridelake.plans.typed import store_typed
 from ridelake.runtime import concurrently
+from ridelake.sources.views import register_views
 from tests.compare import data_files, in_order, rows_of, values_of
 from tests.samples import RUN, area_day, course, passenger, raw_frame, route, run, stop, trip, typed_frame, write_text
 
@@ -127,3 +129,38 @@ def test_the_latest_stops_open_no_older_snapshot(spark, lake):
     write_text(f"{lake.warehouse.table(warehouse.DIM_STOP).folder_of(run(-30))}/part-0.parquet", "not parquet")
     latest = warehouse.latest_stops(spark, lake.warehouse)
     assert values_of(latest, "stop_id", "stop_nm", "snapshot_dt", "listings") == [(1, "b", RUN, 2)]
+
+
+def test_a_rebuild_is_stamped_today_unless_it_is_given_a_date(spark, archive):
+    before = datetime.now(UTC).date()
+    (stamp,) = values_of(warehouse.dim_bus_stop(spark, archive(bus_stop=[stop()])), "updated_at")
+    assert before <= stamp <= datetime.now(UTC).date()
+
+
+def test_joining_the_date_view_multiplies_no_fact_and_marts_have_views(spark, archive, tmp_path):
+    lake = Lake(f"{tmp_path}/lake", Warehouse(f"{tmp_path}/elsewhere", "orc"))
+    late = [area_day(run(days), crtr_dd="20260527") for days in range(3)]
+    warehouse.fact_load(spark, archive(bus_dong_passenger=late, bus_stop_passenger=[passenger(on=7)]), lake)
+    route_daily_ridership(spark, lake, lake)
+    session = spark.newSession()
+    assert {"dim_date_by_run", "route_daily_ridership"} <= set(register_views(session, lake))
+    joined = session.sql("SELECT gton_tnope, day_of_week FROM fact_bus_stop_passenger JOIN dim_date USING (base_ymd)")
+    assert rows_of(joined) == [(7, 4)] and session.table("dim_date_by_run").count() == 3
+
+
+def test_the_date_dimension_goes_to_the_warehouse_target(spark, archive, tmp_path):
+    lake = Lake(f"{tmp_path}/lake", Warehouse(f"{tmp_path}/elsewhere", "orc"))
+    warehouse.dim_date(spark, archive(bus_dong_passenger=[area_day(), area_day(run(1), crtr_dd="20260527")]), lake)
+    assert values_of(spark.read.orc(f"{tmp_path}/elsewhere/dim_date_unique"), "base_ymd") == ["20260527"]
+
+
+def test_a_warehouse_without_date_folders_is_read_back_by_run_date(spark, archive, tmp_path):
+    # Parquet under its class name stands in for a connector.
+    source = "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat"
+    gzipped = {"fact_bus_stop_passenger": {"compression": "gzip"}}
+    lake = Lake(f"{tmp_path}/lake", Warehouse(f"{tmp_path}/dataset", source, "append", table_options=gzipped))
+    folder = archive(bus_stop_passenger=[passenger(), passenger(run(1))], bus_dong_passenger=[area_day()])
+    warehouse.fact_load(spark, folder, lake, RunDates.on(RUN))
+    loaded = warehouse.fact_load(spark, folder, lake, RunDates.on(run(1)))
+    assert values_of(loaded, "table_name", "dt", "row_count") == [("fact_bus_stop_passenger", run(1), 1)]
+    assert {path.parent.name for path in tmp_path.glob("*/*.gz.parquet")} == {"dataset.fact_bus_stop_passenger"}
