@@ -11,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake import files
 from ridelake.functions.arithmetic import or_zero
 from ridelake.lake import Lake
+from ridelake.operators.joins import counted
 from ridelake.operators.ordered import with_even_blocks, with_previous, with_running_sums
 from ridelake.runtime import checkpoint, measured
+from ridelake.sinks.staged import rewrite
 from ridelake.sinks.table import Table
 from ridelake.sources import responses as api
 from ridelake.sources.responses import EXTRACT, REQUEST
@@ -63,7 +65,8 @@ def start_completion_watch(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_C
     """Follow the lake's inbox, keep each extract's progress current and write one notice when it first completes.
 
     Each body is parsed once and only its header is kept. Every write replaces a partition of its own batch or
-    is derived from the headers, so a batch that is run again repeats no notice.
+    is derived from the headers, so a batch that is run again repeats no notice. Only the extracts that a batch has
+    responses for are judged anew.
     """
     folder = lake.stream_folder("completion")
     header_log = Table(f"{folder}/headers", partition_by=("dt", "batch_id"))
@@ -72,13 +75,19 @@ def start_completion_watch(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_C
         session, this_batch = batch.sparkSession, F.lit(batch_id).cast("bigint").alias("batch_id")
         arrived = api.response_headers(batch).select("*", this_batch)
         _, touched = measured(header_log.replace_partitions, arrived, dates=F.collect_set("dt"))
-        headers = header_log.read(session, arrived.schema, touched["dates"])
+        logged = header_log.read(session, arrived.schema, touched["dates"])
+        changed = counted(logged.where(F.col("batch_id") == batch_id).select(*EXTRACT).distinct())
+        headers = logged.join(changed, EXTRACT, "left_semi")
         extracts = api.summarize_extracts(api.settle_requests(headers)).drop("responses", "bad_responses")
         progress = checkpoint(extracts.join(first_completions(headers), EXTRACT, "left"))
         written = completion_notices(lake).read(session, NOTICE_SCHEMA, touched["dates"])
         sent = written.where(F.col("batch_id") < batch_id)
         notices = progress.dropna(subset="completed_at").join(sent, EXTRACT, "left_anti")
-        extract_progress(lake).replace_partitions(progress)
+
+        def with_changes(stored: DataFrame) -> DataFrame:
+            return stored.join(changed, EXTRACT, "left_anti").unionByName(progress)
+
+        rewrite(session, extract_progress(lake), progress.schema, with_changes, touched["dates"])
         completion_notices(lake).replace_partitions(notices.select(*EXTRACT, "completed_at", this_batch))
 
     files.make_folder(spark, lake.inbox.path)

@@ -1,12 +1,12 @@
 """Passenger and trip reports joined as they arrive.
 
-A week of reports is carried from batch to batch as a Parquet table. A stream-stream join would keep them in the
+Reports that may still find a partner are kept in Parquet by service day. A stream-stream join would keep them in the
 state store instead, which costs several lookups per row and sends all copies of a report to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +16,12 @@ from ridelake.lake import Lake
 from ridelake.operators.joins import tiled_join
 from ridelake.operators.projection import to_typed, union_all
 from ridelake.operators.settle import keyed_rows
+from ridelake.runtime import materialize, measured
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
-from ridelake.streaming.runner import UNTIL_CAUGHT_UP, CarriedTable, Pace, replay
+from ridelake.streaming.periods import OpenPeriods, days_after
+from ridelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, replay
 
 PAIRING_DAYS = 7
 PAIRED_FEEDS = (PASSENGERS, TRIPS)
@@ -31,38 +33,53 @@ PAIR_SCHEMA = (
 
 _KEY = ["service_day", "rte_id", "stop_id"]
 _REPORT = [*_KEY, "feed", "dt", "amount"]
-_REPORT_SCHEMA = "service_day date, rte_id int, stop_id int, feed string, dt date, amount float, first_batch bigint"
 
 
 def report_pairs(lake: Lake) -> Table:
     return lake.mart("boardings_per_call", partition_by=("batch_id",))
 
 
+def late_reports(lake: Lake) -> Table:
+    return lake.log("late_reports", partition_by=("batch_id",))
+
+
 def start_pairing(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Pair each distinct passenger report with the trip reports of its stop and day from at most a week apart.
 
-    Run dates must arrive in order within each feed; one feed may run ahead of the other. A pair is written by the
-    batch that brings its second report, to that batch's own partition, so a batch that is run again doubles nothing.
+    Run dates must land in order within each feed; their files may come in any, and one feed may run ahead of the
+    other. A report that both feeds have left more than a week behind goes to the ``late_reports`` log. A pair is
+    written by the batch that brings its second report, to that batch's own partition, so a batch that is run again
+    doubles nothing. A batch reads only the service days that it touches.
     """
-    folder = lake.stream_folder("pairing")
-    waiting = CarriedTable(folder, _REPORT_SCHEMA)
+    in_time = F.col("in_time")
 
     def arriving(feed: Feed) -> DataFrame:
-        rows = keyed_rows(to_typed(LandedFeed(spark, lake, feed).stream(pace.max_files), feed), feed)
-        return rows.select(*_KEY, F.lit(feed.name), "dt", feed.measure).toDF(*_REPORT)
+        rows = keyed_rows(to_typed(LandedFeed(spark, lake, feed).stream(pace.max_files), feed, "file"), feed)
+        return rows.select(*_KEY, F.lit(feed.name), "dt", feed.measure, "file").toDF(*_REPORT, "file")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        carried = waiting.before(batch.sparkSession, batch_id)
-        distinct_reports = (
-            carried.unionByName(batch.withColumn("first_batch", F.lit(batch_id)))
-            .where(_can_find_partner(carried))
+        state = OpenPeriods(batch.sparkSession, lake, "pairing", "service_day", PAIRED_FEEDS, batch_id)
+        read = {feed.name: F.collect_set(F.when(F.col("feed") == feed.name, F.col("file"))) for feed in PAIRED_FEEDS}
+        judged = batch.withColumn("in_time", state.is_open(F.date_add("dt", PAIRING_DAYS)))
+        rows, seen = measured(materialize, judged, late=F.count_if(~in_time), **read)
+        arrived = rows.where(in_time).select(*_REPORT)
+        last_runs = dict(arrived.groupBy("service_day").agg(F.max("dt")).collect())
+        reports = materialize(
+            state.earlier(arrived, last_runs)
+            .withColumn("is_new", F.lit(False))
+            .unionByName(arrived.withColumn("is_new", F.lit(True)))
             .groupBy(*_REPORT)
-            .agg(F.min("first_batch").alias("first_batch"))
+            .agg(F.bool_and("is_new").alias("is_new"))
         )
-        pairs = _pairs(waiting.after(batch_id, distinct_reports))
-        report_pairs(lake).replace_partitions(pairs.where(F.col("batch_id") == batch_id))
+        this_batch = F.lit(batch_id).alias("batch_id")
+        report_pairs(lake).replace_partitions(_new_pairs(reports).select("*", this_batch))
+        if seen["late"]:
+            late_reports(lake).replace_partitions(rows.where(~in_time).select(*_REPORT, this_batch))
+        closing = {day: days_after(run, PAIRING_DAYS) for day, run in last_runs.items()}
+        state.add(reports.where("is_new").drop("is_new"), closing, {feed: seen[feed.name] for feed in PAIRED_FEEDS})
 
-    return [pace.start(union_all(map(arriving, PAIRED_FEEDS)).writeStream.foreachBatch(update), folder)]
+    writer = union_all(map(arriving, PAIRED_FEEDS)).writeStream.foreachBatch(update)
+    return [pace.start(writer, lake.stream_folder("pairing"))]
 
 
 def stream_passenger_trip_join(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -72,21 +89,16 @@ def stream_passenger_trip_join(spark: SparkSession, data_dir: str, lake: Lake |
     return report_pairs(lake).read(spark, PAIR_SCHEMA)
 
 
-def _can_find_partner(seen: DataFrame) -> Column:
-    """False for a report that both feeds have left more than a week behind."""
-    reached = seen.agg(*(F.max(F.when(F.col("feed") == feed.name, F.col("dt"))) for feed in PAIRED_FEEDS)).first()
-    return F.lit(True) if None in list(reached) else F.col("dt") >= F.date_sub(F.lit(min(reached)), PAIRING_DAYS)
-
-
-def _pairs(reports: DataFrame) -> DataFrame:
-    """The pairs among some reports, each with the ``batch_id`` that completed it."""
+def _new_pairs(reports: DataFrame) -> DataFrame:
+    """The pairs in which at least one report ``is_new``."""
 
     def side(feed: Feed, name: str) -> DataFrame:
         own = reports.where(F.col("feed") == feed.name).drop("feed")
-        return own.toDF(*_KEY, f"{name}_dt", feed.measure, f"{name}_batch")
+        return own.toDF(*_KEY, f"{name}_dt", feed.measure, f"new_{name}")
 
     return (
         tiled_join(side(PASSENGERS, "passenger"), side(TRIPS, "trip"), _KEY)
+        .where("new_passenger OR new_trip")
         .where(F.abs(F.datediff("passenger_dt", "trip_dt")) <= PAIRING_DAYS)
         .select(
             *_KEY,
@@ -95,6 +107,5 @@ def _pairs(reports: DataFrame) -> DataFrame:
             "gton_tnope",
             "bus_opr",
             per_positive(F.col("gton_tnope"), F.col("bus_opr")).alias("boardings_per_call"),
-            F.greatest("passenger_batch", "trip_batch").alias("batch_id"),
         )
     )

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.analytics.marts import UNKNOWN
 from ridelake.feeds import FEED_LAG_DAYS, PASSENGERS, STOPS
-from ridelake.functions.calendar import is_among
 from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed
 from ridelake.operators.settle import greatest_per_key, keyed_rows
-from ridelake.runtime import checkpoint, measured
+from ridelake.runtime import concurrently, materialize, measured
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
+from ridelake.streaming.periods import OpenPeriods, days_after
 from ridelake.streaming.runner import UNTIL_CAUGHT_UP, CarriedTable, Pace, replay
 
 # A day takes corrections for two weeks after its regular delivery.
@@ -26,8 +26,6 @@ UNLISTED = "(unlisted)"
 WEEKLY_SCHEMA = "week_start date, rte_id int, stop_days bigint, boardings double"
 STOP_TYPE_SCHEMA = "dt date, stop_type string, row_count bigint, boardings double, alightings double"
 
-_OPEN_DAYS_SCHEMA = "rte_id int, stop_id int, service_day date, dt date, gton_tnope float"
-
 
 def weekly_totals(lake: Lake) -> Table:
     return lake.mart("route_weekly_totals", partition_by=("week_start",))
@@ -42,37 +40,39 @@ def stop_type_totals(lake: Lake) -> Table:
 
 
 def start_weekly_totals(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-    """Keep each route's boardings per week current; run dates must arrive in order.
+    """Keep each route's boardings per week current. Run dates must land in order; their files may come in any.
 
-    A correction replaces an earlier value, so the counting row of each stop and day is carried for as long as
-    its week can still change, and dropped after that. Rows that come too late change no total and go to the
-    ``late_passengers`` log. Only the weeks that a batch touches are written again.
+    A correction replaces an earlier value, so the counting rows of a week are kept for as long as it can still
+    change, and dropped after that. Rows that come too late change no total and go to the ``late_passengers`` log.
+    A batch reads and writes only the weeks that it touches.
     """
-    folder = lake.stream_folder("weekly_totals")
-    open_days = CarriedTable(folder, _OPEN_DAYS_SCHEMA)
-    key, order = [*PASSENGERS.key, "service_day"], ["dt", "gton_tnope"]
-    week, counts = F.trunc("service_day", "week"), F.col("counts")
+    key, order = ["week_start", *PASSENGERS.key, "service_day"], ["dt", "gton_tnope"]
+    week, counts, open_days = F.col("week_start"), F.col("counts"), 6 + CORRECTION_DAYS
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        carried = open_days.before(batch.sparkSession, batch_id)
-        newest_run = carried.agg(F.max("dt")).first()[0]
-        is_open = F.date_add(week, 6 + CORRECTION_DAYS) >= newest_run if newest_run else F.lit(True)
-        judged = batch.withColumn("counts", is_open & (F.datediff("dt", "service_day") <= CORRECTION_DAYS))
-        rows, touched = measured(checkpoint, judged, weeks=F.collect_set(F.when(counts, week)))
-        merged = carried.where(is_open).unionByName(rows.where(counts).drop(counts))
+        state = OpenPeriods(batch.sparkSession, lake, "weekly_totals", "week_start", [PASSENGERS], batch_id)
+        in_time = state.is_open(F.date_add(week, open_days)) & (F.datediff("dt", "service_day") <= CORRECTION_DAYS)
+        rows, seen = measured(
+            materialize,
+            batch.withColumn("counts", in_time),
+            weeks=F.collect_set(F.when(counts, week)),
+            files=F.collect_set("file"),
+        )
+        counting = rows.where(counts).select(*key, *order)
         totals = (
-            open_days.after(batch_id, greatest_per_key(merged, key, order))
-            .withColumn("week_start", week)
-            .where(is_among("week_start", touched["weeks"]))
+            greatest_per_key(counting.unionByName(state.earlier(counting, seen["weeks"])), key, order)
             .groupBy("week_start", "rte_id")
             .agg(F.count("*").alias("stop_days"), F.sum("gton_tnope").alias("boardings"))
         )
-        weekly_totals(lake).replace_partitions(totals)
-        too_late = rows.where(~counts).drop(counts)
-        late_passengers(lake).replace_partitions(too_late.withColumn("batch_id", F.lit(batch_id)))
+        too_late = rows.where(~counts).select(*key[1:], *order, F.lit(batch_id).alias("batch_id"))
+        outputs = [(weekly_totals(lake), totals), (late_passengers(lake), too_late)]
+        concurrently(batch.sparkSession, lambda output: output[0].replace_partitions(output[1]), outputs)
+        closing = {start: days_after(start, open_days) for start in seen["weeks"]}
+        state.add(counting, closing, {PASSENGERS: seen["files"]})
 
-    stop_days = keyed_rows(_passenger_stream(spark, lake, pace), PASSENGERS).select(*key, *order)
-    return [pace.start(stop_days.writeStream.foreachBatch(update), folder)]
+    stop_days = keyed_rows(_passenger_stream(spark, lake, pace), PASSENGERS)
+    stop_days = stop_days.withColumn("week_start", F.trunc("service_day", "week")).select(*key, *order, "file")
+    return [pace.start(stop_days.writeStream.foreachBatch(update), lake.stream_folder("weekly_totals"))]
 
 
 def start_stop_type_totals(
@@ -126,4 +126,4 @@ def stream_stop_type_totals(spark: SparkSession, data_dir: str, lake: Lake | Non
 
 
 def _passenger_stream(spark: SparkSession, lake: Lake, pace: Pace) -> DataFrame:
-    return to_typed(LandedFeed(spark, lake, PASSENGERS).stream(pace.max_files), PASSENGERS)
+    return to_typed(LandedFeed(spark, lake, PASSENGERS).stream(pace.max_files), PASSENGERS, "file")

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
+import pytest
+
 from ridelake.feeds import AREA_BOARDINGS, PASSENGERS, ROUTES, STOPS, TRIPS
+from ridelake.lake import DIM_STOP
 from ridelake.plans.merges import keyed_area_fact
-from ridelake.plans.typed import store_typed
 from ridelake.streaming import completion, ingest, pairing, totals
+from ridelake.streaming.periods import OpenPeriods
 from ridelake.streaming.runner import Pace, await_all
-from tests.compare import rows_of, values_of
+from tests.compare import data_files, rows_of, values_of
 from tests.faults import stopped_at
 from tests.samples import (
     RUN,
     area_day,
     envelope,
+    extract,
     land,
     passenger,
-    raw_frame,
     response,
     response_frame,
     run,
     stop,
     trip,
+    typed_frame,
     ymd,
 )
 
@@ -75,13 +81,13 @@ def test_weekly_totals_take_corrections_for_two_weeks_and_then_forget_the_week(s
     stored = totals.weekly_totals(lake).read(spark, totals.WEEKLY_SCHEMA)
     assert rows_of(stored) == [(MONDAY, 1, 2, 19.0), (run(63), 1, 2, 3.0)]
     assert values_of(totals.late_passengers(lake).read(spark), "dt") == [run(15)]
-    carried = spark.read.parquet(f"{lake.stream_folder('weekly_totals')}/carried-0")
+    carried = OpenPeriods.table(lake, "weekly_totals", "week_start").read(spark)
     assert values_of(carried, "dt") == [run(70), run(71)]
 
 
 def test_stop_type_totals_use_the_master_in_force_and_count_a_repeated_batch_once(spark, lake):
     stops = [stop(1, crtr_type="old"), stop(2, crtr_type=None), stop(1, dt=run(9), crtr_type="new")]
-    store_typed(raw_frame(spark, STOPS, stops), STOPS, lake)
+    lake.warehouse.load(DIM_STOP, typed_frame(spark, STOPS, stops))
     land(lake, PASSENGERS, passenger(run(9), stop=1), passenger(run(9), stop=2), passenger(stop=1, on=2))
     await_all(totals.start_stop_type_totals(spark, lake))
     land(lake, PASSENGERS, passenger(stop=1, on=3), passenger(stop=2, on=None))
@@ -112,7 +118,10 @@ def test_reports_pair_across_batches_and_leave_the_state_after_a_week(spark, lak
 
     pairs = values_of(pairing.report_pairs(lake).read(spark), "passenger_dt", "trip_dt", "boardings_per_call")
     assert pairs == [(RUN, RUN, 3.0), (RUN, run(7), None)]
-    assert values_of(spark.read.parquet(f"{lake.stream_folder('pairing')}/carried-1"), "stop_id") == [98, 99]
+    assert values_of(OpenPeriods.table(lake, "pairing", "service_day").read(spark), "stop_id") == [98, 99]
+
+    deliver([passenger(on=13)], [])
+    assert values_of(pairing.late_reports(lake).read(spark), "dt", "amount") == [(RUN, 13)]
 
 
 def test_an_extract_gets_one_notice_when_it_first_completes(spark, lake):
@@ -133,3 +142,61 @@ def test_an_extract_gets_one_notice_when_it_first_completes(spark, lake):
     assert values_of(notices, "completed_at") == [full["fetched_at"]]
     progress = completion.extract_progress(lake).read(spark, completion.PROGRESS_SCHEMA)
     assert rows_of(progress) == [(1, ROUTES.name, RUN, full["fetched_at"], 2, 1, False)]
+
+
+def test_a_batch_judges_only_the_extracts_that_it_has_responses_for(spark, lake, monkeypatch):
+    lake.inbox.append(response_frame(spark, extract(ROUTES, [{}], portal=1)))
+    await_all(completion.start_completion_watch(spark, lake))
+    judged, first_completions = set(), completion.first_completions
+
+    def noting(headers):
+        judged.update(values_of(headers, "portal_id"))
+        return first_completions(headers)
+
+    monkeypatch.setattr(completion, "first_completions", noting)
+    lake.inbox.append(response_frame(spark, extract(ROUTES, [{}], portal=2)))
+    await_all(completion.start_completion_watch(spark, lake))
+    assert judged == {2}
+    assert values_of(completion.extract_progress(lake).read(spark), "portal_id", "complete") == [(1, True), (2, True)]
+
+
+@pytest.mark.parametrize("max_files", [1, 2, 16, None])
+def test_batch_sizes_do_not_matter_when_the_files_of_many_run_dates_land_in_any_order(spark, lake, max_files):
+    for feed, make in ((PASSENGERS, passenger), (TRIPS, trip)):
+        correction = make(run(3), **{feed.source_of("base_ymd"): ymd(RUN), feed.measure: 48})
+        rows = [make(run(70)), correction, make(run(35)), make(RUN)]
+        land(lake, feed, *rows)
+        for age, row in enumerate(reversed(rows), 1):
+            (path,) = data_files(f"{lake.landing_folder(feed)}/dt={row['dt']}")
+            os.utime(path, (time.time() - age,) * 2)
+    pace = Pace(max_files=max_files)
+    await_all(totals.start_weekly_totals(spark, lake, pace) + pairing.start_pairing(spark, lake, pace))
+
+    weeks = totals.weekly_totals(lake).read(spark, totals.WEEKLY_SCHEMA)
+    assert rows_of(weeks) == [(MONDAY, 1, 1, 48.0), (run(28), 1, 1, 1.0), (run(63), 1, 1, 1.0)]
+    days = [(0, 0), (0, 3), (3, 0), (3, 3), (35, 35), (70, 70)]
+    pairs = values_of(pairing.report_pairs(lake).read(spark), "passenger_dt", "trip_dt")
+    assert pairs == [(run(one), run(other)) for one, other in days]
+
+
+def test_a_batch_of_one_row_opens_no_state_of_another_day_or_week(spark, lake):
+    def work_off() -> None:
+        await_all(totals.start_weekly_totals(spark, lake) + pairing.start_pairing(spark, lake))
+
+    land(lake, PASSENGERS, passenger(), passenger(run(7)))
+    land(lake, TRIPS, trip(run(7), stop=2))
+    work_off()
+    folders = [
+        OpenPeriods.table(lake, "weekly_totals", "week_start").folder_of(MONDAY),
+        OpenPeriods.table(lake, "pairing", "service_day").folder_of(run(-5)),
+        totals.weekly_totals(lake).folder_of(MONDAY),
+    ]
+    others = [path for folder in folders for path in data_files(folder)]
+    # These files are broken on purpose, so reading one would fail.
+    for path in others:
+        path.write_text("not parquet")
+    land(lake, PASSENGERS, passenger(run(7), stop=2))
+    work_off()
+    assert [path.read_text() for path in others] == ["not parquet"] * 3
+    assert values_of(pairing.report_pairs(lake).read(spark), "stop_id") == [2]
+    assert values_of(totals.weekly_totals(lake).read(spark, dates=[RUN]), "stop_days") == [2]
