@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from ridelake.analytics import marts, ridership, service, summaries
-from ridelake.geo import boundaries, districts, stops
+from ridelake.geo import boundaries, districts, rebase, stops
 from ridelake.ml import clusters, features, forecast, route_types
 from ridelake.network import changes, flows, reach, sections
-from ridelake.plans import areas, chains, landing, merges, typed, warehouse
+from ridelake.plans import area_map, areas, chains, landing, merges, typed, warehouse
 from ridelake.quality import coverage, deliveries, extracts, gates, keys, places, quarantine, values
 from ridelake.streaming import completion, ingest, pairing, totals
 
@@ -74,6 +74,8 @@ TOPICS = {
         stops.stop_transfer_clusters,
         districts.dong_stop_density,
         districts.dong_adjacency,
+        area_map.area_map_publish,
+        rebase.area_ridership_rebase,
     ),
     "Ridership and service": (
         marts.ridership_star_mart,

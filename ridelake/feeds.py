@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql.types import DateType, FloatType, IntegerType, StringType, StructField, StructType
@@ -231,6 +231,9 @@ BOUNDARIES = Feed(
     entity="dong_id",
 )
 
+# Later releases of the map, whose codes no feed uses yet.
+BOUNDARY_REVISIONS = replace(BOUNDARIES, name="dong_boundary_revision")
+
 DAILY_FEEDS = (PASSENGERS, TRIPS, AREA_BOARDINGS)
 MONTHLY_FEEDS = (ROUTE_STOPS, STOPS, ROUTES)
 API_FEEDS = DAILY_FEEDS + MONTHLY_FEEDS

@@ -143,5 +143,13 @@ def to_wkt(shape: Column, as_polygon: Column | None = None) -> Column:
     return text.otherwise(F.concat(F.lit("MULTIPOLYGON "), enclosed(polygons)))
 
 
+def from_wkt(wkt: Column) -> Column:
+    """The shape of a POLYGON or MULTIPOLYGON as :func:`to_wkt` writes them."""
+    body = F.replace(F.regexp_replace(wkt, r"\A\w+ ", ""), F.lit("EMPTY"), F.lit("()"))
+    nested = F.translate(F.regexp_replace(body, r"([^ (),]++) ([^ (),]++)", '{"x":$1,"y":$2}'), "()", "[]")
+    polygons = F.when(wkt.startswith("POLYGON"), F.concat(F.lit("["), nested, F.lit("]"))).otherwise(nested)
+    return F.from_json(polygons, SHAPE_TYPE)
+
+
 def _role_sign(ring_no: Column) -> Column:
     return F.when(ring_no == 0, 1).otherwise(-1)

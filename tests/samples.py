@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.feeds import API_FEEDS, BOARDING_HOURS, BOUNDARIES, CALL_HOURS, FEED_LAG_DAYS, Feed
+from ridelake.feeds import API_FEEDS, BOARDING_HOURS, BOUNDARIES, BOUNDARY_REVISIONS, CALL_HOURS, FEED_LAG_DAYS, Feed
 from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed
 from ridelake.sources.responses import RESPONSE_SCHEMA
@@ -130,7 +130,7 @@ def response_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def write_archive(folder: Path, **tables: list[dict]) -> str:
     """Write every table of an archive; those that aren't given are empty."""
-    for feed in (*API_FEEDS, BOUNDARIES):
+    for feed in (*API_FEEDS, BOUNDARIES, BOUNDARY_REVISIONS):
         pq.write_table(raw_table(feed, tables.get(feed.name, [])), folder / f"{feed.name}.parquet")
     pq.write_table(pa.Table.from_pylist(tables.get("api_responses", []), _RESPONSES), folder / "api_responses.parquet")
     return str(folder)
