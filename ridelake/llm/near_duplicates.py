@@ -56,7 +56,11 @@ def _pairs_with_pivots(members: DataFrame, company: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links among candidate pairs. Only those whose sketches are close enough fetch their texts."""
+    """The links among candidate pairs. Only those whose sketches are close enough fetch their texts.
+
+    A pivot may be the ``dst`` of a third of all pairs. It is joined last, when the rows already weigh what they will
+    cost, so that adaptive execution sees the skew and splits it.
+    """
     a, b = F.col("a"), F.col("b")
 
     def with_ends(rows: DataFrame, column: str) -> DataFrame:
@@ -64,9 +68,8 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
             rows = rows.join(suspects.select(F.col("node").alias(end), F.struct("size", column).alias(name)), end)
         return rows
 
-    distinct = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
     plausible = (
-        with_ends(distinct, "registers")
+        with_ends(pairs.distinct(), "registers")
         .where(is_similar(F.least(a.size, b.size), a.size, b.size, similarity.percent))
         .select("src", "dst", hyperminhash.estimated_jaccard(a, b).alias("estimate"))
         .where(F.col("estimate") >= similarity.least_estimate)
