@@ -14,6 +14,7 @@ from ridelake.operators.joins import look_up, tiled_join
 from ridelake.runtime import materialize
 
 _BITMAP_WORDS = 8
+_TILE_ROWS = 200
 
 
 def is_similar(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -68,12 +69,13 @@ def possible_links(elements: DataFrame, percent: int) -> DataFrame:
     larger = look_up(prefixes.withColumn("for_main", component == main), smallest, lane, "inner")
     larger = materialize(larger.where(is_similar(rest, size, F.col("smallest"), percent)))
 
-    described = F.struct("node", "component", "size", "shared", "rest", "bitmap")
+    described = F.struct("size", "node", "component", "shared", "rest", "bitmap")
     a, b = F.col("a"), F.col("b")
     differing = sum(F.bit_count(a.bitmap[index].bitwiseXOR(b.bitmap[index])) for index in range(_BITMAP_WORDS))
     most_overlap = F.least(a.rest, b.rest, F.shiftright(a.shared + b.shared - differing, 1))
+    sides = larger.select(*lane, described.alias("a")), smaller.select(*lane, described.alias("b"))
     return (
-        tiled_join(larger.select(*lane, described.alias("a")), smaller.select(*lane, described.alias("b")), lane)
-        .where((a.component != b.component) & (a.size >= b.size) & is_similar(most_overlap, a.size, b.size, percent))
+        tiled_join(*sides, lane, _TILE_ROWS)
+        .where((a.component != b.component) & (a > b) & is_similar(most_overlap, a.size, b.size, percent))
         .select(a.node.alias("src"), b.node.alias("dst"))
     )
