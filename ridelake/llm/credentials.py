@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import corpus, spans
+from ridelake.llm.rows import row_key
 from ridelake.llm.spans import Finder
 from ridelake.runtime import materialize
 
@@ -121,14 +122,9 @@ def linked_candidates(parts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """Each row's ``doc_id`` and its ``spans`` (kind, start, end, role, scope), by start and then kind.
-
-    A null or empty text has no spans. Parts are linked only within their own row, so repeated rows and ids, and null
-    ids, each get the result of their text. Texts are read once and never shuffled.
-    """
+def _found_spans(docs: DataFrame, reach: int) -> DataFrame:
     found = materialize(
-        docs.select("doc_id", credential_parts().alias("parts")).withColumn("row", F.monotonically_increasing_id())
+        docs.select(row_key(), credential_parts().alias("parts")).withColumn("row", F.monotonically_increasing_id())
     )
     strong = spans.of_kinds("parts", *STRONG_KINDS)
     has_candidates = F.size(strong) < F.size("parts")
@@ -136,12 +132,26 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     linked = linked_candidates(doubtful.select("row", F.explode("parts").alias("part")), reach)
     confirmed = doubtful.join(linked.groupBy("row").agg(F.collect_list("part").alias("linked")), "row", "left")
     return (
-        confirmed.select("doc_id", F.concat(strong, F.coalesce("linked", F.array())).alias("spans"))
-        .union(found.where(~has_candidates).select("doc_id", strong))
+        confirmed.select("key", F.concat(strong, F.coalesce("linked", F.array())).alias("spans"))
+        .union(found.where(~has_candidates).select("key", strong))
         .withColumn("spans", spans.ordered(F.col("spans"), list(_ROLES), by_kind_first=False))
     )
 
 
+def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+    """Each row's ``doc_id`` and its ``spans`` (kind, start, end, role, scope), by start and then kind.
+
+    A null or empty text has no spans. Parts are linked only within their own row, so repeated rows and ids, and null
+    ids, each get the result of their text. Texts are read once and never shuffled.
+    """
+    return _found_spans(docs, reach).select("key.doc_id", "spans")
+
+
+def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+    """All rows and columns of the documents, with ``[KIND]`` in place of every span in ``text``."""
+    return spans.redact_documents(docs, _found_spans(docs, reach))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document: counts and a digest of the strong matches, and all spans."""
     return scan_secrets(corpus.documents(spark, data_dir)).select(

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import corpus, spans
 from ridelake.llm.bounds import wilson_lower
-from ridelake.llm.rows import row_key, wrapped
+from ridelake.llm.rows import row_key
 from ridelake.llm.spans import Finder
-from ridelake.operators.joins import look_up, sized
+from ridelake.operators.joins import look_up
 from ridelake.runtime import materialize, measured
 
 MIN_CONFIDENCE = 0.5
@@ -186,11 +186,7 @@ def redact_personal_data(
     docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, generations: int = GENERATIONS
 ) -> DataFrame:
     """All rows and columns of the documents, with ``[KIND]`` in place of every span in ``text``."""
-    affected = _found_spans(docs, min_confidence, generations).where(F.size("spans") > 0).dropDuplicates(["key"])
-    affected, size = measured(materialize, affected, spans=F.sum(F.size("spans")))
-    clean = F.col("doc").withField("text", spans.redacted(F.col("doc.text"), F.col("spans")))
-    joined = wrapped(docs, row_key()).join(sized(affected, size["spans"] or 0), "key", "left")
-    return joined.select(clean.alias("doc")).select("doc.*")
+    return spans.redact_documents(docs, _found_spans(docs, min_confidence, generations))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.batches import per_text, whole_text
+from ridelake.llm.rows import row_key, wrapped
+from ridelake.operators.joins import sized
+from ridelake.runtime import materialize, measured
 
 
 class Span(NamedTuple):
@@ -106,3 +109,18 @@ def redacted(text: Column, spans: Column) -> Column:
 
     affected = F.size(spans) > 0
     return F.when(affected, F.arrow_udf(redact, "string")(whole_text(F.when(affected, text)), spans)).otherwise(text)
+
+
+def redact_documents(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """All rows and columns of the documents, redacted by the ``spans`` that were found for each ``key``.
+
+    A row without spans stays as it is. In the others ``n_chars``, if there is such a column, is counted anew.
+    """
+    affected = found.where(F.size("spans") > 0).dropDuplicates(["key"])
+    affected, size = measured(materialize, affected, spans=F.sum(F.size("spans")))
+    rows = wrapped(docs, row_key()).join(sized(affected, size["spans"] or 0), "key", "left")
+    doc = F.col("doc").withField("text", F.col("clean"))
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.nvl2("spans", F.length("clean"), "doc.n_chars"))
+    rows = rows.withColumn("clean", redacted(F.col("doc.text"), F.col("spans")))
+    return rows.select(doc.alias("doc")).select("doc.*")

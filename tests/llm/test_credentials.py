@@ -6,7 +6,7 @@ from hashlib import sha256
 from random import Random
 
 from ridelake.llm import corpus
-from ridelake.llm.credentials import STRONG_KINDS, credential_parts, scan_secrets, secret_spans
+from ridelake.llm.credentials import STRONG_KINDS, credential_parts, redact_secrets, scan_secrets, secret_spans
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, scrambles
 
@@ -73,6 +73,12 @@ def test_a_text_made_of_credentials_is_not_compared_pair_by_pair(spark):
     assert len(row.spans) == 40_000
 
 
+def test_redaction_covers_linked_parts_and_leaves_lone_ones(spark):
+    texts = [f"user = ann, token = '{'0123abcd' * 3}'", "user = ann", None]
+    redacted = by_id(redact_secrets(documents(spark, texts)))
+    assert [row.text for row in redacted] == ["user = [LOGIN], [ASSIGN]'", "user = ann", None]
+
+
 def test_the_report_on_the_sample(spark, sample):
     for doc, row in zip(by_id(corpus.documents(spark, sample)), by_id(secret_spans(spark, sample)), strict=True):
         spans = plain.strong_secrets(doc.text)

@@ -128,9 +128,9 @@ def test_what_each_filter_keeps(results):
 
 
 def test_redaction_reaches_the_end_of_a_long_text_and_changes_no_other(results):
-    texts = (text and text.replace("ann@example.com", "[EMAIL]") for _, text, *_ in ROWS)
-    expected = Counter((text, None if text is None else len(text)) for text in texts)
-    assert Counter((row.text, row.n_chars) for row in rows_from(results, "personal_data")) == expected
+    clean = LONG.replace("ann@example.com", "[EMAIL]")
+    expected = Counter((21, clean, "en", "web", len(clean)) if row[0] == 21 else row for row in ROWS)
+    assert Counter(row[:5] for row in rows_from(results, "personal_data")) == expected
 
 
 def test_every_row_is_packed(results):
