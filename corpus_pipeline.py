@@ -8,7 +8,6 @@ repeated rows one survives the second. With no documents left, the result is emp
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelake.llm import cli, corpus, decontamination, near_duplicates, packing, personal_data, quality
 from ridelake.runtime import materialize, spread
@@ -27,8 +26,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count the characters anew."""
-    return personal_data.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return personal_data.redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
