@@ -19,6 +19,7 @@ _BELIEF_TEXTS = 2.0
 # Voters that agree less than this, beyond what the class explains, are no echo of each other.
 _LEAST_CORRELATION = 0.2
 
+_LEAST_UNKNOWN_TEXTS = 1_000.0
 _MAX_ITERATIONS = 200
 
 
@@ -96,9 +97,16 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray) -> LabelModel:
-    """Fit to rows of votes that occur ``counts`` times. ``known`` is their class or NaN; ``guess`` starts the rest."""
+    """Fit to rows of votes that occur ``counts`` times. ``known`` is their class or NaN; ``guess`` starts the rest.
+
+    All rows of unknown class together weigh no more than the known ones (Nigam et al., 2000). Otherwise the hidden
+    class can drift to whatever else explains many votes, such as a language or a much-copied text.
+    """
+    unknown = np.isnan(known)
+    allowance = max(counts[~unknown].sum(), _LEAST_UNKNOWN_TEXTS)
+    counts = np.where(unknown, counts * allowance / max(counts[unknown].sum(), allowance), counts)
     for _ in range(_MAX_ITERATIONS):
-        chances = np.where(np.isnan(known), guess, known)
+        chances = np.where(unknown, guess, known)
         model = _maximise(votes, counts * np.stack([1 - chances, chances]))
         guess, before = model.posterior(votes), guess
         if np.allclose(guess, before, rtol=0, atol=1e-5):

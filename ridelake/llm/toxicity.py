@@ -1,9 +1,9 @@
 """Toxicity scores by weak supervision.
 
-Word lists and patterns vote on every text. Some lists are written by hand; others are induced from labelled texts, so
-they cover any language. A label model learns from the votes on the whole corpus how accurate and how correlated the
-voters are. Its posteriors label the training texts of a logistic regression on words and patterns,
-which weighs each of them on its own. The score depends on nothing but the text.
+Word lists and patterns vote on every text. Some lists are written by hand. Others are induced from labelled texts, and
+then from the company that known terms keep in unlabelled ones, so they cover any language. A label model learns from
+the votes on the whole corpus how accurate and how correlated the voters are. Its posteriors label the training texts of
+a logistic regression, which weighs each word and pattern on its own. The score depends on nothing but the text.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ridelake.llm import corpus
 from ridelake.llm.batches import lists, per_text
 from ridelake.llm.bounds import wilson_lower
+from ridelake.llm.hyperminhash import shingles
 from ridelake.llm.label_model import LabelModel, fit_label_model
 from ridelake.llm.rows import binary_labels
 from ridelake.llm.words import split_words
@@ -48,10 +49,11 @@ PATTERNS = {
     "<exclaiming>": r"[!?]{3}",
 }
 
-_INDUCED_VOTERS = 6
+_INDUCED_VOTERS, _ASSOCIATED_VOTERS = 4, 3
+_SHINGLE_WORDS = 3
 
-# A term is telling if most of its texts are toxic, with so many standard errors to spare.
-_LEAST_PRECISION, _Z = 0.5, 2.0
+# A term is telling if this share of its texts is toxic, with so many standard errors to spare.
+_LEAST_PRECISION, _Z = 0.35, 3.0
 
 # The precision of the Gaussian prior on each weight.
 _PENALTY = 0.1
@@ -63,8 +65,8 @@ _LEAST_WEIGHT = 1.0
 class Training(NamedTuple):
     """Bounds on fitting. The label model counts the votes on all texts regardless.
 
-    Lists are induced from at most ``labelled_rows`` labelled rows. The classifier sees those and about
-    ``unlabelled_rows`` others, all chosen by hash, and chooses among the ``terms`` most telling words.
+    Lists are induced from at most ``labelled_rows`` labelled rows. They are widened, and the classifier is
+    fitted, on those and about ``unlabelled_rows`` others, all chosen by hash. Each step adds at most ``terms`` words.
     """
 
     labelled_rows: int = 100_000
@@ -109,40 +111,43 @@ def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> DataFrame:
-    """The terms whose texts are most surely toxic, best first, from rows of ``features`` and a ``label`` from 0 to 1."""
-    return (
-        examples.select(F.explode("features").alias("term"), "label")
+def _new_terms(texts: DataFrame, known: list[str], limit: int) -> list[str]:
+    """Terms beyond the known ones that mark toxic texts, the best first.
+
+    A ``text`` without a ``label`` counts as toxic if it has a known term. Each toxic text nominates its two most
+    telling new terms, which leaves out the rare words that merely happen to stand beside those.
+    """
+
+    def examples(only: list[str] | None) -> DataFrame:
+        label = F.coalesce("label", F.arrays_overlap("features", _strings(known)).cast("int"))
+        return texts.select(features(only=only), "label").withColumn("label", label)
+
+    telling = (
+        examples(None)
+        .select(F.explode("features").alias("term"), "label")
         .groupBy("term")
-        .agg(F.round(wilson_lower(F.sum("label"), F.count("*"), _Z), 9).alias("precision"))
+        .agg(wilson_lower(F.sum("label"), F.count("*"), _Z).alias("precision"))
         .where(F.col("precision") >= _LEAST_PRECISION)
-        .orderBy(F.desc("precision"), "term")
-        .limit(limit)
     )
+    old = {*known, *PATTERNS}
+    best = telling.orderBy(F.desc("precision"), "term").take(limit + len(old))
+    ranked = [row.term for row in best if row.term not in old][:limit]
+    nominees = F.slice(F.array_intersect(_strings(ranked), "features"), 1, 2)
+    nominated = examples([*known, *ranked]).where("label = 1").select(F.explode(nominees)).distinct()
+    return sorted((row[0] for row in nominated.collect()), key=ranked.index)
 
 
-def induce_lexicons(labelled: DataFrame, limit: int) -> dict[str, tuple[str, ...]]:
-    """Word lists from rows of ``text`` and ``label``.
-
-    Each toxic text nominates its two most telling terms. The rare words that merely happen to stand in a much-copied
-    toxic text are thus left out.
-    """
-    telling = _telling_terms(labelled.select(features(), "label"), limit)
-    ranked = [row.term for row in telling.collect() if row.term not in PATTERNS]
-    toxic = labelled.where("label = 1").select(features(only=ranked))
-    nominated = toxic.select(F.explode(F.slice(F.array_intersect(_strings(ranked), "features"), 1, 2))).distinct()
-    terms = sorted((row[0] for row in nominated.collect()), key=ranked.index)
-    return {f"induced {turn + 1}": tuple(terms[turn::_INDUCED_VOTERS]) for turn in range(_INDUCED_VOTERS)[: len(terms)]}
+def _dealt(name: str, terms: list[str], count: int) -> dict[str, tuple[str, ...]]:
+    return {f"{name} {turn + 1}": tuple(terms[turn::count]) for turn in range(min(count, len(terms)))}
 
 
 def _terms_of(voters: Mapping[str, Collection[str]]) -> list[str]:
     return sorted(set().union(*voters.values()))
 
 
-def _with_votes(examples: DataFrame, voters: Mapping[str, Collection[str]]) -> DataFrame:
-    votes = F.array(*(F.arrays_overlap("heard", _strings(terms)).cast("int") for terms in voters.values()))
-    heard = examples.withColumn("heard", F.array_intersect("features", _strings(_terms_of(voters))))
-    return heard.withColumn("votes", votes).drop("heard")
+def _with_votes(texts: DataFrame, voters: Mapping[str, Collection[str]]) -> DataFrame:
+    votes = F.array(*(F.arrays_overlap("features", _strings(terms)).cast("int") for terms in voters.values()))
+    return texts.select(features(only=_terms_of(voters)), "label").withColumn("votes", votes)
 
 
 def _with_posterior(voted: DataFrame, model: LabelModel) -> DataFrame:
@@ -153,14 +158,14 @@ def _with_posterior(voted: DataFrame, model: LabelModel) -> DataFrame:
     return voted.select("features", F.coalesce("label", _sigmoid(log_odds)).alias("label"))
 
 
-def _fit_voters(texts: DataFrame, voters: Mapping[str, Collection[str]]) -> tuple[LabelModel, int]:
-    """The label model for the votes on all texts, and the number of texts."""
-    voted = _with_votes(texts.select(features(only=_terms_of(voters)), "label"), voters)
+def _fit_voters(texts: DataFrame, voters: Mapping[str, Collection[str]]) -> LabelModel:
+    """The label model for the votes on all texts."""
+    voted = _with_votes(texts, voters)
     combinations = voted.groupBy("votes", F.col("label").cast("double").alias("label")).count().toArrow()
     votes = pc.list_flatten(combinations["votes"]).to_numpy().reshape(-1, len(voters))
     counts = combinations["count"].to_numpy()
     guess = np.where(votes[:, [name not in PATTERNS for name in voters]].any(axis=1), 0.9, 0.01)
-    return fit_label_model(votes, counts, combinations["label"].to_numpy(), guess), int(counts.sum())
+    return fit_label_model(votes, counts, combinations["label"].to_numpy(), guess)
 
 
 def _fit_classifier(examples: DataFrame, vocabulary: list[str]) -> tuple[dict[str, float], float]:
@@ -188,6 +193,24 @@ def _fit_classifier(examples: DataFrame, vocabulary: list[str]) -> tuple[dict[st
     return fit([term for term, weight in weights.items() if weight >= least])
 
 
+def _training_ids(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The bounded sample, with labels. Texts with the same least or greatest shingle count once, as copies.
+
+    Otherwise every word of a toxic text that was copied a thousand times would look toxic.
+    """
+    known = binary_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(training.labelled_rows)
+    by_lot = F.pmod(F.xxhash64("text"), F.lit(texts.count() + 1)) < training.unlabelled_rows
+    drawn = (
+        texts.join(F.broadcast(materialize(known)), "doc_id", "left")
+        .where(F.col("label").isNotNull() | by_lot)
+        .select("doc_id", "label", shingles(_SHINGLE_WORDS).alias("own"))
+        .select("doc_id", "label", F.array_min("own").alias("least"), F.array_max("own").alias("greatest"))
+    )
+    once = drawn.groupBy("label", "least").agg(F.min(F.struct("greatest", "doc_id")).alias("one"))
+    once = once.groupBy("label", "one.greatest").agg(F.min("one.doc_id").alias("doc_id"))
+    return materialize(once.select("doc_id", "label", F.lit(True).alias("is_drawn")).distinct())
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from documents and the ``toxic`` labels of any number of them.
 
@@ -195,19 +218,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     written by hand still make a model, since the words of each list also count as tiny texts.
     """
     spark = docs.sparkSession
-    known = binary_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(training.labelled_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(materialize(known)), "doc_id", "left")
-    is_labelled = F.col("label").isNotNull()
-
-    voters = LEXICONS | {name: (name,) for name in PATTERNS} | induce_lexicons(texts.where(is_labelled), training.terms)
-    label_model, count = _fit_voters(texts, voters)
-
-    def weakly_labelled(examples: DataFrame) -> DataFrame:
-        return _with_posterior(_with_votes(examples, voters), label_model)
+    texts = docs.select("doc_id", "text")
+    texts = texts.join(F.broadcast(_training_ids(texts, labels, training)), "doc_id", "left")
+    sample = texts.where("is_drawn")
+    induced = _new_terms(sample.where("label IS NOT NULL"), [], training.terms)
+    voters = LEXICONS | _dealt("induced", induced, _INDUCED_VOTERS)
+    voters |= _dealt("associated", _new_terms(sample, _terms_of(voters), training.terms), _ASSOCIATED_VOTERS)
+    voters |= {name: (name,) for name in PATTERNS}
+    label_model = _fit_voters(texts, voters)
 
-    sample = texts.where(is_labelled | (F.pmod(F.xxhash64("text"), F.lit(max(count, 1))) < training.unlabelled_rows))
-    telling = _telling_terms(weakly_labelled(sample.select(features(), "label")), training.terms)
-    vocabulary = sorted({*_terms_of(voters), *(row.term for row in telling.collect())})
     tiny_texts = [
         example
         for terms, accuracy in zip(voters.values(), label_model.accuracies.tolist())
@@ -215,9 +234,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         if term not in PATTERNS
         for example in (([term], accuracy), ([], 0.0))
     ]
-    examples = weakly_labelled(sample.select(features(only=vocabulary), "label"))
+    examples = _with_posterior(_with_votes(sample, voters), label_model)
     examples = examples.union(small_frame(spark, tiny_texts, "features array<string>, label double"))
-    return ToxicityModel(*_fit_classifier(examples, vocabulary), voters, label_model)
+    return ToxicityModel(*_fit_classifier(examples, _terms_of(voters)), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

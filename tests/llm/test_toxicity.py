@@ -13,7 +13,7 @@ from ridelake.llm import corpus
 from ridelake.llm.label_model import fit_label_model
 from ridelake.llm.toxicity import LEXICONS, THRESHOLD, features, score_toxicity, toxicity_scores, train_toxicity
 from ridelake.runtime import small_frame
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import by_id, documents, prose, reworded
 
 
 def test_accuracies_and_an_echo_are_learned_without_labels():
@@ -37,17 +37,32 @@ def test_features_are_words_and_patterns(spark):
     assert sorted(row.features) == ["<dismissal>", "<exclaiming>", "shut", "stupidly", "up"]
 
 
-def test_one_listed_or_induced_term_decides_and_length_alone_does_not(spark):
+def test_one_listed_induced_or_associated_term_decides_and_length_alone_does_not(spark):
     random = Random(2)
 
     def abusive(term: str) -> str:
         return " ".join([prose(random, 30), *random.sample(sum(LEXICONS.values(), ()), 2), term])
 
     texts = [*map(abusive, ["zork", "idiot"] * 20), *(prose(random, 30) for _ in range(600))]
+    texts += [abusive("grue") for _ in range(60)]
     labels = small_frame(spark, [(at, int(at < 40)) for at in range(200)], "doc_id bigint, toxic int")
     model = train_toxicity(documents(spark, texts), labels)
-    probes = [f"{prose(random, 30_000)} {term}" for term in ("zork", "idiot", "")]
-    assert [row.score >= THRESHOLD for row in by_id(score_toxicity(documents(spark, probes), model))] == [1, 1, 0]
+    # The made-up syllables can spell a listed word.
+    harmless = " ".join(word for word in prose(random, 30_000).split() if word != "vile")
+    probes = [f"{harmless} {term}" for term in ("idiot", "zork", "grue", "")]
+    assert [row.score >= THRESHOLD for row in by_id(score_toxicity(documents(spark, probes), model))] == [1, 1, 1, 0]
+
+
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    random = Random(3)
+    harmless = prose(random, 300)
+    toxic = [f"{prose(random, 30)} zork" for _ in range(60)]
+    toxic += [f"{reworded(random, harmless, copy % 2)} zork" for copy in range(600)]
+    texts = toxic + [prose(random, 30) for _ in range(600)]
+    labels = small_frame(spark, [(at, int(at < len(toxic))) for at in range(len(texts))], "doc_id bigint, toxic int")
+    model = train_toxicity(documents(spark, texts), labels)
+    scores = by_id(score_toxicity(documents(spark, ["zork", harmless[:200]]), model))
+    assert [row.score >= THRESHOLD for row in scores] == [True, False]
 
 
 def test_without_any_label_the_votes_alone_teach_the_classifier_english_abuse(spark, sample):
