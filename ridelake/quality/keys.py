@@ -90,11 +90,11 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     used_id = ["id_column", "id_value"]
 
     def uses(feed: Feed) -> DataFrame:
-        ids = tables.typed(feed).unpivot("dt", list(feed.key), *used_id)
+        ids = tables.published(feed).unpivot("dt", list(feed.key), *used_id)
         return ids.groupBy(F.lit(feed.name).alias("table_name"), *used_id, "dt").agg(F.count("id_value").alias("rows"))
 
     def listed(column: str, master: Feed) -> DataFrame:
-        return tables.typed(master).select(F.lit(column), column, "dt").toDF(*used_id, "snapshot")
+        return tables.published(master).select(F.lit(column), column, "dt").toDF(*used_id, "snapshot")
 
     def snapshot_for(column: str, master: Feed) -> Column:
         return F.when(F.col("id_column") == column, tables.in_force(master, F.col("dt")))

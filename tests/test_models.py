@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from ridelake.ml import route_types
-from ridelake.ml.clusters import dong_profile_clusters
-from ridelake.ml.forecast import dong_hourly_forecast, stop_boardings_forecast
+from ridelake.ml.clusters import _reseeded, dong_profile_clusters
+from ridelake.ml.forecast import dong_hourly_forecast, stop_boardings_forecast, weekly_history
 from ridelake.ml.store import latest_model
+from ridelake.runtime import small_frame
 from ridelake.sources.tables import Tables
 from tests.compare import rows_of, sql_rows, values_of
 from tests.samples import area_day, passenger, route, run
@@ -128,3 +129,18 @@ def test_no_route_is_predicted_from_its_own_label(spark, archive):
     routes = [route(1, rte_type="a", dist=1), route(2, rte_type="", dist=None), route(3, rte_type=None, dist="x")]
     first, second, unlabelled = rows_of(route_types.route_type_classifier(spark, archive(bus_route=routes)))
     assert (first[2], second[2]) == ("", "a") and unlabelled[2] in ("a", "")
+
+
+def test_every_week_with_a_past_is_a_training_case(spark):
+    days = [(1, run(-7 * weeks), float(weeks)) for weeks in range(41)]
+    values = small_frame(spark, days, "stop_id int, service_day date, value double")
+    cases = weekly_history(values, ["stop_id"], run(0)).where("has_past AND value IS NOT NULL")
+    assert values_of(cases, "week") == list(range(-39, 0))
+    assert values_of(cases.where("week = -20"), "value", "last_value", "start", "to_long") == [(20, 21, 22.5, 4)]
+
+
+def test_a_centre_without_areas_moves_to_the_farthest_area(spark):
+    rows = [(area, [share, 1 - share, *[0.0] * 22]) for area, share in enumerate([0.0, 0.1, 0.9])]
+    profiles = small_frame(spark, rows, "dong_id int, profile array<double>")
+    _, found = _reseeded(profiles, np.array([rows[0][1], [9.0] * 24]), [(0, 0, 3, rows[0][1])])
+    assert sorted(cluster[:3] for cluster in found) == [(0, 0, 2), (1, 2, 1)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from itertools import accumulate, combinations, pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -18,7 +19,7 @@ from ridelake.operators.graph import component_roots
 from ridelake.operators.joins import tiled_join
 from ridelake.operators.ordered import with_even_blocks, with_next, with_previous, with_running_sums
 from ridelake.operators.proximity import chain_clusters, pairs_within
-from ridelake.runtime import small_frame
+from ridelake.runtime import scratch_path, small_frame
 from tests.compare import assert_same_rows, rows_of, sql_rows, values_of
 from tests.samples import course, passenger, run
 
@@ -152,3 +153,16 @@ def test_journeys_of_the_sample_network(spark, sample):
         JOIN settled_passengers USING (rte_id, stop_id) WHERE service_day >= since GROUP BY ALL"""
     expected = fitted_pair_by_pair(sql_rows(statement, sample), 20)
     assert_same_rows(rows_of(route_origin_destination(spark, sample)), expected)
+
+
+def test_a_tiled_left_join_keeps_each_unmatched_row_once(spark):
+    left = small_frame(spark, [(key, number) for key in (None, 1, 2, 3) for number in range(7)], "key int, a int")
+    right = small_frame(spark, [(1, 0)] * 9 + [(2, 5), (None, 6)], "key int, b int")
+    assert rows_of(tiled_join(left, right, ["key"], 2, "left")) == rows_of(left.join(right, "key", "left"))
+
+
+def test_a_long_search_for_components_stores_only_two_edge_tables(spark):
+    folder = Path(scratch_path(spark, "any")).parent
+    before = set(folder.glob("*"))
+    roots = component_roots(spark.range(40).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
+    assert values_of(roots, "root") == [0] * 40 and len(set(folder.glob("*")) - before) == 2

@@ -13,7 +13,7 @@ from ridelake.feeds import PASSENGERS, ROUTES, STOPS, TRIPS
 from ridelake.geo.boundaries import boundary_ring_orientation
 from ridelake.lake import DIM_STOP, fact_name
 from ridelake.network import reach
-from ridelake.operators import joins, star
+from ridelake.operators import joins, proximity, star
 from ridelake.plans.typed import load_typed
 from ridelake.plans.warehouse import load_facts
 from ridelake.sinks.table import Table
@@ -155,3 +155,20 @@ def test_the_distance_search_shuffles_only_the_links_at_its_frontier(cluster, sa
     reach.shortest_distance_from_hub(cluster, sample)
     assert count_of("Exchange", plans[0]) == 1
     assert re.search(r"Window \(.*- Exchange \(.*BroadcastHashJoin LeftSemi", plans[0], re.DOTALL)
+
+
+def test_two_crowded_squares_without_a_match_are_compared_by_many_tasks(cluster, monkeypatch):
+    tasks = []
+
+    def noting(left, right, key):
+        joined = joins.tiled_join(left, right, key, tile_rows=50)
+        tasks.extend(values_of(joined.groupBy(F.spark_partition_id()).count(), "count"))
+        return joined
+
+    # Two parallel diagonals 101 m apart, whose boxes are nearer than that.
+    along, across = F.col("id") / 40, F.col("id") % 2 * 101 / 2**0.5
+    lat, lon = (1 + along + across) / 111_195, (90 + along - across) / 111_195
+    monkeypatch.setattr(proximity, "tiled_join", noting)
+    clusters = proximity.chain_clusters(cluster.range(1000).select("id", lat.alias("lat"), lon.alias("lon")), "id", 100)
+    assert values_of(clusters.select("cluster_id").distinct(), "cluster_id") == [0, 1]
+    assert sum(tasks) == 500**2 and max(tasks) < sum(tasks) / 3
