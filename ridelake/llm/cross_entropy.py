@@ -5,13 +5,14 @@ every document, scaled to the target's size. A text's score is the mean differen
 
 The models grow with the corpus and are never gathered. Texts are stored as blocks of token ids. Each block sends its
 distinct bigrams, already counted, to the shards that own them. A shard adds them up and answers with the totals, and
-the block scores its tokens. So a bigram that is in every text costs its shard one entry per block.
+the block scores its tokens. The shard of a very common bigram hears from every block, so the blocks are also dealt
+into lanes, which exchange subtotals.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,10 @@ _END, _UNKNOWN = 0, 1
 # After so many occurrences of a word, what was seen to follow it weighs as much as the unigram model.
 SMOOTHING = 500.0
 
-SHARD_TOKENS = 3_000_000
+# What one task adds up: a shard's share of all tokens, from at most so many blocks. Neither changes a score.
+SHARD_TOKENS, LANE_BLOCKS = 3_000_000, 1_000_000
+
+_MODELS = ("target", "overall")
 _BLOCK_BYTES = 4 << 20
 _ODD = np.uint32(0x9E3779B1)
 
@@ -71,7 +75,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _choose_vocabulary(texts: DataFrame, size: int) -> _Vocabulary:
     """The words that the target has at least twice, or as much more often as it takes for them to fit."""
-    sums = {name: F.sum(name) for name in ("target", "overall")}
+    sums = {name: F.sum(name) for name in _MODELS}
     counts = texts.mapInArrow(_count_words, "word bigint, target bigint, overall bigint")
     counts, totals = measured(
         materialize, counts.groupBy("word").agg(*(total.alias(name) for name, total in sums.items())), **sums
@@ -114,38 +118,62 @@ def _owners(tokens: np.ndarray) -> np.ndarray:
     return np.cumsum(np.roll(tokens, 1) == _END) - 1
 
 
-def _bigram_totals(blocks: DataFrame, shards: int) -> DataFrame:
-    """For each ``block`` and ``shard``, the corpus counts of the block's bigrams there, in their order."""
+def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """One row per block and shard, with the block's distinct ``bigrams`` there and its own counts of them."""
+    for batch in batches:
+        for block, in_target, stored in zip(batch["block"], batch["in_target"], batch["tokens"]):
+            tokens = np.frombuffer(stored.as_buffer(), "<u2")
+            bigrams, which, overall = np.unique(_bigrams(tokens), return_inverse=True, return_counts=True)
+            target = np.bincount(which[np.array(in_target.values)[_owners(tokens)]], minlength=len(bigrams))
+            shard = bigrams.astype(np.int64) * shards >> 32
+            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)).astype(np.int32)
+            dealt = {"bigrams": bigrams, "target": target, "overall": overall}
+            yield pa.record_batch(
+                {"block": pa.repeat(block, len(cuts) - 1), "shard": shard[cuts[:-1]]}
+                | {name: pa.ListArray.from_arrays(cuts, values.astype(np.int32)) for name, values in dealt.items()}
+            )
+
+
+def _added_up(*tables: pa.Table) -> tuple[pa.DictionaryArray, dict[str, np.ndarray]]:
+    """The bigrams of all rows, and each model's total for every distinct one."""
+
+    def flat(name: str) -> np.ndarray:
+        return np.concatenate([pc.list_flatten(table[name]).to_numpy() for table in tables])
+
+    bigrams = pc.dictionary_encode(flat("bigrams"))
+    return bigrams, {model: np.bincount(bigrams.indices, flat(model)).astype(np.int64) for model in _MODELS}
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, in_target, stored in zip(batch["block"], batch["in_target"], batch["tokens"]):
-                tokens = np.frombuffer(stored.as_buffer(), "<u2")
-                bigrams, which, overall = np.unique(_bigrams(tokens), return_inverse=True, return_counts=True)
-                target = np.bincount(which[np.array(in_target.values)[_owners(tokens)]], minlength=len(bigrams))
-                shard = bigrams.astype(np.int64) * shards >> 32
-                cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)).astype(np.int32)
-                dealt = {"bigrams": bigrams, "target": target, "overall": overall}
-                yield pa.record_batch(
-                    {"block": pa.repeat(block, len(cuts) - 1), "shard": shard[cuts[:-1]]}
-                    | {name: pa.ListArray.from_arrays(cuts, values.astype(np.int32)) for name, values in dealt.items()}
-                )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        bigrams = asked["bigrams"].combine_chunks()
-        which = numbered(bigrams.flatten())
-
-        def totals(name: str) -> pa.Array:
-            sums = np.bincount(which, pc.list_flatten(asked[name]).to_numpy()).astype(np.int64)
-            return pa.ListArray.from_arrays(bigrams.offsets, sums[which])
-
-        return pa.table(
-            {"block": asked["block"], "shard": asked["shard"], "target": totals("target"), "overall": totals("overall")}
-        )
 
-    keys = "block bigint, shard bigint"
-    asked = blocks.drop("doc_id").mapInArrow(ask, f"{keys}, bigrams array<int>, target array<int>, overall array<int>")
-    return asked.groupBy("shard").applyInArrow(answer, f"{keys}, target array<bigint>, overall array<bigint>")
+def _subtotals(asked: pa.Table) -> pa.Table:
+    bigrams, totals = _added_up(asked)
+    listed = {name: [values] for name, values in ({"bigrams": bigrams.dictionary.to_numpy()} | totals).items()}
+    return pa.table({"shard": asked["shard"][:1], "lane": asked["lane"][:1]} | listed)
+
+
+def _answer(asked: pa.Table, other_lanes: pa.Table) -> pa.Table:
+    bigrams, totals = _added_up(asked, other_lanes)
+    cuts = np.append(0, np.cumsum(pc.list_value_length(asked["bigrams"]).to_numpy())).astype(np.int32)
+    which = bigrams.indices[: cuts[-1]].to_numpy()
+    answers = {model: pa.ListArray.from_arrays(cuts, total[which]) for model, total in totals.items()}
+    return pa.table({"block": asked["block"], "shard": asked["shard"]} | answers)
+
+
+def _bigram_totals(blocks: DataFrame, shards: int, lanes: int) -> DataFrame:
+    """For each ``block`` and ``shard``, the corpus counts of the block's bigrams there, in their order."""
+    own_counts, totals = "target array<int>, overall array<int>", "target array<bigint>, overall array<bigint>"
+    asked = (
+        blocks.drop("doc_id")
+        .mapInArrow(partial(_ask, shards=shards), f"block bigint, shard bigint, bigrams array<int>, {own_counts}")
+        .withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+        .groupBy("shard", "lane")
+    )
+    other_lanes = (
+        asked.applyInArrow(_subtotals, f"shard bigint, lane int, bigrams array<int>, {totals}")
+        .where(F.lit(lanes > 1))
+        .withColumn("lane", F.explode(F.array_remove(F.lit(list(range(lanes))), F.col("lane"))))
+        .groupBy("shard", "lane")
+    )
+    return asked.cogroup(other_lanes).applyInArrow(_answer, f"block bigint, shard bigint, {totals}")
 
 
 def _score(block: pa.Table, totals: pa.Table, vocabulary: _Vocabulary, smoothing: float) -> pa.Table:
@@ -186,6 +214,7 @@ def cross_entropy_difference(
     vocabulary_size: int = VOCABULARY_SIZE,
     smoothing: float = SMOOTHING,
     shard_tokens: int = SHARD_TOKENS,
+    lane_blocks: int = LANE_BLOCKS,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``target_bits`` and ``background_bits`` per token, and their difference.
 
@@ -198,7 +227,8 @@ def cross_entropy_difference(
     texts = docs.select("doc_id", whole_text().alias("text"), F.coalesce(in_target, F.lit(False)).alias("in_target"))
     vocabulary = _choose_vocabulary(texts, vocabulary_size)
     blocks = _encode(texts, vocabulary)
-    totals = _bigram_totals(blocks, math.ceil(vocabulary.overall.sum() / shard_tokens))
+    shards, lanes = int(vocabulary.overall.sum()) // shard_tokens + 1, blocks.count() // lane_blocks + 1
+    totals = _bigram_totals(blocks, shards, lanes)
 
     def score(block: pa.Table, own_totals: pa.Table) -> pa.Table:
         return _score(block, own_totals, vocabulary, smoothing)

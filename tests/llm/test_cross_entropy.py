@@ -14,12 +14,12 @@ from tests.llm import plain
 from tests.llm.corpora import by_id, documents, prose
 
 
-@pytest.mark.parametrize(("vocabulary_size", "shard_tokens"), [(20, 10**6), (1 << 16, 100)])
-def test_losses_equal_those_of_plain_models(spark, vocabulary_size, shard_tokens):
+@pytest.mark.parametrize(("vocabulary_size", "limits"), [(20, ()), (1 << 16, (100,)), (20, (60, 2))])
+def test_losses_equal_those_of_plain_models(spark, vocabulary_size, limits):
     random = Random(1)
     texts = [None, "", "Ba, ba. (BA) ...", *[prose(random, 30)] * 20, *(prose(random, size) for size in range(70))]
     in_target = F.col("doc_id") % 3 == 0
-    scored = cross_entropy_difference(documents(spark, texts), in_target, vocabulary_size, 5.0, shard_tokens)
+    scored = cross_entropy_difference(documents(spark, texts).repartition(7), in_target, vocabulary_size, 5.0, *limits)
     expected = plain.cross_entropies([(text, at % 3 == 0) for at, text in enumerate(texts)], vocabulary_size, 5.0)
     for text, row, (target, background) in zip(texts, by_id(scored), expected, strict=True):
         assert row[1:] == pytest.approx((len(plain.words(text)) + 1, target, background, target - background))
