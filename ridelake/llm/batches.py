@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,6 +19,8 @@ Kernel = Callable[[pa.Array], "pa.Array | list"]
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as kernels expect it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
@@ -38,12 +40,21 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES, limit)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark would send 10,000 texts at once, and a task holds several copies of a batch outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 7 * CHUNK_BYTES)
+
+
 def per_text(make_kernel: Callable[[], Kernel], result: str, text: Column | str = "text") -> Column:
     """One value of type ``result`` per text. Each task makes its own kernel, which may therefore keep a cache."""
+    _prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and Arrow's allocator would keep what earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
         kernel = make_kernel()
         for texts in batches:
             for chunk in chunks(texts):
