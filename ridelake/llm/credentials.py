@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import corpus, spans
 from ridelake.llm.rows import row_key
-from ridelake.llm.spans import Finder
+from ridelake.llm.spans import Finder, find, masked
 from ridelake.runtime import materialize
 
 REACH = 200
@@ -82,11 +82,11 @@ _HINT = (
 
 
 def _parts(text: str) -> list[tuple]:
-    found = spans.find(_STRONG, text)
-    rest = spans.masked(text, found)
+    found = find(_STRONG, text)
+    rest = masked(text, found)
     for finder in _WEAK:
-        candidates = spans.find([finder], rest)
-        rest = spans.masked(rest, candidates)
+        candidates = find([finder], rest)
+        rest = masked(rest, candidates)
         found += candidates
     breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
     return [(*span, _ROLES[span.kind], bisect_right(breaks, span.start)) for span in found]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridelake.llm import corpus, spans
 from ridelake.llm.bounds import wilson_lower
 from ridelake.llm.rows import row_key
-from ridelake.llm.spans import Finder
+from ridelake.llm.spans import Finder, find, masked
 from ridelake.operators.joins import look_up
 from ridelake.runtime import materialize, measured
 
@@ -67,9 +67,9 @@ _CANDIDATE = Finder(
 
 
 def _mentions(text: str) -> list[tuple]:
-    seeds = spans.find(_SEEDS, text)
-    found = seeds + spans.find([_CANDIDATE], spans.masked(text, seeds))
-    around = spans.masked(text, found)
+    seeds = find(_SEEDS, text)
+    found = seeds + find([_CANDIDATE], masked(text, seeds))
+    around = masked(text, found)
     width = _CONTEXT_CHARS
     return [
         (kind, start, end, text[start:end], around[max(0, start - width) : start], around[end : end + width])

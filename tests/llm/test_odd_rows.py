@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from random import Random
+from uuid import uuid4
 
 import pytest
+from pyspark import Broadcast
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -71,7 +76,23 @@ STAGES = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
+def shipped(tmp_path_factory):
+    """A folder that gets a copy of all Python code that is sent to tasks."""
+    folder, dumps = tmp_path_factory.mktemp("shipped"), CloudPickleSerializer.dumps
+
+    def noting(serializer, command) -> bytes:
+        pickled = dumps(serializer, command)
+        if not isinstance(command, Broadcast):
+            (folder / uuid4().hex).write_bytes(pickled)
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", noting)
+        yield folder
+
+
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory, shipped):
     """The columns and rows of each operator on each input, computed a few at a time."""
     folder = str(tmp_path_factory.mktemp("corpus"))
     labels = [(20, 1, 0), (20, 0, 0), (None, 1, 1), (21, None, None), (0, 0, 0), (99, 1, 1), (22, 7, 7)]
@@ -138,3 +159,10 @@ def test_every_row_is_packed(results):
     assert Counter(row.doc_id for row in rows if row.piece == 0) == Counter(row[0] for row in ROWS)
     assert [row.length for row in rows if row.doc_id in (0, 1, 2)] == [1, 1, 1]
     assert max(row.offset + row.length for row in rows) == packing.CAPACITY
+
+
+def test_executors_need_not_have_the_package(results, shipped):
+    wait(results.values())
+    load = "import pickle, sys; sys.modules['ridelake'] = None; [pickle.load(open(one, 'rb')) for one in sys.argv[1:]]"
+    commands = list(shipped.iterdir())
+    assert commands and subprocess.run([sys.executable, "-c", load, *commands]).returncode == 0
