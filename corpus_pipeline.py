@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.llm import cli, corpus, decontamination, near_duplicates, packing, personal_data, quality
+from ridelake.llm import corpus, decontamination, near_duplicates, packing, personal_data, quality
 from ridelake.runtime import materialize, spread
 
 
@@ -51,4 +51,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    cli.main(jobs=[run])
+    from ridelake.llm.cli import main
+
+    main(jobs=[run])
