@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import corpus
-from ridelake.llm.batches import per_text
+from ridelake.llm.batches import Kernel, per_text
 from ridelake.llm.qgrams import PassageIndex, Q, normalised
 from ridelake.llm.rows import row_key, stored_lookup, wrapped
 from ridelake.runtime import materialize, measured, small_frame
@@ -55,7 +55,7 @@ def benchmark_passages(benchmark: DataFrame, search: Search) -> DataFrame:
 def _search_block(docs: DataFrame, block: DataFrame, search: Search) -> DataFrame:
     passages = block.select("passage").distinct().toArrow()["passage"].to_pylist()
 
-    def make_kernel():
+    def make_kernel() -> Kernel:
         return PassageIndex(passages, search.edit_percent).search
 
     finds = per_text(make_kernel, "array<struct<passage: int, start: int, end: int, edits: int>>")

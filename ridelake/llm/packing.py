@@ -10,7 +10,7 @@ step begins. About ten steps pack a corpus of any size; only rows of a few numbe
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm import corpus
@@ -146,7 +146,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
 
-    def key(checksum):
+    def key(checksum: Column) -> Column:
         return F.struct("doc_id", "piece", "length", checksum.alias("checksum")).alias("key")
 
     contents = pieces.select(key(F.crc32("ids")), "ids").dropDuplicates(["key"])
