@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridelake.llm.batches import lists, per_text
-from ridelake.llm.words import split_words
+from ridelake.llm.batches import Kernel, lists, per_text
+from ridelake.llm.words import LATIN_LETTERS, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -34,7 +34,6 @@ _WORD_LEVEL = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 class _TextEncoder:
@@ -88,9 +87,9 @@ class _WordEncoder(_TextEncoder):
             self.known.clear()
         words = split_words(texts)
         bare = pc.ascii_rtrim(words.vocabulary, string.punctuation)
-        is_plain = pc.equal(pc.utf8_ltrim(bare, _LATIN_LETTERS), "")
+        is_plain = pc.equal(pc.utf8_ltrim(bare, LATIN_LETTERS), "")
         letters = pc.if_else(is_plain, pc.utf8_lower(bare), "")
-        rest = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, _LATIN_LETTERS), words.vocabulary)
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, LATIN_LETTERS), words.vocabulary)
         encoded = pc.binary_join_element_wise(self._encoded(letters, True), self._encoded(rest, False), b"")
         return pc.binary_join(lists(encoded.take(words.ids), words.owners, len(texts)), b"").to_pylist()
 
@@ -114,7 +113,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_i
         parts = (ids[start : start + capacity * width] for start in range(0, len(ids), capacity * width))
         return [(number, number * capacity, len(part) // width, part) for number, part in enumerate(parts)]
 
-    def make_kernel():
+    def make_kernel() -> Kernel:
         encode = encoder(spec)
         return lambda texts: [cut(ids + closing) for ids in encode(texts)]
 

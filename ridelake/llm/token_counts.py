@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import string
 from array import array
 from functools import lru_cache
 from itertools import accumulate
@@ -25,6 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ridelake.llm import corpus
 from ridelake.llm.batches import per_text
+from ridelake.llm.words import LATIN_LETTERS
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -35,9 +37,6 @@ _WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A word with the white space before it. No token of any prefix reaches across two of these.
-_SEGMENT = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+")
-
 # Pieces of the split pattern that fall in two when their last letter is cut off.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
@@ -61,12 +60,24 @@ def _read_tokenizer(path: Path | str) -> tuple[list[tuple[str, str]], list[str]]
     return [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]], specials
 
 
+def _segment_pattern(specials: list[str]) -> re.Pattern:
+    """Cuts before white space and between a plain word and punctuation. No token of any prefix crosses such a cut."""
+    marks = re.escape("".join(sorted(set(string.punctuation).difference(*specials))))
+    word = f"[{LATIN_LETTERS}]++(?=[{marks} ])|[^{_WHITE_SPACE}]+"
+    return re.compile(f"[{_WHITE_SPACE}]*+(?:{word})|[{_WHITE_SPACE}]+")
+
+
 class _PrefixCounter:
+    """Counts the prefixes of each distinct segment once, and adds up the steps of a text's segments."""
+
     def __init__(self, merges: list[tuple[str, str]], specials: list[str]):
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.origins = {left + right: (rank, right) for (left, right), rank in self.ranks.items()}
         self.special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
-        self.pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self.segments = _segment_pattern(specials).findall
+        self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self.is_plain_word = re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch
+        self.byte_symbols = {ord(char): self.split(char)[0][0] for char in f" {LATIN_LETTERS}"}
         self.grown = lru_cache(_CACHED_PAIRS)(self._grown)
         self.steps = lru_cache(_CACHED_SEGMENTS)(self._steps)
 
@@ -83,10 +94,16 @@ class _PrefixCounter:
             taken_at, before = self.origins.get(before, (0, ""))
         return grown
 
+    def _pieces(self, segment: str) -> list[str]:
+        """The parts that the tokenizer encodes apart, in its symbols for bytes. A plain word is one part."""
+        if self.is_plain_word(segment):
+            return [segment.translate(self.byte_symbols)]
+        return [piece for piece, _ in self.split(segment)]
+
     def _ordinary(self, segment: str) -> list[int]:
         """The count at each prefix of a segment without special strings, the empty prefix first."""
         counts, grown = [0], self.grown
-        for piece, _ in self.pieces(segment):
+        for piece in self._pieces(segment):
             last = [""]
             for token in piece:
                 while longer := grown(last[-len(token)], token):
@@ -106,7 +123,7 @@ class _PrefixCounter:
     def _steps(self, segment: str) -> bytes:
         """By how much each character changes the count. A special string is ordinary text until it is complete."""
         steps, done = array("b"), 0
-        for match in self.special.finditer(segment):
+        while match := self.special.search(segment, done):
             counts = self._ordinary(segment[done : match.end() - 1])
             counts.append(counts[match.start() - done] + 1)
             steps.extend(map(sub, counts[1:], counts))
@@ -116,7 +133,7 @@ class _PrefixCounter:
         return steps.tobytes()
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        steps = (b"\0" + b"".join(map(self.steps, _SEGMENT.findall(text))) for text in texts.to_pylist())
+        steps = (b"\0" + b"".join(map(self.steps, self.segments(text))) for text in texts.to_pylist())
         return [np.cumsum(np.frombuffer(own, np.int8), dtype=np.int32) for own in steps]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# The letters of ASCII and of Western European languages.
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
 
 class Words(NamedTuple):
     """``ids`` index ``vocabulary`` and ``owners`` the texts, word by word. ``counts`` has the words per text."""
