@@ -13,19 +13,19 @@ import math
 import re
 import string
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ridelake.llm import corpus
-from ridelake.llm.batches import per_text
+from ridelake.llm.batches import Kernel, per_text
 from ridelake.llm.words import LATIN_LETTERS
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -67,32 +67,34 @@ def _segment_pattern(specials: list[str]) -> re.Pattern:
     return re.compile(f"[{_WHITE_SPACE}]*+(?:{word})|[{_WHITE_SPACE}]+")
 
 
-class _PrefixCounter:
-    """Counts the prefixes of each distinct segment once, and adds up the steps of a text's segments."""
+def _left_merges(merges: list[tuple[str, str]]) -> Callable[[str, str], str | None]:
+    ranks = {pair: rank for rank, pair in enumerate(merges)}
+    origins = {left + right: (rank, right) for (left, right), rank in ranks.items()}
 
-    def __init__(self, merges: list[tuple[str, str]], specials: list[str]):
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.origins = {left + right: (rank, right) for (left, right), rank in self.ranks.items()}
-        self.special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
-        self.segments = _segment_pattern(specials).findall
-        self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self.is_plain_word = re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch
-        self.byte_symbols = {ord(char): self.split(char)[0][0] for char in f" {LATIN_LETTERS}"}
-        self.grown = lru_cache(_CACHED_PAIRS)(self._grown)
-        self.steps = lru_cache(_CACHED_SEGMENTS)(self._steps)
-
-    def _grown(self, before: str, token: str) -> str | None:
+    @lru_cache(_CACHED_PAIRS)
+    def grown(before: str, token: str) -> str | None:
         """What a token becomes by its first merge to the left, where a prefix ends in ``before``.
 
         That end was made by merges too. Each of its earlier right halves could have been taken until the rank at
         which it was merged itself, and the earliest offer wins.
         """
-        grown, taken_at = None, math.inf
+        longer, taken_at = None, math.inf
         while before:
-            if self.ranks.get((before, token), math.inf) < taken_at:
-                grown = before + token
-            taken_at, before = self.origins.get(before, (0, ""))
-        return grown
+            if ranks.get((before, token), math.inf) < taken_at:
+                longer = before + token
+            taken_at, before = origins.get(before, (0, ""))
+        return longer
+
+    return grown
+
+
+class _SegmentCounter:
+    def __init__(self, merges: list[tuple[str, str]], specials: list[str]):
+        self.grown = _left_merges(merges)
+        self.special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
+        self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self.is_plain_word = re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch
+        self.byte_symbols = {ord(char): self.split(char)[0][0] for char in f" {LATIN_LETTERS}"}
 
     def _pieces(self, segment: str) -> list[str]:
         """The parts that the tokenizer encodes apart, in its symbols for bytes. A plain word is one part."""
@@ -120,7 +122,7 @@ class _PrefixCounter:
             counts[: blanks + 1] = self._ordinary(segment[:blanks])
         return counts
 
-    def _steps(self, segment: str) -> bytes:
+    def steps(self, segment: str) -> bytes:
         """By how much each character changes the count. A special string is ordinary text until it is complete."""
         steps, done = array("b"), 0
         while match := self.special.search(segment, done):
@@ -132,10 +134,6 @@ class _PrefixCounter:
         steps.extend(map(sub, counts[1:], counts))
         return steps.tobytes()
 
-    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        steps = (b"\0" + b"".join(map(self.steps, self.segments(text))) for text in texts.to_pylist())
-        return [np.cumsum(np.frombuffer(own, np.int8), dtype=np.int32) for own in steps]
-
 
 def prefix_counts(tokenizer: Path | str, text: Column | str = "text") -> Column:
     """An array whose element ``i``, from 0, is the number of tokens of the text's first ``i`` code points.
@@ -144,7 +142,18 @@ def prefix_counts(tokenizer: Path | str, text: Column | str = "text") -> Column:
     each. A null or empty text gives ``[0]``. Counts can fall, as when a word is completed.
     """
     merges, specials = _read_tokenizer(tokenizer)
-    return per_text(lambda: _PrefixCounter(merges, specials), "array<int>", text)
+
+    def make_kernel() -> Kernel:
+        segments = _segment_pattern(specials).findall
+        steps_of = lru_cache(_CACHED_SEGMENTS)(_SegmentCounter(merges, specials).steps)
+
+        def counts(whole: str) -> np.ndarray:
+            steps = b"\0" + b"".join(map(steps_of, segments(whole)))
+            return np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int32)
+
+        return lambda texts: list(map(counts, texts.to_pylist()))
+
+    return per_text(make_kernel, "array<int>", text)
 
 
 def tokens_before(counts: Column, chars: Column) -> Column:
