@@ -142,7 +142,8 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans`` (kind, start, end, role, scope), by start and then kind.
 
     A null or empty text has no spans. Parts are linked only within their own row, so repeated rows and ids, and null
-    ids, each get the result of their text. Texts are read once and never shuffled.
+    ids, each get the result of their text. Texts are read whole and never shuffled. Other columns are ignored, and no
+    rows give no rows.
     """
     return _found_spans(docs, reach).select("key.doc_id", "spans")
 

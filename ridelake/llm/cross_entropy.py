@@ -221,6 +221,7 @@ def cross_entropy_difference(
     The lower that ``score``, the more a text is like the rows for which ``in_target`` is true. Every text ends in an
     end token, which is all there is of a null or empty one. Repeated rows count as often as they occur and get equal
     scores. Words of equal frequency enter the vocabulary together or not at all. Without a target all scores are 0.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if not 2 <= vocabulary_size <= VOCABULARY_SIZE:
         raise ValueError(f"the vocabulary must have from 2 to {VOCABULARY_SIZE} entries")

@@ -82,8 +82,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and its ``leaks``.
 
     A leak has an ``item_id``, the stretch from the first to the last find of that item, and the fewest edits of a find.
-    Null and empty texts are clean, and null and empty items find nothing. Repeated items count once; an item without
-    an id counts like any other.
+    Null and empty texts are clean, and null and empty items find nothing. Repeated items count once; an item without an
+    id counts like any other. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     leaks = (
         _leaks(docs, benchmark, search)

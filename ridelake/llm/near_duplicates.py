@@ -135,7 +135,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """Each row's ``doc_id``, ``n_shingles``, the smallest id it reaches, and whether it is ``kept`` for that.
 
     A text without words, a null one too, is linked with nothing. Every row is judged by its own text: repeated rows get
-    the same result, and a row without an id joins a group like any other but is kept only if none there has an id.
+    the same result, and a row without an id joins a group like any other but is kept only if none there has an id. A
+    similarity that equals the threshold links. Texts of any length are read whole, other columns are ignored, and no
+    rows give no rows.
     """
     component_id = F.coalesce("first.doc_id", "key.doc_id")
     return _grouped_rows(docs, similarity).select(

@@ -113,6 +113,7 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
 
     Other lengths, null too, are an error. Every row is placed, repeats included, and offsets run from 0 without holes.
     Rows of equal length are served in the order of their columns, so the result doesn't depend on the partitioning.
+    Columns with the two new names are replaced, and no rows give no rows.
     """
     items = items.drop("sequence_id", "offset")
     state = materialize(

@@ -177,7 +177,8 @@ def find_personal_data(
     """Each row's ``doc_id`` and its ``spans`` (kind, start, end), by kind and then start, the seeds first.
 
     A null or empty text has no spans. Repeated rows get the same spans and add no evidence, since a pattern counts
-    distinct identifiers. Between equally reliable patterns the kind that sorts last wins.
+    distinct identifiers. Between equally reliable patterns the kind that sorts last wins. Texts of any length are read
+    whole, other columns are ignored, and no rows give no rows.
     """
     return _found_spans(docs, min_confidence, generations).select("key.doc_id", "spans")
 

@@ -103,7 +103,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_i
     """The ids of each row and a closing ``end_id``, cut after every ``capacity`` tokens.
 
     A row of the result has ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``
-    (little-endian unsigned 32-bit numbers). A null or empty text is one piece of just the closing id.
+    (little-endian unsigned 32-bit numbers). A null or empty text is one piece of just the closing id. Texts of any
+    length are read whole, other columns are ignored, and no rows give no rows.
     """
     spec = Path(tokenizer).read_text(encoding="utf-8")
     encoder = _WordEncoder if _is_word_level(json.loads(spec)) else _TextEncoder

@@ -240,9 +240,10 @@ def judge(counts: DataFrame, policy: Policy) -> DataFrame:
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
     """Each row's ``doc_id``, counts and verdict.
 
-    Two base rules always hold and lie outside the guarantee: a text needs 50 words, so null and empty ones fail, and
-    at most half of them repeated. Null is a stratum like any other. Where labels are too few to certify a rung, or
-    absent, only the base rules apply and the bound is null. Repeated rows each get the same verdict.
+    Two base rules always hold and lie outside the guarantee: a text needs 50 words, so null and empty ones fail, and at
+    most half of them repeated. Null is a stratum like any other. Where labels are too few to certify a rung, or absent,
+    only the base rules apply and the bound is null. Repeated rows each get the same verdict. A share that equals its
+    cutoff passes. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     counts = measure(docs, stratum)
     verdicts = judge(counts, calibrate(counts, labels, risk))

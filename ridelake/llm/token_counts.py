@@ -171,7 +171,8 @@ def longest_prefix(counts: Column, budget: Column) -> Column:
 def count_prefixes(docs: DataFrame, tokenizer: Path | str) -> DataFrame:
     """Each row's ``doc_id``, its size ``n_bytes`` in UTF-8 and its ``prefix_counts``. Nothing is shuffled.
 
-    A null text is empty. Rows are independent, so repeats and null ids are counted like any other.
+    A null text is empty. Rows are independent, so repeats and null ids are counted like any other. Texts of any length
+    are read whole, other columns are ignored, and no rows give no rows.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", size.alias("n_bytes"), prefix_counts(tokenizer).alias("prefix_counts"))

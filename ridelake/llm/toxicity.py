@@ -242,7 +242,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1 and the ``terms`` that moved it. Nothing is shuffled.
 
-    A null or empty text has no terms and gets the score of the bias alone. Equal texts get equal scores.
+    A null or empty text has no terms and gets the score of the bias alone. Equal texts get equal scores. Texts of any
+    length are read whole, other columns are ignored, and no rows give no rows.
     """
     weights = F.map_from_arrays(_strings(model.weights), F.lit(np.array(list(model.weights.values()), float)))
     log_odds = F.aggregate("terms", F.lit(model.bias), lambda total, term: total + weights[term])

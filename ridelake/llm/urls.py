@@ -150,9 +150,10 @@ def path_templates(urls: DataFrame, tree: Tree = Tree()) -> DataFrame:
 def judge_urls(pages: DataFrame, bad: Column, rules: Sequence[Rule] = (), tree: Tree = Tree()) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
-    ``bad`` labels a page, or is null. A rule that fits decides for its page and also is its label; every other page
-    is blocked if its template is pure enough. URLs that are null or lack ``://`` share the empty host and path.
-    Repeated rows each count and get the same verdict, and other columns are ignored.
+    ``bad`` labels a page, or is null. A rule that fits decides for its page and also is its label; every other page is
+    blocked if its template is pure enough. URLs that are null or lack ``://`` share the empty host and path. Repeated
+    rows each count and get the same verdict, and other columns are ignored. Of two equally large branches the one whose
+    name sorts last leads. No rows give no rows.
     """
     url, rule = F.col("url").cast("string"), F.col("rule")
     urls = materialize(
