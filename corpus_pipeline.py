@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return documents with the columns they were given. A null, empty or very short text goes in the first stage, and of
-repeated rows one survives the second. With no documents left, the result is empty.
+return documents with the columns they were given, whatever their names. Without documents, a stage returns no rows.
 """
 
 from __future__ import annotations
@@ -14,22 +13,27 @@ from ridelake.runtime import materialize, spread
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the rows that fail a quality rule, null and empty texts among them. Repeated rows share their verdict."""
     return quality.keep_good_documents(docs, corpus.table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each group of copies, one with the smallest id. Texts without words all stay."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the rows that hold a benchmark passage anywhere in their text. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, corpus.table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put placeholders for personal data and recount ``n_chars``. Every row stays, and one without any is unchanged."""
     return personal_data.redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place every row's tokens in sequences. Long texts are cut into pieces; a null or empty one takes one token."""
     return packing.pack_pieces(packing.tokenize(docs), packing.CAPACITY)
 
 
