@@ -9,6 +9,8 @@ as the best pattern that extracts it; Spark alternates the two scores, after Pan
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,9 @@ MIN_CONFIDENCE = 0.5
 # How often discoveries may act as seeds in their turn. Bootstrapping drifts away from its seeds if left to run.
 GENERATIONS = 3
 
-_Z = 3.0
+# The chance that any pattern is rated above its true reliability, however many there are.
+_ERROR = 0.01
+
 _CONTEXT_CHARS = 48
 
 
@@ -127,6 +131,8 @@ def reliable_patterns(
     edges = materialize(occurrences.groupBy("pattern", "slot", "instance").agg(seed_kind.alias("kind")))
     chance = F.broadcast(_chance_levels(edges))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
+    sizes, tested = measured(materialize, sizes, patterns=F.count("*"))
+    z = -NormalDist().inv_cdf(_ERROR / max(tested["patterns"], 1))
     seeds = edges.dropna(subset="kind").select("instance", F.lit(1.0).alias("confidence"), "kind")
     known, total = seeds, None
     for _ in range(generations):
@@ -138,7 +144,7 @@ def reliable_patterns(
         scored = (
             support.join(sizes, "pattern")
             .join(chance, ["slot", "kind"])
-            .withColumn("confidence", F.round(wilson_lower(F.col("support"), F.col("instances"), _Z), 6))
+            .withColumn("confidence", F.round(wilson_lower(F.col("support"), F.col("instances"), z), 6))
             .where(F.col("confidence") >= F.greatest("chance", F.lit(min_confidence)))
         )
         exact_sum = F.sum(F.col("confidence").cast("decimal(7, 6)"))

@@ -37,6 +37,7 @@ CLASHING = (
     *("features", "score", "n_words", "length", "offset", "sequence_id", "host", "path", "in_target", "odd.name"),
 )
 
+# The texts and the address are made up for the test.
 TWICE, UNNAMED, NAMESAKE, LEAKED = (prose(Random(seed), 60) for seed in range(4))
 LONG = prose(Random(9), 150_000) + " ann@example.com"
 ROWS = [

@@ -8,7 +8,7 @@ from random import Random
 from ridelake.llm import corpus
 from ridelake.llm.personal_data import SEED_KINDS, find_personal_data, personal_data_spans, redact_personal_data
 from tests.llm import plain
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, scrambles
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, scrambles
 
 # "call me" holds mostly well-formed phones. "fax" holds none, but mostly numbers that "call me" vouches for.
 WORDED = [
@@ -42,6 +42,13 @@ def test_copies_of_one_seed_teach_nothing(spark):
     assert not by_id(find_personal_data(documents(spark, [UNSEEN[0], *WORDED[:1] * 400, *WORDED[-900:]])))[0].spans
 
 
+def test_a_lucky_pattern_among_thousands_teaches_nothing(spark):
+    random = Random(2)
+    values = (random.choice(["+1 202 555 ", "77-"]) + str(10_000 + number) for number in range(8000))
+    texts = [UNSEEN[0], *WORDED[:16], *(f"{prose(random, 2)} {value}" for value in values)]
+    assert not by_id(find_personal_data(documents(spark, texts)))[0].spans
+
+
 def test_redaction_covers_discoveries_and_joins_overlapping_spans(spark):
     texts = [UNSEEN[0], "😀 1.2.3.4@example.com, 4242-4242-4242-4242 or 10.0.0.1"]
     redacted = by_id(redact_personal_data(documents(spark, [*texts, *WORDED])))
