@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import geometry
 from ridelake.functions.arithmetic import array_sum
+from ridelake.operators.joins import tiled_join
 from ridelake.runtime import checkpoint, measured
 
 _SMALLEST_CELL = 2.0**-10
@@ -21,7 +22,8 @@ def containing_areas(points: DataFrame, point_id: str, areas: DataFrame, area_id
 
     Areas are found through a grid with several cell sizes: each is filed under the size at which its box
     covers a few cells, so a province costs no more than a block. The point then meets only those edges of an
-    area that reach its band of latitude, so a long coastline costs little more than a short one.
+    area that reach its band of latitude, so a long coastline costs little more than a short one. A cell
+    with many points and many areas is shared among tasks.
     """
     shape, lon, lat = F.col("shape"), F.col("lon"), F.col("lat")
     cell, band_height = F.col("cell"), F.col("band_height")
@@ -57,10 +59,10 @@ def containing_areas(points: DataFrame, point_id: str, areas: DataFrame, area_id
         .withColumn("cell_y", indexes(F.col("south"), F.col("north"), cell))
     )
     x, y, cells = on_globe(lon, 180), on_globe(lat, 90), F.lit(list(used["cells"])).cast("array<double>")
+    placed = checkpoint(points.select(*scope, point_id, "lon", "lat")).withColumn("cell", F.explode(cells))
+    placed = placed.withColumns({"cell_x": F.floor(x / cell), "cell_y": F.floor(y / cell)})
     candidates = (
-        points.select(*scope, point_id, "lon", "lat", F.explode(cells).alias("cell"))
-        .withColumns({"cell_x": F.floor(x / cell), "cell_y": F.floor(y / cell)})
-        .join(boxes, [*scope, "cell", "cell_x", "cell_y"])
+        tiled_join(placed, boxes, [*scope, "cell", "cell_x", "cell_y"])
         .where(x.between(F.col("west"), F.col("east")) & y.between(F.col("south"), F.col("north")))
         .select(*scope, point_id, "lon", "lat", area_id, F.floor(lat / band_height).alias("band"))
     )
