@@ -19,7 +19,7 @@ from ridelake.operators.settle import greatest_per_key, keyed_rows
 from ridelake.plans.areas import publish_releases
 from ridelake.plans.warehouse import publish
 from ridelake.quality.gates import check_rows, failure_reasons
-from ridelake.runtime import checkpoint, concurrently, measured
+from ridelake.runtime import checkpoint, measured, side_by_side
 from ridelake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -84,9 +84,9 @@ def area_map_publish(
     All tables go to the lake's warehouse, where both geometry columns are declared as geography.
     """
     lake, tables = lake or Lake.scratch(spark), Tables(spark, data_dir)
-    loads = (
+    side_by_side(
+        spark,
         lambda: publish_releases(tables.raw(BOUNDARIES), lake, load_date, one_per_area=True),
         lambda: publish_area_boardings(tables.published_with_names(AREA_BOARDINGS), lake, load_date),
     )
-    concurrently(spark, lambda load: load(), loads)
     return lake.warehouse.rebuild(AREA_MAP, ridership_map(spark, lake.warehouse))

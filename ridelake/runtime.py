@@ -112,3 +112,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run different jobs that don't depend on each other :func:`concurrently`."""
+    concurrently(spark, lambda job: job(), jobs)

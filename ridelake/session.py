@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions take a session and never change or stop it."""
+"""The Spark session of the command line. Library functions take a session and never build or stop one."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ from ridelake.lake import Lake
 from ridelake.operators.joins import tiled_join
 from ridelake.operators.projection import to_typed, union_all
 from ridelake.operators.settle import keyed_rows
-from ridelake.runtime import materialize, measured
+from ridelake.runtime import materialize, measured, side_by_side
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
@@ -72,11 +72,15 @@ def start_pairing(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP)
             .agg(F.bool_and("is_new").alias("is_new"))
         )
         this_batch = F.lit(batch_id).alias("batch_id")
-        report_pairs(lake).replace_partitions(_new_pairs(reports).select("*", this_batch))
         if seen["late"]:
             late_reports(lake).replace_partitions(rows.where(~in_time).select(*_REPORT, this_batch))
         closing = {day: days_after(run, PAIRING_DAYS) for day, run in last_runs.items()}
-        state.add(reports.where("is_new").drop("is_new"), closing, {feed: seen[feed.name] for feed in PAIRED_FEEDS})
+        files_read = {feed: seen[feed.name] for feed in PAIRED_FEEDS}
+        side_by_side(
+            batch.sparkSession,
+            lambda: report_pairs(lake).replace_partitions(_new_pairs(reports).select("*", this_batch)),
+            lambda: state.add(reports.where("is_new").drop("is_new"), closing, files_read),
+        )
 
     writer = union_all(map(arriving, PAIRED_FEEDS)).writeStream.foreachBatch(update)
     return [pace.start(writer, lake.stream_folder("pairing"))]

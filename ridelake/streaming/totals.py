@@ -11,7 +11,7 @@ from ridelake.feeds import FEED_LAG_DAYS, PASSENGERS, STOPS
 from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed
 from ridelake.operators.settle import greatest_per_key, keyed_rows
-from ridelake.runtime import concurrently, materialize, measured
+from ridelake.runtime import materialize, measured, side_by_side
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
@@ -65,10 +65,13 @@ def start_weekly_totals(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUG
             .agg(F.count("*").alias("stop_days"), F.sum("gton_tnope").alias("boardings"))
         )
         too_late = rows.where(~counts).select(*key[1:], *order, F.lit(batch_id).alias("batch_id"))
-        outputs = [(weekly_totals(lake), totals), (late_passengers(lake), too_late)]
-        concurrently(batch.sparkSession, lambda output: output[0].replace_partitions(output[1]), outputs)
         closing = {start: days_after(start, open_days) for start in seen["weeks"]}
-        state.add(counting, closing, {PASSENGERS: seen["files"]})
+        side_by_side(
+            batch.sparkSession,
+            lambda: weekly_totals(lake).replace_partitions(totals),
+            lambda: late_passengers(lake).replace_partitions(too_late),
+            lambda: state.add(counting, closing, {PASSENGERS: seen["files"]}),
+        )
 
     stop_days = keyed_rows(_passenger_stream(spark, lake, pace), PASSENGERS)
     stop_days = stop_days.withColumn("week_start", F.trunc("service_day", "week")).select(*key, *order, "file")
