@@ -27,6 +27,8 @@ def test_the_stages_fill_a_lake_that_reports_can_read(spark, archive, lake, tmp_
     routes = lake.warehouse.table("dim_bus_route").read(spark)
     assert values_of(routes, "rte_start", "rte_end", "updated_at") == [("가", "나", run(4))]
 
+    assert main(["settle", "--lake", lake.root], spark) == 0
+    assert lake.settled(PASSENGERS).dates(spark) == [run(-5)]
     assert main(["report", "top_stops_per_day", "--lake", lake.root, "--output", f"{tmp_path}/top"], spark) == 0
     assert values_of(spark.read.parquet(f"{tmp_path}/top"), "stop_nm", "riders") == [("정류장", 4.0)]
 
@@ -55,6 +57,7 @@ def test_a_missing_delivery_ends_with_status_1(spark, lake, command):
         "facts --lake x --date 2026-02-31",
         "facts --lake x --date 2026-06-01 --to 2026-06-02",
         "facts --lake x --format jdbc",
+        "facts --lake x --table-option compression=gzip",
         "type daily --lake x --max-files 0",
         "report dim_date",
         "report stop_pagerank --source x --cutoff 2026-06-01",
