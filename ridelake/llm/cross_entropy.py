@@ -3,17 +3,17 @@
 Two bigram models share a vocabulary, chosen from the target, and their smoothing. One counts the target and the other
 every document, scaled to the target's size. A text's score is the mean difference of its tokens' losses.
 
-The models grow with the corpus and are never gathered. Texts are stored as blocks of token ids. Each block sends its
-distinct bigrams, already counted, to the shards that own them. A shard adds them up and answers with the totals, and
-the block scores its tokens. The shard of a very common bigram hears from every block, so the blocks are also dealt
-into lanes, which exchange subtotals.
+The vocabulary and the models grow with the corpus and are never gathered. Words and bigrams are keyed by 64-bit hashes,
+and texts are stored as blocks that number their own words. Each block sends its distinct keys, already counted, to the
+shards that own them. A shard adds them up and answers with the totals: first for the words, which settles the
+vocabulary, and then for the bigrams. The shard of a very common key hears from every block, so the blocks are also
+dealt into lanes, which exchange subtotals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,12 @@ from ridelake.llm import corpus
 from ridelake.llm.batches import chunks, whole_text
 from ridelake.llm.rows import binary_labels, stored_lookup
 from ridelake.llm.words import hashes, numbered, split_words
-from ridelake.runtime import materialize, measured
+from ridelake.runtime import materialize, measured, temporarily
 
-# Token ids have 16 bits, so a bigram has 32. All words beyond the vocabulary are one token.
-VOCABULARY_SIZE = 1 << 16
+# The vocabulary is every word that the target has so often. All other words are one token.
+LEAST_COUNT = 2
+
+# These are both the keys of the two tokens and their ids in a block.
 _END, _UNKNOWN = 0, 1
 
 # After so many occurrences of a word, what was seen to follow it weighs as much as the unigram model.
@@ -38,149 +40,157 @@ SMOOTHING = 500.0
 SHARD_TOKENS, LANE_BLOCKS = 3_000_000, 1_000_000
 
 _MODELS = ("target", "overall")
+_COUNTS = "keys binary, target binary, overall binary"
 _BLOCK_BYTES = 4 << 20
-_ODD = np.uint32(0x9E3779B1)
-
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
-class _Vocabulary(NamedTuple):
-    """The hashes of the words from id 2 on, and the counts of all ids in the target and in the whole corpus."""
+# From a block's word keys and tokens, the distinct keys to count in ascending order, and which of them each token has.
+_Keying = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-    words: np.ndarray
-    target: np.ndarray
-    overall: np.ndarray
 
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Blocks of rows with their words and the hash of each distinct one, in lower case and without punctuation."""
-    for batch in batches:
-        for chunk in chunks(batch["text"], _BLOCK_BYTES):
-            words = split_words(batch["text"][chunk])
-            plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), ".,;:\"'()")
-            yield batch[chunk], words, hashes(plain).view(np.int64)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of each block's words. The end token is counted as the null word."""
-    for block, words, hashed in _blocks(batches):
-        in_target = np.array(block["in_target"])
-        target_ids = words.ids[in_target[words.owners]]
-        yield pa.record_batch(
-            {
-                "word": pa.concat_arrays([pa.array(hashed), pa.nulls(1, pa.int64())]),
-                "target": np.append(np.bincount(target_ids, minlength=len(hashed)), in_target.sum()),
-                "overall": np.append(np.bincount(words.ids, minlength=len(hashed)), len(block)),
-            }
-        )
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers from 0 on, compressed. Bytes of equal significance stand together, where they shrink the most."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    return bytes([width]) + len(values).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _choose_vocabulary(texts: DataFrame, size: int) -> _Vocabulary:
-    """The words that the target has at least twice, or as much more often as it takes for them to fit."""
-    sums = {name: F.sum(name) for name in _MODELS}
-    counts = texts.mapInArrow(_count_words, "word bigint, target bigint, overall bigint")
-    counts, totals = measured(
-        materialize, counts.groupBy("word").agg(*(total.alias(name) for name, total in sums.items())), **sums
-    )
-    is_end = F.col("word").isNull()
-    by_count = counts.where(~is_end & (F.col("target") > 1)).groupBy("target").count()
-    by_count = by_count.orderBy(F.desc("target")).limit(size).toArrow()
-    fitting = by_count["target"].to_numpy()[np.cumsum(by_count["count"].to_numpy()) <= size - 2]
-    chosen = counts.where(is_end | (F.col("target") >= int(fitting.min(initial=1 << 62)))).toArrow()
-    ends, words = chosen.filter(pc.field("word").is_null()), chosen.drop_null().sort_by("word")
+def _unpacked(stored: pa.BinaryScalar, dtype: type = np.int64) -> np.ndarray:
+    data = stored.as_py()
+    width, count = data[0], int.from_bytes(data[1:5])
+    planes = np.frombuffer(pa.decompress(data[5:], width * count, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(width, count).T.ravel().view(f"<u{width}").astype(dtype)
 
-    def by_id(name: str) -> np.ndarray:
-        unknown = (totals[name] or 0) - chosen[name].to_numpy().sum()
-        return np.concatenate(([ends[name].to_numpy().sum(), unknown], words[name].to_numpy()))
 
-    return _Vocabulary(words["word"].to_numpy(), by_id("target"), by_id("overall"))
+def _joined(answers: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
+    """One column of all shards' answers to a block, in the order of its keys."""
+    return np.concatenate([_unpacked(part, dtype) for part in answers[name].take(pc.sort_indices(answers["shard"]))])
 
 
-def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """One row per ``block``, in which the ``tokens`` of each text are followed by an end token."""
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block, with the ``keys`` of its words in lower case and without punctuation.
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, words, hashed in _blocks(batches):
-            ids = pc.add(pc.index_in(hashed, pa.array(vocabulary.words)), 2).fill_null(_UNKNOWN).to_numpy()
-            tokens = np.full(len(words.ids) + len(block), _END, "<u2")
-            tokens[np.arange(len(words.ids)) + words.owners] = ids[words.ids]
+    The ``tokens`` index the keys, and those of each text are followed by an end token.
+    """
+    for batch in batches:
+        for chunk in chunks(batch["text"], _BLOCK_BYTES):
+            block = batch[chunk]
+            words = split_words(block["text"])
+            hashed = hashes(pc.utf8_trim(pc.utf8_lower(words.vocabulary), ".,;:\"'()"))
+            keys, ids = np.unique(np.maximum(hashed, _UNKNOWN + 1), return_inverse=True)
+            tokens = np.full(len(words.ids) + len(block), _END)
+            tokens[np.arange(len(words.ids)) + words.owners] = ids[words.ids] + 1
             listed = {name: pa.ListArray.from_arrays([0, len(block)], block[name]) for name in ("doc_id", "in_target")}
-            yield pa.record_batch(listed | {"tokens": [tokens.tobytes()]})
+            stored = {"tokens": [_packed(tokens)], "keys": [_packed(np.insert(keys, 0, _END))], "size": [len(tokens)]}
+            yield pa.record_batch(listed | stored)
 
-    schema = f"doc_id array<{dict(texts.dtypes)['doc_id']}>, in_target array<boolean>, tokens binary"
-    return materialize(texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()))
 
+def _words(keys: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys, tokens
 
-def _bigrams(tokens: np.ndarray) -> np.ndarray:
-    """Each token with the one before, as one number. The odd factor spreads these evenly and keeps them distinct."""
-    return (np.roll(tokens, 1).astype(np.uint32) << 16 | tokens) * _ODD
+
+def _bigrams(keys: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token with the one before, as one hash. The odd factor spreads these evenly."""
+    return np.unique((keys[np.roll(tokens, 1)] * _ODD + keys[tokens]) * _ODD, return_inverse=True)
 
 
 def _owners(tokens: np.ndarray) -> np.ndarray:
     return np.cumsum(np.roll(tokens, 1) == _END) - 1
 
 
-def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """One row per block and shard, with the block's distinct ``bigrams`` there and its own counts of them."""
+def _ask(batches: Iterator[pa.RecordBatch], keying: _Keying, shards: int) -> Iterator[pa.RecordBatch]:
+    """One row per block and shard, with the block's distinct ``keys`` there and its own counts of them."""
     for batch in batches:
-        for block, in_target, stored in zip(batch["block"], batch["in_target"], batch["tokens"]):
-            tokens = np.frombuffer(stored.as_buffer(), "<u2")
-            bigrams, which, overall = np.unique(_bigrams(tokens), return_inverse=True, return_counts=True)
-            target = np.bincount(which[np.array(in_target.values)[_owners(tokens)]], minlength=len(bigrams))
-            shard = bigrams.astype(np.int64) * shards >> 32
-            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)).astype(np.int32)
-            dealt = {"bigrams": bigrams, "target": target, "overall": overall}
+        for block, in_target, words, stored in zip(batch["block"], batch["in_target"], batch["keys"], batch["tokens"]):
+            tokens = _unpacked(stored)
+            keys, which = keying(_unpacked(words, np.uint64), tokens)
+            target = np.bincount(which[np.array(in_target.values)[_owners(tokens)]], minlength=len(keys))
+            shard = (keys >> 32).astype(np.int64) * shards >> 32
+            cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+            dealt = {"keys": keys, "target": target, "overall": np.bincount(which)}
             yield pa.record_batch(
-                {"block": pa.repeat(block, len(cuts) - 1), "shard": shard[cuts[:-1]]}
-                | {name: pa.ListArray.from_arrays(cuts, values.astype(np.int32)) for name, values in dealt.items()}
+                {"block": pa.repeat(block, len(cuts)), "shard": shard[cuts]}
+                | {name: list(map(_packed, np.split(values, cuts[1:]))) for name, values in dealt.items()}
             )
 
 
-def _added_up(*tables: pa.Table) -> tuple[pa.DictionaryArray, dict[str, np.ndarray]]:
-    """The bigrams of all rows, and each model's total for every distinct one."""
+def _added_up(*tables: pa.Table) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+    """The distinct ``keys`` of all rows with each model's totals, and for each row which of them it has."""
 
-    def flat(name: str) -> np.ndarray:
-        return np.concatenate([pc.list_flatten(table[name]).to_numpy() for table in tables])
+    def rows(name: str, dtype: type) -> list[np.ndarray]:
+        return [_unpacked(stored, dtype) for table in tables for stored in table[name]]
 
-    bigrams = pc.dictionary_encode(flat("bigrams"))
-    return bigrams, {model: np.bincount(bigrams.indices, flat(model)).astype(np.int64) for model in _MODELS}
+    own = rows("keys", np.uint64)
+    keys = pc.dictionary_encode(np.concatenate(own))
+    which = keys.indices.to_numpy()
+    totals = {model: np.bincount(which, np.concatenate(rows(model, float))).astype(np.int64) for model in _MODELS}
+    return {"keys": keys.dictionary.to_numpy()} | totals, np.split(which, np.cumsum(list(map(len, own)))[:-1])
 
 
 def _subtotals(asked: pa.Table) -> pa.Table:
-    bigrams, totals = _added_up(asked)
-    listed = {name: [values] for name, values in ({"bigrams": bigrams.dictionary.to_numpy()} | totals).items()}
-    return pa.table({"shard": asked["shard"][:1], "lane": asked["lane"][:1]} | listed)
+    stored = {name: [_packed(values)] for name, values in _added_up(asked)[0].items()}
+    return pa.table({"shard": asked["shard"][:1], "lane": asked["lane"][:1]} | stored)
 
 
-def _answer(asked: pa.Table, other_lanes: pa.Table) -> pa.Table:
-    bigrams, totals = _added_up(asked, other_lanes)
-    cuts = np.append(0, np.cumsum(pc.list_value_length(asked["bigrams"]).to_numpy())).astype(np.int32)
-    which = bigrams.indices[: cuts[-1]].to_numpy()
-    answers = {model: pa.ListArray.from_arrays(cuts, total[which]) for model, total in totals.items()}
-    return pa.table({"block": asked["block"], "shard": asked["shard"]} | answers)
+def _totals(blocks: DataFrame, keying: _Keying, shards: int, lanes: int, least_count: float = np.inf) -> DataFrame:
+    """For each ``block`` and ``shard``, the corpus counts of the block's keys there, in their order.
 
+    Of the ``keys`` themselves, only those come back that the target has ``least_count`` times.
+    """
 
-def _bigram_totals(blocks: DataFrame, shards: int, lanes: int) -> DataFrame:
-    """For each ``block`` and ``shard``, the corpus counts of the block's bigrams there, in their order."""
-    own_counts, totals = "target array<int>, overall array<int>", "target array<bigint>, overall array<bigint>"
+    def answer(asked: pa.Table, other_lanes: pa.Table) -> pa.Table:
+        # Workers are reused, and Arrow's allocator would keep what earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
+        totals, rows = _added_up(asked, other_lanes)
+        rows = rows[: len(asked)]
+        wanted = {"keys": [row[totals["target"][row] >= least_count] for row in rows]} | dict.fromkeys(_MODELS, rows)
+        answers = {name: pa.array([_packed(totals[name][row]) for row in wanted[name]], pa.binary()) for name in wanted}
+        return pa.table({"block": asked["block"], "shard": asked["shard"]} | answers)
+
+    schema = f"block bigint, shard bigint, {_COUNTS}"
     asked = (
-        blocks.drop("doc_id")
-        .mapInArrow(partial(_ask, shards=shards), f"block bigint, shard bigint, bigrams array<int>, {own_counts}")
+        blocks.select("block", "in_target", "keys", "tokens")
+        .mapInArrow(partial(_ask, keying=keying, shards=shards), schema)
         .withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
         .groupBy("shard", "lane")
     )
     other_lanes = (
-        asked.applyInArrow(_subtotals, f"shard bigint, lane int, bigrams array<int>, {totals}")
+        asked.applyInArrow(_subtotals, f"shard bigint, lane int, {_COUNTS}")
         .where(F.lit(lanes > 1))
         .withColumn("lane", F.explode(F.array_remove(F.lit(list(range(lanes))), F.col("lane"))))
         .groupBy("shard", "lane")
     )
-    return asked.cogroup(other_lanes).applyInArrow(_answer, f"block bigint, shard bigint, {totals}")
+    return asked.cogroup(other_lanes).applyInArrow(answer, schema)
+
 
+def _in_vocabulary(block: pa.Table, totals: pa.Table, least_count: int) -> pa.Table:
+    """A block with its rare words made the unknown token, and with the corpus counts of the others.
 
-def _score(block: pa.Table, totals: pa.Table, vocabulary: _Vocabulary, smoothing: float) -> pa.Table:
-    tokens = np.frombuffer(block["tokens"][0].as_buffer(), "<u2")
+    The last columns add up over all blocks. A word adds to ``vocabulary`` the share of its occurrences that are here.
+    """
+    tokens, counts = _unpacked(block["tokens"][0]), {model: _joined(totals, model) for model in _MODELS}
+    known = np.flatnonzero(counts["target"][1:] >= least_count) + 1
+    # Small ids for common words make the tokens compress better.
+    order = np.argsort(-counts["overall"][known])
+    known = known[order]
+    sums = {"vocabulary": [(np.bincount(tokens)[known] / counts["overall"][known]).sum()]}
+    ids = np.full(len(counts["target"]), _UNKNOWN)
+    ids[_END], ids[known] = _END, np.arange(len(known)) + 2
+    tokens, keys = ids[tokens], _joined(totals, "keys", np.uint64)
+    stored = {"tokens": tokens, "keys": np.insert(keys[keys != _END][order], 0, [_END, _UNKNOWN])}
+    for model, own in zip(_MODELS, (tokens[np.array(block["in_target"][0].values)[_owners(tokens)]], tokens)):
+        stored[model] = np.concatenate(([counts[model][_END], 0], counts[model][known]))
+        sums |= {f"{model}_tokens": [len(own)], f"{model}_unknown": [np.count_nonzero(own == _UNKNOWN)]}
+    unchanged = {name: block[name] for name in ("block", "doc_id", "in_target")}
+    return pa.table(unchanged | {name: [_packed(values)] for name, values in stored.items()} | sums)
+
+
+def _score(block: pa.Table, totals: pa.Table, sums: Mapping[str, float], smoothing: float) -> pa.Table:
+    pa.default_memory_pool().release_unused()
+    tokens = _unpacked(block["tokens"][0])
     owners, before = _owners(tokens), np.roll(tokens, 1)
-    which = np.unique(_bigrams(tokens), return_inverse=True)[1]
-    lengths, totals = np.bincount(owners), totals.sort_by("shard")
+    which = _bigrams(_unpacked(block["keys"][0], np.uint64), tokens)[1]
+    lengths = np.bincount(owners)
 
     def in_own_text(keys: np.ndarray) -> np.ndarray:
         numbers = numbered(owners << 32 | keys)
@@ -190,12 +200,13 @@ def _score(block: pa.Table, totals: pa.Table, vocabulary: _Vocabulary, smoothing
 
     def losses(model: str, counted: np.ndarray) -> np.ndarray:
         """Bits per token. A text that was counted is taken out of the counts, or it would vouch for itself."""
-        words, own = getattr(vocabulary, model), counted[owners]
-        scale = vocabulary.target.sum() / max(words.sum(), 1)
+        words, size, own = _unpacked(block[model][0]), sums[f"{model}_tokens"], counted[owners]
+        words[_UNKNOWN] = sums[f"{model}_unknown"]
+        scale = sums["target_tokens"] / max(size, 1)
         unigram = (scale * (words[tokens] - own * own_word) + 1) / (
-            scale * (words.sum() - own * lengths[owners]) + len(words)
+            scale * (size - own * lengths[owners]) + round(sums["vocabulary"]) + 2
         )
-        seen = pc.list_flatten(totals[model]).to_numpy()[which] - own * own_bigram
+        seen = _joined(totals, model)[which] - own * own_bigram
         occasions = words[before] - own * np.roll(own_word, 1)
         return -np.log2((scale * seen + smoothing * unigram) / (scale * occasions + smoothing))
 
@@ -211,7 +222,7 @@ def _score(block: pa.Table, totals: pa.Table, vocabulary: _Vocabulary, smoothing
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: Column,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    least_count: int = LEAST_COUNT,
     smoothing: float = SMOOTHING,
     shard_tokens: int = SHARD_TOKENS,
     lane_blocks: int = LANE_BLOCKS,
@@ -220,23 +231,35 @@ def cross_entropy_difference(
 
     The lower that ``score``, the more a text is like the rows for which ``in_target`` is true. Every text ends in an
     end token, which is all there is of a null or empty one. Repeated rows count as often as they occur and get equal
-    scores. Words of equal frequency enter the vocabulary together or not at all. Without a target all scores are 0.
-    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
+    scores. Every word that the target has ``least_count`` times is in the vocabulary, however many there are. Without
+    a target all scores are 0. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    if not 2 <= vocabulary_size <= VOCABULARY_SIZE:
-        raise ValueError(f"the vocabulary must have from 2 to {VOCABULARY_SIZE} entries")
+    if least_count < 1:
+        raise ValueError("least_count must be at least 1")
     texts = docs.select("doc_id", whole_text().alias("text"), F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = _choose_vocabulary(texts, vocabulary_size)
-    blocks = _encode(texts, vocabulary)
-    shards, lanes = int(vocabulary.overall.sum()) // shard_tokens + 1, blocks.count() // lane_blocks + 1
-    totals = _bigram_totals(blocks, shards, lanes)
+    id_type = dict(texts.dtypes)["doc_id"]
+    contents = f"doc_id array<{id_type}>, in_target array<boolean>, tokens binary"
+    encoded = texts.mapInArrow(_encode, f"{contents}, keys binary, size bigint")
+    encoded = encoded.withColumn("block", F.monotonically_increasing_id())
+
+    def in_vocabulary(block: pa.Table, own_totals: pa.Table) -> pa.Table:
+        return _in_vocabulary(block, own_totals, least_count)
+
+    counts = [f"{model}_{kind}" for model in _MODELS for kind in ("tokens", "unknown")]
+    schema = ", ".join(["block bigint", contents, _COUNTS, "vocabulary double", *(f"{name} bigint" for name in counts)])
+    with temporarily(docs.sparkSession) as store:
+        encoded, size = measured(store, encoded, tokens=F.sum("size"), blocks=F.count("*"))
+        shards, lanes = (size["tokens"] or 0) // shard_tokens + 1, size["blocks"] // lane_blocks + 1
+        words = _totals(encoded, _words, shards, lanes, least_count).groupBy("block")
+        blocks = encoded.drop("keys").groupBy("block").cogroup(words).applyInArrow(in_vocabulary, schema)
+        blocks, sums = measured(materialize, blocks, **{name: F.sum(name) for name in ("vocabulary", *counts)})
 
     def score(block: pa.Table, own_totals: pa.Table) -> pa.Table:
-        return _score(block, own_totals, vocabulary, smoothing)
+        return _score(block, own_totals, sums, smoothing)
 
+    bigrams = _totals(blocks, _bigrams, shards, lanes).drop("keys").groupBy("block")
     means = "target_bits double, background_bits double, score double"
-    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, n_tokens bigint, {means}"
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("block").cogroup(bigrams).applyInArrow(score, f"doc_id {id_type}, n_tokens bigint, {means}")
 
 
 def closeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:

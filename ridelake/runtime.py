@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import cycle
 from typing import Any, TypeVar
 
@@ -54,6 +55,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporarily(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for rows that are read only inside the ``with`` block. Its new folder is removed after."""
+    folder = scratch_path(spark, "steps")
+
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(path := f"{folder}/{uuid.uuid4().hex}")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(own, True)
+
+
 def alternating(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     """A :func:`materialize` for loops in which each step reads only the one before. It uses two folders in turn."""
     paths = cycle([scratch_path(spark, "step"), scratch_path(spark, "step")])

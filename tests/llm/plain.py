@@ -101,12 +101,10 @@ def fewest_edits(passage: str, text: str) -> int:
     return min(row)
 
 
-def cross_entropies(rows: list[tuple[str | None, bool]], size: int, smoothing: float) -> list[tuple[float, float]]:
+def cross_entropies(rows: list[tuple[str | None, bool]], least: int, smoothing: float) -> list[tuple[float, float]]:
     """Bits per token of each (text, in target) under the two models, which are counted anew without that text."""
     texts = [([word.lower().strip(".,;:\"'()") for word in words(text)], in_target) for text, in_target in rows]
-    seen, least = Counter(word for own, in_target in texts if in_target for word in own), 2
-    while sum(count >= least for count in seen.values()) > size - 2:
-        least += 1
+    seen = Counter(word for own, in_target in texts if in_target for word in own)
     known = {word for word, count in seen.items() if count >= least}
     texts = [([word if word in known else " unknown" for word in own] + [" end"], flag) for own, flag in texts]
     background_scale = sum(len(own) for own, flag in texts if flag) / sum(len(own) for own, _ in texts)
@@ -114,9 +112,9 @@ def cross_entropies(rows: list[tuple[str | None, bool]], size: int, smoothing: f
     def bits(own, others, scale):
         ones = Counter(word for other in others for word in other)
         twos = Counter(pair for other in others for pair in zip([" end", *other], other))
-        total = 0.0
+        size, total = ones.total(), 0.0
         for before, word in zip([" end", *own], own):
-            alone = (scale * ones[word] + 1) / (scale * ones.total() + len(known) + 2)
+            alone = (scale * ones[word] + 1) / (scale * size + len(known) + 2)
             total -= math.log2((scale * twos[before, word] + smoothing * alone) / (scale * ones[before] + smoothing))
         return total / len(own)
 

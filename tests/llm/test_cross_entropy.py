@@ -14,17 +14,26 @@ from tests.llm import plain
 from tests.llm.corpora import by_id, documents, prose
 
 
-@pytest.mark.parametrize(("vocabulary_size", "limits"), [(20, ()), (1 << 16, (100,)), (20, (60, 2))])
-def test_losses_equal_those_of_plain_models(spark, vocabulary_size, limits):
+@pytest.mark.parametrize(("least_count", "limits"), [(8, ()), (2, (100,)), (8, (60, 2))])
+def test_losses_equal_those_of_plain_models(spark, least_count, limits):
     random = Random(1)
     texts = [None, "", "Ba, ba. (BA) ...", *[prose(random, 30)] * 20, *(prose(random, size) for size in range(70))]
     in_target = F.col("doc_id") % 3 == 0
-    scored = cross_entropy_difference(documents(spark, texts).repartition(7), in_target, vocabulary_size, 5.0, *limits)
-    expected = plain.cross_entropies([(text, at % 3 == 0) for at, text in enumerate(texts)], vocabulary_size, 5.0)
+    scored = cross_entropy_difference(documents(spark, texts).repartition(7), in_target, least_count, 5.0, *limits)
+    expected = plain.cross_entropies([(text, at % 3 == 0) for at, text in enumerate(texts)], least_count, 5.0)
     for text, row, (target, background) in zip(texts, by_id(scored), expected, strict=True):
         assert row[1:] == pytest.approx((len(plain.words(text)) + 1, target, background, target - background))
 
 
+def test_every_word_that_the_target_has_twice_is_known_however_many_there_are(spark):
+    many = " ".join(f"w{number}" for number in range(70_000))
+    texts = [many, many, "w69997 w69998 w69999", "x y z"]
+    scored = by_id(cross_entropy_difference(documents(spark, texts).repartition(3), F.col("doc_id") < 2, smoothing=5.0))
+    expected = plain.cross_entropies([(text, at < 2) for at, text in enumerate(texts)], 2, 5.0)
+    assert np.array([(row.target_bits, row.background_bits) for row in scored]) == pytest.approx(np.array(expected))
+    assert scored[2].target_bits < scored[3].target_bits
+
+
 def test_word_order_alone_tells_the_target_from_the_rest(spark):
     texts = ["one two three four " * 200, "four three two one " * 200] * 20
     like, unlike = by_id(cross_entropy_difference(documents(spark, texts), F.col("doc_id").isin(2, 4, 6)))[:2]
