@@ -25,7 +25,7 @@ from ridelake.llm.batches import lists, per_text
 from ridelake.llm.bounds import wilson_lower
 from ridelake.llm.hyperminhash import shingles
 from ridelake.llm.label_model import LabelModel, fit_label_model
-from ridelake.llm.rows import binary_labels
+from ridelake.llm.rows import binary_labels, row_key, stored_lookup
 from ridelake.llm.words import split_words
 from ridelake.runtime import materialize, measured, small_frame
 
@@ -63,10 +63,10 @@ _LEAST_WEIGHT = 1.0
 
 
 class Training(NamedTuple):
-    """Bounds on fitting. The label model counts the votes on all texts regardless.
+    """Bounds on fitting. Associated terms and the label model's votes are counted on all texts regardless.
 
-    Lists are induced from at most ``labelled_rows`` labelled rows. They are widened, and the classifier is
-    fitted, on those and about ``unlabelled_rows`` others, all chosen by hash. Each step adds at most ``terms`` words.
+    Lists are induced from at most ``labelled_rows`` labelled rows. The classifier is fitted on those and about
+    ``unlabelled_rows`` others, all chosen by hash. Each step adds at most ``terms`` words.
     """
 
     labelled_rows: int = 100_000
@@ -120,13 +120,13 @@ def _new_terms(texts: DataFrame, known: list[str], limit: int) -> list[str]:
 
     def examples(only: list[str] | None) -> DataFrame:
         label = F.coalesce("label", F.arrays_overlap("features", _strings(known)).cast("int"))
-        return texts.select(features(only=only), "label").withColumn("label", label)
+        return texts.select(features(only=only), "label", "share").withColumn("label", label)
 
     telling = (
         examples(None)
-        .select(F.explode("features").alias("term"), "label")
+        .select(F.explode("features").alias("term"), "label", "share")
         .groupBy("term")
-        .agg(wilson_lower(F.sum("label"), F.count("*"), _Z).alias("precision"))
+        .agg(wilson_lower(F.sum(F.col("label") * F.col("share")), F.sum("share"), _Z).alias("precision"))
         .where(F.col("precision") >= _LEAST_PRECISION)
     )
     old = {*known, *PATTERNS}
@@ -193,22 +193,24 @@ def _fit_classifier(examples: DataFrame, vocabulary: list[str]) -> tuple[dict[st
     return fit([term for term, weight in weights.items() if weight >= least])
 
 
-def _training_ids(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The bounded sample, with labels. Texts with the same least or greatest shingle count once, as copies.
+def _originals(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The ``key`` and ``label`` of one of each group of copies, and whether it ``is_drawn`` to fit the classifier.
 
-    Otherwise every word of a toxic text that was copied a thousand times would look toxic.
+    Texts with the same least or greatest shingle are copies. Otherwise every word of a toxic text that was copied a
+    thousand times would look toxic. Rows with the same key each get a ``share`` of one text.
     """
     known = binary_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(training.labelled_rows)
-    by_lot = F.pmod(F.xxhash64("text"), F.lit(texts.count() + 1)) < training.unlabelled_rows
-    drawn = (
+    signed = (
         texts.join(F.broadcast(materialize(known)), "doc_id", "left")
-        .where(F.col("label").isNotNull() | by_lot)
-        .select("doc_id", "label", shingles(_SHINGLE_WORDS).alias("own"))
-        .select("doc_id", "label", F.array_min("own").alias("least"), F.array_max("own").alias("greatest"))
+        .select(row_key(), "label", shingles(_SHINGLE_WORDS).alias("own"))
+        .groupBy("key", "label", F.array_min("own").alias("least"), F.array_max("own").alias("greatest"))
+        .count()
     )
-    once = drawn.groupBy("label", "least").agg(F.min(F.struct("greatest", "doc_id")).alias("one"))
-    once = once.groupBy("label", "one.greatest").agg(F.min("one.doc_id").alias("doc_id"))
-    return materialize(once.select("doc_id", "label", F.lit(True).alias("is_drawn")).distinct())
+    once = signed.groupBy("label", "least").agg(F.min(F.struct("greatest", "key", "count")).alias("one"))
+    once = once.groupBy("label", "one.greatest").agg(F.min(F.struct("one.key", "one.count")).alias("one"))
+    by_lot = F.pmod("one.key.text_hash", F.lit(texts.count() + 1)) < training.unlabelled_rows
+    is_drawn = (F.col("label").isNotNull() | by_lot).alias("is_drawn")
+    return stored_lookup(once.select("one.key", "label", (1 / F.col("one.count")).alias("share"), is_drawn))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -219,11 +221,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    texts = texts.join(F.broadcast(_training_ids(texts, labels, training)), "doc_id", "left")
-    sample = texts.where("is_drawn")
+    texts = texts.select(row_key(), "text").join(_originals(texts, labels, training), "key", "left")
+    originals, sample = texts.where("share IS NOT NULL"), texts.where("is_drawn")
     induced = _new_terms(sample.where("label IS NOT NULL"), [], training.terms)
     voters = LEXICONS | _dealt("induced", induced, _INDUCED_VOTERS)
-    voters |= _dealt("associated", _new_terms(sample, _terms_of(voters), training.terms), _ASSOCIATED_VOTERS)
+    voters |= _dealt("associated", _new_terms(originals, _terms_of(voters), training.terms), _ASSOCIATED_VOTERS)
     voters |= {name: (name,) for name in PATTERNS}
     label_model = _fit_voters(texts, voters)
 

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import corpus
 from ridelake.llm.label_model import fit_label_model
-from ridelake.llm.toxicity import LEXICONS, THRESHOLD, features, score_toxicity, toxicity_scores, train_toxicity
+from ridelake.llm.toxicity import (
+    LEXICONS,
+    THRESHOLD,
+    Training,
+    features,
+    score_toxicity,
+    toxicity_scores,
+    train_toxicity,
+)
 from ridelake.runtime import small_frame
 from tests.llm.corpora import by_id, documents, prose, reworded
 
@@ -53,6 +61,19 @@ def test_one_listed_induced_or_associated_term_decides_and_length_alone_does_not
     assert [row.score >= THRESHOLD for row in by_id(score_toxicity(documents(spark, probes), model))] == [1, 1, 1, 0]
 
 
+def voting(model, kind: str) -> set[str]:
+    return {term for name, terms in model.voters.items() if name.startswith(kind) for term in terms}
+
+
+def test_associated_terms_are_counted_beyond_the_sample_and_copies_once(spark):
+    random = Random(4)
+    texts = [f"a{at} idiot b{at} grue c{at}" for at in range(6)] + ["moron copied often"] * 20
+    docs = documents(spark, texts + [prose(random, 30) for _ in range(600)])
+    repeated = small_frame(spark, [(None, "loser repeated row")] * 20, docs.schema)
+    labels = small_frame(spark, [], "doc_id bigint, toxic int")
+    assert voting(train_toxicity(docs.union(repeated), labels, Training(unlabelled_rows=30)), "associated") == {"grue"}
+
+
 def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     random = Random(3)
     harmless = prose(random, 300)
