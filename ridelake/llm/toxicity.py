@@ -66,12 +66,11 @@ class Training(NamedTuple):
     """Bounds on fitting. Associated terms and the label model's votes are counted on all texts regardless.
 
     Lists are induced from at most ``labelled_rows`` labelled rows. The classifier is fitted on those and about
-    ``unlabelled_rows`` others, all chosen by hash. Each step adds at most ``terms`` words.
+    ``unlabelled_rows`` others, all chosen by hash.
     """
 
     labelled_rows: int = 100_000
     unlabelled_rows: int = 50_000
-    terms: int = 2_000
 
 
 class ToxicityModel(NamedTuple):
@@ -111,7 +110,7 @@ def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _new_terms(texts: DataFrame, known: list[str], limit: int) -> list[str]:
+def _new_terms(texts: DataFrame, known: list[str]) -> list[str]:
     """Terms beyond the known ones that mark toxic texts, the best first.
 
     A ``text`` without a ``label`` counts as toxic if it has a known term. Each toxic text nominates its two most
@@ -120,21 +119,28 @@ def _new_terms(texts: DataFrame, known: list[str], limit: int) -> list[str]:
 
     def examples(only: list[str] | None) -> DataFrame:
         label = F.coalesce("label", F.arrays_overlap("features", _strings(known)).cast("int"))
-        return texts.select(features(only=only), "label", "share").withColumn("label", label)
+        return texts.select("*", features(only=only)).withColumn("label", label)
 
+    term = F.explode("features").alias("term")
     telling = (
         examples(None)
-        .select(F.explode("features").alias("term"), "label", "share")
+        .select(term, "label", "share")
         .groupBy("term")
         .agg(wilson_lower(F.sum(F.col("label") * F.col("share")), F.sum("share"), _Z).alias("precision"))
-        .where(F.col("precision") >= _LEAST_PRECISION)
+        .where((F.col("precision") >= _LEAST_PRECISION) & ~F.col("term").isin(*known, *PATTERNS))
     )
-    old = {*known, *PATTERNS}
-    best = telling.orderBy(F.desc("precision"), "term").take(limit + len(old))
-    ranked = [row.term for row in best if row.term not in old][:limit]
-    nominees = F.slice(F.array_intersect(_strings(ranked), "features"), 1, 2)
-    nominated = examples([*known, *ranked]).where("label = 1").select(F.explode(nominees)).distinct()
-    return sorted((row[0] for row in nominated.collect()), key=ranked.index)
+    nominated = (
+        examples(known)
+        .where("label = 1")
+        .select("key", features())
+        .select("key", term)
+        .join(stored_lookup(telling), "term")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct(-F.col("precision"), "term"))).alias("ranked"))
+        .select(F.inline(F.slice("ranked", 1, 2)))
+        .distinct()
+    )
+    return [row.term for row in sorted(nominated.collect())]
 
 
 def _dealt(name: str, terms: list[str], count: int) -> dict[str, tuple[str, ...]]:
@@ -223,9 +229,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     texts = docs.select("doc_id", "text")
     texts = texts.select(row_key(), "text").join(_originals(texts, labels, training), "key", "left")
     originals, sample = texts.where("share IS NOT NULL"), texts.where("is_drawn")
-    induced = _new_terms(sample.where("label IS NOT NULL"), [], training.terms)
+    induced = _new_terms(sample.where("label IS NOT NULL"), [])
     voters = LEXICONS | _dealt("induced", induced, _INDUCED_VOTERS)
-    voters |= _dealt("associated", _new_terms(originals, _terms_of(voters), training.terms), _ASSOCIATED_VOTERS)
+    voters |= _dealt("associated", _new_terms(originals, _terms_of(voters)), _ASSOCIATED_VOTERS)
     voters |= {name: (name,) for name in PATTERNS}
     label_model = _fit_voters(texts, voters)
 

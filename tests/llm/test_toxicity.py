@@ -74,6 +74,14 @@ def test_associated_terms_are_counted_beyond_the_sample_and_copies_once(spark):
     assert voting(train_toxicity(docs.union(repeated), labels, Training(unlabelled_rows=30)), "associated") == {"grue"}
 
 
+def test_every_telling_term_votes_however_many_there_are(spark):
+    terms = [f"zork{number}" for number in range(2_100)]
+    texts = [f"a{at} {term} b{at}" for at, term in enumerate(terms * 5 + ["fine"] * 10_000)]
+    toxic = [(at, int("zork" in text)) for at, text in enumerate(texts)]
+    model = train_toxicity(documents(spark, texts), small_frame(spark, toxic, "doc_id bigint, toxic int"))
+    assert voting(model, "induced") == set(terms) <= set(model.weights)
+
+
 def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     random = Random(3)
     harmless = prose(random, 300)
