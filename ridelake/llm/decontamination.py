@@ -1,8 +1,8 @@
 """Benchmark passages in training documents, verbatim or lightly edited.
 
-Benchmark items are cut into passages that overlap by half, so a part of a long item is found too. The distinct
-passages are dealt into blocks of bounded size. Each block travels with the tasks of one scan of the documents, which
-filter by the q-gram lemma and verify by banded alignment. Only the finds are shuffled.
+Benchmark items are indexed whole, and windows slide over every offset, so an excerpt is found wherever it starts. The
+distinct items are dealt into blocks of bounded size. Each block travels with the tasks of one scan of the documents,
+which filter by the q-gram lemma and verify by banded alignment. Only the finds are shuffled.
 """
 
 from __future__ import annotations
@@ -17,48 +17,46 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import corpus
 from ridelake.llm.batches import Kernel, per_text
-from ridelake.llm.qgrams import PassageIndex, Q, normalised
+from ridelake.llm.qgrams import PassageIndex, Q, Windows, normalised
 from ridelake.llm.rows import row_key, stored_lookup, wrapped
 from ridelake.runtime import materialize, measured, small_frame
 
 
 class Search(NamedTuple):
-    """Passages have ``passage_chars`` characters and may differ by ``edit_percent`` of them.
+    """A leak is any ``match_words`` words or ``passage_chars`` characters in a row of an item, or a whole item.
 
-    A shorter item is one passage. Under ``min_chars`` it is no evidence of a leak and isn't searched for.
-    ``block_passages`` sets how many passages a task indexes at once, not what is found.
+    It may differ by ``edit_percent`` of its characters. Under ``min_chars`` it is no evidence and isn't searched for.
+    A task indexes about ``block_passages`` times ``passage_chars`` characters at once, which changes no find.
     """
 
     passage_chars: int = 100
     edit_percent: int = 10
     min_chars: int = 30
     block_passages: int = 25_000
+    match_words: int = 13
 
 
 def benchmark_passages(benchmark: DataFrame, search: Search) -> DataFrame:
-    """The distinct pairs of an ``item_id`` and a normalised ``passage`` of its text."""
-    width = search.passage_chars
-    if not Q <= search.min_chars <= width:
+    """The distinct pairs of an ``item_id`` and its whole normalised text, the ``passage``."""
+    if not Q <= search.min_chars <= search.passage_chars:
         raise ValueError(f"min_chars must be from {Q} to passage_chars")
 
-    def cut(item: str) -> list[str]:
-        starts = [*range(0, len(item) - width, width // 2), max(len(item) - width, 0)]
-        return [item[start : start + width] for start in starts] if len(item) >= search.min_chars else []
+    def kernel(texts: pa.Array) -> list[str]:
+        return [normalised(text) for text in texts.to_pylist()]
 
-    def kernel(texts: pa.Array) -> list[list[str]]:
-        return [cut(normalised(text)) for text in texts.to_pylist()]
-
-    items = benchmark.select("item_id", per_text(lambda: kernel, "array<string>").alias("passages"))
-    return items.select("item_id", F.explode("passages").alias("passage")).distinct()
+    items = benchmark.select("item_id", per_text(lambda: kernel, "string").alias("passage"))
+    return items.where(F.length("passage") >= search.min_chars).distinct()
 
 
 def _search_block(docs: DataFrame, block: DataFrame, search: Search) -> DataFrame:
     passages = block.select("passage").distinct().toArrow()["passage"].to_pylist()
 
     def make_kernel() -> Kernel:
-        return PassageIndex(passages, search.edit_percent).search
+        windows = Windows(search.passage_chars, search.match_words, search.min_chars)
+        return PassageIndex(passages, search.edit_percent, windows).search
 
-    finds = per_text(make_kernel, "array<struct<passage: int, start: int, end: int, edits: int>>")
+    fields = "passage: int, start: int, end: int, edits: int, part_start: int, part_end: int"
+    finds = per_text(make_kernel, f"array<struct<{fields}>>")
     searched = (docs if passages else docs.limit(0)).select(row_key(), finds.alias("finds"))
     found = searched.select("key", F.inline("finds")).withColumnRenamed("passage", "number")
     numbered = small_frame(docs.sparkSession, list(enumerate(passages)), "number int, passage string")
@@ -66,15 +64,19 @@ def _search_block(docs: DataFrame, block: DataFrame, search: Search) -> DataFram
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    passages, size = measured(materialize, benchmark_passages(benchmark, search), rows=F.count("*"))
-    count = math.ceil(size["rows"] / search.block_passages) or 1
+    passages, size = measured(materialize, benchmark_passages(benchmark, search), chars=F.sum(F.length("passage")))
+    count = math.ceil((size["chars"] or 1) / (search.block_passages * search.passage_chars))
     blocks = (passages.where(F.pmod(F.xxhash64("passage"), F.lit(count)) == block) for block in range(count))
     return reduce(DataFrame.union, map(partial(_search_block, docs, search=search), blocks)).join(passages, "passage")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """One row per find: ``doc_id``, ``item_id``, ``passage``, ``start``, ``end`` (code points) and ``edits``."""
-    leaks = _leaks(docs, benchmark, search)
+    """One row per find: ``doc_id``, ``item_id``, ``passage``, ``start``, ``end`` (code points) and ``edits``.
+
+    The ``passage`` is the part of the normalised item that was found, and ``edits`` are those of its best window.
+    """
+    part = F.substring("passage", F.col("part_start") + 1, F.col("part_end") - F.col("part_start"))
+    leaks = _leaks(docs, benchmark, search).withColumn("passage", part)
     return leaks.select("key.doc_id", "item_id", "passage", "start", "end", "edits").distinct()
 
 

@@ -3,10 +3,15 @@
 An occurrence of a passage of m characters with at most k edits keeps m + 1 - q(k + 1) of its q-grams, and they lie on
 k + 1 neighbouring diagonals of the dot plot. So only overlapping bands of diagonals with that many hits need to be
 aligned, and none is missed (Rasmussen et al., "Efficient q-Gram Filters for Finding All ε-Matches", 2006).
+
+A passage is indexed once. The bound and the alignment apply to each window that slides over it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,6 +22,9 @@ Q = 8
 # Short passages get fewer edits than their share, so that a band always needs this many hits or all there are.
 _LEAST_HITS = 12
 
+# A shared phrase gives every window around it enough hits. The lemma for shorter grams rules those out.
+_SHORT_Q = 4
+
 _HITS_AT_ONCE = 1 << 19
 _BANDS_AT_ONCE = 1 << 12
 _BLANK = ord(" ")
@@ -54,22 +62,50 @@ def normalised(text: str) -> str:
     return folded[_first_of_blanks(folded)].tobytes().decode("utf-32-le").strip()
 
 
-class PassageIndex:
-    """The q-grams of normalised passages, each of at least ``Q`` characters."""
+class Windows(NamedTuple):
+    """The parts of a passage that count: any ``chars`` characters in a row, and any ``words`` words in a row.
+
+    A run of words is drawn out to ``min_chars`` characters. A passage of fewer than ``chars`` also counts as a whole.
+    """
+
+    chars: int
+    words: int
+    min_chars: int
+
+    def of(self, passage: str) -> np.ndarray:
+        """Rows of start and end."""
+        width = min(self.chars, len(passage))
+        sliding = np.arange(len(passage) + 1 - width)[:, None] + [0, width]
+        edges = np.flatnonzero(_codes(f" {passage} ") == _BLANK)
+        ends = edges[self.words :] - 1
+        starts = np.minimum(edges[: len(ends)], max(len(passage) - self.min_chars, 0))
+        ends = np.maximum(ends, starts + self.min_chars)
+        return np.concatenate((sliding, np.column_stack((starts, ends))[ends - starts < width]))
 
-    def __init__(self, passages: list[str], edit_percent: int):
-        self.lengths = np.array(list(map(len, passages)))
+
+class PassageIndex:
+    """The q-grams of normalised passages, each of at least ``Q`` characters, which are laid end to end.
+
+    Without ``windows`` a passage is only searched for as a whole.
+    """
+
+    def __init__(self, passages: list[str], edit_percent: int, windows: Windows | None = None):
+        sizes = np.array(list(map(len, passages)))
+        self.codes, self.bases = _codes("".join(passages)), np.cumsum(sizes) - sizes
+        own = (windows.of(passage) if windows else np.array([[0, len(passage)]]) for passage in passages)
+        spans = np.concatenate([span + base for span, base in zip(own, self.bases)])
+        spans = spans[np.argsort(spans[:, 0], kind="stable")]
+        self.starts, self.lengths = spans[:, 0].copy(), spans[:, 1] - spans[:, 0]
         self.longest = int(self.lengths.max())
         self.budgets = edit_budget(self.lengths, edit_percent)
         self.thresholds = self.lengths + 1 - Q * (self.budgets + 1)
-        self.stride = int(self.budgets.max()) + 1
-        self.codes = _codes("".join(passage.ljust(self.longest) for passage in passages)).reshape(len(passages), -1)
+        self.least_hits, self.stride = int(self.thresholds.min()), int(self.budgets.max()) + 1
 
-        owners, offsets = np.repeat(np.arange(len(passages)), self.lengths + 1 - Q), places_within(self.lengths + 1 - Q)
-        self.bits = min(len(owners).bit_length() + 5, 23)
-        slots = self._slots(self.codes.ravel())[owners * self.longest + offsets]
+        offsets = np.repeat(self.bases, sizes + 1 - Q) + places_within(sizes + 1 - Q)
+        self.bits = min(len(offsets).bit_length() + 5, 23)
+        slots = self._slots(self.codes)[offsets]
         order = np.argsort(slots)
-        self.owners, self.offsets = owners[order], offsets[order]
+        self.offsets = offsets[order]
         self.first = np.searchsorted(slots[order], np.arange((1 << self.bits) + 1, dtype=np.uint32)).astype(np.int32)
         self.filled = self.first[1:] > self.first[:-1]
 
@@ -81,44 +117,88 @@ class PassageIndex:
             hashed *= _ODD
         return hashed >> 32 - self.bits
 
-    def _bands(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the first diagonal of each band, two strides wide, that meets the lemma's bound."""
+    def _bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of the windows and bands that meet the lemma's bound, as ``_crowded`` gives them."""
         slots = self._slots(text)
         places = np.flatnonzero(self.filled[slots])
         first = self.first[slots[places]]
         counts = self.first[slots[places] + 1] - first
-        cells = (len(text) + self.longest) // self.stride + 2
-        found = [np.empty(0, np.int64)]
         for part in slices(counts, _HITS_AT_ONCE):
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.longest + self.stride))
-            entries = np.repeat(first[part], counts[part]) + places_within(counts[part])
-            diagonals = np.repeat(places[part] + self.longest, counts[part]) - self.offsets[entries]
-            keys, hits = np.unique(self.owners[entries] * cells + diagonals // self.stride, return_counts=True)
-            hits[:-1] += hits[1:] * (np.diff(keys) == 1)
-            found.append(keys[hits >= self.thresholds[keys // cells]])
-        passages, cell = np.divmod(np.unique(np.concatenate(found)), cells)
-        return passages, cell * self.stride - self.longest
+            offsets = self.offsets[np.repeat(first[part], counts[part]) + places_within(counts[part])]
+            found = self._crowded(offsets, np.repeat(places[part], counts[part]) - offsets)
+            for batch in np.split(found, range(_BANDS_AT_ONCE, len(found), _BANDS_AT_ONCE)):
+                yield batch[self._has_short_grams(text, batch[:, 0], batch[:, 1])]
+
+    def _crowded(self, offsets: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Rows of a window, the first diagonal of a band in which it has enough hits, and the diagonal of one of them.
 
-    def _aligned(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of passage, start, end and edits for the best alignment around each band, if it is within budget.
+        Bands are two strides wide, so each hit is in two. Sorted by band and offset, a window's hits are a run.
+        """
+        width, span = 2 * self.stride, len(self.codes) + self.longest
+        bands, lanes = np.divmod(diagonals, self.stride)
+        keys = (bands * span + offsets) * width + lanes
+        keys = np.sort(np.concatenate((keys, keys - span * width + self.stride)))
+        hits = keys // width
+        ahead = hits[self.least_hits - 1 :]
+        leads = np.flatnonzero(ahead - hits[: len(ahead)] <= self.longest - Q)
+        # A hit leads the run of each window that starts after the hit before it.
+        gaps = np.where(leads > 0, np.minimum(hits[leads] - hits[leads - 1], self.longest), self.longest)
+        low, high = (np.searchsorted(self.starts, hits[leads] % span - back, side="right") for back in (gaps, 0))
+        windows, leads = np.repeat(low, high - low) + places_within(high - low), np.repeat(leads, high - low)
+        bands, needed = hits[leads] // span, leads + self.thresholds[windows] - 1
+        last, lanes = np.divmod(keys.take(needed, mode="clip"), width)
+        enough = (needed < len(keys)) & (last <= bands * span + self.starts[windows] + self.lengths[windows] - Q)
+        return np.column_stack((windows, bands * self.stride, bands * self.stride + lanes))[enough]
+
+    def _has_short_grams(self, text: np.ndarray, windows: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Whether each window meets the bound for short grams around its band. Neighbours share the comparisons."""
+        tiles, begins = np.divmod(self.starts[windows], self.longest)
+        _, one, which = np.unique(bands * len(self.codes) + tiles, return_index=True, return_inverse=True)
+        rows, lanes = 2 * self.longest, 3 * self.stride
+        offsets = tiles[one] * self.longest + np.arange(rows + lanes)[:, None]
+        chars = self.codes.take(offsets[:rows], mode="clip")
+        near = text.take(offsets + bands[one] - self.stride, mode="clip")
+        shared = np.zeros((rows + 2 - _SHORT_Q, len(one)), bool)
+        for lane in range(lanes):
+            same = near[lane : lane + rows] == chars
+            shared[1:] |= np.all([same[at : at + len(shared) - 1] for at in range(_SHORT_Q)], axis=0)
+        before, grams = np.cumsum(shared, axis=0), self.lengths[windows] + 1 - _SHORT_Q
+        return before[begins + grams, which] - before[begins, which] >= grams - _SHORT_Q * self.budgets[windows]
+
+    def _verified(self, text: np.ndarray, windows: np.ndarray, bands: np.ndarray, hit: np.ndarray) -> np.ndarray:
+        """Rows of window, start, end and edits. A window that stands verbatim on its hit's diagonal isn't aligned."""
+        steps, starts, lengths = np.arange(self.longest)[:, None], self.starts[windows], self.lengths[windows]
+        chars = self.codes.take(starts + steps, mode="clip")
+        edited = ((text.take(starts + hit + steps, mode="clip") != chars) & (steps < lengths)).any(axis=0)
+        found = np.column_stack((windows, starts + hit, starts + hit + lengths, np.zeros_like(windows)))
+        if edited.any():
+            found[edited, 1:] = self._aligned(text, chars[:, edited], lengths[edited], (starts + bands)[edited])
+        return found[found[:, 3] <= self.budgets[windows]]
+
+    def _aligned(self, text: np.ndarray, codes: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Rows of start, end and edits for the best alignment of each column of ``codes`` around its band.
 
         A cell of the banded table holds ``edits * width + the lane in which the alignment began``.
         """
         width = 3 * self.stride
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        origins, lengths = diagonals - self.stride, self.lengths[passages]
+        origins = diagonals - self.stride
         window = text.take(origins + np.arange(self.longest + width)[:, None], mode="clip")
-        table = np.tile(lanes, len(passages))
-        for row, chars in enumerate(self.codes[passages].T):
+        table = np.tile(lanes, len(lengths))
+        for row, chars in enumerate(codes):
             step = table + np.int32(width) * (window[row : row + width] != chars)
             np.minimum(step[:-1], table[1:] + width, out=step[:-1])
             table = np.where(row < lengths, np.minimum.accumulate(step - lanes * width) + lanes * width, table)
         edits, first_lane = np.divmod(table.min(axis=0), width)
-        found = np.column_stack((passages, origins + first_lane, origins + table.argmin(axis=0) + lengths, edits))
-        return found[edits <= self.budgets[passages]]
+        return np.column_stack((origins + first_lane, origins + table.argmin(axis=0) + lengths, edits))
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """Per text, the ``passage`` number, ``start``, ``end`` (code points as given) and ``edits`` of each find."""
+        """Per text, the ``passage`` number, ``start``, ``end`` (code points as given) and ``edits`` of each find.
+
+        Windows of one passage that overlap in a text are one find, with the fewest edits of any of them. They cover the
+        passage from ``part_start`` to ``part_end``.
+        """
         strings = texts.to_pylist()
         # A wall between the texts costs more edits to cross than any passage may spend.
         wall = " " * self.stride
@@ -129,13 +209,23 @@ class PassageIndex:
         places = _first_of_blanks(folded)
         text = folded[places]
 
-        passages, diagonals = self._bands(text)
-        parts = [slice(first, first + _BANDS_AT_ONCE) for first in range(0, len(passages), _BANDS_AT_ONCE)]
-        found = [np.empty((0, 4), np.int64), *(self._aligned(text, passages[part], diagonals[part]) for part in parts)]
-        passage, start, end, edits = np.unique(np.concatenate(found), axis=0).T
+        found = [np.empty((0, 4), np.int64), *(self._verified(text, *part.T) for part in self._bands(text))]
+        window, start, end, edits = np.concatenate(found).T
         owner = np.searchsorted(ends, places[(start + end) // 2], side="right")
-        start, end = (
-            np.clip(places.take(edge, mode="clip"), starts[owner], ends[owner]) - starts[owner] for edge in (start, end)
+        start, end = (np.clip(places.take(edge, mode="clip"), starts[owner], ends[owner]) for edge in (start, end))
+        passage = np.searchsorted(self.bases, self.starts[window], side="right") - 1
+        first = self.starts[window] - self.bases[passage]
+
+        order = np.lexsort((start, passage, owner))
+        pairs = np.cumsum(np.diff((owner * len(self.bases) + passage)[order], prepend=-1) > 0) * len(folded)
+        reached = np.maximum.accumulate(np.append(0, pairs + end[order]))[:-1]
+        cuts = np.flatnonzero(pairs + start[order] >= reached)
+        finds = structs(
+            passage=passage[order][cuts],
+            start=(start - starts[owner])[order][cuts],
+            end=np.maximum.reduceat((end - starts[owner])[order], cuts),
+            edits=np.minimum.reduceat(edits[order], cuts),
+            part_start=np.minimum.reduceat(first[order], cuts),
+            part_end=np.maximum.reduceat((first + self.lengths[window])[order], cuts),
         )
-        order = np.argsort(owner, kind="stable")
-        return lists(structs(passage=passage, start=start, end=end, edits=edits).take(order), owner[order], len(texts))
+        return lists(finds, owner[order][cuts], len(texts))

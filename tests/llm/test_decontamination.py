@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ridelake.llm import corpus, qgrams
-from ridelake.llm.decontamination import Search, benchmark_leaks, find_leaks, flag_contaminated
+from ridelake.llm.decontamination import Search, benchmark_leaks, drop_contaminated, find_leaks, flag_contaminated
 from tests.compare import rows_of
 from tests.llm import plain
 from tests.llm.corpora import by_id, documents, prose
@@ -50,11 +50,38 @@ def test_case_punctuation_typos_and_a_part_do_not_hide_an_item(spark):
     item, before = prose(random, 80), "😀 İ...  "
     shouted = item.upper().replace(" ", "!!\n ")
     texts = [f"{before}{shouted}, etc", with_typos(random, item, 20), item[90:250], item[:60], prose(random, 5000)]
-    flagged = by_id(flag_contaminated(documents(spark, texts), benchmark(spark, [item])))
-    assert [row.contaminated for row in flagged] == [True, True, True, False, False]
+    # The first 60 characters are 14 words, and the first 40 are 10.
+    flagged = by_id(flag_contaminated(documents(spark, [*texts, item[:40]]), benchmark(spark, [item])))
+    assert [row.contaminated for row in flagged] == [True, True, True, True, False, False]
     assert flagged[0].leaks == [(0, len(before), len(before + shouted), 0)]
 
 
+@pytest.mark.parametrize("hits_at_once", [7, 1 << 19])
+def test_exactly_the_windows_within_budget_are_found(monkeypatch, hits_at_once):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
+    random = Random(hits_at_once)
+    items = [prose(random, 18), prose(random, 30).replace(" ", "")[:80]]
+    texts = [with_typos(random, item[at : at + 64], at % 9) for item in items for at in range(0, 30, 2)]
+    texts = list(map(qgrams.normalised, texts))
+    found = qgrams.PassageIndex(items, 10, qgrams.Windows(70, 13, 30)).search(pa.array(texts)).to_pylist()
+    for number, item in enumerate(items):
+        runs = [" ".join(item.split()[at : at + 13]) for at in range(len(item.split()) - 12)]
+        parts = [item[at : at + 70] for at in range(len(item) - 69)] + [run for run in runs if len(run) < 70]
+        for text, finds in zip(texts, found, strict=True):
+            costs = [(plain.fewest_edits(part, text), qgrams.edit_budget(len(part), 10)) for part in parts]
+            expected = min((edits for edits, budget in costs if edits <= budget), default=None)
+            assert min((find["edits"] for find in finds if find["passage"] == number), default=None) == expected
+
+
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    words, unspaced = prose(Random(3), 60).split(), prose(Random(4), 60).replace(" ", "")
+    excerpts = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    excerpts += [unspaced[at : at + 100] for at in range(len(unspaced) - 99)]
+    docs, items = documents(spark, [*excerpts, " ".join(words[:8])]), benchmark(spark, [" ".join(words), unspaced])
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [len(excerpts)]
+    assert all(text in row.passage for text, row in zip(excerpts, by_id(find_leaks(docs, items)), strict=True))
+
+
 def test_blocks_of_the_benchmark_do_not_change_what_is_found(spark):
     random = Random(2)
     items = [prose(random, 25) for _ in range(6)]
