@@ -25,7 +25,7 @@ from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed, union_all
 from ridelake.plans.report import LoadReport
 from ridelake.run_dates import ALL_DATES, RunDates
-from ridelake.runtime import concurrently, measured
+from ridelake.runtime import concurrently, measured, written_as_read
 from ridelake.sinks.landing import land_raw_rows
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
@@ -44,10 +44,11 @@ def store_typed(
     """Type raw rows and let them replace their run dates in the feed's typed table.
 
     A ``delivered`` date without rows is refused: its partition stays as it was and the report names it.
-    Rows that come from the landing zone need no ``regroup``, and are then loaded without a shuffle.
+    Rows that come from the landing zone need no ``regroup``, and are then loaded without a shuffle or a sort.
     """
     write = lake.typed(feed, max_files, regroup).replace_partitions
-    _, written = measured(write, to_typed(raw, feed), dates=F.collect_set("dt"), rows=F.count("*"))
+    typed = to_typed(raw if regroup or max_files else written_as_read(raw), feed)
+    _, written = measured(write, typed, dates=F.collect_set("dt"), rows=F.count("*"))
     logger.info("%s: typed %d rows of %d run dates", feed.name, written["rows"], len(written["dates"]))
     return LoadReport.of(feed.name, written["dates"], set(delivered) - set(written["dates"]))
 

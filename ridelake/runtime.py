@@ -5,15 +5,16 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import cycle
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_OPEN_FILES = 128
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -119,6 +121,30 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(table, schema)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with some other settings, which other jobs therefore don't see.
+
+    Rows are to be :func:`measured` after this step, since an observation belongs to one session.
+    """
+    spark = rows.sparkSession
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        # Spark refuses the settings of the application, which all sessions share anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    # A union runs in the session of its first part.
+    return small_frame(session, [], rows.schema).union(rows)
+
+
+def written_as_read(rows: DataFrame) -> DataFrame:
+    """The rows :func:`with_settings` for a partitioned write in which each task keeps a file open per folder.
+
+    By default a task first sorts all its rows by folder and spills what doesn't fit. Here it sorts only what is left
+    once it has met very many folders.
+    """
+    return with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)})
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's Python helpers along with the tasks that call them, so executors needn't have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

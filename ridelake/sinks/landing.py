@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from ridelake.feeds import Feed
 from ridelake.lake import Lake
-from ridelake.runtime import measured
+from ridelake.runtime import measured, spread, written_as_read
 from ridelake.sinks.table import Table
 
+# A gzip file is read by a single task, so a large delivery is cut into many.
+_RESTORED_FILES = {"ignoreNullFields": "false", "compression": "gzip", "maxRecordsPerFile": "100000"}
+
 
 def land_records(records: DataFrame, lake: Lake, fetched: Mapping[Feed, Collection[date]]) -> None:
     """Let the ``record`` texts, each beside its ``portal_id``, be all that some feeds hold for their fetched run dates.
@@ -33,6 +36,11 @@ def land_records(records: DataFrame, lake: Lake, fetched: Mapping[Feed, Collecti
 
 
 def land_raw_rows(raw: DataFrame, feed: Feed, lake: Lake) -> None:
-    """Restore archived raw rows to the landing zone, replacing the run dates that occur."""
+    """Restore archived raw rows to the landing zone, replacing the run dates that occur.
+
+    The files are gzipped, because JSON names every field in every line and is many times the size of its archive.
+    Rows are written where they were read, unless the archive has too few splits to occupy the cores.
+    """
     records = raw.toDF(*(name if name == "dt" else name.upper() for name in raw.columns))
-    Table(lake.landing_folder(feed), format="json", options={"ignoreNullFields": "false"}).replace_partitions(records)
+    zone = Table(lake.landing_folder(feed), regroup=False, format="json", options=_RESTORED_FILES)
+    zone.replace_partitions(written_as_read(spread(records, "dt")))
