@@ -6,6 +6,8 @@ state store instead, which costs several lookups per row and sends all copies of
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,12 +18,12 @@ from ridelake.lake import Lake
 from ridelake.operators.joins import tiled_join
 from ridelake.operators.projection import to_typed, union_all
 from ridelake.operators.settle import keyed_rows
-from ridelake.runtime import materialize, measured, side_by_side
+from ridelake.runtime import measured, side_by_side
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
 from ridelake.streaming.periods import OpenPeriods, days_after
-from ridelake.streaming.runner import UNTIL_CAUGHT_UP, Pace, replay
+from ridelake.streaming.runner import SMALL_BATCH_ROWS, UNTIL_CAUGHT_UP, Pace, Store, replay, with_working_files
 
 PAIRING_DAYS = 7
 PAIRED_FEEDS = (PASSENGERS, TRIPS)
@@ -57,14 +59,14 @@ def start_pairing(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP)
         rows = keyed_rows(to_typed(LandedFeed(spark, lake, feed).stream(pace.max_files), feed, "file"), feed)
         return rows.select(*_KEY, F.lit(feed.name), "dt", feed.measure, "file").toDF(*_REPORT, "file")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int, store: Store) -> None:
         state = OpenPeriods(batch.sparkSession, lake, "pairing", "service_day", PAIRED_FEEDS, batch_id)
         read = {feed.name: F.collect_set(F.when(F.col("feed") == feed.name, F.col("file"))) for feed in PAIRED_FEEDS}
         judged = batch.withColumn("in_time", state.is_open(F.date_add("dt", PAIRING_DAYS)))
-        rows, seen = measured(materialize, judged, late=F.count_if(~in_time), **read)
+        rows, seen = measured(store, judged, rows=F.count("*"), late=F.count_if(~in_time), **read)
         arrived = rows.where(in_time).select(*_REPORT)
         last_runs = dict(arrived.groupBy("service_day").agg(F.max("dt")).collect())
-        reports = materialize(
+        reports = store(
             state.earlier(arrived, last_runs)
             .withColumn("is_new", F.lit(False))
             .unionByName(arrived.withColumn("is_new", F.lit(True)))
@@ -76,13 +78,15 @@ def start_pairing(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP)
             late_reports(lake).replace_partitions(rows.where(~in_time).select(*_REPORT, this_batch))
         closing = {day: days_after(run, PAIRING_DAYS) for day, run in last_runs.items()}
         files_read = {feed: seen[feed.name] for feed in PAIRED_FEEDS}
+        is_small = seen["rows"] <= SMALL_BATCH_ROWS
+        pairs = replace(report_pairs(lake), regroup=is_small)
         side_by_side(
             batch.sparkSession,
-            lambda: report_pairs(lake).replace_partitions(_new_pairs(reports).select("*", this_batch)),
-            lambda: state.add(reports.where("is_new").drop("is_new"), closing, files_read),
+            lambda: pairs.replace_partitions(_new_pairs(reports).select("*", this_batch)),
+            lambda: state.add(reports.where("is_new").drop("is_new"), closing, files_read, regroup=is_small),
         )
 
-    writer = union_all(map(arriving, PAIRED_FEEDS)).writeStream.foreachBatch(update)
+    writer = union_all(map(arriving, PAIRED_FEEDS)).writeStream.foreachBatch(with_working_files(update))
     return [pace.start(writer, lake.stream_folder("pairing"))]
 
 

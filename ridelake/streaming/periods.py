@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ridelake import files
 from ridelake.feeds import Feed
 from ridelake.lake import Lake
+from ridelake.runtime import written_as_read
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
 
@@ -51,9 +53,15 @@ class OpenPeriods:
         schema = like.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         return self._rows.read(self._spark, schema, periods).where(F.col("batch_id") < self._batch_id).drop("batch_id")
 
-    def add(self, rows: DataFrame, needed_until: Mapping[date, date], read: Mapping[Feed, list[Row]]) -> None:
-        """Keep this batch's rows, each period until a run date. ``read`` has the files that they came from."""
-        self._rows.replace_partitions(rows.withColumn("batch_id", F.lit(self._batch_id)))
+    def add(
+        self, rows: DataFrame, needed_until: Mapping[date, date], read: Mapping[Feed, list[Row]], regroup: bool = True
+    ) -> None:
+        """Keep this batch's rows, each period until a run date. ``read`` has the files that they came from.
+
+        Without ``regroup`` the rows are written where they are, with neither a shuffle nor a sort.
+        """
+        rows = rows.withColumn("batch_id", F.lit(self._batch_id))
+        replace(self._rows, regroup=regroup).replace_partitions(rows if regroup else written_as_read(rows))
         for start, day in needed_until.items():
             self._needed_until[str(start)] = max(day, self._needed_until.get(str(start), day))
         for feed, batch_files in read.items():

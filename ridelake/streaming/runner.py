@@ -15,7 +15,7 @@ from ridelake.feeds import Feed
 from ridelake.functions.calendar import is_among
 from ridelake.lake import Lake
 from ridelake.run_dates import RunDates
-from ridelake.runtime import concurrently
+from ridelake.runtime import concurrently, temporarily
 from ridelake.sinks.landing import land_raw_rows
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
@@ -23,6 +23,11 @@ from ridelake.sources.tables import Tables
 
 REPLAY_PARTS = 3
 
+# A batch of up to so many rows is gathered into few files. A larger one fills files without that shuffle.
+SMALL_BATCH_ROWS = 250_000
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -68,6 +73,16 @@ class CarriedTable:
         return Table(f"{self.folder}/carried-{batch_id % 2}", partition_by=())
 
 
+def with_working_files(update: Callable[[DataFrame, int, Store], None]) -> Callable[[DataFrame, int], None]:
+    """Give a batch function a way to store rows that lasts only until its batch ends."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporarily(batch.sparkSession) as store:
+            update(batch, batch_id, store)
+
+    return run
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the streams end, and stop the others if one fails."""
     try:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridelake.feeds import TRIPS
 from ridelake.plans.typed import daily_typed_load
 from ridelake.sinks.table import Table
+from ridelake.streaming import pairing
 from tests.compare import data_files, values_of
 from tests.costs import plan_text, split_archive, stored_bytes
 from tests.samples import RUN, area_day, boundary, json_lines, passenger, route, run, stop, trip
@@ -67,3 +68,17 @@ def test_a_load_follows_the_settings_of_its_session_and_changes_none(spark, netw
     daily_typed_load(session, network, lake)
     assert {path.suffixes[-2] for path in data_files(lake.typed(TRIPS).path)} == {".zstd"}
     assert session.conf.getAll == settings
+
+
+def working_files(spark) -> set[Path]:
+    return set(data_files(f"{spark.conf.get('spark.checkpoint.dir')}/ridelake"))
+
+
+def test_pairing_keeps_no_working_files_and_writes_large_batches_in_place(spark, network, lake, writes, monkeypatch):
+    monkeypatch.setattr(pairing, "SMALL_BATCH_ROWS", 100)
+    before = working_files(spark)
+    pairs = pairing.stream_passenger_trip_join(spark, network, lake)
+    assert values_of(pairs, "stop_id", "boardings_per_call") == sorted([(number, 2) for number in STOP_IDS] * 2)
+    assert working_files(spark) == before
+    assert ["REBALANCE" in plan_text(rows) for rows in writes["boardings_per_call"]] == [False, False]
+    assert [is_written_as_read(rows) for rows in writes["open"]] == [True, True]
