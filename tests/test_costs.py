@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ridelake.feeds import TRIPS
 from ridelake.plans.typed import daily_typed_load
 from ridelake.sinks.table import Table
-from ridelake.streaming import pairing
-from tests.compare import data_files, values_of
+from ridelake.streaming import ingest, pairing
+from tests.compare import data_files, rows_of, values_of
 from tests.costs import plan_text, split_archive, stored_bytes
 from tests.samples import RUN, area_day, boundary, json_lines, passenger, route, run, stop, trip
 
@@ -82,3 +82,8 @@ def test_pairing_keeps_no_working_files_and_writes_large_batches_in_place(spark,
     assert working_files(spark) == before
     assert ["REBALANCE" in plan_text(rows) for rows in writes["boardings_per_call"]] == [False, False]
     assert [is_written_as_read(rows) for rows in writes["open"]] == [True, True]
+
+
+def test_the_typing_stream_is_replayed_from_compressed_files(spark, network, lake):
+    assert rows_of(ingest.stream_typed_ingest(spark, network, lake)) == [(day, 1500, 0, 36000) for day in (RUN, run(1))]
+    assert stored_bytes(lake.landing_folder(TRIPS)) < len(json_lines(TRIP_ROWS)) / 10
