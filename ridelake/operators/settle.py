@@ -1,20 +1,29 @@
 """One row per key out of deliveries that repeat and correct each other.
 
 The winner is the maximum of a struct, which Spark aggregates before the shuffle: a key repeated a billion
-times sends one row per task.
+times sends one row per task. For that each task sorts all it reads, which is too much for rows with hourly
+columns; :func:`settle_wide` sorts those in shares of a fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.feeds import Feed
+from ridelake.feeds import HOURS, Feed
 from ridelake.functions.calendar import parse_day
+from ridelake.operators.joins import counted
 from ridelake.operators.projection import computed_once
 
+# Rows with hourly columns that one task sorts, in about 150 MB.
+TASK_ROWS = 500_000
+
+_SAMPLED_PER_TASK = 500
+_CROWDED_SHARE = 0.05
+
 
 def with_service_day(typed: DataFrame) -> DataFrame:
     """Add the date that ``base_ymd`` names, null if it names none."""
@@ -40,11 +49,41 @@ def settle_daily(typed: DataFrame, feed: Feed, through: str | None = None) -> Da
     return greatest_per_key(keyed_rows(typed, feed), [*feed.key, "service_day"], ["dt", *_leading(feed, through)])
 
 
+def settle_wide(typed: DataFrame, feed: Feed, through: str | None = None, by_ids: bool = False) -> DataFrame:
+    """The rows of :func:`settle_daily`, dealt by key to as many tasks as their number needs before they are sorted.
+
+    A sample tells that number and which keys would crowd a task; only their copies collapse before the shuffle.
+    It decides where a row is settled, never which row wins. ``by_ids`` keeps all days of the same ids in one task,
+    so that they can be summed up without another shuffle.
+    """
+    spark, key, order = typed.sparkSession, [*feed.key, "service_day"], ["dt", *_leading(feed, through)]
+    together = list(feed.key) if by_ids else key
+    sample = keyed_rows(typed.sample(_SAMPLED_PER_TASK / TASK_ROWS, seed=0), feed).groupBy(*together).count()
+    is_crowded = F.col("count") > _CROWDED_SHARE * _SAMPLED_PER_TASK
+    sampled, any_crowded = sample.agg(F.sum("count"), F.bool_or(is_crowded)).first()
+    rows = keyed_rows(typed, feed).select(*key, *order)
+    if any_crowded:
+        crowded = counted(sample.where(is_crowded).select(*together))
+        collapsed = greatest_per_key(rows.join(crowded, together, "left_semi"), key, order)
+        rows = rows.join(crowded, together, "left_anti").unionByName(collapsed)
+    tasks = ceil((sampled or 0) / _SAMPLED_PER_TASK)
+    if tasks <= 1:
+        return greatest_per_key(rows.repartition(*together), key, order)
+    # Without a stated number, adaptive execution would merge shares by their compressed size.
+    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return greatest_per_key(rows.repartition(tasks, *together), key, order)
+
+
 def settle_snapshots(typed: DataFrame, feed: Feed, through: str | None = None) -> DataFrame:
     """One row per snapshot and key: the one with the greater remaining columns, read up to ``through``."""
     ids = list(dict.fromkeys([*feed.key, *feed.required]))
     return greatest_per_key(computed_once(typed, ids).dropna(subset=ids), [*feed.key, "dt"], _leading(feed, through))
 
 
+def is_wide(feed: Feed, through: str | None = None) -> bool:
+    """Whether the feed's settled rows, read up to ``through``, have a column for every hour."""
+    return len(_leading(feed, through)) >= len(HOURS)
+
+
 def _leading(feed: Feed, through: str | None) -> Sequence[str]:
     return feed.precedence[: feed.precedence.index(through) + 1] if through else feed.precedence

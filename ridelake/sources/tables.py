@@ -15,7 +15,7 @@ from ridelake.functions.calendar import is_among, snapshot_in_force
 from ridelake.lake import BRIDGE, DIM_AREA, DIM_ROUTE, DIM_STOP, Lake, fact_name
 from ridelake.operators.joins import counted, look_up
 from ridelake.operators.projection import DELIVERY_COLUMNS, to_typed, union_all
-from ridelake.operators.settle import settle_daily, settle_snapshots, with_service_day
+from ridelake.operators.settle import is_wide, settle_daily, settle_snapshots, settle_wide, with_service_day
 from ridelake.operators.star import DESCRIPTIVE_COLUMNS
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
 from ridelake.runtime import spread
@@ -96,26 +96,28 @@ class Tables:
         typed = self._stored(self._lake.typed(feed).path, feed.table_schema.add("portal_id", LongType()))
         return typed.select("*", delivery).join(counted(passed), "delivery", "semi").drop("delivery")
 
-    def settled(self, feed: Feed, through: str | None = None, days: Collection[date] | None = None) -> DataFrame:
+    def settled(
+        self, feed: Feed, through: str | None = None, days: Collection[date] | None = None, by_ids: bool = False
+    ) -> DataFrame:
         """One row per key and service day or snapshot, with the feed's precedence columns up to ``through``.
 
         A daily feed can be narrowed to some service ``days``. They are matched as text, which the scan can do.
         Where a lake's stored settled rows are up to date, they are read instead, without a shuffle.
+        ``by_ids`` spares a shuffle to a report that goes on to sum hourly columns by the feed's ids.
         """
         if (stored := self._stored_settled(feed, through)) is not None:
             return stored if days is None else stored.where(is_among("service_day", days))
         rows = self.published_on_all_cores(feed)
         if days is not None:
             rows = rows.where(F.col("base_ymd").isin([day.isoformat().replace("-", "") for day in days]))
-        settle = settle_daily if feed.cadence == "daily" else settle_snapshots
-        return settle(rows, feed, through)
+        return _settle(rows, feed, through, by_ids)
 
     def settled_since(self, feed: Feed, master: Feed, through: str | None = None) -> DataFrame:
         """The settled rows of a daily feed from the day of a master's newest snapshot on. The scan skips the rest."""
         if (stored := self._stored_settled(feed, through)) is not None:
             return stored.where(F.col("service_day") >= self.newest(master))
         is_recent = F.col("base_ymd") >= F.date_format(self.newest(master), "yyyyMMdd")
-        return settle_daily(self.published_on_all_cores(feed).where(is_recent), feed, through)
+        return _settle(self.published_on_all_cores(feed).where(is_recent), feed, through)
 
     def days_changed(self, dates: RunDates, *feeds: Feed) -> list[date] | None:
         """The service days for which some run dates brought rows of daily feeds. None stands for all days."""
@@ -191,3 +193,9 @@ class Tables:
             path = f"{self._lake.root}/{name}.parquet"
             self._archives[name] = self._spark.read.parquet(path) if files.exists(self._spark, path) else None
         return self._archives[name]
+
+
+def _settle(rows: DataFrame, feed: Feed, through: str | None, by_ids: bool = False) -> DataFrame:
+    if feed.cadence != "daily":
+        return settle_snapshots(rows, feed, through)
+    return settle_wide(rows, feed, through, by_ids) if is_wide(feed, through) else settle_daily(rows, feed, through)

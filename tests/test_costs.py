@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.feeds import TRIPS
+from ridelake.ml.route_types import route_features
+from ridelake.operators import settle
 from ridelake.plans.typed import daily_typed_load
 from ridelake.sinks.table import Table
+from ridelake.sources.tables import Tables
 from ridelake.streaming import ingest, pairing
 from tests.compare import data_files, rows_of, values_of
-from tests.costs import plan_text, split_archive, stored_bytes
-from tests.samples import RUN, area_day, boundary, json_lines, passenger, route, run, stop, trip
+from tests.costs import plan_text, settling_tasks, split_archive, stored_bytes
+from tests.samples import RUN, area_day, boundary, json_lines, passenger, route, run, stop, trip, ymd
 
 STOP_IDS = range(1500)
 TRIP_ROWS = [trip(day, stop=number) for day in (RUN, run(1)) for number in STOP_IDS]
@@ -87,3 +90,30 @@ def test_pairing_keeps_no_working_files_and_writes_large_batches_in_place(spark,
 def test_the_typing_stream_is_replayed_from_compressed_files(spark, network, lake):
     assert rows_of(ingest.stream_typed_ingest(spark, network, lake)) == [(day, 1500, 0, 36000) for day in (RUN, run(1))]
     assert stored_bytes(lake.landing_folder(TRIPS)) < len(json_lines(TRIP_ROWS)) / 10
+
+
+@pytest.fixture
+def small_shares(spark, monkeypatch):
+    """A session in which the 3,000 trip rows are six tasks' worth."""
+    monkeypatch.setattr(settle, "TASK_ROWS", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+def test_route_features_sort_trips_in_shares_of_a_fixed_size(small_shares, network):
+    features = route_features(Tables(small_shares, network))
+    assert settling_tasks(features) == [6]
+    assert values_of(features, "rte_id", "daily_calls") == [(1, 24)]
+
+
+@pytest.mark.parametrize("by_ids", [False, True])
+def test_copies_of_a_crowded_key_collapse_before_they_are_dealt(small_shares, tmp_path, monkeypatch, by_ids):
+    copies = [trip(hours=(at % 3, at % 7, None)) for at in range(900)]
+    odd = [trip(run(2), stop=2, hours=(None,), crtr_dd=ymd(RUN)), trip(stop=None), trip(crtr_dd="20260231")]
+    folder = split_archive(small_shares, tmp_path, bus_stop_trip_count=[*copies, *TRIP_ROWS[2:102], *odd])
+    typed = Tables(small_shares, folder).typed(TRIPS)
+    expected, inputs, greatest = rows_of(settle.settle_daily(typed, TRIPS)), [], settle.greatest_per_key
+    monkeypatch.setattr(settle, "greatest_per_key", lambda rows, *by: inputs.append(rows) or greatest(rows, *by))
+    assert rows_of(settle.settle_wide(typed, TRIPS, by_ids=by_ids)) == expected
+    assert (len(expected), inputs[-1].count()) == (101, 102)
