@@ -11,12 +11,20 @@ from ridelake.feeds import FEED_LAG_DAYS, PASSENGERS, STOPS
 from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed
 from ridelake.operators.settle import greatest_per_key, keyed_rows
-from ridelake.runtime import materialize, measured, side_by_side
+from ridelake.runtime import measured, side_by_side
 from ridelake.sinks.table import Table
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
 from ridelake.streaming.periods import OpenPeriods, days_after
-from ridelake.streaming.runner import UNTIL_CAUGHT_UP, CarriedTable, Pace, replay
+from ridelake.streaming.runner import (
+    SMALL_BATCH_ROWS,
+    UNTIL_CAUGHT_UP,
+    CarriedTable,
+    Pace,
+    Store,
+    replay,
+    with_working_files,
+)
 
 # A day takes corrections for two weeks after its regular delivery.
 CORRECTION_DAYS = FEED_LAG_DAYS + 14
@@ -49,12 +57,13 @@ def start_weekly_totals(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUG
     key, order = ["week_start", *PASSENGERS.key, "service_day"], ["dt", "gton_tnope"]
     week, counts, open_days = F.col("week_start"), F.col("counts"), 6 + CORRECTION_DAYS
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int, store: Store) -> None:
         state = OpenPeriods(batch.sparkSession, lake, "weekly_totals", "week_start", [PASSENGERS], batch_id)
         in_time = state.is_open(F.date_add(week, open_days)) & (F.datediff("dt", "service_day") <= CORRECTION_DAYS)
         rows, seen = measured(
-            materialize,
+            store,
             batch.withColumn("counts", in_time),
+            rows=F.count("*"),
             weeks=F.collect_set(F.when(counts, week)),
             files=F.collect_set("file"),
         )
@@ -70,12 +79,13 @@ def start_weekly_totals(spark: SparkSession, lake: Lake, pace: Pace = UNTIL_CAUG
             batch.sparkSession,
             lambda: weekly_totals(lake).replace_partitions(totals),
             lambda: late_passengers(lake).replace_partitions(too_late),
-            lambda: state.add(counting, closing, {PASSENGERS: seen["files"]}),
+            lambda: state.add(counting, closing, {PASSENGERS: seen["files"]}, regroup=seen["rows"] <= SMALL_BATCH_ROWS),
         )
 
     stop_days = keyed_rows(_passenger_stream(spark, lake, pace), PASSENGERS)
     stop_days = stop_days.withColumn("week_start", F.trunc("service_day", "week")).select(*key, *order, "file")
-    return [pace.start(stop_days.writeStream.foreachBatch(update), lake.stream_folder("weekly_totals"))]
+    writer = stop_days.writeStream.foreachBatch(with_working_files(update))
+    return [pace.start(writer, lake.stream_folder("weekly_totals"))]
 
 
 def start_stop_type_totals(

@@ -14,7 +14,7 @@ from ridelake.operators import settle
 from ridelake.plans.typed import daily_typed_load
 from ridelake.sinks.table import Table
 from ridelake.sources.tables import Tables
-from ridelake.streaming import ingest, pairing
+from ridelake.streaming import ingest, pairing, totals
 from tests.compare import data_files, rows_of, values_of
 from tests.costs import plan_text, settling_tasks, split_archive, stored_bytes
 from tests.samples import RUN, area_day, boundary, json_lines, passenger, route, run, stop, trip, ymd
@@ -117,3 +117,11 @@ def test_copies_of_a_crowded_key_collapse_before_they_are_dealt(small_shares, tm
     monkeypatch.setattr(settle, "greatest_per_key", lambda rows, *by: inputs.append(rows) or greatest(rows, *by))
     assert rows_of(settle.settle_wide(typed, TRIPS, by_ids=by_ids)) == expected
     assert (len(expected), inputs[-1].count()) == (101, 102)
+
+
+def test_weekly_totals_keep_no_working_files_and_store_state_in_place(spark, network, lake, writes, monkeypatch):
+    monkeypatch.setattr(totals, "SMALL_BATCH_ROWS", 100)
+    before = working_files(spark)
+    assert rows_of(totals.stream_route_weekly_totals(spark, network, lake)) == [(run(-7), 1, 3000, 144000)]
+    assert working_files(spark) == before
+    assert [is_written_as_read(rows) for rows in writes["open"]] == [True, True]
