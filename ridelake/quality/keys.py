@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.feeds import API_FEEDS, BOUNDARIES, DAILY_FEEDS, PASSENGERS, ROUTES, STOPS, Feed
-from ridelake.functions.arithmetic import row_nulls
+from ridelake.functions.arithmetic import or_zero, row_nulls
 from ridelake.functions.calendar import is_among
 from ridelake.operators.projection import union_all
+from ridelake.operators.repeats import possibly_repeated
 from ridelake.runtime import concurrently
 from ridelake.sources.tables import Tables
 
@@ -19,32 +20,42 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and run date, the keys that are null, repeated, or repeated with different values.
 
     Keys are compared after typing, so other spellings of an id and replaced area codes show up as repeats.
+    Whole rows are shuffled and compared only where their key may repeat.
     """
     tables = Tables(spark, data_dir)
+    keyed, rows = F.col("keyed"), F.col("rows")
 
-    def keys(feed: Feed) -> DataFrame:
+    def counts(feed: Feed) -> DataFrame:
         key = list(dict.fromkeys([*feed.required, *feed.key]))
         is_keyed = (row_nulls(key) == 0).alias("keyed")
-        return (
-            tables.typed_on_all_cores(feed)
+        typed = tables.typed(feed)
+        as_if_unique = (
+            typed.select("dt", is_keyed)
+            .groupBy("dt")
+            .agg(F.count_if(~keyed).alias("null_key_rows"), F.count_if(keyed).alias("key_count"))
+        )
+        repeats = (
+            possibly_repeated(typed, ["dt", *key])
             .groupBy(*feed.table_schema.names)
             .count()
             .groupBy("dt", *key)
             .agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
-            .select(F.lit(feed.name).alias("table_name"), "dt", is_keyed, "rows", "variants")
+            .select("dt", is_keyed, "rows", "variants")
+            .groupBy("dt")
+            .agg(
+                F.count_if(keyed & (rows > 1)).alias("repeated_keys"),
+                F.count_if(keyed & (F.col("variants") > 1)).alias("conflicting_keys"),
+                F.sum(F.when(keyed, rows - 1)).alias("surplus_rows"),
+            )
+            .withColumn("key_count", -F.col("surplus_rows"))
         )
+        return as_if_unique.unionByName(repeats, allowMissingColumns=True).withColumn("table_name", F.lit(feed.name))
 
-    keyed, rows = F.col("keyed"), F.col("rows")
+    names = ["null_key_rows", "key_count", "repeated_keys", "conflicting_keys", "surplus_rows"]
     return (
-        union_all(concurrently(spark, keys, API_FEEDS))
+        union_all(concurrently(spark, counts, API_FEEDS))
         .groupBy("table_name", "dt")
-        .agg(
-            F.sum(F.when(keyed, 0).otherwise(rows)).alias("null_key_rows"),
-            F.count_if(keyed).alias("key_count"),
-            F.count_if(keyed & (rows > 1)).alias("repeated_keys"),
-            F.count_if(keyed & (F.col("variants") > 1)).alias("conflicting_keys"),
-            F.sum(F.when(keyed, rows - 1).otherwise(0)).alias("surplus_rows"),
-        )
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in names))
     )
 
 

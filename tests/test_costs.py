@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ridelake.feeds import TRIPS
 from ridelake.ml.route_types import route_features
 from ridelake.operators import settle
+from ridelake.operators.repeats import possibly_repeated
 from ridelake.plans.typed import daily_typed_load
+from ridelake.quality import keys
 from ridelake.sinks.table import Table
 from ridelake.sources.tables import Tables
 from ridelake.streaming import ingest, pairing, totals
@@ -125,3 +127,23 @@ def test_weekly_totals_keep_no_working_files_and_store_state_in_place(spark, net
     assert rows_of(totals.stream_route_weekly_totals(spark, network, lake)) == [(run(-7), 1, 3000, 144000)]
     assert working_files(spark) == before
     assert [is_written_as_read(rows) for rows in writes["open"]] == [True, True]
+
+
+def test_only_the_rows_of_repeated_keys_are_compared(spark, archive, monkeypatch):
+    compared = []
+
+    def noting(rows, key):
+        compared.append(possibly_repeated(rows, key))
+        return possibly_repeated(rows, key)
+
+    monkeypatch.setattr(keys, "possibly_repeated", noting)
+    moved_null = [trip(stop=-1, hours=(1, None)), trip(stop=-1, hours=(None, 1))]
+    folder = archive(bus_stop_trip_count=[*TRIP_ROWS, trip(stop="07"), *moved_null, trip(stop=None), trip(stop=None)])
+    report = keys.duplicate_key_report(spark, folder).drop("table_name")
+    assert rows_of(report) == [(RUN, 2, 1501, 2, 1, 2), (run(1), 0, 1500, 0, 0, 0)]
+    assert sum(rows.count() for rows in compared) == 6
+
+
+def test_a_full_bitmap_loses_no_repeated_row(spark):
+    rows = spark.range(3000).select((F.col("id") % 2000).alias("key"))
+    assert values_of(possibly_repeated(rows, ["key"], words=1).where("key < 1000"), "key") == sorted([*range(1000)] * 2)
