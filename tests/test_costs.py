@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.analytics import service
 from ridelake.feeds import TRIPS
 from ridelake.ml.route_types import route_features
 from ridelake.operators import settle
@@ -147,3 +148,11 @@ def test_only_the_rows_of_repeated_keys_are_compared(spark, archive, monkeypatch
 def test_a_full_bitmap_loses_no_repeated_row(spark):
     rows = spark.range(3000).select((F.col("id") % 2000).alias("key"))
     assert values_of(possibly_repeated(rows, ["key"], words=1).where("key < 1000"), "key") == sorted([*range(1000)] * 2)
+
+
+def test_area_supply_sorts_trips_in_shares_of_a_fixed_size(small_shares, network, monkeypatch):
+    tasks, checkpoint = [], service.checkpoint
+    monkeypatch.setattr(service, "checkpoint", lambda rows: tasks.extend(settling_tasks(rows)) or checkpoint(rows))
+    report = service.dong_supply_and_demand(small_shares, network)
+    assert tasks == [6]
+    assert values_of(report, "hour_of_day", "boardings", "bus_calls") == [(hour, 2, 3000) for hour in range(24)]
