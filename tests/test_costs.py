@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.analytics import service
-from ridelake.feeds import TRIPS
+from ridelake.feeds import PASSENGERS, TRIPS
 from ridelake.ml.route_types import route_features
 from ridelake.operators import settle
 from ridelake.operators.repeats import possibly_repeated
@@ -156,3 +156,9 @@ def test_area_supply_sorts_trips_in_shares_of_a_fixed_size(small_shares, network
     report = service.dong_supply_and_demand(small_shares, network)
     assert tasks == [6]
     assert values_of(report, "hour_of_day", "boardings", "bus_calls") == [(hour, 2, 3000) for hour in range(24)]
+
+
+def test_stop_type_totals_are_replayed_from_compressed_files(spark, network, lake):
+    stored = totals.stream_stop_type_totals(spark, network, lake)
+    assert rows_of(stored) == [(day, "일반", 1500, 72000, 1500) for day in (RUN, run(1))]
+    assert stored_bytes(lake.landing_folder(PASSENGERS)) < len(json_lines(PASSENGER_ROWS)) / 10
