@@ -162,3 +162,9 @@ def test_stop_type_totals_are_replayed_from_compressed_files(spark, network, lak
     stored = totals.stream_stop_type_totals(spark, network, lake)
     assert rows_of(stored) == [(day, "일반", 1500, 72000, 1500) for day in (RUN, run(1))]
     assert stored_bytes(lake.landing_folder(PASSENGERS)) < len(json_lines(PASSENGER_ROWS)) / 10
+
+
+def test_hourly_boardings_sort_trips_in_shares_of_a_fixed_size(small_shares, network):
+    report = service.stop_hourly_boardings(small_shares, network)
+    assert settling_tasks(report) == [6]
+    assert values_of(report, "boardings") == [4] * 24 * 1500
