@@ -28,7 +28,7 @@ def stop_hourly_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     stop, weekend = ["stop_id", "is_weekend"], is_weekend("service_day").alias("is_weekend")
     calls = (
-        tables.settled(TRIPS)
+        tables.settled(TRIPS, by_ids=True)
         .groupBy("stop_id", weekend, "rte_id")
         .agg(*positive_sums(CALL_HOURS))
         .groupBy(*stop)

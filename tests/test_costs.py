@@ -168,3 +168,10 @@ def test_hourly_boardings_sort_trips_in_shares_of_a_fixed_size(small_shares, net
     report = service.stop_hourly_boardings(small_shares, network)
     assert settling_tasks(report) == [6]
     assert values_of(report, "boardings") == [4] * 24 * 1500
+
+
+def test_headways_shuffle_the_hours_of_a_route_once_in_shares_of_a_fixed_size(small_shares, network):
+    report = service.stop_hourly_headways(small_shares, network)
+    assert settling_tasks(report) == [6]
+    assert sum("Exchange" in line and "rte_id" in line for line in plan_text(report).splitlines()) == 1
+    assert values_of(report, "day_count", "route_count", "headway_min") == [(2, 1, 60)] * 24 * 1500
