@@ -23,15 +23,19 @@ from ridelake.feeds import (
 )
 from ridelake.lake import Lake
 from ridelake.operators.projection import to_typed, union_all
+from ridelake.operators.settle import is_wide
 from ridelake.plans.report import LoadReport
 from ridelake.run_dates import ALL_DATES, RunDates
-from ridelake.runtime import concurrently, measured, written_as_read
+from ridelake.runtime import concurrently, measured, with_settings, written_as_read
 from ridelake.sinks.landing import land_raw_rows
 from ridelake.sources.landing import LandedFeed
 from ridelake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+# Fused into one generated method, the casts of a feed with hourly columns are slow until the JVM has compiled it.
+_WIDE_TYPING = {"spark.sql.codegen.wholeStage": "false"}
+
 
 def store_typed(
     raw: DataFrame,
@@ -47,6 +51,7 @@ def store_typed(
     Rows that come from the landing zone need no ``regroup``, and are then loaded without a shuffle or a sort.
     """
     write = lake.typed(feed, max_files, regroup).replace_partitions
+    raw = with_settings(raw, _WIDE_TYPING) if is_wide(feed) else raw
     typed = to_typed(raw if regroup or max_files else written_as_read(raw), feed)
     _, written = measured(write, typed, dates=F.collect_set("dt"), rows=F.count("*"))
     logger.info("%s: typed %d rows of %d run dates", feed.name, written["rows"], len(written["dates"]))

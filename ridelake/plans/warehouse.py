@@ -26,7 +26,7 @@ from ridelake.operators.projection import union_all
 from ridelake.plans.report import LoadReport
 from ridelake.plans.typed import store_typed, type_archive
 from ridelake.run_dates import ALL_DATES, RunDates
-from ridelake.runtime import concurrently
+from ridelake.runtime import concurrently, written_as_read
 from ridelake.sources.tables import Tables
 
 DIMENSION_INPUTS = (*MONTHLY_FEEDS, PASSENGERS)
@@ -104,7 +104,8 @@ def load_facts(
     """Load the date dimension and the three facts from the typed slices of some run dates."""
     stored = {feed: {day for day in lake.typed(feed).dates(spark) if day in dates} for feed in DAILY_FEEDS}
     wanted = set(dates.expected(set().union(*stored.values())))
-    publish(spark, lake.warehouse, fact_tables(_read_slices(spark, lake, stored), load_date))
+    typed = {feed: written_as_read(rows) for feed, rows in _read_slices(spark, lake, stored).items()}
+    publish(spark, lake.warehouse, fact_tables(typed, load_date))
     return LoadReport.combined(LoadReport.of(feed.name, days, wanted - days) for feed, days in stored.items())
 
 

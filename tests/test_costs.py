@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ridelake.analytics import service
 from ridelake.feeds import PASSENGERS, TRIPS
+from ridelake.lake import fact_name
 from ridelake.ml.route_types import route_features
 from ridelake.operators import settle
 from ridelake.operators.repeats import possibly_repeated
 from ridelake.plans.typed import daily_typed_load
+from ridelake.plans.warehouse import fact_load
 from ridelake.quality import keys
 from ridelake.sinks.table import Table
 from ridelake.sources.tables import Tables
@@ -170,6 +172,14 @@ def test_hourly_boardings_sort_trips_in_shares_of_a_fixed_size(small_shares, net
     assert values_of(report, "boardings") == [4] * 24 * 1500
 
 
+def test_hourly_columns_are_typed_unfused_and_reach_their_fact_unsorted(spark, network, lake, writes):
+    summary = fact_load(spark, network, lake).where(F.col("table_name") == fact_name(TRIPS))
+    assert values_of(summary, "dt", "row_count", "measure_sum") == [(RUN, 1500, 36000), (run(1), 1500, 36000)]
+    (typed,), (fact,) = writes[TRIPS.name], writes[fact_name(TRIPS)]
+    assert typed.sparkSession.conf.get("spark.sql.codegen.wholeStage") == "false"
+    assert is_written_as_read(fact)
+
+
 def test_headways_shuffle_the_hours_of_a_route_once_in_shares_of_a_fixed_size(small_shares, network):
     report = service.stop_hourly_headways(small_shares, network)
     assert settling_tasks(report) == [6]
