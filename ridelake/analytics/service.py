@@ -12,8 +12,8 @@ from ridelake.feeds import AREA_BOARDINGS, BOARDING_HOURS, CALL_HOURS, PASSENGER
 from ridelake.functions.arithmetic import column_sums, per_positive, positive_part, positive_sums, row_sum
 from ridelake.functions.calendar import is_among, is_weekend
 from ridelake.geo.stops import stop_areas
-from ridelake.operators.joins import look_up
-from ridelake.operators.settle import keyed_rows
+from ridelake.operators.joins import counted
+from ridelake.operators.settle import keyed_rows, settle_in_groups
 from ridelake.run_dates import distinct_dates
 from ridelake.runtime import checkpoint
 from ridelake.sources.tables import Tables
@@ -87,9 +87,12 @@ def dong_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's boardings per hour against the bus calls at its stops, on the days that both feeds report."""
     tables = Tables(spark, data_dir)
     area_day = ["dong_id", "service_day"]
+    areas = counted(stop_areas(tables), "shuffle_hash")
     # Calls at stops outside every area stay, under a null area, since they still make their day a reported one.
+    trips = tables.unsettled(TRIPS).transform(lambda rows: rows.join(areas, "stop_id", "left"))
     supply = checkpoint(
-        look_up(tables.settled(TRIPS), stop_areas(tables), "stop_id")
+        settle_in_groups([*_STOP_DAY, "dong_id"], area_day, trips=trips)
+        .select(*area_day, "trips.*")
         .groupBy(*area_day)
         .agg(*column_sums(CALL_HOURS))
     )

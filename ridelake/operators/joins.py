@@ -16,6 +16,8 @@ BROADCAST_ROWS = 1_000_000
 # Rows of one key that a tile takes from each side of a many-to-many join.
 TILE_ROWS = 1_000
 
+ShuffleJoin = Literal["merge", "shuffle_hash"]
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join rows, any number of which may share a key, with a table that has one row per key.
@@ -27,18 +29,19 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str =
     return rows.join(lookup.hint("rebalance"), key, how)
 
 
-def sized(lookup: DataFrame, row_count: int) -> DataFrame:
+def sized(lookup: DataFrame, row_count: int, shuffled: ShuffleJoin = "merge") -> DataFrame:
     """Mark a narrow lookup of known length for a broadcast if it is short enough, else for a shuffle join.
 
-    In the shuffle join, adaptive execution splits the partitions of hot keys.
+    In the shuffle join, adaptive execution splits the partitions of hot keys. With "shuffle_hash" a task holds its
+    part of the lookup and doesn't sort the other side, which suits rows that are far more and wider.
     """
-    return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup.hint("merge")
+    return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup.hint(shuffled)
 
 
-def counted(lookup: DataFrame) -> DataFrame:
+def counted(lookup: DataFrame, shuffled: ShuffleJoin = "merge") -> DataFrame:
     """Compute a narrow lookup once and choose its join strategy by its length."""
     stored, size = measured(checkpoint, lookup, rows=F.count("*"))
-    return sized(stored, size["rows"])
+    return sized(stored, size["rows"], shuffled)
 
 
 def tiled_join(

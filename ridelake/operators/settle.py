@@ -2,13 +2,14 @@
 
 The winner is the maximum of a struct, which Spark aggregates before the shuffle: a key repeated a billion
 times sends one row per task. For that each task sorts all it reads, which is too much for rows with hourly
-columns; :func:`settle_wide` sorts those in shares of a fixed size.
+columns; :func:`settle_wide` and :func:`settle_in_groups` sort those in shares of a fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from ridelake.feeds import HOURS, Feed
 from ridelake.functions.calendar import parse_day
 from ridelake.operators.joins import counted
-from ridelake.operators.projection import computed_once
+from ridelake.operators.projection import computed_once, union_all
+from ridelake.runtime import checkpoint
 
 # Rows with hourly columns that one task sorts, in about 150 MB.
 TASK_ROWS = 500_000
@@ -25,6 +27,21 @@ _SAMPLED_PER_TASK = 500
 _CROWDED_SHARE = 0.05
 
 
+class Unsettled(NamedTuple):
+    """Rows with their key and the columns that choose the winner, in that order, and a sample of the same rows."""
+
+    rows: DataFrame
+    sample: DataFrame
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Unsettled:
+        return Unsettled(step(self.rows), step(self.sample))
+
+
+def sampled(rows: DataFrame) -> Unsettled:
+    """The rows beside the sample that tells how to deal them to tasks."""
+    return Unsettled(rows, rows.sample(_SAMPLED_PER_TASK / TASK_ROWS, seed=0))
+
+
 def with_service_day(typed: DataFrame) -> DataFrame:
     """Add the date that ``base_ymd`` names, null if it names none."""
     return typed.withColumn("service_day", parse_day(F.col("base_ymd")))
@@ -56,22 +73,61 @@ def settle_wide(typed: DataFrame, feed: Feed, through: str | None = None, by_ids
     It decides where a row is settled, never which row wins. ``by_ids`` keeps all days of the same ids in one task,
     so that they can be summed up without another shuffle.
     """
-    spark, key, order = typed.sparkSession, [*feed.key, "service_day"], ["dt", *_leading(feed, through)]
+    key, order = [*feed.key, "service_day"], ["dt", *_leading(feed, through)]
     together = list(feed.key) if by_ids else key
-    sample = keyed_rows(typed.sample(_SAMPLED_PER_TASK / TASK_ROWS, seed=0), feed).groupBy(*together).count()
+    sample = keyed_rows(sampled(typed).sample, feed).groupBy(*together).count()
     is_crowded = F.col("count") > _CROWDED_SHARE * _SAMPLED_PER_TASK
-    sampled, any_crowded = sample.agg(F.sum("count"), F.bool_or(is_crowded)).first()
+    sample_size, any_crowded = sample.agg(F.sum("count"), F.bool_or(is_crowded)).first()
     rows = keyed_rows(typed, feed).select(*key, *order)
     if any_crowded:
         crowded = counted(sample.where(is_crowded).select(*together))
         collapsed = greatest_per_key(rows.join(crowded, together, "left_semi"), key, order)
         rows = rows.join(crowded, together, "left_anti").unionByName(collapsed)
-    tasks = ceil((sampled or 0) / _SAMPLED_PER_TASK)
-    if tasks <= 1:
-        return greatest_per_key(rows.repartition(*together), key, order)
-    # Without a stated number, adaptive execution would merge shares by their compressed size.
-    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return greatest_per_key(rows.repartition(tasks, *together), key, order)
+    return greatest_per_key(_in_shares(rows, together, sample_size), key, order)
+
+
+def unsettled_daily(typed: DataFrame, feed: Feed, through: str | None = None) -> Unsettled:
+    """The rows among which :func:`settle_daily` chooses, with the columns of its result."""
+    columns = [*feed.key, "service_day", "dt", *_leading(feed, through)]
+    return sampled(typed).transform(lambda rows: keyed_rows(rows, feed).select(*columns))
+
+
+def settle_in_groups(key: Sequence[str], group: Sequence[str], **feeds: Unsettled) -> DataFrame:
+    """One row per key of any feed, with each feed's winner as a struct under its name, all null if it has none.
+
+    The feeds meet in one shuffle, in shares of a fixed size. Keys that agree in the ``group`` columns share a task,
+    so sums by group shrink to one row before the next shuffle. A group that would crowd its task is dealt by key
+    instead, and the copies of such a key collapse first. The samples decide where a row is settled, never which wins.
+    """
+
+    def packed(name: str) -> DataFrame:
+        rows = feeds[name].rows
+        order = F.struct(*(column for column in rows.columns if column not in key))
+        return rows.select(*key, *((order if other == name else F.lit(None)).alias(other) for other in feeds))
+
+    by_key, by_group = F.hash(*key), F.hash(*group)
+    places = [by_key.alias("_key"), by_group.alias("_group")]
+    sample = checkpoint(union_all(feeds[name].sample.select(*places, F.lit(name).alias("_feed")) for name in feeds))
+    counts = sample.groupingSets([["_key"], ["_group"], ["_feed"]], "_key", "_group", "_feed").count()
+    is_crowded = F.col("count") > _CROWDED_SHARE * _SAMPLED_PER_TASK
+    sample_size, crowded_keys, crowded_groups = counts.agg(
+        F.max("count"), *(F.count(F.when(is_crowded, F.col(place))) for place in ("_key", "_group"))
+    ).first()
+
+    def crowded(place: str) -> DataFrame:
+        return counted(counts.where(is_crowded).select(place).dropna())
+
+    rows, share = union_all(map(packed, feeds)), by_group
+    winners = [F.max(F.struct(f"{name}.*")).alias(name) for name in feeds]
+    if crowded_keys:
+        copied, is_copied = crowded("_key"), by_key == F.col("_key")
+        collapsed = rows.join(copied, is_copied, "left_semi").groupBy(*key).agg(*winners)
+        rows = rows.join(copied, is_copied, "left_anti").unionByName(collapsed)
+    if crowded_groups:
+        rows = rows.join(crowded("_group"), by_group == F.col("_group"), "left")
+        share = F.when(F.col("_group").isNull(), by_group).otherwise(by_key)
+    rows = _in_shares(rows.select(share.alias("_share"), *key, *feeds), ["_share"], sample_size)
+    return rows.groupBy("_share", *key).agg(*winners).drop("_share")
 
 
 def settle_snapshots(typed: DataFrame, feed: Feed, through: str | None = None) -> DataFrame:
@@ -85,5 +141,13 @@ def is_wide(feed: Feed, through: str | None = None) -> bool:
     return len(_leading(feed, through)) >= len(HOURS)
 
 
+def _in_shares(rows: DataFrame, by: Sequence[str], sample_size: int | None) -> DataFrame:
+    tasks = ceil((sample_size or 0) / _SAMPLED_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(*by)
+    # Without a stated number, adaptive execution would merge shares by their compressed size.
+    return rows.repartition(max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *by)
+
+
 def _leading(feed: Feed, through: str | None) -> Sequence[str]:
     return feed.precedence[: feed.precedence.index(through) + 1] if through else feed.precedence

@@ -15,7 +15,16 @@ from ridelake.functions.calendar import is_among, snapshot_in_force
 from ridelake.lake import BRIDGE, DIM_AREA, DIM_ROUTE, DIM_STOP, Lake, fact_name
 from ridelake.operators.joins import counted, look_up
 from ridelake.operators.projection import DELIVERY_COLUMNS, to_typed, union_all
-from ridelake.operators.settle import is_wide, settle_daily, settle_snapshots, settle_wide, with_service_day
+from ridelake.operators.settle import (
+    Unsettled,
+    is_wide,
+    sampled,
+    settle_daily,
+    settle_snapshots,
+    settle_wide,
+    unsettled_daily,
+    with_service_day,
+)
 from ridelake.operators.star import DESCRIPTIVE_COLUMNS
 from ridelake.run_dates import ALL_DATES, RunDates, distinct_dates
 from ridelake.runtime import spread
@@ -112,6 +121,12 @@ class Tables:
             rows = rows.where(F.col("base_ymd").isin([day.isoformat().replace("-", "") for day in days]))
         return _settle(rows, feed, through, by_ids)
 
+    def unsettled(self, feed: Feed, through: str | None = None) -> Unsettled:
+        """A daily feed for a report that settles it in its own shuffle. Stored settled rows serve while up to date."""
+        if (stored := self._stored_settled(feed, through)) is not None:
+            return sampled(stored)
+        return unsettled_daily(self.published_on_all_cores(feed), feed, through)
+
     def settled_since(self, feed: Feed, master: Feed, through: str | None = None) -> DataFrame:
         """The settled rows of a daily feed from the day of a master's newest snapshot on. The scan skips the rest."""
         if (stored := self._stored_settled(feed, through)) is not None:

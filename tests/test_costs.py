@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.analytics import service
+from ridelake.crosscheck import equivalent_sql
 from ridelake.feeds import PASSENGERS, TRIPS
 from ridelake.lake import fact_name
 from ridelake.ml.route_types import route_features
-from ridelake.operators import settle
+from ridelake.operators import joins, settle
 from ridelake.operators.repeats import possibly_repeated
 from ridelake.plans.typed import daily_typed_load
 from ridelake.plans.warehouse import fact_load
@@ -20,7 +21,7 @@ from ridelake.quality import keys
 from ridelake.sinks.table import Table
 from ridelake.sources.tables import Tables
 from ridelake.streaming import ingest, pairing, totals
-from tests.compare import data_files, rows_of, values_of
+from tests.compare import assert_matches_sql, data_files, rows_of, values_of
 from tests.costs import plan_text, settling_tasks, split_archive, stored_bytes
 from tests.samples import RUN, area_day, boundary, json_lines, passenger, route, run, stop, trip, ymd
 
@@ -185,3 +186,44 @@ def test_headways_shuffle_the_hours_of_a_route_once_in_shares_of_a_fixed_size(sm
     assert settling_tasks(report) == [6]
     assert sum("Exchange" in line and "rte_id" in line for line in plan_text(report).splitlines()) == 1
     assert values_of(report, "day_count", "route_count", "headway_min") == [(2, 1, 60)] * 24 * 1500
+
+
+def test_area_supply_sorts_trips_once_when_the_stops_are_too_many_to_broadcast(small_shares, network, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    small_shares.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, checkpoint = [], service.checkpoint
+    monkeypatch.setattr(service, "checkpoint", lambda rows: plans.append(plan_text(rows)) or checkpoint(rows))
+    assert values_of(service.dong_supply_and_demand(small_shares, network), "bus_calls") == [3000] * 24
+    assert [plan.count("- Sort [") for plan in plans] == [1]
+
+
+@pytest.fixture(scope="module")
+def hub(spark, tmp_path_factory) -> str:
+    """A stop of 900 routes, quiet stops of three, of which half lie in no area, and two keys with many copies."""
+    keys = [(number, 0) for number in range(900)] + [(line, number) for line in range(3) for number in range(1, 41)]
+    trips = [trip(route=line, stop=number, hours=(line % 3, number, None, -1)) for line, number in keys[5:]]
+    trips += [trip(stop=number, hours=(at % 3, at % 7)) for number in (1, 40) for at in range(100)]
+    riders = [passenger(route=line, stop=number, on=line % 7) for line, number in keys[:-5]]
+    riders += [passenger(on=at) for at in range(100)]
+    return split_archive(
+        spark,
+        tmp_path_factory.mktemp("hub"),
+        bus_stop_trip_count=[*trips, trip(run(1), stop=2, hours=(None,), crtr_dd=ymd(RUN)), trip(run(1), stop=39)],
+        bus_stop_passenger=[*riders, passenger(run(1), stop=3, on=None, use_ymd=ymd(RUN)), passenger(stop=None)],
+        bus_dong_passenger=[area_day(run(days)) for days in range(3)],
+        bus_stop=[stop(number, 1.25, 1.75) for number in range(21)],
+        dong_boundary=[boundary()],
+    )
+
+
+def test_a_group_is_settled_in_one_task_unless_it_would_crowd_it(small_shares, hub):
+    tables, key = Tables(small_shares, hub), [*TRIPS.key, "service_day"]
+    settled = settle.settle_in_groups(key, ["stop_id"], trips=tables.unsettled(TRIPS))
+    assert rows_of(settled.select(*key, "trips.*")) == rows_of(settle.settle_daily(tables.typed(TRIPS), TRIPS))
+    places = set(rows_of(settled.select("stop_id", F.spark_partition_id())))
+    assert sorted(number for number, _ in places) == [0, 0, 0, *range(1, 41)]
+
+
+def test_area_supply_is_exact_with_crowded_areas_and_keys(small_shares, hub):
+    report = service.dong_supply_and_demand
+    assert_matches_sql(report(small_shares, hub), equivalent_sql(report), hub)
