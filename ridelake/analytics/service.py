@@ -60,10 +60,11 @@ def stop_hourly_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     boarded, calls = F.col("gton_tnope"), F.col("calls")
     unknown_hour = F.array(F.sum(F.when(calls == 0, boarded)))
+    passengers, trips = tables.unsettled(PASSENGERS, through="gton_tnope"), tables.unsettled(TRIPS)
     return (
-        tables.settled(PASSENGERS, through="gton_tnope")
+        settle_in_groups(_STOP_DAY, ["stop_id"], passengers=passengers, trips=trips)
+        .select("stop_id", "passengers.gton_tnope", "trips.*")
         .where(boarded > 0)
-        .join(tables.settled(TRIPS).hint("merge"), _STOP_DAY, "left")
         .withColumns({hour: positive_part(hour) for hour in CALL_HOURS})
         .withColumn("calls", row_sum(CALL_HOURS))
         .withColumn("per_call", per_positive(boarded, calls))

@@ -227,3 +227,14 @@ def test_a_group_is_settled_in_one_task_unless_it_would_crowd_it(small_shares, h
 def test_area_supply_is_exact_with_crowded_areas_and_keys(small_shares, hub):
     report = service.dong_supply_and_demand
     assert_matches_sql(report(small_shares, hub), equivalent_sql(report), hub)
+
+
+def test_hourly_boardings_shuffle_and_sort_both_feeds_once(small_shares, network):
+    lines = plan_text(service.stop_hourly_boardings(small_shares, network)).splitlines()
+    assert sum("Exchange" in line for line in lines) == 2
+    assert ["6), REPARTITION_BY_NUM" in below for line, below in zip(lines, lines[1:]) if "- Sort [" in line] == [True]
+
+
+def test_hourly_boardings_are_exact_with_crowded_stops_and_keys(small_shares, hub):
+    report = service.stop_hourly_boardings
+    assert_matches_sql(report(small_shares, hub), equivalent_sql(report), hub)
